@@ -37,7 +37,7 @@ def run_sql(sql: str, folder) -> pa.Table:
             files = f"{path}/**/*.parquet" if path.is_dir() else path
             if path.is_file() or any(path.rglob("*.parquet")):
                 connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}', hive_partitioning = false)")
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def tuples(rows: DataFrame | pa.Table) -> list[tuple]:

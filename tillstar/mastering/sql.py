@@ -1,6 +1,6 @@
 """Spelling and entity matching stated in DuckDB SQL by comparing all pairs, for the tests."""
 
-from tillstar.plans.sql import stacked_sql
+from tillstar.plans.sql import STAGED_STAR_CTE, stacked_sql
 
 COUNTRY_SPELLINGS = """
 WITH spelt AS (
@@ -66,3 +66,17 @@ FROM grouped LEFT JOIN earned USING (group_id)"""
 
 
 FIRMS_BEHIND_STORES_AND_SUPPLIERS = stacked_sql([_firms("store"), _firms("supplier")])
+
+DIMENSION_PLACES = stacked_sql(
+    f"SELECT '{entity}' AS entity, {entity}_id AS entity_id, country, {city} AS city FROM dim_{entity}"
+    for entity, city in (("customer", "NULL"), ("seller", "NULL"), ("store", "city"), ("supplier", "city"))
+)
+
+CONTENT_VARIANTS = f"WITH {STAGED_STAR_CTE} " + stacked_sql(
+    f"""
+    SELECT '{entity}' AS entity, coalesce(name, '') AS name, coalesce({street}, '') AS street,
+           coalesce({detail}, '') AS detail, coalesce(city, '') AS city, coalesce(country, '') AS country,
+           coalesce(phone, '') AS phone, coalesce(email, '') AS email, count(*) AS row_count, {entity}_id AS content_key
+    FROM offered_{entity} GROUP BY ALL"""
+    for entity, street, detail in (("store", "location", "state"), ("supplier", "address", "contact"))
+)

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 HOT_SHARE = 0.002
 """Keys with this share of the rows are salted. Adaptive execution splits what skew remains."""
 
+PIECES_PER_PARTITION = 32
+"""A hot key is cut so finely that this many of its pieces fill an average partition."""
+
 _SALT = "_salt"
 
 
@@ -31,10 +34,12 @@ def frequent_items(values: Column, share: float) -> Column:
     return F.call_function("approx_top_k", values, F.lit(items), F.lit(40 * items))
 
 
-def _hot_digests(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the hot keys, of which there can be about 1 / HOT_SHARE at most."""
+def _pieces_of_hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """Into how many pieces to cut each hot key, by its hash. There are about 1 / HOT_SHARE at most."""
     total, items = rows.agg(F.count("*"), frequent_items(F.xxhash64(*keys), HOT_SHARE)).first()
-    return [item["item"] for item in items if item["count"] >= max(2, HOT_SHARE * total)]
+    pieces = PIECES_PER_PARTITION * rows.sparkSession._jsparkSession.sessionState().conf().numShufflePartitions()
+    hot = {digest: count * pieces // total for digest, count in items if count >= max(2, HOT_SHARE * total)}
+    return {digest: count for digest, count in hot.items() if count > 1}
 
 
 def lookup(
@@ -48,7 +53,7 @@ def lookup(
     """Join ``rows`` to a table that has one row per key.
 
     A table within the broadcast threshold needs no care. Beyond it, the rows of each hot key are
-    dealt out over all shuffle partitions, and only these keys' table rows are copied to match.
+    dealt out into pieces, the more the hotter it is, and only these keys' table rows are copied to match.
 
     Args:
         spread_by: columns that differ between the rows of one key. The salt is their hash, so a
@@ -57,13 +62,14 @@ def lookup(
         hot_in: a frame with the same hot keys that is cheaper to scan than ``rows``.
     """
     keys = list(keys)
-    hot = [] if fits_broadcast(table) else _hot_digests(rows if hot_in is None else hot_in, keys)
+    hot = {} if fits_broadcast(table) else _pieces_of_hot_keys(rows if hot_in is None else hot_in, keys)
     if not hot:
         return rows.join(table, keys, how)
-    pieces = rows.sparkSession._jsparkSession.sessionState().conf().numShufflePartitions()
-    is_hot = f"xxhash64({', '.join(keys)}) in ({', '.join(f'{digest}L' for digest in hot)})"
-    salt = F.expr(f"if({is_hot}, pmod(hash({', '.join(spread_by)}), {pieces}), 0)")
-    copies = F.expr(f"explode(sequence(0, if({is_hot}, {pieces - 1}, 0)))")
+    digest = f"xxhash64({', '.join(keys)})"
+    by_digest = f"map({', '.join(f'{value}L, {count}' for value, count in hot.items())})"
+    pieces = f"if({digest} in ({', '.join(f'{value}L' for value in hot)}), {by_digest}[{digest}], 1)"
+    salt = F.expr(f"pmod(hash({', '.join(spread_by)}), {pieces})")
+    copies = F.expr(f"explode(sequence(0, {pieces} - 1))")
     return rows.withColumn(_SALT, salt).join(table.withColumn(_SALT, copies), [*keys, _SALT], how).drop(_SALT)
 
 

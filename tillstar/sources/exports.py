@@ -48,7 +48,7 @@ def read_files(spark: SparkSession, folder: str, pattern: str = "*.[cC][sS][vV]"
 
 
 def stream_files(spark: SparkSession, folder: str, **options: str | int) -> DataFrame:
-    """``read_files`` as a stream, which delivers each file once."""
+    """``read_files`` as a stream, which delivers each file in one batch."""
     reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA).option("pathGlobFilter", "*.[cC][sS][vV]")
     return _as_files(reader.options(**options).load(str(folder)))
 

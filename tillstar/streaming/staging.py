@@ -42,7 +42,8 @@ def stream_load_staging(
 
     def load(files: DataFrame, batch: int) -> None:
         with warehouse.update() as update:
-            rows, entries = parse_delivery(update, files)
+            # If one name in a batch has a character such as "[", Spark lists the batch's files repeatedly.
+            rows, entries = parse_delivery(update, files.dropDuplicates(["file_name"]))
             entries = entries if deliveries is None else _as_delivered(entries, deliveries)
             together(
                 spark,
