@@ -1,4 +1,4 @@
-"""Monthly revenue per category, forecast as a linear trend times a seasonal index."""
+"""Monthly revenue per category, forecast as a linear trend times a yearly wave."""
 
 from __future__ import annotations
 
@@ -9,42 +9,43 @@ from tillstar.plans.star import Star
 from tillstar.reports.periods import category_months
 from tillstar.sources.locations import Source
 
-SEASON_PRIOR = 0.25
-"""Years' worth of a flat season that an index is blended with, which damps those seen once or twice."""
+
+def _angle(number: str) -> str:
+    return f"({number} % 12) * pi() / 6"
 
 
 def _fit(series: DataFrame) -> DataFrame:
     """One model per category and phase, from the months up to that phase's ``origin``.
 
     The slope is taken only between equal months of different years, where the season cancels out.
+    The season is the yearly wave that best fits how far each month of the year lies off the trend.
+    With only a few years of history, twelve free indexes would mostly learn single large orders.
     """
     seen = "filter (where number <= origin)"
     seasons = series.groupBy("category", "phase", "origin", F.expr("number % 12 as season")).agg(
-        F.expr(f"count(*) {seen} as years"),
-        F.expr(f"avg(number) {seen} as centre"),
-        F.expr(f"avg(revenue) {seen} as level"),
-        F.expr(f"covar_pop(number, revenue) {seen} as covariance"),
-        F.expr(f"var_pop(number) {seen} as variance"),
+        F.expr(f"avg(number) {seen} as time"),
+        F.expr(f"avg(revenue) {seen} as mean"),
+        F.expr(f"regr_sxy(revenue, number) {seen} as sxy"),
+        F.expr(f"regr_sxx(revenue, number) {seen} as sxx"),
     )
-    return seasons.groupBy("category", "phase", "origin").agg(
-        F.expr("coalesce(try_divide(sum(years * covariance), sum(years * variance)), 0) as slope"),
-        F.expr("coalesce(avg(centre), 0) as centre"),
-        F.expr("coalesce(avg(level), 0) as level"),
-        F.expr("map_from_entries(collect_list((season, (years, centre, level)))) as seasons"),
+    year = "over (partition by category, phase)"
+    trends = seasons.selectExpr(
+        "*",
+        f"coalesce(try_divide(sum(sxy) {year}, sum(sxx) {year}), 0) as slope",
+        f"coalesce(avg(time) {year}, 0) as centre",
+        f"coalesce(avg(mean) {year}, 0) as level",
+    ).selectExpr("*", "level + slope * (time - centre) as trend", "if(trend > 0, mean / trend - 1, 0) as excess")
+    return trends.groupBy("category", "phase", "origin").agg(
+        *[F.max(name).alias(name) for name in ("slope", "centre", "level")],
+        *[F.expr(f"sum(excess * {wave}({_angle('season')})) / 6 as {wave}_weight") for wave in ("sin", "cos")],
     )
 
 
 def _predict(models: DataFrame, months: int) -> DataFrame:
     ahead = models.withColumn("number", F.expr(f"explode(sequence(origin + 1, origin + {months}))"))
-    seasonal = ahead.withColumn("season", F.expr("try_element_at(seasons, number % 12)")).withColumns(
-        {
-            "trend": F.expr("level + slope * (number - centre)"),
-            "trend_then": F.expr("level + slope * (season.centre - centre)"),
-            "trust": F.expr(f"season.years / (season.years + {SEASON_PRIOR}d)"),
-        }
-    )
-    index = "if(trend_then > 0, 1 + trust * (season.level / trend_then - 1), 1)"
-    return seasonal.selectExpr("category", "phase", "number", f"greatest(trend, 0d) * greatest({index}, 0d) as forecast")
+    trend = "level + slope * (number - centre)"
+    index = f"1 + sin_weight * sin({_angle('number')}) + cos_weight * cos({_angle('number')})"
+    return ahead.selectExpr("category", "phase", "number", f"greatest({trend}, 0d) * greatest({index}, 0d) as forecast")
 
 
 def revenue_forecast(spark: SparkSession, source: Source, months: int = 6) -> DataFrame:
