@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 from tests import samples
 from tests.support import NO_SHORTCUTS, settings
+from tillstar.sources import exports
 
 
 @pytest.fixture(scope="session")
@@ -16,6 +17,10 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
+        # Thousands of tiny jobs spend their time compiling, not computing.
+        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m")
+        .config("spark.sql.codegen.cache.maxEntries", "10000")
+        .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
@@ -55,6 +60,15 @@ def no_shortcuts(spark):
         yield
 
 
+@pytest.fixture
+def large_files(spark, no_shortcuts, monkeypatch):
+    """Treat every export as large: it is read in many splits, and reading one whole fails."""
+    monkeypatch.setattr(exports, "WHOLE_FILE_BYTES", 0)
+    limits = {"spark.sql.files.maxPartitionBytes": "6000", "spark.sql.sources.binaryFile.maxLength": "0"}
+    with settings(spark, limits):
+        yield
+
+
 @pytest.fixture(params=["shop", "awkward", "empty"])
 def tables(request) -> str:
     """Each set of tables in turn. The awkward one goes the ways that large tables would."""

@@ -111,6 +111,6 @@ def test_a_cluster_must_name_its_database():
 def test_each_kind_of_database_gets_its_own_definitions():
     standard, columnar = dialect_for("jdbc:postgresql://db.example/shop"), dialect_for("jdbc:clickhouse://db.example")
     assert '"postal_code" VARCHAR(20)' in standard.create(DIM_SELLER)
-    assert standard.create(FACT_SALES).count("FOREIGN KEY") == 5
+    assert " ".join(standard.swap([FACT_SALES], absent=[FACT_SALES])).count("FOREIGN KEY") == 5
     assert 'ENGINE = MergeTree ORDER BY ("country", "store_name", "store_id")' in columnar.create(REPORT_STORES)
     assert columnar.swap([REPORT_STORES]) == ["EXCHANGE TABLES report_stores_load AND report_stores"]

@@ -8,8 +8,9 @@ from collections import Counter
 import pytest
 
 from tests.samples import HEADER, csv_text, staged, write_exports, write_tables
-from tests.support import Stop, assert_same_rows, data_files, fail_on_call, tuples
+from tests.support import Stop, assert_matches_sql, assert_same_rows, data_files, fail_on_call, tuples
 from tillstar.audits.exports import check_csv_files
+from tillstar.jobs.sql import LOADED_STAGING
 from tillstar.jobs.staging import LOAD_LOG, dedupe_staging, load_archived_files, load_staging, reload_staging_files
 from tillstar.sources.archive import archive_exports
 from tillstar.sources.files import Files
@@ -21,12 +22,20 @@ def ids(spark, root):
     return tuples(Warehouse(spark, root).read(STAGING).select("file_id", "id"))
 
 
-def test_any_text_comes_back_as_pythons_csv_module_wrote_it(spark, tmp_path):
+@pytest.fixture(params=["whole", "by line"])
+def either_way(request):
+    """Both ways in which a file is cut into records."""
+    if request.param == "by line":
+        request.getfixturevalue("large_files")
+
+
+def test_any_text_comes_back_as_pythons_csv_module_wrote_it(spark, tmp_path, either_way):
     # Random text, made up for the test, from the characters that trouble CSV readers.
     chance, characters = random.Random(5), 'aa ",\n\r\\#é😀\t\0﻿￿\''
     text, expected = io.StringIO(), []
     for _ in range(1500):
-        fields = ["".join(chance.choices(characters, k=chance.choice([0, 1, 1, 2, 5]))) for _ in range(chance.randint(1, 55))]
+        count = chance.randint(1, 55)
+        fields = ["".join(chance.choices(characters, k=chance.choice([0, 1, 1, 2, 5]))) for _ in range(count)]
         record = io.StringIO()
         csv.writer(record, quoting=chance.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL])).writerow(fields)
         text.write(record.getvalue()[:-2] + chance.choice(["\n", "\r\n", "\n\r\n"]))
@@ -35,7 +44,11 @@ def test_any_text_comes_back_as_pythons_csv_module_wrote_it(spark, tmp_path):
     assert Counter(tuples(load_staging(spark, folder))) == Counter(expected)
 
 
-def test_a_stray_quote_spoils_no_other_record(spark, tmp_path):
+def test_awkward_files_load_the_same_when_they_are_too_large_for_one_task(spark, awkward, large_files):
+    assert_matches_sql(load_archived_files(spark, awkward), LOADED_STAGING, awkward)
+
+
+def test_a_stray_quote_spoils_no_other_record(spark, tmp_path, either_way):
     folder = write_exports(tmp_path / "in", {"till.csv": f'{HEADER}\n1,5" leash,x\n2,plain,y\n'})
     rows = load_staging(spark, folder).select("id", "customer_first_name", "customer_last_name")
     assert tuples(rows) == [("1", '5" leash', "x"), ("2", "plain", "y")]
@@ -62,7 +75,7 @@ def test_a_folder_without_exports_gives_an_empty_table(spark, tmp_path):
     assert table.columns == list(STAGING.columns) and table.isEmpty()
 
 
-def test_a_folder_can_be_audited_before_it_is_loaded(spark, tmp_path):
+def test_a_folder_can_be_audited_before_it_is_loaded(spark, tmp_path, either_way):
     files = {"a (1).csv": f"{HEADER}\n1,short\n", "b (1).csv": HEADER, "c.txt": "x", "d.csv": "x"}
     assert tuples(check_csv_files(spark, write_exports(tmp_path / "in", files))) == [
         ("a (1).csv", 1, "ok", 1, 1, 0, True),

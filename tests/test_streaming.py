@@ -14,7 +14,7 @@ from tillstar.sources.warehouse import Warehouse
 from tillstar.streaming import sql as stream_sql
 from tillstar.streaming.marts import stream_report_time, stream_store_weekly_revenue
 from tillstar.streaming.runner import Pace
-from tillstar.streaming.staging import stream_load_staging
+from tillstar.streaming.staging import stream_archived_files, stream_load_staging
 from tillstar.streaming.star import stream_staging_to_star
 from tillstar.tables import DIM_STORE, FACT_SALES, STAGING, STAR
 
@@ -88,6 +88,10 @@ def test_each_file_is_appended_once(spark, tmp_path, monkeypatch):
     assert_same_rows(Warehouse(spark, target).read(STAGING), load_staging(spark, folder))
 
 
+def test_files_that_are_too_large_for_one_task_are_logged_like_others(spark, awkward, large_files):
+    assert_matches_sql(stream_archived_files(spark, awkward), stream_sql.LOADED_FILES, awkward)
+
+
 def test_a_streamed_staging_table_can_be_corrected_by_a_reload(spark, tmp_path):
     files = {f"till ({number}).csv": csv_text([staged(number, 1)]) for number in (1, 2)}
     stream_load_staging(spark, write_exports(tmp_path / "in", files), tmp_path / "out")

@@ -6,18 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.operators.joins import lookup
-from tillstar.sources.exports import OK, field_count, read_files, split_records
+from tillstar.sources.exports import OK, field_count, read_exports, read_records, split_records
 from tillstar.sources.locations import Source, read_table
-from tillstar.sources.scratch import materialize
+from tillstar.sources.scratch import Scratch, materialize
 from tillstar.tables import EXPORT_ARCHIVE, EXPORT_COLUMNS
 
 
-def audit_files(files: DataFrame) -> DataFrame:
+def audit_records(records: DataFrame) -> DataFrame:
     """For each file: whether it loads, how many records have the wrong length, and if its number is shared.
 
     Two files with one number both load, but their rows then compete for the same global ids.
     """
-    records = split_records(files).withColumn("fields", field_count(F.col("record")))
+    records = records.withColumn("fields", field_count(F.col("record")))
     audited = materialize(
         records.groupBy("file_name", "file_id", "status").agg(
             F.count("fields").alias("record_count"),
@@ -35,10 +35,11 @@ def audit_files(files: DataFrame) -> DataFrame:
 
 
 def check_csv_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Audit the files of an input folder. See ``audit_files``."""
-    return audit_files(read_files(spark, folder, "*"))
+    """Audit an input folder: which files load, which records have the wrong length, which numbers clash."""
+    with Scratch(spark) as scratch:
+        return audit_records(read_records(read_exports(spark, folder, "*"), scratch.keep))
 
 
 def check_archived_files(spark: SparkSession, source: Source) -> DataFrame:
-    """Audit the files of an export archive. See ``audit_files``."""
-    return audit_files(read_table(spark, source, EXPORT_ARCHIVE))
+    """``check_csv_files`` for the files of an export archive."""
+    return audit_records(split_records(read_table(spark, source, EXPORT_ARCHIVE)))

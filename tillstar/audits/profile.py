@@ -5,29 +5,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.functions.measures import distinct_sketch
-from tillstar.operators.frames import labelled, literal_rows, one_row_each, union_all
+from tillstar.functions.measures import distinct_sketch, or_zero
+from tillstar.operators.frames import literal_rows, one_row_each, union_all
 from tillstar.sources.locations import Source, read_table
 from tillstar.tables import EXPORT_COLUMNS, STAGING
 
-COLUMNS_PER_SCAN = 7
+TEXTS_PER_SCAN = 7
+HASHES_PER_SCAN = 25
 
 ENTITY_KEYS = {
-    "customer": ("file_id", "sale_customer_id"),
-    "seller": ("file_id", "sale_seller_id"),
-    "product": ("file_id", "sale_product_id"),
-    "store": ("store_email",),
-    "supplier": ("supplier_email",),
+    "customer": ("sale_customer_id", "file_id"),
+    "seller": ("sale_seller_id", "file_id"),
+    "product": ("sale_product_id", "file_id"),
+    "store": ("store_email", "0L"),
+    "supplier": ("supplier_email", "0L"),
 }
-"""The staged text by which the rows of each entity are grouped."""
+"""The staged text by which the rows of each entity are grouped, and the scope in which that text holds."""
 
 
-def _column_groups() -> list[tuple[str, ...]]:
+def _column_groups(size: int = TEXTS_PER_SCAN) -> list[tuple[str, ...]]:
     """The text columns, a few at a time.
 
-    Scanning the groups apart reads no byte twice, and keeps each task's hash table and generated code small.
+    Scanning the groups apart reads no value twice, and keeps each task's hash table and generated code small.
     """
-    return [EXPORT_COLUMNS[start : start + COLUMNS_PER_SCAN] for start in range(0, len(EXPORT_COLUMNS), COLUMNS_PER_SCAN)]
+    return [EXPORT_COLUMNS[start : start + size] for start in range(0, len(EXPORT_COLUMNS), size)]
 
 
 def staging_profile(spark: SparkSession, source: Source) -> DataFrame:
@@ -73,6 +74,24 @@ def approx_staging_profile(spark: SparkSession, source: Source) -> DataFrame:
     return union_all(map(profile, _column_groups()))
 
 
+def _varying_groups(staging: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    """For each entity and each of these columns, the ``group_count`` and how many groups the column varies in."""
+    hashes = {f"{name}_hash": F.expr(f"xxhash64({name} is null, {name})") for name in columns}
+    memberships = one_row_each(
+        f"'{entity}' as entity, {key} as key, {scope} as scope" for entity, (key, scope) in ENTITY_KEYS.items()
+    )
+    return (
+        staging.withColumns(hashes)
+        .select(memberships, *hashes)
+        .where("key is not null")
+        .groupBy("entity", "scope", "key")
+        .agg(*[F.expr(f"min({name}_hash) < max({name}_hash) as {name}") for name in columns])
+        .groupBy("entity")
+        .agg(F.count("*").alias("group_count"), *[F.expr(f"count_if({name}) as {name}") for name in columns])
+        .unpivot(["entity", "group_count"], list(columns), "column_name", "varying_groups")
+    )
+
+
 def staging_dependencies(spark: SparkSession, source: Source) -> DataFrame:
     """For each entity and column, the share of the entity's groups in which the column never varies.
 
@@ -81,27 +100,11 @@ def staging_dependencies(spark: SparkSession, source: Source) -> DataFrame:
     size however long its texts are. Two different values pass for equal once in 2⁶⁴ comparisons.
     """
     staging = read_table(spark, source, STAGING)
-    hashes = [f"xxhash64({name} is null, {name})" for name in EXPORT_COLUMNS]
-
-    def dependencies(key: tuple[str, ...]) -> DataFrame:
-        groups = (
-            staging.where(f"{key[-1]} is not null")
-            .groupBy(*key)
-            .agg(F.expr(f"array({', '.join(f'min({value}) < max({value})' for value in hashes)}) as varies"))
-        )
-        return groups.selectExpr("posexplode(varies) as (position, varies)")
-
-    verdicts = labelled("entity", {entity: dependencies(key) for entity, key in ENTITY_KEYS.items()})
-    every_pair = literal_rows(
-        spark,
-        [{"entity": entity, "position": index} for entity in ENTITY_KEYS for index in range(len(EXPORT_COLUMNS))],
-        "entity string, position int",
-    )
-    counts = union_all([verdicts, every_pair]).groupBy("entity", "position")
-    return counts.agg(F.expr("count(varies) as group_count"), F.expr("count_if(varies) as varying_groups")).selectExpr(
-        "entity",
-        f"array{EXPORT_COLUMNS}[position] as column_name",
-        "group_count",
-        "varying_groups",
-        "1 - try_divide(varying_groups, group_count) as strength",
+    found = [_varying_groups(staging, columns) for columns in _column_groups(HASHES_PER_SCAN)]
+    every_pair = [{"entity": entity, "column_name": name} for entity in ENTITY_KEYS for name in EXPORT_COLUMNS]
+    return (
+        union_all([*found, literal_rows(spark, every_pair, "entity string, column_name string")])
+        .groupBy("entity", "column_name")
+        .agg(*[or_zero(F.sum(name)).alias(name) for name in ("group_count", "varying_groups")])
+        .withColumn("strength", 1 - F.try_divide("varying_groups", "group_count"))
     )

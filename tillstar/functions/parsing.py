@@ -18,7 +18,7 @@ DECIMAL = rf"\A{_PAD}[+-]?{_MANTISSA}(?:[eE][+-]?0*[0-9]{{1,4}})?{_PAD}\z"
 VANISHING_DECIMAL = (
     rf"\A{_PAD}[+-]?(?:(?:0++\.?+0*+|\.0++)[eE][+-]?[0-9]++|{_MANTISSA}[eE]-0*+[0-9]{{5,}}){_PAD}\z"
 )
-MONTH_DAY_YEAR = r"\A([0-9]{1,2})/([0-9]{1,2})/(?!0000)([0-9]{4})\z"
+MONTH_DAY_YEAR = r"\A[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}\z"
 
 
 def to_integer(text: Column, kind: str = "bigint") -> Column:
@@ -35,7 +35,9 @@ def to_decimal(text: Column, kind: str) -> Column:
 
 def to_day(text: Column) -> Column:
     """A real calendar day written as month/day/year, with nothing around it."""
-    return F.when(text.rlike(MONTH_DAY_YEAR), F.regexp_replace(text, MONTH_DAY_YEAR, "$3-$1-$2").try_cast("date"))
+    year, month_and_day = F.substring_index(text, "/", -1), F.substring_index(text, "/", 2)
+    iso = F.concat_ws("-", year, F.replace(month_and_day, F.lit("/"), F.lit("-")))
+    return F.when(text.rlike(MONTH_DAY_YEAR), iso.try_cast("date"))
 
 
 def read_as(text: Column, kind: str) -> Column:

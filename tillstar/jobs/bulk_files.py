@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.concurrency import for_each, together
+from tillstar.concurrency import together
+from tillstar.jobs.marts import for_each_mart
 from tillstar.operators.frames import labelled, union_all
 from tillstar.operators.integrity import require_none
 from tillstar.plans import shapes
 from tillstar.plans.marts import MARTS, Mart
 from tillstar.plans.star import Star
 from tillstar.sources.locations import Source, Target, open_target
+from tillstar.sources.warehouse import Update
 from tillstar.tables import Table
 
 _JSON_LINE = {"value": "string"}
@@ -19,15 +21,23 @@ _JSON_LINE = {"value": "string"}
 COLLECTIONS = {mart: Table(f"{mart.name}_documents", _JSON_LINE, format="jsonl") for mart in MARTS}
 RECORDS = Table("mart_records", _JSON_LINE, format="jsonl")
 WIDE_ROWS = {
-    mart: Table(f"{mart.name}_rows", {**mart.table.columns, "position": "bigint"}, order=(mart.table.order[0], "position"))
+    mart: Table(
+        f"{mart.name}_rows", {**mart.table.columns, "position": "bigint"}, order=(mart.table.order[0], "position")
+    )
     for mart in MARTS
 }
-NODES = {mart: Table(f"{mart.name}_nodes", {"node_id": "string", "label": "string", **mart.table.columns}) for mart in MARTS}
+NODES = {
+    mart: Table(f"{mart.name}_nodes", {"node_id": "string", "label": "string", **mart.table.columns}) for mart in MARTS
+}
 EDGES = Table(
     "mart_edges",
     {
-        **dict.fromkeys(["relation", "source_node", "target_node"], "string"),
-        **dict.fromkeys(["source_id", "target_id", "order_count"], "bigint"),
+        "relation": "string",
+        "source_node": "string",
+        "target_node": "string",
+        "source_id": "bigint",
+        "target_id": "bigint",
+        "order_count": "bigint",
         "revenue": "double",
     },
 )
@@ -40,13 +50,12 @@ def _json_lines(rows: DataFrame, keep_nulls: bool) -> DataFrame:
 def marts_to_documents(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
     """Write each mart as a folder of JSON documents, one per line, and return them as they are stored."""
     warehouse = open_target(spark, target)
-    star = Star.open(spark, source)
     with warehouse.update() as update:
 
-        def write(mart: Mart) -> None:
-            update.write(COLLECTIONS[mart], _json_lines(shapes.documents(mart, mart.build(star)), keep_nulls=True))
+        def write(mart: Mart, rows: DataFrame) -> None:
+            update.write(COLLECTIONS[mart], _json_lines(shapes.documents(mart, rows), keep_nulls=True))
 
-        for_each(spark, write, MARTS)
+        for_each_mart(Star.open(spark, source), update.keep, write)
 
     def stored(mart: Mart) -> DataFrame:
         parsed = F.from_json("value", f"_id string, {mart.amount} double")
@@ -62,10 +71,12 @@ def marts_to_key_values(spark: SparkSession, source: Source, target: Target = No
     A record maps to one hash in a key-value store. Null columns have no field.
     """
     warehouse = open_target(spark, target)
-    star = Star.open(spark, source)
-    lines = union_all(_json_lines(shapes.records(mart, mart.build(star)), keep_nulls=False) for mart in MARTS)
-    stored = warehouse.replace(RECORDS, lines)
-    parsed = stored.select(F.inline(F.array(F.from_json("value", "key string, fields map<string, string>"))))
+    with warehouse.update() as update:
+        records = for_each_mart(Star.open(spark, source), update.keep, shapes.records)
+        update.write(RECORDS, union_all(_json_lines(rows, keep_nulls=False) for rows in records.values()))
+
+    record = F.from_json("value", "key string, fields map<string, string>")
+    parsed = warehouse.read(RECORDS).select(F.inline(F.array(record)))
     return parsed.selectExpr("key as record_key", "explode(fields) as (field, value)")
 
 
@@ -75,26 +86,33 @@ def marts_to_wide_rows(spark: SparkSession, source: Source, target: Target = Non
     Returns the keys, position and main figure of every stored row.
     """
     warehouse = open_target(spark, target)
-    star = Star.open(spark, source)
     with warehouse.update() as update:
 
-        def write(mart: Mart) -> None:
-            update.write(WIDE_ROWS[mart], shapes.clustered_rows(mart, mart.build(star), update.keep))
+        def write(mart: Mart, rows: DataFrame) -> None:
+            update.write(WIDE_ROWS[mart], shapes.clustered_rows(mart, rows, update.keep))
 
-        for_each(spark, write, MARTS)
+        for_each_mart(Star.open(spark, source), update.keep, write)
 
     def stored(mart: Mart) -> DataFrame:
         partition, clustering = mart.table.order[:2]
-        return warehouse.read(WIDE_ROWS[mart]).selectExpr(
-            f"string({partition}) as partition_key",
+        return warehouse.read(WIDE_ROWS[mart]).select(
+            F.col(partition).cast("string").alias("partition_key"),
             "position",
-            f"string({clustering}) as clustering_key",
-            f"double({mart.amount}) as amount",
+            F.col(clustering).cast("string").alias("clustering_key"),
+            F.col(mart.amount).cast("double").alias("amount"),
         )
 
     return labelled("mart", {mart.name: stored(mart) for mart in MARTS})
 
 
+def _verify_graph(update: Update) -> None:
+    """Every id that is mentioned, by a node or by an edge, must belong to exactly one node."""
+    ends = update.read(EDGES).selectExpr("explode(array(source_node, target_node)) as node_id", "0 as nodes")
+    nodes = [update.read(table).selectExpr("node_id", "1 as nodes") for table in NODES.values()]
+    mentioned = union_all([ends, *nodes]).groupBy("node_id").agg(F.sum("nodes").alias("nodes"))
+    require_none(mentioned.where("nodes != 1"), "node ids are missing or repeated")
+
+
 def marts_to_graph(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
     """Write a node table for each mart and one table of edges summed from the sales, and return the edges.
 
@@ -102,14 +120,12 @@ def marts_to_graph(spark: SparkSession, source: Source, target: Target = None) -
     """
     warehouse = open_target(spark, target)
     star = Star.open(spark, source)
+    edges = labelled("relation", {relation: shapes.edges(star, relation) for relation in shapes.RELATIONS})
     with warehouse.update() as update:
-        together(
-            spark,
-            lambda: for_each(spark, lambda mart: update.write(NODES[mart], shapes.nodes(mart, mart.build(star))), MARTS),
-            lambda: update.write(EDGES, labelled("relation", {name: shapes.edges(star, name) for name in shapes.RELATIONS})),
-        )
-        ends = update.read(EDGES).selectExpr("explode(array(source_node, target_node)) as node_id", "0 as nodes")
-        mentions = union_all([ends, *[update.read(table).selectExpr("node_id", "1 as nodes") for table in NODES.values()]])
-        found = mentions.groupBy("node_id").agg(F.sum("nodes").alias("nodes"))
-        require_none(found.where("nodes != 1"), "node ids are missing or repeated")
+
+        def write_nodes(mart: Mart, rows: DataFrame) -> None:
+            update.write(NODES[mart], shapes.nodes(mart, rows))
+
+        together(spark, lambda: for_each_mart(star, update.keep, write_nodes), lambda: update.write(EDGES, edges))
+        _verify_graph(update)
     return warehouse.read(EDGES).drop("source_node", "target_node")

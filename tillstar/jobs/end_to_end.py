@@ -16,7 +16,7 @@ from tillstar.plans.marts import MARTS
 from tillstar.plans.staged import DEFAULT_RULES, StarRules
 from tillstar.plans.star import Star
 from tillstar.sources.archive import restore_exports
-from tillstar.sources.exports import read_files
+from tillstar.sources.exports import read_exports
 from tillstar.sources.locations import Source, Target, open_target
 from tillstar.sources.warehouse import Warehouse
 from tillstar.tables import FACT_SALES, MONEY_TOTAL, REPORT_TIME, STAGING, STAR
@@ -80,7 +80,7 @@ def csv_to_marts(
     if only is not None and only not in LAYERS:
         raise ValueError(f"the layers are {', '.join(LAYERS)}, not {only}")
     warehouse = open_target(spark, target)
-    files = read_files(spark, folder) if only in (None, "staging") else None
+    files = read_exports(spark, folder) if only in (None, "staging") else None
     stamp = None if only else _delivery_stamp(files, rules)
     builders = {
         "staging": lambda: write_staging(warehouse, files, stamp),

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillstar.concurrency import for_each
 from tillstar.jobs.database import require_same_rows
+from tillstar.jobs.marts import for_each_mart
 from tillstar.operators.frames import literal_rows
 from tillstar.plans import shapes
 from tillstar.plans.marts import MARTS, Mart
@@ -109,7 +110,7 @@ def marts_to_live_stores(
         raise ValueError(f"the kinds of store are {', '.join(STORES)}, not {', '.join(sorted(unknown))}")
     star = Star.open(spark, source)
     with Scratch(spark) as scratch:
-        marts = for_each(spark, lambda mart: scratch.keep(mart.build(star)), MARTS)
+        marts = for_each_mart(star, scratch.keep, lambda mart, rows: scratch.keep(rows))
         database.replace({mart.table: rows for mart, rows in marts.items()}, BATCH_SIZE)
 
         def verify(mart: Mart) -> dict:

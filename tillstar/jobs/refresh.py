@@ -8,6 +8,8 @@ published as one update, so no stop can leave a sale counted in one of them and
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,21 +47,34 @@ TOTALS = {mart.grain: _totals_table(mart) for mart in MARTS}
 _IN_STEP = (*STAR, *TOTALS.values(), *[mart.table for mart in MARTS])
 
 
-class _Slice(Star):
-    """The part of a star, as an update leaves it, that some rows of one mart are built from."""
+@dataclass(frozen=True)
+class _Affected:
+    """The rows of a mart that a load may have changed.
+
+    Attributes:
+        keys: their keys in the mart.
+        totals: the sales totals that they are built from.
+        blocks: the blocks of the mart and of its dimension in which they lie.
+    """
+
+    keys: DataFrame
+    totals: DataFrame
+    blocks: Blocks = None
+
+
+@dataclass(frozen=True)
+class _SomeBlocks:
+    """A source of tables that reads only some blocks of each, as an update leaves them."""
 
-    def __init__(self, update: Update, totals: DataFrame, blocks: Blocks = None):
-        super().__init__(update)
-        self._update, self._totals, self._blocks = update, totals, blocks
+    update: Update
+    blocks: Blocks
 
-    def table(self, table: Table) -> DataFrame:
-        return self._update.read(table, self._blocks)
+    def read(self, table: Table) -> DataFrame:
+        return self.update.read(table, self.blocks)
 
-    def totals(self, *keys: str) -> DataFrame:
-        return self._totals
 
-    def _key_usage(self, rows: DataFrame) -> DataFrame:
-        return rows
+def _marts_from(totals: Table) -> list[Mart]:
+    return [mart for mart in MARTS if mart.grain == totals.key]
 
 
 def _totals_of(sales: DataFrame, table: Table) -> DataFrame:
@@ -78,9 +93,8 @@ def _catch_up(warehouse: Warehouse) -> None:
 
         def build(totals: Table) -> None:
             update.write(totals, _totals_of(sales, totals))
-            star = _Slice(update, update.read(totals))
-            marts = [mart for mart in MARTS if mart.grain == totals.key]
-            for_each(update.spark, lambda mart: update.write(mart.table, mart.build(star)), marts)
+            star = Star(update, update.read(totals))
+            for_each(update.spark, lambda mart: update.write(mart.table, mart.build(star)), _marts_from(totals))
 
         for_each(warehouse.spark, build, TOTALS.values())
         update.vouch_for(STAR)
@@ -101,24 +115,24 @@ def _changed_ids(update: Update, dimension: Table) -> DataFrame:
     return effective_changes(update, dimension).select(dimension.id)
 
 
-def _affected_by_key(update: Update, mart: Mart, moved: DataFrame) -> tuple[DataFrame, _Slice, Blocks]:
+def _affected_by_key(update: Update, mart: Mart, moved: DataFrame) -> _Affected:
     """For a mart with the same key as its totals, and so the same blocks."""
     keys = update.keep(union_all([moved, *[_changed_ids(update, table) for table in mart.needs]]).distinct())
     blocks = blocks_of(mart.table, keys)
-    return keys, _Slice(update, matching(update.read(TOTALS[mart.grain], blocks), keys), blocks), blocks
+    return _Affected(keys, matching(update.read(TOTALS[mart.grain], blocks), keys), blocks)
 
 
-def _affected_suppliers(update: Update, mart: Mart, moved: DataFrame) -> tuple[DataFrame, _Slice, Blocks]:
+def _affected_suppliers(update: Update, mart: Mart, moved: DataFrame) -> _Affected:
     """A product that is new or has a new price also changes every supplier that has ever sold it."""
     totals = update.read(TOTALS[mart.grain])
     repriced = effective_changes(update, DIM_PRODUCT).where("before is null or not before.price <=> after.price")
     sellers = lookup(totals, repriced.select("product_id"), ["product_id"], spread_by=["supplier_id"], how="left_semi")
     touched = union_all(rows.select("supplier_id") for rows in (moved, sellers, _changed_ids(update, DIM_SUPPLIER)))
     keys = update.keep(touched.distinct())
-    return keys, _Slice(update, lookup(totals, keys, ["supplier_id"], spread_by=["product_id"], how="left_semi")), None
+    return _Affected(keys, lookup(totals, keys, ["supplier_id"], spread_by=["product_id"], how="left_semi"))
 
 
-def _affected_product_groups(update: Update, mart: Mart, moved: DataFrame) -> tuple[DataFrame, _Slice, Blocks]:
+def _affected_product_groups(update: Update, mart: Mart, moved: DataFrame) -> _Affected:
     """A changed product leaves one row of the mart and joins another; both take in all their products."""
     products = update.read(DIM_PRODUCT)
     changes = effective_changes(update, DIM_PRODUCT)
@@ -129,20 +143,23 @@ def _affected_product_groups(update: Update, mart: Mart, moved: DataFrame) -> tu
     ]
     keys = update.keep(union_all(rows.selectExpr(*PRODUCT_GROUP) for rows in versions).distinct())
     members = matching(products.selectExpr("product_id", *PRODUCT_GROUP), keys)
-    return keys, _Slice(update, update.read(TOTALS[mart.grain]).join(members, "product_id", "left_semi")), None
+    return _Affected(keys, update.read(TOTALS[mart.grain]).join(members, "product_id", "left_semi"))
 
 
 def _refresh(update: Update, mart: Mart, moved: DataFrame) -> None:
-    affected = {PRODUCTS: _affected_product_groups, SUPPLIERS: _affected_suppliers}.get(mart, _affected_by_key)
-    keys, star, blocks = affected(update, mart, moved)
-    stored = matching(update.read(mart.table, blocks), keys)
-    apply_changes(update, mart.table, compare(mart.table, stored, mart.build(star), "full"))
+    """Work the affected rows out again, and store those that differ or are gone."""
+    find = {PRODUCTS: _affected_product_groups, SUPPLIERS: _affected_suppliers}.get(mart, _affected_by_key)
+    affected = find(update, mart, moved)
+    stored = matching(update.read(mart.table, affected.blocks), affected.keys)
+    rebuilt = mart.build(Star(_SomeBlocks(update, affected.blocks), affected.totals))
+    apply_changes(update, mart.table, compare(mart.table, stored, rebuilt, "full"))
 
 
 def _report(warehouse: Warehouse) -> DataFrame:
     actions = {"added_rows": INSERTED, "removed_rows": REMOVED, "changed_rows": UPDATED}
     logs = labelled("mart", {mart.name: warehouse.read(change_log(mart.table)).select("action") for mart in MARTS})
-    changes = logs.groupBy("mart").agg(*[F.expr(f"count_if(action = '{it}') as {name}") for name, it in actions.items()])
+    counts = [F.count_if(F.col("action") == action).alias(name) for name, action in actions.items()]
+    changes = logs.groupBy("mart").agg(*counts)
     figures = labelled("mart", {mart.name: mart_figures(warehouse, mart) for mart in MARTS})
     return (
         figures.join(changes, "mart", "left")
@@ -168,7 +185,7 @@ def refresh_marts(
 
         def refresh(totals: Table) -> None:
             moved = _correct_totals(update, totals)
-            for_each(spark, lambda mart: _refresh(update, mart, moved), [it for it in MARTS if it.grain == totals.key])
+            for_each(spark, lambda mart: _refresh(update, mart, moved), _marts_from(totals))
 
         for_each(spark, refresh, TOTALS.values())
         update.vouch_for(_IN_STEP)

@@ -12,9 +12,9 @@ from tillstar.functions.parsing import to_day, to_decimal
 from tillstar.jobs.seeding import seed
 from tillstar.operators.joins import lookup
 from tillstar.sources.archive import restore_exports
-from tillstar.sources.exports import BAD_HEADER, parse_records, read_files, split_records
+from tillstar.sources.exports import BAD_HEADER, parse_records, read_exports, read_records, with_field
 from tillstar.sources.locations import Source, Target, open_source, open_target, read_table
-from tillstar.sources.warehouse import Update, Warehouse, blocks_of
+from tillstar.sources.warehouse import Update, Warehouse, blocks_of, in_few_blocks
 from tillstar.tables import MONEY, STAGING, Table
 
 log = logging.getLogger(__name__)
@@ -40,14 +40,15 @@ NAMED_IN_WARNING = 20
 
 def parse_delivery(update: Update, files: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The staging rows of some files and their entries in the load log. Each file is opened once."""
-    parsed = update.keep(parse_records(split_records(files)))
+    records = read_records(files, update.keep)
     day = to_day(F.col("sale_date"))
-    entries = parsed.groupBy("file_name", "file_id", "arrived_at", "status").agg(
-        F.count_if("is_record").alias("record_count"),
+    per_file = with_field(records, "sale_date").groupBy("file_name", "file_id", "arrived_at", "status")
+    entries = per_file.agg(
+        F.count("record").alias("record_count"),
         F.min(day).alias("first_sale_date"),
         F.max(day).alias("last_sale_date"),
     )
-    return parsed.where("is_record"), entries
+    return parse_records(records), entries
 
 
 def warn_of_bad_headers(entries: DataFrame) -> None:
@@ -65,7 +66,11 @@ def write_staging(warehouse: Warehouse, files: DataFrame, stamp: str | None = No
     """Replace the staging table and the load log by what these files hold."""
     with warehouse.update(stamp) as update:
         rows, entries = parse_delivery(update, files)
-        together(warehouse.spark, lambda: update.write(STAGING, rows), lambda: _write_log(update, entries))
+        together(
+            warehouse.spark,
+            lambda: update.write(STAGING, rows, few_blocks=in_few_blocks(STAGING, rows)),
+            lambda: _write_log(update, entries),
+        )
 
 
 def load_staging(spark: SparkSession, folder: str, target: Target = None) -> DataFrame:
@@ -75,7 +80,7 @@ def load_staging(spark: SparkSession, folder: str, target: Target = None) -> Dat
     Files with a wrong header load nothing; ``load_log`` says what became of each file.
     """
     warehouse = open_target(spark, target)
-    write_staging(warehouse, read_files(spark, folder))
+    write_staging(warehouse, read_exports(spark, folder))
     return warehouse.read(STAGING)
 
 
@@ -96,16 +101,17 @@ def reload_staging_files(spark: SparkSession, folder: str, source: Source, targe
     warehouse = open_target(spark, target)
     seed(warehouse, open_source(spark, source), [STAGING])
     with warehouse.update() as update:
-        rows, entries = parse_delivery(update, read_files(spark, folder))
+        rows, entries = parse_delivery(update, read_exports(spark, folder))
         _write_log(update, entries)
         delivered = update.read(LOAD_LOG).where("record_count > 0").select("file_id").distinct()
         blocks = blocks_of(STAGING, delivered)
         stored = update.read(STAGING, blocks)
         before = stored.groupBy("file_id").agg(F.count("*").alias("rows_before"))
-        kept = lookup(stored, delivered, ["file_id"], spread_by=["id", "sale_date", "sale_total_price"], how="left_anti")
+        sale = ["id", "sale_date", "sale_total_price"]
+        kept = lookup(stored, delivered, ["file_id"], spread_by=sale, how="left_anti")
         together(
             spark,
-            lambda: update.write(STAGING, kept.unionByName(STAGING.conform(rows)), blocks),
+            lambda: update.write(STAGING, kept.unionByName(rows), blocks),
             lambda: update.write(RELOADED_FILES, delivered.join(before, "file_id", "left").fillna(0)),
         )
 
@@ -133,7 +139,7 @@ def dedupe_staging(spark: SparkSession, source: Source, target: Target = None) -
     warehouse = open_target(spark, target)
     staging = read_table(spark, source, STAGING)
     with warehouse.update() as update:
-        update.write(STAGING, staging.distinct())
+        update.write(STAGING, staging.distinct(), few_blocks=in_few_blocks(STAGING, staging))
         signed = staging.selectExpr("file_id", "1 as sign").union(update.read(STAGING).selectExpr("file_id", "-1"))
         update.write(REPEATED_ROWS, signed.groupBy("file_id").agg(F.sum("sign").alias("rows_removed")))
 

@@ -1,17 +1,15 @@
-"""Build a new star from the staging table, and a wide table from the star."""
+"""Build a new star from the staging table."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from dataclasses import replace
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.audits.staging import OVERLONG_VALUES, REJECTED_VALUES, overlong_values, unreadable_values
 from tillstar.concurrency import for_each, together
-from tillstar.functions.text import full_name
+from tillstar.functions.measures import money_sum
 from tillstar.operators.frames import labelled
 from tillstar.operators.integrity import broken_references, require_references, require_unique_keys
 from tillstar.plans.staged import (
@@ -23,48 +21,17 @@ from tillstar.plans.staged import (
     star_table,
     without_valid_id,
 )
-from tillstar.plans.star import Star
 from tillstar.sources.locations import Source, Target, open_target, read_table
-from tillstar.sources.warehouse import Update, Warehouse
-from tillstar.tables import (
-    DIM_CUSTOMER,
-    DIM_PRODUCT,
-    DIM_SELLER,
-    DIM_STORE,
-    DIM_SUPPLIER,
-    DIMENSIONS,
-    FACT_SALES,
-    FILE_KEYED,
-    MONEY,
-    MONEY_TOTAL,
-    STAGING,
-    STAR,
-    Table,
-    id_block,
-)
+from tillstar.sources.warehouse import Update, Warehouse, in_few_blocks
+from tillstar.tables import DIMENSIONS, FACT_SALES, FILE_KEYED, MONEY, STAGING, STAR, Table
 
-ORPHAN_SALES = replace(FACT_SALES, name="orphan_sales", references=())
+ORPHAN_SALES = replace(FACT_SALES, name="orphan_sales", block=None, references=())
 INVALID_ID_ROWS = Table("invalid_id_rows", STAGING.columns)
 VALUE_ISSUES = Table("value_issues", {"issue": "string", "column_name": "string", "value_count": "bigint"})
 ENTITY_SOURCES = Table(
     "entity_sources", {"entity": "string", "entity_id": "bigint", "source_sale_id": "bigint", "sale_count": "bigint"}
 )
 
-WIDE_SALES = Table(
-    "wide_sales",
-    {
-        "sale_id": "bigint",
-        "sale_date": "date",
-        "quantity": "int",
-        "total_price": MONEY,
-        **dict.fromkeys(["customer_name", "customer_country", "seller_name", "product_name", "category"], "string"),
-        "list_price": MONEY,
-        **dict.fromkeys(["store_name", "store_city", "store_country", "supplier_name", "supplier_country"], "string"),
-    },
-    key=("sale_id",),
-    block=id_block("sale_id"),
-)
-
 
 def _quarantine(update: Update, staging: DataFrame, rules: StarRules) -> None:
     """Set aside the rows that give no sale, and list and count the values that lose or exceed something."""
@@ -83,35 +50,60 @@ def _verify(update: Update) -> None:
     written = {table: update.read(table) for table in STAR}
     dimensions = {dimension: written[dimension] for dimension in DIMENSIONS}
     together(
-        update.spark, lambda: require_unique_keys(written), lambda: require_references(written[FACT_SALES], dimensions)
+        update.spark,
+        lambda: require_unique_keys(written),
+        lambda: require_references(written[FACT_SALES], dimensions),
     )
 
 
-def _write_dimensions(update: Update, dimensions: Mapping[Table, DataFrame]) -> None:
-    for_each(update.spark, lambda table: update.write(table, dimensions[table]), dimensions)
+def _has_few_blocks(staging: DataFrame, rules: StarRules) -> bool:
+    """Whether the global ids fall into few blocks, judging by where each file's ids begin."""
+    beginnings = staging.select(F.try_multiply("file_id", F.lit(rules.id_span)).alias("sale_id"))
+    return in_few_blocks(FACT_SALES, beginnings.dropna())
 
 
-def _write_star_tables(update: Update, staging: DataFrame, rules: StarRules) -> None:
-    _, sales = together(
+def _write_keyed_by_row(update: Update, staging: DataFrame, rules: StarRules) -> None:
+    few_blocks = _has_few_blocks(staging, rules)
+
+    def write(dimension: Table) -> None:
+        update.write(dimension, star_table(staging, dimension, rules), few_blocks=few_blocks)
+
+    sales, _ = together(
         update.spark,
-        lambda: _write_dimensions(update, {table: star_table(staging, table, rules) for table in DIMENSIONS}),
         lambda: update.keep(star_table(staging, FACT_SALES, rules)),
+        lambda: for_each(update.spark, write, DIMENSIONS),
     )
     # Stores and suppliers come from the very rows that point at them, so only these three can be missing.
     dimensions = {dimension: update.read(dimension) for dimension in FILE_KEYED}
     orphans = update.keep(broken_references(sales, dimensions, ["sale_id"], update.keep).select("sale_id"))
     together(
         update.spark,
-        lambda: update.write(FACT_SALES, sales.join(orphans, "sale_id", "left_anti")),
+        lambda: update.write(FACT_SALES, sales.join(orphans, "sale_id", "left_anti"), few_blocks=few_blocks),
         lambda: update.write(ORPHAN_SALES, sales.join(orphans, "sale_id", "left_semi")),
     )
     _verify(update)
 
 
+def _write_keyed_by_entity(update: Update, staging: DataFrame, rules: StarRules) -> None:
+    few_blocks = _has_few_blocks(staging, rules)
+
+    def write(table: Table) -> None:
+        build = entity_table if table in FILE_KEYED else star_table
+        update.write(table, build(staging, table, rules), few_blocks=few_blocks)
+
+    for_each(update.spark, write, STAR)
+    update.write(ORPHAN_SALES, update.read(FACT_SALES).limit(0))
+    _verify(update)
+
+
 def write_star(warehouse: Warehouse, staging: DataFrame, rules: StarRules, stamp: str | None = None) -> None:
-    """Replace the star and its quarantine tables, all at once and only if keys and references hold."""
+    """Replace the star and its quarantine tables, dimensions first and only if keys and references hold."""
     with warehouse.update(stamp) as update:
-        together(warehouse.spark, *[partial(step, update, staging, rules) for step in (_write_star_tables, _quarantine)])
+        together(
+            warehouse.spark,
+            lambda: _write_keyed_by_row(update, staging, rules),
+            lambda: _quarantine(update, staging, rules),
+        )
 
 
 def staging_to_star(
@@ -127,43 +119,43 @@ def staging_to_star(
     write_star(warehouse, read_table(spark, source, STAGING), rules)
 
     def sizes(table: Table) -> DataFrame:
-        return warehouse.read(table).selectExpr(
-            "count(*) as row_count",
-            f"min({table.id}) as min_key",
-            f"max({table.id}) as max_key",
-            f"cast({'null' if table in DIMENSIONS else 'sum(total_price)'} as {MONEY_TOTAL}) as revenue",
+        amount = F.lit(None).cast(MONEY) if table in DIMENSIONS else F.col("total_price")
+        return warehouse.read(table).agg(
+            F.count("*").alias("row_count"),
+            F.min(table.id).alias("min_key"),
+            F.max(table.id).alias("max_key"),
+            money_sum(amount).alias("revenue"),
         )
 
     return labelled("table_name", {table.name: sizes(table) for table in (*STAR, ORPHAN_SALES)})
 
 
+def _entity_sources(staging: DataFrame, rules: StarRules) -> DataFrame:
+    """For each id that sales point at, the first of those sales and their number."""
+    references = {
+        table.entity: referring_rows(staging, table, rules).select(F.col(table.id).alias("entity_id"), "sale_id")
+        for table in FILE_KEYED
+    }
+    per_entity = labelled("entity", references).distinct().groupBy("entity", "entity_id")
+    return per_entity.agg(F.min("sale_id").alias("source_sale_id"), F.count("*").alias("sale_count"))
+
+
 def staging_to_star_entity_keys(
     spark: SparkSession, source: Source, target: Target = None, rules: StarRules = DEFAULT_RULES
 ) -> DataFrame:
     """Build the star with customers, sellers and products keyed by the ids that the sales point at.
 
-    No sale is then an orphan. Returns, for each such id, the sale that its attributes were taken from.
+    No sale is then an orphan. The dimensions are published before the facts, once keys and references
+    are verified. Returns, for each such id, the sale that its attributes were taken from.
     """
     warehouse = open_target(spark, target)
     staging = read_table(spark, source, STAGING)
-
-    def sources(dimension: Table) -> DataFrame:
-        referring = referring_rows(staging, dimension, rules).groupBy(F.col(dimension.id).alias("entity_id"))
-        return referring.agg(F.expr("min(distinct sale_id) as source_sale_id"), F.expr("count(distinct sale_id) as sale_count"))
-
-    def write_tables(update: Update) -> None:
-        builders = {table: entity_table if table in FILE_KEYED else star_table for table in DIMENSIONS}
-        _write_dimensions(update, {table: build(staging, table, rules) for table, build in builders.items()})
-        update.write(FACT_SALES, star_table(staging, FACT_SALES, rules))
-        update.write(ORPHAN_SALES, update.read(FACT_SALES).limit(0))
-        _verify(update)
-
     with warehouse.update() as update:
         together(
             spark,
-            lambda: write_tables(update),
+            lambda: _write_keyed_by_entity(update, staging, rules),
             lambda: _quarantine(update, staging, rules),
-            lambda: update.write(ENTITY_SOURCES, labelled("entity", {table.entity: sources(table) for table in FILE_KEYED})),
+            lambda: update.write(ENTITY_SOURCES, _entity_sources(staging, rules)),
         )
 
     labels = {
@@ -172,20 +164,3 @@ def staging_to_star_entity_keys(
     }
     described = warehouse.read(ENTITY_SOURCES).join(labelled("entity", labels), ["entity", "entity_id"])
     return described.select("entity", "entity_id", "source_sale_id", "label", "sale_count")
-
-
-def flatten_star(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
-    """Write and return every sale with the attributes of its five dimensions, for ad hoc analysis."""
-    warehouse = open_target(spark, target)
-    star = Star.open(spark, source)
-    attributes = {
-        DIM_CUSTOMER: [full_name().alias("customer_name"), F.expr("country as customer_country")],
-        DIM_SELLER: [full_name().alias("seller_name")],
-        DIM_PRODUCT: [F.expr("name as product_name"), "category", F.expr("price as list_price")],
-        DIM_STORE: [F.expr(f"{name} as store_{name}") for name in ("name", "city", "country")],
-        DIM_SUPPLIER: [F.expr(f"{name} as supplier_{name}") for name in ("name", "country")],
-    }
-    wide = star.sales
-    for dimension, columns in attributes.items():
-        wide = star.attach(wide, dimension, *columns, spread_by=["sale_id"], how="left")
-    return warehouse.replace(WIDE_SALES, wide)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillstar.errors import VerificationError
 from tillstar.operators.frames import labelled
 from tillstar.operators.joins import lookup
+from tillstar.sources.scratch import Keep
 from tillstar.tables import Table
 
 EXAMPLES = 5
@@ -49,9 +50,7 @@ def require_references(rows: DataFrame, targets: Mapping[Table, DataFrame]) -> N
     require_none(missing_keys(rows, targets), "references do not resolve")
 
 
-def broken_references(
-    rows: DataFrame, targets: Mapping[Table, DataFrame], kept: Sequence[str], keep: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
+def broken_references(rows: DataFrame, targets: Mapping[Table, DataFrame], kept: list[str], keep: Keep) -> DataFrame:
     """One row per reference that does not resolve: ``column_name``, ``missing_id`` and the kept columns.
 
     The rows are joined to the missing ids rather than to the targets. Those are usually few, so the

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.operators.joins import same_values
-from tillstar.sources.scratch import materialize
+from tillstar.sources.scratch import Keep, materialize
 
 _SLICE = "_slice"
 
@@ -39,7 +39,7 @@ def running_totals(
     order: Sequence[Column],
     totals: Mapping[str, Column],
     within: Sequence[str] = (),
-    keep: Callable[[DataFrame], DataFrame] = materialize,
+    keep: Keep = materialize,
 ) -> DataFrame:
     """Add, for each entry of ``totals``, the sum of its values over this row and all earlier ones.
 

@@ -7,16 +7,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from tillstar.operators.joins import lookup
-from tillstar.operators.totals import sales_totals, with_calendar
+from tillstar.operators.totals import MEASURES, roll_up, sales_totals, with_calendar
 from tillstar.sources.locations import Source, TableSource, open_source
 from tillstar.tables import FACT_SALES, Table
 
 
 class Star:
-    """The sales and their five dimensions. Each table is listed once, however many plans use it."""
+    """The sales and their five dimensions. Each table is listed once, however many plans use it.
 
-    def __init__(self, source: TableSource):
-        self._source = source
+    Args:
+        stored_totals: sales totals that stand in for the sales. They must have all keys that are asked for.
+    """
+
+    def __init__(self, source: TableSource, stored_totals: DataFrame | None = None):
+        self.source = source
+        self._stored_totals = stored_totals
         self._tables: dict[Table, DataFrame] = {}
 
     @classmethod
@@ -25,7 +30,7 @@ class Star:
 
     def table(self, table: Table) -> DataFrame:
         if table not in self._tables:
-            self._tables[table] = self._source.read(table)
+            self._tables[table] = self.source.read(table)
         return self._tables[table]
 
     @property
@@ -38,19 +43,23 @@ class Star:
 
     def totals(self, *keys: str) -> DataFrame:
         """Sales totals by columns of the fact table, ``year`` or ``month``."""
-        return sales_totals(with_calendar(self.sales), *keys)
+        if self._stored_totals is None:
+            return sales_totals(with_calendar(self.sales), *keys)
+        if set(self._stored_totals.columns) == {*keys, *MEASURES}:
+            return self._stored_totals
+        return roll_up(self._stored_totals, *keys)
 
     def describe(self, rows: DataFrame, dimension: Table, *columns: str | Column, how: str = "inner") -> DataFrame:
-        """Add dimension columns to rows that have one row per id. Null and unknown ids drop out."""
+        """Add dimension columns to rows that have a bounded number per id. Null and unknown ids drop out."""
         return rows.join(self.table(dimension).select(dimension.id, *columns), dimension.id, how)
 
     def attach(
         self, rows: DataFrame, dimension: Table, *columns: str | Column, spread_by: Sequence[str], how: str = "inner"
     ) -> DataFrame:
-        """Like ``describe`` for rows in which an id repeats, and so may be hot. See ``lookup``."""
-        table = self.table(dimension).select(dimension.id, *columns)
-        return lookup(rows, table, [dimension.id], spread_by, how, hot_in=self._key_usage(rows))
+        """Like ``describe`` for rows in which an id may be hot. See ``lookup``.
 
-    def _key_usage(self, rows: DataFrame) -> DataFrame:
-        """Where to find the hot ids of ``rows``: one column of the sales is cheaper than their plan."""
-        return self.sales
+        Hot ids are looked for in one column of what the rows come from, which is cheaper than their plan.
+        """
+        table = self.table(dimension).select(dimension.id, *columns)
+        origin = self.sales if self._stored_totals is None else self._stored_totals
+        return lookup(rows, table, [dimension.id], spread_by, how, hot_in=origin)

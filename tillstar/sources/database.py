@@ -12,13 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.concurrency import for_each
 from tillstar.errors import ConfigurationError, VerificationError
-from tillstar.sources.dialects import dialect_for, load_name
+from tillstar.sources.dialects import dialect_for, load_name, quoted
 from tillstar.sources.scratch import runs_in_one_process
 from tillstar.tables import Table
 
 SETTINGS = "spark.tillstar.jdbc"
 LOAD_ATTEMPTS = 3
 
+ROWS_PER_CONNECTION = 20_000
+"""A table is given one more connection, up to the database's limit, for every so many rows."""
+
 
 class Database:
     """A database that the caller names.
@@ -71,8 +74,7 @@ class Database:
     def read(self, table: Table) -> DataFrame:
         """Scan a table in ranges of its first integer column, one connection for each."""
         column = next(name for name, kind in table.types.items() if kind in ("bigint", "int"))
-        quoted = self.dialect.quoted([column])
-        low, high = self._first_row(f"SELECT MIN({quoted}), MAX({quoted}) FROM {table.name}")
+        low, high = self._first_row(f"SELECT MIN({quoted([column])}), MAX({quoted([column])}) FROM {table.name}")
         reader = self.spark.read.format("jdbc").options(url=self.url, dbtable=table.name, fetchsize=10_000)
         if low is not None:
             reader = reader.options(
@@ -87,11 +89,11 @@ class Database:
         one transaction if it has any. A stop at any point leaves the old rows or the new ones.
         """
         tables = sorted(contents, key=lambda table: bool(table.references))
-        self.execute(*[self.dialect.create(table) for table in tables if not self.has(table.name)])
         for table in tables:
             self._new_load_table(table)
         for_each(self.spark, lambda table: self._fill(table, contents[table], batch_size), tables)
-        self.execute(*self.dialect.swap(tables))
+        absent = [table for table in tables if not self.has(table.name)]
+        self.execute(*self.dialect.swap(tables, absent))
         self.execute(*[f"DROP TABLE {load_name(table)}" for table in tables])
 
     def _new_load_table(self, table: Table) -> None:
@@ -101,11 +103,12 @@ class Database:
     def _fill(self, table: Table, rows: DataFrame, batch_size: int) -> None:
         """Insert the rows. A task that commits and is then run again doubles its rows, so count them."""
         expected = rows.count()
-        options = {"batchsize": str(batch_size), "numPartitions": str(self.connections), **self.properties}
+        shares = table.conform(rows).repartition(min(self.connections, 1 + expected // ROWS_PER_CONNECTION))
+        options = {"batchsize": str(batch_size), **self.properties}
         if not self.dialect.transactional:
             options["isolationLevel"] = "NONE"
         for _ in range(LOAD_ATTEMPTS):
-            table.conform(rows).write.jdbc(self.url, load_name(table), "append", options)
+            shares.write.jdbc(self.url, load_name(table), "append", options)
             (stored,) = self._first_row(f"SELECT COUNT(*) FROM {load_name(table)}")
             if int(stored) == expected:
                 return

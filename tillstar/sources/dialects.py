@@ -1,8 +1,8 @@
-"""What differs between the databases that tables are copied to: types, table options and swapping."""
+"""What differs between the databases that tables are copied to: types, table options and publishing."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Iterable, Sequence
 
 from tillstar.tables import Table
 
@@ -12,43 +12,57 @@ def load_name(table: Table) -> str:
     return f"{table.name}_load"
 
 
+def quoted(columns: Iterable[str]) -> str:
+    return ", ".join(f'"{name}"' for name in columns)
+
+
+def _primary_key(table: Table) -> list[str]:
+    """Only ids qualify: a mart that is keyed by attributes or dates has nulls in its key."""
+    return [name for name in table.key if name.endswith("_id")]
+
+
 class Dialect:
     """Standard SQL with transactions and constraints, as PostgreSQL speaks it."""
 
     transactional = True
     types = {"string": "TEXT", "int": "INTEGER", "double": "DOUBLE PRECISION"}
 
-    def quoted(self, columns: Sequence[str]) -> str:
-        return ", ".join(f'"{name}"' for name in columns)
-
     def column_type(self, table: Table, name: str) -> str:
         return self.types.get(table.columns[name], table.columns[name].upper())
 
     def create(self, table: Table) -> str:
-        """The table with its widths, its primary key and its foreign keys."""
-        # Marts that are keyed by attributes or dates have nulls in their keys.
-        key = [name for name in table.key if name.endswith("_id")]
+        """The table with its types and widths."""
+        key = _primary_key(table)
         lines = [
-            f"{self.quoted([name])} {self.column_type(table, name)}{' NOT NULL' if name in key else ''}"
+            f"{quoted([name])} {self.column_type(table, name)}{' NOT NULL' if name in key else ''}"
             for name in table.columns
         ]
-        if key:
-            lines.append(f"PRIMARY KEY ({self.quoted(key)})")
-        for dimension in table.references:
-            reference = self.quoted(dimension.key)
-            lines.append(f"FOREIGN KEY ({reference}) REFERENCES {dimension.name} ({reference})")
         return f"CREATE TABLE {table.name} ({', '.join(lines)})"
 
+    def constrain(self, table: Table) -> list[str]:
+        """Statements that add the table's primary key and its foreign keys."""
+        key = _primary_key(table)
+        constraints = [f"PRIMARY KEY ({quoted(key)})"] if key else []
+        for dimension in table.references:
+            reference = quoted(dimension.key)
+            constraints.append(f"FOREIGN KEY ({reference}) REFERENCES {dimension.name} ({reference})")
+        return [f"ALTER TABLE {table.name} ADD {constraint}" for constraint in constraints]
+
     def create_load(self, table: Table) -> str:
-        lines = [f"{self.quoted([name])} {self.types.get(kind, kind.upper())}" for name, kind in table.types.items()]
+        lines = [f"{quoted([name])} {self.types.get(kind, kind.upper())}" for name, kind in table.types.items()]
         return f"CREATE TABLE {load_name(table)} ({', '.join(lines)})"
 
-    def swap(self, tables: Sequence[Table]) -> list[str]:
-        """Statements that give the tables, listed dimensions first, the rows of their load tables."""
-        statements = [f"DELETE FROM {table.name}" for table in reversed(tables)]
+    def swap(self, tables: Sequence[Table], absent: Collection[Table] = ()) -> list[str]:
+        """Statements that give the tables, listed dimensions first, the rows of their load tables.
+
+        A table that exists keeps its definition and its grants. One that is ``absent`` gets its keys
+        after its rows, so that each index is built by one sort instead of row by row.
+        """
+        statements = [f"DELETE FROM {table.name}" for table in reversed(tables) if table not in absent]
         for table in tables:
-            columns = self.quoted(list(table.columns))
-            statements.append(f"INSERT INTO {table.name} ({columns}) SELECT {columns} FROM {load_name(table)}")
+            columns = quoted(table.columns)
+            copy = f"INSERT INTO {table.name} ({columns}) SELECT {columns} FROM {load_name(table)}"
+            statements += [self.create(table), copy, *self.constrain(table)] if table in absent else [copy]
         return statements
 
 
@@ -62,8 +76,9 @@ class Derby(Dialect):
         width = table.widths.get(name)
         return f"VARCHAR({2 * width})" if width else super().column_type(table, name)
 
-    def swap(self, tables: Sequence[Table]) -> list[str]:
-        return [f"LOCK TABLE {table.name} IN EXCLUSIVE MODE" for table in tables] + super().swap(tables)
+    def swap(self, tables: Sequence[Table], absent: Collection[Table] = ()) -> list[str]:
+        locked = [*map(load_name, tables), *[table.name for table in tables if table not in absent]]
+        return [f"LOCK TABLE {name} IN EXCLUSIVE MODE" for name in locked] + super().swap(tables, absent)
 
 
 class ClickHouse(Dialect):
@@ -78,8 +93,8 @@ class ClickHouse(Dialect):
         return f"Nullable({self.types.get(kind, kind.capitalize())})"
 
     def _create(self, table: Table, name: str) -> str:
-        lines = ", ".join(f"{self.quoted([column])} {self.column_type(table, column)}" for column in table.columns)
-        order = self.quoted(table.order or table.key)
+        lines = ", ".join(f"{quoted([column])} {self.column_type(table, column)}" for column in table.columns)
+        order = quoted(table.order or table.key)
         return f"CREATE TABLE {name} ({lines}) ENGINE = MergeTree ORDER BY ({order}) SETTINGS allow_nullable_key = 1"
 
     def create(self, table: Table) -> str:
@@ -88,8 +103,9 @@ class ClickHouse(Dialect):
     def create_load(self, table: Table) -> str:
         return self._create(table, load_name(table))
 
-    def swap(self, tables: Sequence[Table]) -> list[str]:
-        return [f"EXCHANGE TABLES {load_name(table)} AND {table.name}" for table in tables]
+    def swap(self, tables: Sequence[Table], absent: Collection[Table] = ()) -> list[str]:
+        exchanges = [f"EXCHANGE TABLES {load_name(table)} AND {table.name}" for table in tables]
+        return [*map(self.create, absent), *exchanges]
 
 
 def dialect_for(url: str) -> Dialect:

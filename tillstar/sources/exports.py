@@ -1,17 +1,25 @@
 """Read the CSV files that the tills export.
 
 Whether a file may be loaded depends on its own header, and one file may mix LF with CRLF, neither of
-which ``spark.read.csv`` can express. So files are cut into records by a pattern, and Spark's CSV parser
-reads each record with the fixed all-text schema. An export holds at most a span of ids, about a
-thousand records, which makes a file the unit of parallelism.
+which ``spark.read.csv`` can express; with quoted line breaks it cannot split a file either. So files
+are first cut into records, and Spark's CSV parser then reads each record with the fixed all-text schema.
+
+An ordinary export of about a thousand records is cut in one piece, without a shuffle. A large file is
+read line by line by many tasks, and the lines of a quoted field are joined again.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.keys import file_number
+from tillstar.operators.frames import union_all
+from tillstar.operators.joins import lookup
+from tillstar.operators.ranking import running_totals
+from tillstar.sources.scratch import Keep
 from tillstar.tables import EXPORT_COLUMNS
 
 OK = "ok"
@@ -19,6 +27,11 @@ SKIPPED = "skipped"
 EMPTY = "empty"
 BAD_HEADER = "bad_header"
 
+EXPORT_GLOB = "*.[cC][sS][vV]"
+
+WHOLE_FILE_BYTES = 16 * 2**20
+"""The largest file that one task takes in as a whole."""
+
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _RECORD_SCHEMA = ", ".join(f"{name} string" for name in EXPORT_COLUMNS)
 _CSV_OPTIONS = {"quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"', "mode": "PERMISSIVE"}
@@ -30,10 +43,13 @@ _EMPTY_LINES = r"\A(?:\r?\n)*+"
 _HEADER = _EMPTY_LINES + ",".join(f'(?:{name}|"{name}")' for name in EXPORT_COLUMNS) + r"(?:\r?\n|\z)"
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
+# Quotes that touch neither end of a field, as in 5" leash, open and close nothing.
+_INNER_QUOTES = r'(?<=[^,"])"++(?=[^,\r])'
 
 
 def _as_files(listing: DataFrame) -> DataFrame:
     return listing.select(
+        "path",
         F.substring_index("path", "/", -1).alias("file_name"),
         F.col("modificationTime").alias("arrived_at"),
         F.col("length").alias("size"),
@@ -41,16 +57,26 @@ def _as_files(listing: DataFrame) -> DataFrame:
     )
 
 
-def read_files(spark: SparkSession, folder: str, pattern: str = "*.[cC][sS][vV]") -> DataFrame:
-    """One row per file: file_name, arrived_at, size, content. Spark lists no hidden or zero-byte files."""
+def _leave_large_unread(files: DataFrame) -> DataFrame:
+    is_large = F.col("size") > WHOLE_FILE_BYTES
+    return union_all([files.where(~is_large), files.where(is_large).drop("content")])
+
+
+def read_files(spark: SparkSession, folder: str, pattern: str = EXPORT_GLOB) -> DataFrame:
+    """One row per file: path, file_name, arrived_at, size, content. Spark lists no hidden or zero-byte files."""
     reader = spark.read.format("binaryFile").schema(_FILE_SCHEMA).option("pathGlobFilter", pattern)
     return _as_files(reader.load(str(folder)))
 
 
-def stream_files(spark: SparkSession, folder: str, **options: str | int) -> DataFrame:
-    """``read_files`` as a stream, which delivers each file in one batch."""
-    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA).option("pathGlobFilter", "*.[cC][sS][vV]")
-    return _as_files(reader.options(**options).load(str(folder)))
+def read_exports(spark: SparkSession, folder: str, pattern: str = EXPORT_GLOB) -> DataFrame:
+    """``read_files`` for ``read_records``: the content of large files is left unread and is null."""
+    return _leave_large_unread(read_files(spark, folder, pattern))
+
+
+def stream_exports(spark: SparkSession, folder: str, **options: str | int) -> DataFrame:
+    """``read_exports`` as a stream, which delivers each file in one batch."""
+    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA).options(pathGlobFilter=EXPORT_GLOB, **options)
+    return _leave_large_unread(_as_files(reader.load(str(folder))))
 
 
 def file_status(file_name: Column, content: Column) -> Column:
@@ -59,51 +85,98 @@ def file_status(file_name: Column, content: Column) -> Column:
         F.when(~file_name.rlike(_EXPORT_NAME), SKIPPED)
         .when(content.rlike(_HEADER), OK)
         .when(content.rlike(_EMPTY_LINES + r"\z"), EMPTY)
-        .otherwise(BAD_HEADER)
+        .when(content.isNotNull(), BAD_HEADER)
     )
 
 
 def split_records(files: DataFrame) -> DataFrame:
-    """One row per record after the header: file_name, arrived_at, file_id, status, record.
+    """Replace each file's ``content`` by its ``file_id``, its ``status`` and a row per ``record`` after the header.
 
     A file without such records, or one that may not be loaded, has one row with a null record.
     """
     name, content = F.col("file_name"), F.col("content")
     checked = files.withColumns({"file_id": file_number(name), "status": file_status(name, content)})
     records = F.slice(F.regexp_extract_all(content, F.lit(_RECORD), 0), 2, F.octet_length(content))
-    return checked.select(
-        "file_name",
-        "arrived_at",
-        "file_id",
-        "status",
-        F.explode_outer(F.when(F.col("status") == OK, records)).alias("record"),
+    return checked.withColumn("record", F.explode_outer(F.when(F.col("status") == OK, records))).drop("content")
+
+
+def _counted_lines(files: DataFrame, keep: Keep) -> DataFrame:
+    """Each ``line`` of the files, with how many lines of its file so far are filled and have an unpaired quote."""
+    paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", row.path) for row in files.select("path").collect()]
+    quotes = F.regexp_count(F.regexp_replace("value", _INNER_QUOTES, ""), F.lit('"'))
+    lines = files.sparkSession.read.text(paths, lineSep="\n").select(
+        F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("row")).alias("place"),
+        F.col("value").alias("line"),
+        (quotes % 2).alias("unpaired"),
+    )
+    counts = {"filled_so_far": (~F.col("line").isin("", "\r")).cast("int"), "unpaired_so_far": F.col("unpaired")}
+    return running_totals(lines, [F.col("place")], counts, ["file_name"], keep)
+
+
+def _split_large_files(files: DataFrame, keep: Keep) -> DataFrame:
+    """``split_records`` for files that no task could hold. Only the lines of one record ever meet."""
+    lines = keep(_counted_lines(files, keep))
+    is_blank = F.col("line").isin("", "\r")
+    headers = lines.where((F.col("filled_so_far") == 1) & ~is_blank).select("file_name", "line")
+    beginning = F.concat_ws("", "line", F.lit("\n"))
+    judged = files.join(headers, "file_name", "left").withColumn("status", file_status(F.col("file_name"), beginning))
+    judged = keep(judged.drop("line"))
+
+    # A record of several lines runs from one unpaired quote to the next.
+    body = lines.where("filled_so_far > 1")
+    is_part = F.expr("unpaired = 1 or unpaired_so_far % 2 = 1")
+    rejoined = (
+        body.where(is_part)
+        .groupBy("file_name", F.expr("(unpaired_so_far - 1) div 2"))
+        .agg(F.array_join(F.sort_array(F.collect_list(F.struct("place", "line")))["line"], "\n").alias("line"))
+    )
+    records = union_all(
+        rows.select("file_name", F.regexp_replace("line", r"\r\z", "").alias("record"))
+        for rows in (body.where(~is_part & ~is_blank), rejoined)
     )
+    loadable = judged.where(F.col("status") == OK).drop("record")
+    return union_all([judged, keep(lookup(records, loadable, ["file_name"], spread_by=["record"], hot_in=lines))])
+
+
+def read_records(files: DataFrame, keep: Keep) -> DataFrame:
+    """``split_records`` for the files of ``read_exports``, stored, so that later steps open no file again."""
+    records = keep(split_records(files))
+    large = records.where("status is null")
+    if large.isEmpty():
+        return records
+    return union_all([records.where("status is not null"), _split_large_files(large, keep)])
 
 
 def _raw_fields(record: Column) -> Column:
     return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
 
 
+def _unquoted(field: Column) -> Column:
+    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.nullif(F.when(field.startswith('"'), inner).otherwise(field), F.lit(""))
+
+
 def field_count(record: Column) -> Column:
     return F.array_size(_raw_fields(record))
 
 
-def _unquoted(field: Column) -> Column:
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.nullif(F.when(field.startswith('"'), inner).otherwise(field), F.lit(""))
+def with_field(records: DataFrame, name: str) -> DataFrame:
+    """Add one export column to the records without parsing the others."""
+    pattern = rf"\A(?:{_FIELD},){{{EXPORT_COLUMNS.index(name)}}}({_FIELD})"
+    return records.withColumn(name, F.regexp_extract("record", pattern, 1)).withColumn(name, _unquoted(F.col(name)))
 
 
 def parse_records(records: DataFrame) -> DataFrame:
-    """Replace ``record`` by the export columns and ``is_record``, which is false for a file without any.
+    """The staging rows of the records: ``file_id`` and the export columns.
 
     Empty fields are null, short records end in nulls and surplus fields are dropped.
     """
     record = F.col("record")
     by_pattern = F.when(record.contains(_PARSER_SENTINEL), F.transform(_raw_fields(record), _unquoted))
     by_parser = F.when(~record.contains(_PARSER_SENTINEL), F.from_csv(record, F.lit(_RECORD_SCHEMA), _CSV_OPTIONS))
-    kept = [name for name in records.columns if name != "record"]
-    return records.withColumns({"parsed": by_parser, "fields": by_pattern}).selectExpr(
-        *kept,
-        "record is not null as is_record",
+    parsed = records.where(record.isNotNull()).withColumns({"parsed": by_parser, "fields": by_pattern})
+    return parsed.selectExpr(
+        "file_id",
         *[f"coalesce(parsed.{name}, get(fields, {index})) as {name}" for index, name in enumerate(EXPORT_COLUMNS)],
     )

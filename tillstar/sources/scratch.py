@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,9 @@ from tillstar.sources.files import Files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+Keep = Callable[[DataFrame], DataFrame]
+"""Stores rows and reads them back: ``materialize``, or ``Scratch.keep`` for rows that may go afterwards."""
+
 
 def runs_in_one_process(spark: SparkSession) -> bool:
     master = spark.sparkContext.master

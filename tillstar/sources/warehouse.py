@@ -28,6 +28,12 @@ from tillstar.tables import Table
 BLOCK = "block"
 BATCH = "batch"
 
+FEW_BLOCKS = 4
+"""Rows in no more blocks than this are written by the tasks that hold them, a file per block each."""
+
+STRIPES = 32
+"""Rows in more blocks are first gathered, into this many stripes per block."""
+
 _PENDING = "_pending.json"
 _STAMPS = "_stamps.json"
 
@@ -52,6 +58,28 @@ def blocks_of(table: Table, rows: DataFrame) -> list[int] | None:
     return sorted(row[0] for row in rows.selectExpr(table.block).distinct().collect())
 
 
+def in_few_blocks(table: Table, rows: DataFrame) -> bool:
+    """Whether rows with these keys can be written without being gathered. It scans one column."""
+    return len(blocks_of(table, rows) or []) <= FEW_BLOCKS
+
+
+def _laid_out(table: Table, rows: DataFrame, gather: bool) -> DataFrame:
+    """The rows with their block, in the tasks and the order in which they are stored."""
+    block = [] if table.block is None else [BLOCK]
+    if block:
+        rows = rows.withColumn(BLOCK, F.expr(table.block))
+    if table.order:
+        return rows.orderBy(*block, *[F.asc_nulls_last(name) for name in table.order])
+    if not block:
+        return rows
+    identity = table.key or rows.columns[:2]
+    if gather:
+        # A rebalance merges small stripes and splits large ones, so files are neither tiny nor huge.
+        striped = rows.withColumn("_stripe", F.pmod(F.xxhash64(*identity), F.lit(STRIPES)))
+        rows = striped.hint("rebalance", BLOCK, "_stripe").drop("_stripe")
+    return rows.sortWithinPartitions(BLOCK, identity[0])
+
+
 class Warehouse:
     """The tables under one root folder. Table ``x`` is the file or folder ``x.parquet``."""
 
@@ -165,20 +193,21 @@ class Update:
     def _new(self, part: str) -> str:
         return f"{self.folder}/new/{part}"
 
-    def write(self, table: Table, rows: DataFrame, blocks: Blocks = None) -> None:
-        """Replace the table, or only the given blocks of it, by ``rows``."""
-        rows = table.conform(rows)
-        divide = [BLOCK] if table.block else []
-        if divide:
-            rows = rows.withColumn(BLOCK, F.expr(table.block))
-        if table.order:
-            rows = rows.orderBy(*divide, *[F.asc_nulls_last(name) for name in table.order])
-        elif divide:
-            # A rebalance merges small blocks and splits large ones, so no block is bound to one task.
-            rows = rows.hint("rebalance", BLOCK).sortWithinPartitions(BLOCK, *table.key or rows.columns[:1])
-        writer = rows.write.format("parquet" if table.format == "parquet" else "text")
-        writer.save(self._files.location(self._new(_folder(table))), partitionBy=divide or None)
-        self.parts[table] = _parts(table, blocks)
+    def write(self, table: Table, rows: DataFrame, blocks: Blocks = None, few_blocks: bool = False) -> None:
+        """Replace the table, or only the given blocks of it, by ``rows``.
+
+        Args:
+            few_blocks: what ``in_few_blocks`` says of the rows' keys, where that is cheap to ask. It
+                saves a shuffle and has no effect on the contents.
+        """
+        parts = _parts(table, blocks)
+        few_blocks = few_blocks or (blocks is not None and len(parts) <= FEW_BLOCKS)
+        _laid_out(table, table.conform(rows), gather=not few_blocks).write.save(
+            self._files.location(self._new(_folder(table))),
+            format="parquet" if table.format == "parquet" else "text",
+            partitionBy=BLOCK if table.block else None,
+        )
+        self.parts[table] = parts
 
     def append(self, table: Table, rows: DataFrame, batch: int) -> None:
         """Add a numbered batch to an append-only table. A batch that comes again replaces itself."""

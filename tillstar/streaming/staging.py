@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillstar.concurrency import together
 from tillstar.jobs.staging import LOAD_LOG, parse_delivery, warn_of_bad_headers
 from tillstar.sources.archive import restore_exports, restored_name
-from tillstar.sources.exports import OK, stream_files
+from tillstar.sources.exports import OK, stream_exports
 from tillstar.sources.locations import Source, Target, open_target, read_table
 from tillstar.streaming.runner import UNTIL_CAUGHT_UP, Pace, run_stream
 from tillstar.tables import EXPORT_ARCHIVE, STAGING
@@ -52,7 +52,7 @@ def stream_load_staging(
                 lambda: warn_of_bad_headers(entries),
             )
 
-    run_stream(stream_files(spark, folder, **pace.options), warehouse, "load_staging", load, pace)
+    run_stream(stream_exports(spark, folder, **pace.options), warehouse, "load_staging", load, pace)
     return warehouse.read(LOAD_LOG).where(F.col("status") == OK).drop("status")
 
 
