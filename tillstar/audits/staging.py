@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.keys import content_key, joined_content, local_id
@@ -31,25 +33,30 @@ OVERLONG_VALUES = Table("overlong_values", _VALUE_COLUMNS)
 CONFLICTING_KEYS = Table("conflicting_keys", {"table_name": "string", "key": "bigint", "row_count": "bigint"})
 
 
-def _listed(flagged: DataFrame, columns: list[str]) -> DataFrame:
-    """One row per value whose ``<column>_flag`` is true. Clean rows, nearly all, are dropped unexpanded."""
-    values = ", ".join(f"if({name}_flag, struct('{name}' as column_name, {name} as raw_value), null)" for name in columns)
-    return flagged.selectExpr("file_id", "id", f"inline(filter(array({values}), value -> value is not null))")
+def _offending_values(staging: DataFrame, offences: Mapping[str, Column]) -> DataFrame:
+    """One row per staged value for which its column's condition holds, with the row's ``file_id`` and ``id``."""
+    offending = [F.when(offence, F.col(name)).alias(name) for name, offence in offences.items()]
+    return (
+        staging.select("file_id", F.col("id").alias("row_id"), *offending)
+        .unpivot(["file_id", "row_id"], list(offences), "column_name", "raw_value")
+        .where("raw_value is not null")
+        .withColumnRenamed("row_id", "id")
+    )
 
 
 def unreadable_values(staging: DataFrame) -> DataFrame:
     """The staged values that are not null but become null when they are typed."""
-    flags = {
-        f"{name}_flag": F.expr(f"{name} is not null") & read_as(F.col(name), kind).isNull()
-        for name, kind in TYPED_COLUMNS.items()
-    }
-    return _listed(staging.withColumns(flags), list(TYPED_COLUMNS))
+    lost = {name: read_as(F.col(name), kind).isNull() for name, kind in TYPED_COLUMNS.items()}
+    return _offending_values(staging, lost)
 
 
 def overlong_values(staging: DataFrame) -> DataFrame:
     """The staged values with more code points than their star column may hold in a database."""
-    flags = {f"{name}_flag": F.expr(f"length({name}) > {width}") for name, width in WIDTHS.items()}
-    return _listed(staging.withColumns(flags), list(WIDTHS))
+    # The number of bytes is known at once and clears nearly every value; code points must be counted.
+    too_long = {
+        name: F.expr(f"octet_length({name}) > {width} and length({name}) > {width}") for name, width in WIDTHS.items()
+    }
+    return _offending_values(staging, too_long)
 
 
 def rejected_values(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
@@ -62,9 +69,8 @@ def check_text_lengths(spark: SparkSession, source: Source, target: Target = Non
     warehouse = open_target(spark, target)
     staging = read_table(spark, source, STAGING)
     overlong = warehouse.replace(OVERLONG_VALUES, overlong_values(staging)).groupBy("column_name").count()
-    longest = staging.selectExpr(*[f"max(length({name})) as {name}" for name in WIDTHS]).select(
-        one_row_each(f"'{name}' as column_name, {width} as width, {name} as max_length" for name, width in WIDTHS.items())
-    )
+    per_column = [f"'{name}' as column_name, {width} as width, {name} as max_length" for name, width in WIDTHS.items()]
+    longest = staging.selectExpr(*[f"max(length({name})) as {name}" for name in WIDTHS]).select(one_row_each(per_column))
     return longest.join(overlong, "column_name", "left").selectExpr(
         "column_name", "width", "max_length", "coalesce(count, 0) as too_long_rows", "count is null as passed"
     )
