@@ -3,12 +3,12 @@
 import pytest
 
 from tests.samples import csv_text, staged, write_exports
-from tests.support import tuples
+from tests.support import settings, tuples
 from tillstar import cli
 
 
 def test_every_command_has_help():
-    assert {"csv-to-marts", "load-staging", "top-products", "stream-report-time"} <= set(cli.commands())
+    assert {"csv-to-marts", "load-staging", "flatten-star", "top-products", "stream-report-time"} <= set(cli.commands())
     parser = cli.build_parser()
     for arguments in [[], *[[name] for name in cli.commands()]]:
         with pytest.raises(SystemExit) as ended:
@@ -25,3 +25,11 @@ def test_options_reach_the_job_and_the_result_is_shown_or_written(spark, tmp_pat
     assert "5001" in capsys.readouterr().out
     run(f"build-fact-sales --source {tmp_path}/shop --id-span 10000 --wide-keys --output {tmp_path}/sales")
     assert tuples(spark.read.parquet(f"{tmp_path}/sales").select("sale_id")) == [(25_000,), (25_001,)]
+
+
+def test_the_clusters_settings_win_over_the_defaults(spark):
+    session = spark.newSession()
+    with settings(session, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
+        cli.apply_defaults(session)
+        assert session.conf.get("spark.sql.session.timeZone") == "Asia/Tokyo"
+        assert "RocksDB" in session.conf.get("spark.sql.streaming.stateStore.providerClass")

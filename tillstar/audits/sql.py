@@ -170,3 +170,13 @@ MART_RECONCILIATION = stacked_sql(
         ("quality", ["product"]),
     )
 )
+
+STAGING_AND_STAR_SIZES = """
+SELECT 'star' AS layer, 'fact_sales' AS table_name, count(*) AS row_count, sum(total_price)::DECIMAL(20,2) AS revenue
+FROM fact_sales
+UNION ALL SELECT 'star', 'dim_customer', count(*), NULL FROM dim_customer
+UNION ALL SELECT 'star', 'dim_seller', count(*), NULL FROM dim_seller
+UNION ALL SELECT 'star', 'dim_product', count(*), NULL FROM dim_product
+UNION ALL SELECT 'star', 'dim_store', count(*), NULL FROM dim_store
+UNION ALL SELECT 'star', 'dim_supplier', count(*), NULL FROM dim_supplier
+UNION ALL SELECT 'staging', 'staging_sales', count(*), NULL FROM staging_sales"""

@@ -11,10 +11,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.audits import exports as export_audits
-from tillstar.audits import profile
+from tillstar.audits import layers, profile
 from tillstar.audits import staging as staging_audits
 from tillstar.audits import star as star_audits
-from tillstar.jobs import bulk_files, database, end_to_end, live_stores, merge, refresh
+from tillstar.jobs import bulk_files, database, end_to_end, live_stores, merge, refresh, wide_table
 from tillstar.jobs import marts as mart_jobs
 from tillstar.jobs import staging as staging_jobs
 from tillstar.jobs import star as star_jobs
@@ -28,9 +28,10 @@ from tillstar.streaming import staging as staging_stream
 from tillstar.streaming import star as star_stream
 
 _MODULES = (
-    *(end_to_end, staging_jobs, star_jobs, mart_jobs, merge, refresh, database, live_stores, bulk_files, archive),
+    *(end_to_end, staging_jobs, star_jobs, mart_jobs, wide_table, merge, refresh),
+    *(database, live_stores, bulk_files, archive),
     *(staging_stream, star_stream, mart_streams),
-    *(export_audits, staging_audits, profile, star_audits),
+    *(export_audits, staging_audits, profile, star_audits, layers),
     *(staged, marts, products, customers, periods, stores, suppliers, quality, estimates),
     *(countries, entities, wide_keys, snowflake),
     *(segments, forecast, volume, repeat_purchase, recommendations),
@@ -45,13 +46,13 @@ _HELP = {
 _ONLY_FROM_PYTHON = {"deliveries", "stores"}
 
 SESSION_DEFAULTS = {
-    "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # Stores times weeks can outgrow the executors' heaps.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
 }
+"""Settings that apply unless the cluster's configuration has its own."""
 
 
 def commands() -> dict[str, Callable[..., DataFrame]]:
@@ -112,6 +113,12 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def apply_defaults(spark: SparkSession) -> None:
+    for key, value in SESSION_DEFAULTS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+
+
 def run(spark: SparkSession, options: argparse.Namespace) -> None:
     arguments = {parameter.name: _value(parameter, options) for parameter in _parameters(options.function)}
     result = options.function(spark, **arguments)
@@ -126,7 +133,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillstar").setLevel(logging.INFO)
     builder = SparkSession.builder.appName(f"tillstar {options.function.__name__}")
-    spark = builder.config(map=SESSION_DEFAULTS).getOrCreate()
+    spark = builder.config("spark.ui.enabled", "false").getOrCreate()
+    apply_defaults(spark)
     spark.sparkContext.setLogLevel("WARN")
     try:
         run(spark, options)

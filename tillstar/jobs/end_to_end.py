@@ -7,27 +7,21 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.audits.layers import LAYERS, REVENUE, layer_row_counts, table_sizes
 from tillstar.errors import VerificationError
 from tillstar.jobs.marts import write_marts
 from tillstar.jobs.staging import write_staging
 from tillstar.jobs.star import write_star
-from tillstar.operators.frames import union_all
-from tillstar.plans.marts import MARTS
 from tillstar.plans.staged import DEFAULT_RULES, StarRules
 from tillstar.plans.star import Star
 from tillstar.sources.archive import restore_exports
 from tillstar.sources.exports import read_exports
 from tillstar.sources.locations import Source, Target, open_target
 from tillstar.sources.warehouse import Warehouse
-from tillstar.tables import FACT_SALES, MONEY_TOTAL, REPORT_TIME, STAGING, STAR
+from tillstar.tables import STAGING
 
 log = logging.getLogger(__name__)
 
-LAYERS = {"staging": (STAGING,), "star": STAR, "mart": tuple(mart.table for mart in MARTS)}
-"""The layers in the order in which they are built, with their tables."""
-
-_REVENUE = {FACT_SALES: "total_price", REPORT_TIME: "total_revenue"}
-
 
 def _delivery_stamp(files: DataFrame, rules: StarRules) -> str:
     """A text that changes if any file is added, removed or rewritten. It needs the listing only."""
@@ -44,24 +38,8 @@ def _unfinished(warehouse: Warehouse, stamp: str) -> list[str]:
     return []
 
 
-def layer_counts(warehouse: Warehouse) -> DataFrame:
-    """The rows of each stored table, and the revenue as the fact table and as the time mart have it."""
-    return union_all(
-        warehouse.read(table).selectExpr(
-            f"'{layer}' as layer",
-            f"'{table.name}' as table_name",
-            "count(*) as row_count",
-            f"cast(sum(cast({_REVENUE.get(table, 'null')} as {MONEY_TOTAL})) as {MONEY_TOTAL}) as revenue",
-        )
-        for layer, tables in LAYERS.items()
-        for table in tables
-        if warehouse.has(table)
-    )
-
-
 def _verify_revenue(warehouse: Warehouse) -> None:
-    counts = layer_counts(warehouse).where(F.col("table_name").isin([table.name for table in _REVENUE]))
-    revenues = dict(counts.select("table_name", "revenue").collect())
+    revenues = dict(table_sizes(warehouse, REVENUE).select("table_name", "revenue").collect())
     if len(set(revenues.values())) != 1:
         raise VerificationError(f"the revenue differs between the layers: {revenues}")
 
@@ -92,7 +70,7 @@ def csv_to_marts(
         builders[layer]()
     if only in (None, "mart"):
         _verify_revenue(warehouse)
-    return layer_counts(warehouse)
+    return layer_row_counts(spark, warehouse)
 
 
 def archive_to_marts(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:

@@ -92,12 +92,12 @@ class Database:
         for table in tables:
             self._new_load_table(table)
         for_each(self.spark, lambda table: self._fill(table, contents[table], batch_size), tables)
-        absent = [table for table in tables if not self.has(table.name)]
+        absent = [table for table in tables if not self.has(table)]
         self.execute(*self.dialect.swap(tables, absent))
         self.execute(*[f"DROP TABLE {load_name(table)}" for table in tables])
 
     def _new_load_table(self, table: Table) -> None:
-        left_over = [f"DROP TABLE {load_name(table)}"] if self.has(load_name(table)) else []
+        left_over = [f"DROP TABLE {load_name(table)}"] if self._exists(load_name(table)) else []
         self.execute(*left_over, self.dialect.create_load(table))
 
     def _fill(self, table: Table, rows: DataFrame, batch_size: int) -> None:
@@ -115,7 +115,10 @@ class Database:
             self._new_load_table(table)
         raise VerificationError(f"{load_name(table)} held {stored} rows instead of {expected}")
 
-    def has(self, table_name: str) -> bool:
+    def has(self, table: Table) -> bool:
+        return self._exists(table.name)
+
+    def _exists(self, table_name: str) -> bool:
         try:
             self._first_row(f"SELECT COUNT(*) FROM {table_name} WHERE 1 = 0")
         except (Py4JJavaError, PySparkException):
