@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.functions.measures import distinct_sketch, or_zero
+from tillstar.functions.keys import row_digest
+from tillstar.functions.measures import or_zero
 from tillstar.operators.frames import literal_rows, one_row_each, union_all
+from tillstar.operators.sketches import distinct_sketch, merge_group
 from tillstar.sources.locations import Source, read_table
 from tillstar.tables import EXPORT_COLUMNS, STAGING
 
@@ -59,15 +61,18 @@ def approx_staging_profile(spark: SparkSession, source: Source) -> DataFrame:
 
     def profile(group: tuple[str, ...]) -> DataFrame:
         # The sketch would ignore the empty string, but not its hash.
-        sketches = staging.agg(
+        sketches = staging.groupBy(merge_group()).agg(
             *[F.expr(f"count({name}) as {name}_filled") for name in group],
             *[distinct_sketch(F.expr(f"if({name} is null, null, xxhash64({name}))")).alias(name) for name in group],
         )
-        return sketches.select(
+        merged = sketches.agg(
+            *[F.expr(f"coalesce(sum({name}_filled), 0) as {name}_filled") for name in group],
+            *[F.expr(f"hll_sketch_estimate(hll_union_agg({name})) as {name}") for name in group],
+        )
+        return merged.select(
             one_row_each(
-                f"'{name}' as column_name, {name}_filled as filled_count, "
-                f"least(hll_sketch_estimate({name}), {name}_filled) as approx_distinct"
-                for name in group
+                f"'{it}' as column_name, {it}_filled as filled_count, least({it}, {it}_filled) as approx_distinct"
+                for it in group
             )
         )
 
@@ -76,7 +81,7 @@ def approx_staging_profile(spark: SparkSession, source: Source) -> DataFrame:
 
 def _varying_groups(staging: DataFrame, columns: tuple[str, ...]) -> DataFrame:
     """For each entity and each of these columns, the ``group_count`` and how many groups the column varies in."""
-    hashes = {f"{name}_hash": F.expr(f"xxhash64({name} is null, {name})") for name in columns}
+    hashes = {f"{name}_hash": row_digest([name]) for name in columns}
     memberships = one_row_each(
         f"'{entity}' as entity, {key} as key, {scope} as scope" for entity, (key, scope) in ENTITY_KEYS.items()
     )
@@ -96,8 +101,8 @@ def staging_dependencies(spark: SparkSession, source: Source) -> DataFrame:
     """For each entity and column, the share of the entity's groups in which the column never varies.
 
     A strength near 1 marks an attribute of that entity; a column that no entity determines belongs
-    to the sale. Values are compared by their 64-bit hashes, which keeps a group's state to a fixed
-    size however long its texts are. Two different values pass for equal once in 2⁶⁴ comparisons.
+    to the sale. Values are compared by their 64-bit digests, which keeps a group's state to a fixed
+    size however long its texts are.
     """
     staging = read_table(spark, source, STAGING)
     found = [_varying_groups(staging, columns) for columns in _column_groups(HASHES_PER_SCAN)]

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.functions.keys import content_key, joined_content, local_id
+from tillstar.functions.keys import content_key, joined_content, local_id, row_digest
 from tillstar.functions.parsing import read_as, to_integer
 from tillstar.operators.frames import labelled, literal_rows, one_row_each, union_all
 from tillstar.plans.staged import (
@@ -28,8 +28,8 @@ from tillstar.sources.scratch import materialize
 from tillstar.tables import CONTENT_KEYED, FILE_KEYED, ID_SPAN, STAGING, STAR, Table
 
 _VALUE_COLUMNS = {"file_id": "bigint", "id": "string", "column_name": "string", "raw_value": "string"}
-REJECTED_VALUES = Table("rejected_values", _VALUE_COLUMNS)
-OVERLONG_VALUES = Table("overlong_values", _VALUE_COLUMNS)
+REJECTED_VALUES = Table("rejected_values", _VALUE_COLUMNS, sparse=True)
+OVERLONG_VALUES = Table("overlong_values", _VALUE_COLUMNS, sparse=True)
 CONFLICTING_KEYS = Table("conflicting_keys", {"table_name": "string", "key": "bigint", "row_count": "bigint"})
 
 
@@ -56,7 +56,9 @@ def overlong_values(staging: DataFrame) -> DataFrame:
     too_long = {
         name: F.expr(f"octet_length({name}) > {width} and length({name}) > {width}") for name, width in WIDTHS.items()
     }
-    return _offending_values(staging, too_long)
+    # In one pass over all columns the generated method would be too long for the JVM to compile.
+    halves = list(too_long.items())[: len(too_long) // 2], list(too_long.items())[len(too_long) // 2 :]
+    return union_all(_offending_values(staging, dict(half)) for half in halves)
 
 
 def rejected_values(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
@@ -104,19 +106,19 @@ def check_primary_keys(
     warehouse = open_target(spark, target)
     staging = read_table(spark, source, STAGING)
 
-    def versions(table: Table) -> DataFrame:
+    def digests(table: Table) -> DataFrame:
         rows = candidates(staging, table, rules)
-        return rows.groupBy(*rows.columns).count().selectExpr(f"{table.id} as key", "count")
+        return rows.select(F.col(table.id).alias("key"), row_digest(table.attributes).alias("digest"))
 
-    keys = labelled("table_name", {table.name: versions(table) for table in STAR}).groupBy("table_name", "key")
-    keys = keys.agg(F.sum("count").alias("rows"), F.count("*").alias("versions"))
+    keys = labelled("table_name", {table.name: digests(table) for table in STAR}).groupBy("table_name", "key")
+    keys = keys.agg(F.count("*").alias("rows"), F.expr("min(digest) < max(digest) as differs"))
     # Sound keys collapse into one row per table here, so what is stored is small.
     findings = materialize(
-        keys.groupBy("table_name", F.expr("if(versions > 1, key, null) as conflict")).agg(
+        keys.groupBy("table_name", F.expr("if(differs, key, null) as conflict")).agg(
             F.expr("sum(if(key is null, rows, 0)) as null_key_rows"),
             F.expr("count(key) as distinct_keys"),
             F.expr("count_if(key is not null and rows > 1) as repeated_keys"),
-            F.expr("count_if(key is not null and versions > 1) as conflicting_keys"),
+            F.expr("count_if(key is not null and differs) as conflicting_keys"),
             F.expr("sum(if(key is null, 0, rows - 1)) as surplus_rows"),
         )
     )

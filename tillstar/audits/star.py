@@ -14,7 +14,9 @@ from tillstar.sources.locations import Source, Target, open_target
 from tillstar.tables import DIMENSIONS, MONEY, MONEY_TOTAL, Table
 
 BROKEN_REFERENCES = Table(
-    "broken_references", {"sale_id": "bigint", "column_name": "string", "missing_id": "bigint", "total_price": MONEY}
+    "broken_references",
+    {"sale_id": "bigint", "column_name": "string", "missing_id": "bigint", "total_price": MONEY},
+    sparse=True,
 )
 
 OUTCOMES = ("included", "null_reference", "unknown_reference")

@@ -42,6 +42,10 @@ _HELP = {
     "target": "warehouse folder to write; by default a new one in spark.checkpoint.dir",
     "folder": "folder of CSV exports",
     "database": "jdbc: URL, or the <name> of the settings spark.tillstar.jdbc.<name>.*",
+    "stored_mart": "read the mart as it was last written instead of scanning the sales",
+    "wide_keys": "key stores and suppliers by 64 bits instead of CRC-32",
+    "trim_text": "strip outer spaces from the staged text and take what is then empty as null",
+    "every": "an interval such as '1 minute' to keep running at; by default stop once caught up",
 }
 _ONLY_FROM_PYTHON = {"deliveries", "stores"}
 
@@ -81,7 +85,7 @@ def _add_option(parser: argparse.ArgumentParser, name: str, default: object) ->
     elif default is inspect.Parameter.empty:
         parser.add_argument(flag, required=True, help=_HELP.get(name))
     elif default is False:
-        parser.add_argument(flag, action="store_true")
+        parser.add_argument(flag, action="store_true", help=_HELP.get(name))
     else:
         kind = str if default is None else type(default)
         parser.add_argument(flag, type=kind, default=default, help=_HELP.get(name, "default: %(default)s"))

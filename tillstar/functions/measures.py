@@ -1,4 +1,4 @@
-"""Arithmetic on money and counts. Amounts stay exact decimals until a result is presented."""
+"""Arithmetic on money and counts. Amounts stay exact until a result is presented."""
 
 from __future__ import annotations
 
@@ -8,13 +8,31 @@ from pyspark.sql import functions as F
 from tillstar.tables import MONEY_TOTAL
 
 
-def money_sum(amount: Column | str) -> Column:
-    """Exact sum. Doubles that stand for whole cents, as in a stored mart, need ``to_cents`` first."""
-    return F.sum(amount).cast(MONEY_TOTAL)
+def _column(value: Column | str) -> Column:
+    return F.col(value) if isinstance(value, str) else value
+
+
+def as_money(amount: Column | str) -> Column:
+    """The exact amount that a number stands for, such as a double in a stored mart."""
+    return _column(amount).cast(MONEY_TOTAL)
 
 
 def to_cents(amount: Column | str) -> Column:
-    return (F.col(amount) if isinstance(amount, str) else amount).cast(MONEY_TOTAL)
+    """An exact amount as a bigint."""
+    return (_column(amount) * 100).cast("bigint")
+
+
+def from_cents(cents: Column | str) -> Column:
+    return as_money(_column(cents) * F.expr("0.01BD"))
+
+
+def money_sum(amount: Column | str) -> Column:
+    """Exact sum of exact amounts, up to 9 * 10¹⁶.
+
+    They are added as cents. A decimal sum has too many digits for a machine word, so Spark would
+    unpack and repack it for every row, which doubles the cost of a whole report.
+    """
+    return from_cents(F.sum(to_cents(amount)))
 
 
 def exact_mean(total: Column | str, count: Column | str) -> Column:
@@ -23,7 +41,7 @@ def exact_mean(total: Column | str, count: Column | str) -> Column:
     ``round(avg(x), 2)`` rounds twice, to six decimals first, which is a cent off in some groups of
     over 10,000 rows. This quotient carries twenty decimals.
     """
-    return F.round(F.try_divide(to_cents(total), count), 2)
+    return F.round(F.try_divide(as_money(total), count), 2)
 
 
 def ratio(part: Column, whole: Column) -> Column:
@@ -33,8 +51,3 @@ def ratio(part: Column, whole: Column) -> Column:
 
 def or_zero(value: Column | str) -> Column:
     return F.coalesce(value, F.lit(0))
-
-
-def distinct_sketch(values: Column | str) -> Column:
-    """A HyperLogLog sketch of integer values: at most 8 KB, with a standard error of 0.8%."""
-    return F.hll_sketch_agg(values, 14)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.concurrency import together
+from tillstar.functions.measures import money_sum
 from tillstar.functions.parsing import to_day, to_decimal
 from tillstar.jobs.seeding import seed
 from tillstar.operators.joins import lookup
@@ -115,7 +116,7 @@ def reload_staging_files(spark: SparkSession, folder: str, source: Source, targe
             lambda: update.write(RELOADED_FILES, delivered.join(before, "file_id", "left").fillna(0)),
         )
 
-    revenue = F.sum(to_decimal(F.col("sale_total_price"), MONEY)).alias("revenue")
+    revenue = money_sum(to_decimal(F.col("sale_total_price"), MONEY)).alias("revenue")
     after = warehouse.read(STAGING).groupBy("file_id").agg(F.count("*").alias("rows_after"), revenue)
     return after.join(warehouse.read(RELOADED_FILES), "file_id", "left").selectExpr(
         "file_id",

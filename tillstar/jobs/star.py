@@ -25,8 +25,8 @@ from tillstar.sources.locations import Source, Target, open_target, read_table
 from tillstar.sources.warehouse import Update, Warehouse, in_few_blocks
 from tillstar.tables import DIMENSIONS, FACT_SALES, FILE_KEYED, MONEY, STAGING, STAR, Table
 
-ORPHAN_SALES = replace(FACT_SALES, name="orphan_sales", block=None, references=())
-INVALID_ID_ROWS = Table("invalid_id_rows", STAGING.columns)
+ORPHAN_SALES = replace(FACT_SALES, name="orphan_sales", block=None, references=(), sparse=True)
+INVALID_ID_ROWS = Table("invalid_id_rows", STAGING.columns, sparse=True)
 VALUE_ISSUES = Table("value_issues", {"issue": "string", "column_name": "string", "value_count": "bigint"})
 ENTITY_SOURCES = Table(
     "entity_sources", {"entity": "string", "entity_id": "bigint", "source_sale_id": "bigint", "sale_count": "bigint"}

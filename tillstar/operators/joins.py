@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.operators.sketches import frequent_items
+
 HOT_SHARE = 0.002
 """Keys with this share of the rows are salted. Adaptive execution splits what skew remains."""
 
@@ -24,22 +25,12 @@ def fits_broadcast(table: DataFrame) -> bool:
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
 
 
-def frequent_items(values: Column, share: float) -> Column:
-    """Aggregate to an array of (item, count) that holds every value with this share of the rows.
-
-    It is a Misra-Gries sketch of fixed size, so no value is shuffled. A count is too high by at most
-    a twentieth of ``share`` times the rows. Null is an item like any other.
-    """
-    items = math.ceil(2 / share)
-    return F.call_function("approx_top_k", values, F.lit(items), F.lit(40 * items))
-
-
-def _pieces_of_hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """Into how many pieces to cut each hot key, by its hash. There are about 1 / HOT_SHARE at most."""
-    total, items = rows.agg(F.count("*"), frequent_items(F.xxhash64(*keys), HOT_SHARE)).first()
-    pieces = PIECES_PER_PARTITION * rows.sparkSession._jsparkSession.sessionState().conf().numShufflePartitions()
-    hot = {digest: count * pieces // total for digest, count in items if count >= max(2, HOT_SHARE * total)}
-    return {digest: count for digest, count in hot.items() if count > 1}
+def _pieces_of_hot_keys(rows: DataFrame, digest: str) -> dict[int, int]:
+    """Into how many pieces to cut each hot key, by its digest. There are about 1 / HOT_SHARE at most."""
+    ((total, items),) = frequent_items(rows, {"items": digest}, HOT_SHARE).collect() or [(0, [])]
+    pieces = PIECES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot = {value: count * pieces // total for value, count in items if count >= max(2, HOT_SHARE * total)}
+    return {value: count for value, count in hot.items() if count > 1}
 
 
 def lookup(
@@ -62,10 +53,10 @@ def lookup(
         hot_in: a frame with the same hot keys that is cheaper to scan than ``rows``.
     """
     keys = list(keys)
-    hot = {} if fits_broadcast(table) else _pieces_of_hot_keys(rows if hot_in is None else hot_in, keys)
+    digest = f"xxhash64({', '.join(keys)})"
+    hot = {} if fits_broadcast(table) else _pieces_of_hot_keys(rows if hot_in is None else hot_in, digest)
     if not hot:
         return rows.join(table, keys, how)
-    digest = f"xxhash64({', '.join(keys)})"
     by_digest = f"map({', '.join(f'{value}L, {count}' for value, count in hot.items())})"
     pieces = f"if({digest} in ({', '.join(f'{value}L' for value in hot)}), {by_digest}[{digest}], 1)"
     salt = F.expr(f"pmod(hash({', '.join(spread_by)}), {pieces})")

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.functions.measures import money_sum
 from tillstar.tables import MONEY_TOTAL
 
 MEASURES = {
@@ -24,16 +25,20 @@ def of_sales() -> list[Column]:
     """The measures as aggregates over sales."""
     return [
         F.expr("count(*) as order_count"),
-        F.expr("sum(total_price) as revenue"),
+        money_sum("total_price").alias("revenue"),
         F.expr("count(total_price) as priced_orders"),
         F.expr("sum(quantity) as total_sold"),
         F.expr("count(quantity) as counted_orders"),
     ]
 
 
+def _sum(name: str) -> Column:
+    return money_sum(name).alias(name) if name == "revenue" else F.expr(f"sum({name}) as {name}")
+
+
 def of_totals() -> list[Column]:
     """The measures as aggregates over finer totals."""
-    return [F.expr(f"cast(sum({name}) as {kind}) as {name}") for name, kind in MEASURES.items()]
+    return [_sum(name) for name in MEASURES]
 
 
 def sales_totals(sales: DataFrame, *keys: str | Column) -> DataFrame:
@@ -70,4 +75,4 @@ def grand_total(rows: DataFrame, *columns: str) -> Column:
     Name every measure that the projection keeps. The subquery then needs the same shuffle as the
     rows do, and Spark computes it once.
     """
-    return rows.select(F.struct(*[F.sum(name).alias(name) for name in columns])).scalar()
+    return rows.select(F.struct(*map(_sum, columns))).scalar()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.functions.measures import or_zero
+from tillstar.functions.measures import money_sum, or_zero
 from tillstar.plans.star import Star
 from tillstar.sources.scratch import materialize
 from tillstar.tables import DIM_CUSTOMER
@@ -19,7 +19,7 @@ def customer_activity(star: Star) -> DataFrame:
     buyers = star.dated_sales.groupBy("customer_id").agg(
         F.max("sale_date").alias("last_sale"),
         F.count("*").alias("order_count"),
-        or_zero(F.sum("total_price")).alias("total_spent"),
+        or_zero(money_sum("total_price")).alias("total_spent"),
     )
     known = materialize(star.describe(buyers, DIM_CUSTOMER))
     recency = F.datediff(known.select(F.max("last_sale")).scalar(), "last_sale")

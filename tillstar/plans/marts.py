@@ -13,11 +13,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.functions.measures import exact_mean
+from tillstar.functions.measures import exact_mean, money_sum
 from tillstar.functions.text import full_name
 from tillstar.operators.totals import of_totals, roll_up
 from tillstar.plans.star import Star
-from tillstar.sources.locations import Source
+from tillstar.sources.locations import Source, read_table
 from tillstar.tables import (
     DIM_CUSTOMER,
     DIM_PRODUCT,
@@ -62,7 +62,8 @@ def _stores(star: Star) -> DataFrame:
 
 def _suppliers(star: Star) -> DataFrame:
     goods = star.attach(star.totals("supplier_id", "product_id"), DIM_PRODUCT, "price", spread_by=["supplier_id"])
-    list_price = exact_mean(F.expr("sum(price * order_count)"), F.expr("sum(if(price is null, 0, order_count))"))
+    priced_sales = F.expr("sum(if(price is null, 0, order_count))")
+    list_price = exact_mean(money_sum(F.expr("price * order_count")), priced_sales)
     suppliers = goods.groupBy("supplier_id").agg(*of_totals(), list_price.alias("avg_product_price"))
     return star.describe(suppliers, DIM_SUPPLIER, F.expr("name as supplier_name"), "country")
 
@@ -104,6 +105,10 @@ class Mart:
     def build(self, star: Star) -> DataFrame:
         return self.table.conform(self.exact(star))
 
+    def read(self, spark: SparkSession, source: Source, stored: bool = False) -> DataFrame:
+        """Its rows as the source's star gives them or, which reads no sale, as the source has ``stored`` them."""
+        return read_table(spark, source, self.table) if stored else self.build(Star.open(spark, source))
+
 
 PRODUCTS = Mart(REPORT_PRODUCTS, (DIM_PRODUCT,), _products, "revenue")
 CUSTOMERS = Mart(REPORT_CUSTOMERS, (DIM_CUSTOMER,), _customers, "total_spent")
@@ -121,29 +126,29 @@ def report_products(spark: SparkSession, source: Source) -> DataFrame:
     One product is sold under many ids, which these four reunite. ``avg_rating`` and ``total_reviews``
     are therefore part of the key, not aggregates.
     """
-    return PRODUCTS.build(Star.open(spark, source))
+    return PRODUCTS.read(spark, source)
 
 
 def report_customers(spark: SparkSession, source: Source) -> DataFrame:
     """Total spent, average check and number of orders of each customer who has bought."""
-    return CUSTOMERS.build(Star.open(spark, source))
+    return CUSTOMERS.read(spark, source)
 
 
 def report_time(spark: SparkSession, source: Source) -> DataFrame:
     """Revenue, average order and number of orders per month. Undated sales form a row of their own."""
-    return TIME.build(Star.open(spark, source))
+    return TIME.read(spark, source)
 
 
 def report_stores(spark: SparkSession, source: Source) -> DataFrame:
     """Revenue, average check and number of orders of each store that has sold."""
-    return STORES.build(Star.open(spark, source))
+    return STORES.read(spark, source)
 
 
 def report_suppliers(spark: SparkSession, source: Source) -> DataFrame:
     """Revenue and number of orders of each supplier, and the list price averaged over those sales."""
-    return SUPPLIERS.build(Star.open(spark, source))
+    return SUPPLIERS.read(spark, source)
 
 
 def report_quality(spark: SparkSession, source: Source) -> DataFrame:
     """Rating, review count and units sold of each product id that has been sold."""
-    return QUALITY.build(Star.open(spark, source))
+    return QUALITY.read(spark, source)

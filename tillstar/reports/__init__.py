@@ -1 +1,5 @@
-"""Analyses of the star. Each takes a session and the place of the tables, and returns a DataFrame."""
+"""Analyses of the star. Each takes a session and the place of the tables, and returns a DataFrame.
+
+Those that one mart can answer also take ``stored_mart``. They then read that mart as it was last
+written, from a warehouse or a database, instead of scanning the sales.
+"""

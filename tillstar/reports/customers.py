@@ -21,15 +21,15 @@ SCORED_BY = {"recency_score": "-recency_days", "frequency_score": "order_count",
 """What each score is taken from, a higher value being better."""
 
 
-def top_customers(spark: SparkSession, source: Source, count: int = 10) -> DataFrame:
+def top_customers(spark: SparkSession, source: Source, count: int = 10, stored_mart: bool = False) -> DataFrame:
     """The customers who spent the most."""
-    mart = CUSTOMERS.build(Star.open(spark, source)).drop("avg_check")
+    mart = CUSTOMERS.read(spark, source, stored_mart).drop("avg_check")
     return top(mart, count, best_first("total_spent", "customer_id"))
 
 
-def customer_avg_check(spark: SparkSession, source: Source) -> DataFrame:
+def customer_avg_check(spark: SparkSession, source: Source, stored_mart: bool = False) -> DataFrame:
     """The average check of each customer, beside the number of orders that it rests on."""
-    return CUSTOMERS.build(Star.open(spark, source)).select("customer_id", "full_name", "avg_check", "order_count")
+    return CUSTOMERS.read(spark, source, stored_mart).select("customer_id", "full_name", "avg_check", "order_count")
 
 
 def customers_by_country(spark: SparkSession, source: Source) -> DataFrame:

@@ -5,17 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.functions.measures import distinct_sketch
+from tillstar.functions.measures import from_cents, to_cents
 from tillstar.operators.frames import one_row_each
-from tillstar.operators.joins import frequent_items
+from tillstar.operators.sketches import distinct_sketch, frequent_items, merge_group, quantile_sketch
 from tillstar.operators.totals import with_calendar
 from tillstar.plans.star import Star
 from tillstar.sources.locations import Source
-from tillstar.tables import DIM_STORE, DIMENSIONS
+from tillstar.tables import DIM_STORE, DIMENSIONS, MONEY
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-QUANTILE_ACCURACY = 2000
-"""The rank of an estimated quantile is off by at most the rows divided by this."""
 
 
 def approx_active_customers(spark: SparkSession, source: Source) -> DataFrame:
@@ -26,7 +24,7 @@ def approx_active_customers(spark: SparkSession, source: Source) -> DataFrame:
     star = Star.open(spark, source)
     sales = star.dated_sales.where("customer_id is not null")
     placed = with_calendar(star.attach(sales, DIM_STORE, "country", spread_by=["sale_id"]))
-    months = placed.groupBy("country", "year", "month").agg(
+    months = placed.groupBy("country", "year", "month", merge_group()).agg(
         F.count("*").alias("orders"), distinct_sketch("customer_id").alias("customers")
     )
     periods = [["country", "year", "month"], ["country", "year"], ["country"]]
@@ -41,16 +39,23 @@ def approx_active_customers(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def approx_check_quantiles(spark: SparkSession, source: Source) -> DataFrame:
-    """Median and upper percentiles of the check per store, and over all stores in the row without an id."""
+    """Median and upper percentiles of the check per store, and over all stores in the row without an id.
+
+    Each is an amount that was paid. The sales are sketched once, by store, and the total is their union.
+    """
     star = Star.open(spark, source)
-    priced = star.attach(star.sales.where("total_price is not null"), DIM_STORE, spread_by=["sale_id"])
-    sketched = priced.rollup("store_id").agg(
-        F.count("*").alias("priced_orders"),
-        F.percentile_approx("total_price", list(QUANTILES.values()), QUANTILE_ACCURACY).alias("quantiles"),
+    priced = star.sales.where("total_price is not null")
+    stores = priced.groupBy("store_id", merge_group()).agg(
+        F.count("*").alias("orders"), quantile_sketch(to_cents("total_price")).alias("checks")
     )
-    return sketched.selectExpr(
-        "store_id", "priced_orders", *[f"quantiles[{index}] as {name}" for index, name in enumerate(QUANTILES)]
+    quantiles = F.kll_sketch_get_quantile_bigint(F.kll_merge_agg_bigint("checks"), F.lit(list(QUANTILES.values())))
+    merged = (
+        star.describe(stores, DIM_STORE)
+        .rollup("store_id")
+        .agg(F.sum("orders").alias("priced_orders"), quantiles.alias("cents"))
     )
+    amounts = [from_cents(F.col("cents")[index]).cast(MONEY).alias(name) for index, name in enumerate(QUANTILES)]
+    return merged.select("store_id", "priced_orders", *amounts)
 
 
 def approx_heavy_hitters(spark: SparkSession, source: Source, share: float = 0.01) -> DataFrame:
@@ -58,12 +63,9 @@ def approx_heavy_hitters(spark: SparkSession, source: Source, share: float = 0.0
 
     None of them is missed. One that is up to a twentieth short of the share may be listed too.
     """
-    sketches = Star.open(spark, source).sales.agg(
-        F.count("*").alias("sales"),
-        *[frequent_items(F.col(dimension.id), share).alias(dimension.entity) for dimension in DIMENSIONS],
-    )
-    entities = sketches.select(
-        "sales", one_row_each(f"'{dimension.entity}' as entity, {dimension.entity} as items" for dimension in DIMENSIONS)
+    columns = {dimension.entity: dimension.id for dimension in DIMENSIONS}
+    entities = frequent_items(Star.open(spark, source).sales, columns, share).select(
+        "row_count", one_row_each(f"'{entity}' as entity, {entity} as items" for entity in columns)
     )
-    items = entities.selectExpr("sales", "entity", "inline(items) as (entity_id, approx_orders)")
-    return items.where(f"entity_id is not null and approx_orders >= {share:.12f} * sales").drop("sales")
+    items = entities.selectExpr("row_count", "entity", "inline(items) as (entity_id, approx_orders)")
+    return items.where(f"entity_id is not null and approx_orders >= {share:.12f} * row_count").drop("row_count")

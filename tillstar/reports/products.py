@@ -10,20 +10,20 @@ from tillstar.operators.joins import lookup
 from tillstar.operators.pairs import repeated_pairs
 from tillstar.operators.ranking import best_first, running_totals, top, top_per_group
 from tillstar.operators.totals import roll_up
-from tillstar.plans.marts import PRODUCTS
+from tillstar.plans.marts import PRODUCTS, QUALITY
 from tillstar.plans.star import Star
 from tillstar.sources.locations import Source
 from tillstar.sources.scratch import materialize
-from tillstar.tables import DIM_PRODUCT, DIM_STORE
+from tillstar.tables import DIM_PRODUCT, DIM_STORE, RATING
 
 CLASS_LIMITS = {"A": 80, "B": 95}
 """A product is in the first class whose percentage of the revenue the better products leave unfilled."""
 
 
-def top_products(spark: SparkSession, source: Source, count: int = 10) -> DataFrame:
+def top_products(spark: SparkSession, source: Source, count: int = 10, stored_mart: bool = False) -> DataFrame:
     """The rows of the product mart with the most units sold."""
     order = best_first("total_sold", *PRODUCTS.table.order)
-    leaders = top(PRODUCTS.build(Star.open(spark, source)), count, order)
+    leaders = top(PRODUCTS.read(spark, source, stored_mart), count, order)
     return leaders.select("rank", "product_name", "category", "avg_rating", "total_reviews", "total_sold", "revenue")
 
 
@@ -34,14 +34,13 @@ def revenue_by_category(spark: SparkSession, source: Source) -> DataFrame:
     return categories.selectExpr("category", "double(revenue) as revenue", "total_sold", "order_count")
 
 
-def product_ratings(spark: SparkSession, source: Source) -> DataFrame:
+def product_ratings(spark: SparkSession, source: Source, stored_mart: bool = False) -> DataFrame:
     """Mean rating and summed reviews per product name and category, over the ids that have been sold."""
-    star = Star.open(spark, source)
-    sold = star.describe(star.totals("product_id"), DIM_PRODUCT, "name", "category", "rating", "reviews")
-    return sold.groupBy(F.col("name").alias("product_name"), "category").agg(
+    sold = QUALITY.read(spark, source, stored_mart)
+    return sold.groupBy("product_name", "category").agg(
         F.count("*").alias("product_count"),
-        exact_mean(F.sum("rating"), F.count("rating")).cast("double").alias("avg_rating"),
-        F.sum("reviews").alias("total_reviews"),
+        exact_mean(F.sum(F.col("rating").cast(RATING)), F.count("rating")).cast("double").alias("avg_rating"),
+        F.sum("total_reviews").alias("total_reviews"),
     )
 
 

@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 from tillstar.operators.frames import labelled, literal_rows, union_all
 from tillstar.operators.ranking import best_first, top
 from tillstar.plans.marts import QUALITY
-from tillstar.plans.star import Star
 from tillstar.sources.locations import Source
 
 
-def rating_extremes(spark: SparkSession, source: Source, count: int = 10) -> DataFrame:
+def rating_extremes(spark: SparkSession, source: Source, count: int = 10, stored_mart: bool = False) -> DataFrame:
     """The best-rated and the worst-rated products among those that have been sold."""
-    rated = QUALITY.build(Star.open(spark, source)).where("rating is not null").drop("total_reviews")
+    rated = QUALITY.read(spark, source, stored_mart).where("rating is not null").drop("total_reviews")
     return labelled(
         "side",
         {
@@ -24,18 +23,18 @@ def rating_extremes(spark: SparkSession, source: Source, count: int = 10) -> Dat
     )
 
 
-def most_reviewed_products(spark: SparkSession, source: Source, count: int = 10) -> DataFrame:
+def most_reviewed_products(spark: SparkSession, source: Source, count: int = 10, stored_mart: bool = False) -> DataFrame:
     """The products with the most reviews among those that have been sold."""
-    reviewed = QUALITY.build(Star.open(spark, source)).where("total_reviews is not null").drop("total_sold")
+    reviewed = QUALITY.read(spark, source, stored_mart).where("total_reviews is not null").drop("total_sold")
     return top(reviewed, count, best_first("total_reviews", "product_id"))
 
 
-def rating_sales_correlation(spark: SparkSession, source: Source) -> DataFrame:
+def rating_sales_correlation(spark: SparkSession, source: Source, stored_mart: bool = False) -> DataFrame:
     """Pearson correlation of a product's rating and its units sold, overall and per category.
 
     It is null where either value never varies.
     """
-    products = QUALITY.build(Star.open(spark, source)).dropna(subset=["rating", "total_sold"])
+    products = QUALITY.read(spark, source, stored_mart).dropna(subset=["rating", "total_sold"])
     # A row of nulls counts for nothing but brings the total about even without observations.
     padded = union_all([products, literal_rows(spark, [{}], "category string")])
     correlations = padded.rollup("category").agg(

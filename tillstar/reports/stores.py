@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillstar.functions.measures import exact_mean, ratio
+from tillstar.functions.measures import exact_mean, from_cents, ratio, to_cents
 from tillstar.functions.text import full_name
 from tillstar.operators.ranking import best_first, top
 from tillstar.operators.totals import grand_total, of_totals, sales_totals
@@ -17,14 +17,14 @@ from tillstar.tables import DIM_PRODUCT, DIM_SELLER, DIM_STORE
 TRAILING_DAYS = 28
 
 
-def top_stores(spark: SparkSession, source: Source, count: int = 5) -> DataFrame:
+def top_stores(spark: SparkSession, source: Source, count: int = 5, stored_mart: bool = False) -> DataFrame:
     """The stores with the highest revenue."""
-    return top(STORES.build(Star.open(spark, source)).drop("avg_check"), count, best_first("revenue", "store_id"))
+    return top(STORES.read(spark, source, stored_mart).drop("avg_check"), count, best_first("revenue", "store_id"))
 
 
-def store_avg_check(spark: SparkSession, source: Source) -> DataFrame:
+def store_avg_check(spark: SparkSession, source: Source, stored_mart: bool = False) -> DataFrame:
     """The average check of each store, beside the number of orders that it rests on."""
-    return STORES.build(Star.open(spark, source)).select("store_id", "store_name", "avg_check", "order_count")
+    return STORES.read(spark, source, stored_mart).select("store_id", "store_name", "avg_check", "order_count")
 
 
 def sales_by_city_country(spark: SparkSession, source: Source) -> DataFrame:
@@ -47,17 +47,17 @@ def sales_by_city_country(spark: SparkSession, source: Source) -> DataFrame:
 def store_rolling_revenue(spark: SparkSession, source: Source) -> DataFrame:
     """Each store's daily revenue, with its sums over the last 28 calendar days and the year to date."""
     star = Star.open(spark, source)
-    days = sales_totals(star.dated_sales, "store_id", "sale_date")
+    days = sales_totals(star.dated_sales, "store_id", "sale_date").withColumn("cents", to_cents("revenue"))
     # A store has one row per day here, so even the busiest store's window is small.
-    by_day = Window.partitionBy("store_id").orderBy(F.unix_date("sale_date"))
+    trailing = Window.partitionBy("store_id").orderBy(F.unix_date("sale_date")).rangeBetween(1 - TRAILING_DAYS, 0)
     this_year = Window.partitionBy("store_id", F.year("sale_date")).orderBy("sale_date")
     rolling = days.select(
         "store_id",
         "sale_date",
         "order_count",
         F.col("revenue").cast("double"),
-        F.sum("revenue").over(by_day.rangeBetween(1 - TRAILING_DAYS, 0)).cast("double").alias("revenue_28d"),
-        F.sum("revenue").over(this_year).cast("double").alias("revenue_ytd"),
+        from_cents(F.sum("cents").over(trailing)).cast("double").alias("revenue_28d"),
+        from_cents(F.sum("cents").over(this_year)).cast("double").alias("revenue_ytd"),
     )
     return star.describe(rolling, DIM_STORE)
 

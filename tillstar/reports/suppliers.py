@@ -14,9 +14,9 @@ from tillstar.sources.locations import Source
 from tillstar.tables import DIM_PRODUCT, DIM_SUPPLIER
 
 
-def top_suppliers(spark: SparkSession, source: Source, count: int = 5) -> DataFrame:
+def top_suppliers(spark: SparkSession, source: Source, count: int = 5, stored_mart: bool = False) -> DataFrame:
     """The rows of the supplier mart with the highest revenue."""
-    mart = SUPPLIERS.build(Star.open(spark, source)).drop("avg_product_price")
+    mart = SUPPLIERS.read(spark, source, stored_mart).drop("avg_product_price")
     return top(mart, count, best_first("revenue", "supplier_id"))
 
 

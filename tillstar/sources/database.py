@@ -22,6 +22,16 @@ LOAD_ATTEMPTS = 3
 ROWS_PER_CONNECTION = 20_000
 """A table is given one more connection, up to the database's limit, for every so many rows."""
 
+# Derby's defaults suit single rows: with small pages and a small log, a bulk load mostly waits for the disk.
+_DERBY_STORAGE = {
+    "pageSize": 32 * 2**10,
+    "pageCacheSize": 4000,
+    "logBufferSize": 2**20,
+    "logSwitchInterval": 64 * 2**20,
+    "checkpointInterval": 128 * 2**20,
+    "fileSyncTransactionLog": "true",
+}
+
 
 class Database:
     """A database that the caller names.
@@ -68,7 +78,8 @@ class Database:
         """A Derby database in a local folder, inside this process. It opens no port."""
         settings = spark._jvm.System.getProperties()
         settings.putIfAbsent("derby.stream.error.file", f"{folder}/derby.log")
-        settings.putIfAbsent("derby.storage.pageCacheSize", "16000")
+        for name, value in _DERBY_STORAGE.items():
+            settings.putIfAbsent(f"derby.storage.{name}", str(value))
         return cls(spark, f"jdbc:derby:{folder}/data;create=true")
 
     def read(self, table: Table) -> DataFrame:
@@ -94,11 +105,16 @@ class Database:
         for_each(self.spark, lambda table: self._fill(table, contents[table], batch_size), tables)
         absent = [table for table in tables if not self.has(table)]
         self.execute(*self.dialect.swap(tables, absent))
-        self.execute(*[f"DROP TABLE {load_name(table)}" for table in tables])
+        for table in tables:
+            self._drop_load_table(table)
+
+    def _drop_load_table(self, table: Table) -> None:
+        if self._exists(load_name(table)):
+            self.execute(f"DROP TABLE {load_name(table)}")
 
     def _new_load_table(self, table: Table) -> None:
-        left_over = [f"DROP TABLE {load_name(table)}"] if self._exists(load_name(table)) else []
-        self.execute(*left_over, self.dialect.create_load(table))
+        self._drop_load_table(table)
+        self.execute(self.dialect.create_load(table))
 
     def _fill(self, table: Table, rows: DataFrame, batch_size: int) -> None:
         """Insert the rows. A task that commits and is then run again doubles its rows, so count them."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 
 from tillstar.tables import Table
 
@@ -21,6 +21,10 @@ def _primary_key(table: Table) -> list[str]:
     return [name for name in table.key if name.endswith("_id")]
 
 
+def _copy(table: Table) -> str:
+    return f"INSERT INTO {table.name} ({quoted(table.columns)}) SELECT {quoted(table.columns)} FROM {load_name(table)}"
+
+
 class Dialect:
     """Standard SQL with transactions and constraints, as PostgreSQL speaks it."""
 
@@ -30,14 +34,20 @@ class Dialect:
     def column_type(self, table: Table, name: str) -> str:
         return self.types.get(table.columns[name], table.columns[name].upper())
 
+    def load_type(self, table: Table, name: str) -> str:
+        return self.column_type(table, name)
+
+    def _create(self, table: Table, name: str, type_of: Callable[[Table, str], str]) -> str:
+        key = _primary_key(table)
+        lines = [f"{quoted([it])} {type_of(table, it)}{' NOT NULL' if it in key else ''}" for it in table.columns]
+        return f"CREATE TABLE {name} ({', '.join(lines)})"
+
     def create(self, table: Table) -> str:
         """The table with its types and widths."""
-        key = _primary_key(table)
-        lines = [
-            f"{quoted([name])} {self.column_type(table, name)}{' NOT NULL' if name in key else ''}"
-            for name in table.columns
-        ]
-        return f"CREATE TABLE {table.name} ({', '.join(lines)})"
+        return self._create(table, table.name, self.column_type)
+
+    def create_load(self, table: Table) -> str:
+        return self._create(table, load_name(table), self.load_type)
 
     def constrain(self, table: Table) -> list[str]:
         """Statements that add the table's primary key and its foreign keys."""
@@ -48,9 +58,9 @@ class Dialect:
             constraints.append(f"FOREIGN KEY ({reference}) REFERENCES {dimension.name} ({reference})")
         return [f"ALTER TABLE {table.name} ADD {constraint}" for constraint in constraints]
 
-    def create_load(self, table: Table) -> str:
-        lines = [f"{quoted([name])} {self.types.get(kind, kind.upper())}" for name, kind in table.types.items()]
-        return f"CREATE TABLE {load_name(table)} ({', '.join(lines)})"
+    def adopt(self, table: Table) -> list[str]:
+        """Statements that bring about an absent table, with the rows of its load table."""
+        return [f"ALTER TABLE {load_name(table)} RENAME TO {table.name}"]
 
     def swap(self, tables: Sequence[Table], absent: Collection[Table] = ()) -> list[str]:
         """Statements that give the tables, listed dimensions first, the rows of their load tables.
@@ -60,9 +70,7 @@ class Dialect:
         """
         statements = [f"DELETE FROM {table.name}" for table in reversed(tables) if table not in absent]
         for table in tables:
-            columns = quoted(table.columns)
-            copy = f"INSERT INTO {table.name} ({columns}) SELECT {columns} FROM {load_name(table)}"
-            statements += [self.create(table), copy, *self.constrain(table)] if table in absent else [copy]
+            statements += [*self.adopt(table), *self.constrain(table)] if table in absent else [_copy(table)]
         return statements
 
 
@@ -76,6 +84,15 @@ class Derby(Dialect):
         width = table.widths.get(name)
         return f"VARCHAR({2 * width})" if width else super().column_type(table, name)
 
+    def load_type(self, table: Table, name: str) -> str:
+        # Spark sends a null text as a CLOB, which a VARCHAR column refuses.
+        return "CLOB" if name in table.widths else self.column_type(table, name)
+
+    def adopt(self, table: Table) -> list[str]:
+        if table.widths:
+            return [self.create(table), _copy(table)]
+        return [f"RENAME TABLE {load_name(table)} TO {table.name}"]
+
     def swap(self, tables: Sequence[Table], absent: Collection[Table] = ()) -> list[str]:
         locked = [*map(load_name, tables), *[table.name for table in tables if table not in absent]]
         return [f"LOCK TABLE {name} IN EXCLUSIVE MODE" for name in locked] + super().swap(tables, absent)
@@ -92,17 +109,11 @@ class ClickHouse(Dialect):
         kind = table.types[name]
         return f"Nullable({self.types.get(kind, kind.capitalize())})"
 
-    def _create(self, table: Table, name: str) -> str:
-        lines = ", ".join(f"{quoted([column])} {self.column_type(table, column)}" for column in table.columns)
-        order = quoted(table.order or table.key)
+    def _create(self, table: Table, name: str, type_of: Callable[[Table, str], str]) -> str:
+        lines = ", ".join(f"{quoted([column])} {type_of(table, column)}" for column in table.columns)
+        order = quoted(table.order or table.key or list(table.columns)[:1])
         return f"CREATE TABLE {name} ({lines}) ENGINE = MergeTree ORDER BY ({order}) SETTINGS allow_nullable_key = 1"
 
-    def create(self, table: Table) -> str:
-        return self._create(table, table.name)
-
-    def create_load(self, table: Table) -> str:
-        return self._create(table, load_name(table))
-
     def swap(self, tables: Sequence[Table], absent: Collection[Table] = ()) -> list[str]:
         exchanges = [f"EXCHANGE TABLES {load_name(table)} AND {table.name}" for table in tables]
         return [*map(self.create, absent), *exchanges]

@@ -71,7 +71,7 @@ def _laid_out(table: Table, rows: DataFrame, gather: bool) -> DataFrame:
     if table.order:
         return rows.orderBy(*block, *[F.asc_nulls_last(name) for name in table.order])
     if not block:
-        return rows
+        return rows.hint("rebalance") if table.sparse else rows
     identity = table.key or rows.columns[:2]
     if gather:
         # A rebalance merges small stripes and splits large ones, so files are neither tiny nor huge.
@@ -214,7 +214,8 @@ class Update:
         if not self._warehouse.is_divided(table, BATCH):
             raise WarehouseError(f"{self._warehouse.path(table)} was not built from batches")
         part = f"{_folder(table)}/{BATCH}={batch}"
-        table.conform(rows).write.parquet(self._files.location(self._new(part)))
+        rows = table.conform(rows)
+        (rows.hint("rebalance") if table.sparse else rows).write.parquet(self._files.location(self._new(part)))
         self.parts[table] = [part]
 
     def vouch_for(self, tables: Iterable[Table]) -> None:

@@ -33,6 +33,7 @@ class Table:
         block: SQL expression over the key that names a row's folder. An upsert rewrites only the
             folders that it changes. It must have a bounded number of values.
         references: dimensions that the table points at, through columns named like their keys.
+        sparse: it takes a few rows out of many, which are gathered so that not every task writes a file.
         format: ``parquet``, or ``jsonl`` for a single text column with one JSON object per row.
     """
 
@@ -42,6 +43,7 @@ class Table:
     order: tuple[str, ...] = ()
     block: str | None = None
     references: tuple[Table, ...] = ()
+    sparse: bool = False
     format: str = "parquet"
 
     @property
