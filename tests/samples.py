@@ -38,11 +38,13 @@ TEXTS = [None, None, "", " ", "a", "A", "a ", "b", "é", "é", "Ａ", "😀", "
 TEXTS += ["two\nlines", "two\r\nlines", "back\\", "one, two", "#note", "😀" * 20]
 COUNTRIES = ["Veskia"] * 12 + ["Ostra"] * 12 + ["veskia", " Veskia", "Veski", "Vskia ", "Ostre", "Ostraa", "Õstra"]
 COUNTRIES += ["Osta", "O", "", " ", None]
-WHOLE_NUMBERS = ["1", "2", "2", "-3", "+4", "007", " 5\t", "12.7", "-0.9", "abc", "", None, "1,200", "1e2", "٣", "2147483648"]
+WHOLE_NUMBERS = ["1", "2", "2", "-3", "+4", "007", " 5\t", "12.7", "-0.9"]
+WHOLE_NUMBERS += ["abc", "", None, "1,200", "1e2", "٣", "2147483648"]
 AMOUNTS = ["9.99", "20", "-4.50", "0.005", "-0.005", "1.5e2", " 3.25\n", ".5", "$4", "NaN", "", None, "99999999.995"]
 RATINGS = ["4.5", "1", "3.25", "99.95", "good", None]
 DAYS = ["1/5/2024", "01/05/2024", "2/29/2024", "12/31/2023", "2/30/2024", "2024-01-05", "1/5/24", " 1/5/2024", "", None]
-LOCAL_IDS = [str(number) for number in range(1, 13)] + ["1", "1", "1000", "003", " 4", "5.9", "0", "1001", "-1", "x", None]
+LOCAL_IDS = [str(number) for number in range(1, 13)]
+LOCAL_IDS += ["1", "1", "1000", "003", " 4", "5.9", "0", "1001", "-1", "x", None]
 
 # File numbers in three different blocks, and one whose global ids do not fit a bigint.
 FILES = [0, 1, 1, 2, 10_000, 2**40, 2**63 - 1]
@@ -158,7 +160,7 @@ def _dimension_rows(chance: random.Random, dimension: Table, ids: list[int]) ->
     }
     types = dimension.types
     return [
-        {dimension.id: key, **{name: chance.choice(named.get(name, pools[types[name]])) for name in dimension.attributes}}
+        {dimension.id: key, **{it: chance.choice(named.get(it, pools[types[it]])) for it in dimension.attributes}}
         for key in ids
     ]
 
@@ -181,7 +183,7 @@ def _sales(chance: random.Random, ids: list[int]) -> list[dict]:
     bulk_orders = {1: range(0, 100), 2: range(80, 150), 3: range(140, 230)}
     for customer, products in bulk_orders.items():
         visit = {"customer_id": customer, "store_id": 2, "sale_date": days[0]}
-        rows += [sale(50_000 * customer + number, None, product_id=ids[0] + 5000 + number, **visit) for number in products]
+        rows += [sale(50_000 * customer + it, None, product_id=ids[0] + 5000 + it, **visit) for it in products]
     return rows
 
 

@@ -36,7 +36,8 @@ def run_sql(sql: str, folder) -> pa.Table:
         for path in Path(folder).glob("*.parquet"):
             files = f"{path}/**/*.parquet" if path.is_dir() else path
             if path.is_file() or any(path.rglob("*.parquet")):
-                connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}', hive_partitioning = false)")
+                scan = f"read_parquet('{files}', hive_partitioning = false)"
+                connection.execute(f"CREATE VIEW {path.stem} AS FROM {scan}")
         return connection.sql(sql).to_arrow_table()
 
 

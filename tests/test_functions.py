@@ -17,13 +17,15 @@ READINGS = {
     "int": {
         **{"12": 12, "007": 7, "+5": 5, "-5": -5, " 12\t": 12, "\r\n3\n": 3, "12.7": 12, "-0.9": 0, "12.": 12},
         **{"2147483647": 2**31 - 1, "-2147483648.9": -(2**31), "0" * 30 + "1": 1},
-        **dict.fromkeys(["2147483648", "", " ", "abc", "1,200", "1e2", "1 2", "--1", ".5", "1.2.3", "٣", "1\x0b", None]),
+        **dict.fromkeys(["2147483648", "", " ", "abc", "1,200", "1e2", "1 2", "--1", ".5", "1.2.3"]),
+        **dict.fromkeys(["٣", "1\x0b", None]),
     },
     "bigint": {"12345678901": 12345678901, "9223372036854775807": 2**63 - 1, "9223372036854775808": None},
     "decimal(10,2)": {
         **{"12.345": "12.35", "-12.345": "-12.35", "1.5e2": "150", "15E-1": "1.5", ".5": "0.5", "5.": "5", " 1 ": "1"},
         **{"99999999.994": "99999999.99", "0.00" + "4" * 50: "0", "0e99": "0", "1e-99999999999": "0"},
-        **dict.fromkeys(["99999999.995", "1e8", "1e99999999999", "$4.99", "12,50", "NaN", "Infinity", ".", "1e", "1d", ""]),
+        **dict.fromkeys(["99999999.995", "1e8", "1e99999999999"]),
+        **dict.fromkeys(["$4.99", "12,50", "NaN", "Infinity", ".", "1e", "1d", ""]),
     },
     "decimal(3,1)": {"4.25": "4.3", "99.94": "99.9", "99.95": None, "4/5": None},
     "date": {
@@ -49,7 +51,8 @@ def test_text_is_read_or_becomes_null_whatever_the_session_allows(spark, kind, a
 
 def test_file_number_is_the_first_digits_in_parentheses(spark):
     expected = {"a (12).csv": 12, "2024 (east) (046) (2).csv": 46, "a.csv": 0, "a ( 1).csv": 0, f"({'9' * 20}) (1)": 0}
-    assert evaluate(spark, file_number(F.col("name")), [(it,) for it in expected], "name string") == [*expected.values()]
+    names = [(name,) for name in expected]
+    assert evaluate(spark, file_number(F.col("name")), names, "name string") == [*expected.values()]
 
 
 def test_global_ids_of_different_files_never_meet(spark):

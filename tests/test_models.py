@@ -121,7 +121,9 @@ def test_volume_model_equals_least_squares_on_the_collected_products(spark, tabl
 @pytest.mark.parametrize("case", ["dependent terms", "constant term", "constant response"])
 def test_volume_model_says_when_there_is_no_answer(spark, tmp_path, case):
     prices = {"dependent terms": lambda it: 2 * (1 + it), "constant term": lambda it: 3}.get(case, lambda it: 9 - it)
-    products = [{"product_id": it, "rating": Decimal(it % 3), "reviews": it, "price": Decimal(prices(it))} for it in range(8)]
+    products = [
+        {"product_id": it, "rating": Decimal(it % 3), "reviews": it, "price": Decimal(prices(it))} for it in range(8)
+    ]
     sales = [sale(it, product_id=it, quantity=2 if case == "constant response" else it) for it in range(8)]
     rows = sales_volume_model(spark, write_tables(tmp_path, {FACT_SALES: sales, DIM_PRODUCT: products})).collect()
     expected = [math.log(3), 0, 0, 0] if case == "constant response" else [None] * 4
@@ -134,6 +136,11 @@ def area_under_curve(scores: pd.Series, outcomes: pd.Series) -> float:
     return (scores.rank()[outcomes].sum() - positives * (positives + 1) / 2) / (positives * negatives)
 
 
+def beats_recency(scored: pd.DataFrame) -> bool:
+    outcomes = scored.bought_again
+    return area_under_curve(scored.score, outcomes) > area_under_curve(-scored.recency_days, outcomes)
+
+
 def test_repeat_purchase_outcomes_are_exact_and_scores_are_probabilities(spark, tables):
     days = defaultdict(list)
     for row in dated_sales(tables, "customer"):
@@ -150,13 +157,20 @@ def test_repeat_purchase_outcomes_are_exact_and_scores_are_probabilities(spark,
 
 def test_repeat_purchase_beats_recency_without_seeing_later_sales(spark, shop, tmp_path):
     scored = repeat_purchase_model(spark, shop).orderBy("customer_id").toPandas()
-    assert area_under_curve(scored.score, scored.bought_again) > area_under_curve(-scored.recency_days, scored.bought_again)
+    assert beats_recency(scored)
     cutoff = max(row["sale_date"] for row in dated_sales(shop, "customer")) - timedelta(180)
-    again = repeat_purchase_model(spark, with_other_later_sales(shop, cutoff, tmp_path)).orderBy("customer_id").toPandas()
+    altered = with_other_later_sales(shop, cutoff, tmp_path)
+    again = repeat_purchase_model(spark, altered).orderBy("customer_id").toPandas()
     assert not again.bought_again.equals(scored.bought_again)
     assert again.score.tolist() == pytest.approx(scored.score.tolist(), abs=1e-9)
 
 
+def test_repeat_purchase_learns_from_less_than_two_horizons_of_sales(spark, shop, tmp_path):
+    sales = rows_of("FROM fact_sales WHERE sale_date > (SELECT max(sale_date) FROM fact_sales) - 330", shop)
+    folder = write_tables(tmp_path, {FACT_SALES: sales, DIM_CUSTOMER: rows_of("FROM dim_customer", shop)})
+    assert beats_recency(repeat_purchase_model(spark, folder).toPandas())
+
+
 def purchases(folder) -> tuple[dict, dict]:
     """Each customer's products up to 90 days before the latest sale, and those bought after."""
     sales = dated_sales(folder, "customer", "product")
@@ -191,5 +205,6 @@ def test_recommendations_hit_more_often_than_best_sellers(spark, shop):
     buyers = Counter(product for products in history.values() for product in products)
     popular = sorted(buyers, key=lambda it: (-buyers[it], it))
     baseline = sum(bool(later[it] & set([one for one in popular if one not in history[it]][:10])) for it in history)
-    hits = {row.customer_id for row in product_recommendations(spark, shop).collect() if row.product_id in later[row.customer_id]}
+    suggested = product_recommendations(spark, shop).collect()
+    hits = {row.customer_id for row in suggested if row.product_id in later[row.customer_id]}
     assert len(hits) > 1.25 * baseline

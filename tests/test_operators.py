@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, settings, tuples
 from tillstar.errors import VerificationError
 from tillstar.mastering.countries import typo_targets
+from tillstar.operators import joins
 from tillstar.operators.components import connected_components
 from tillstar.operators.integrity import require_references, require_unique_keys
-from tillstar.operators.joins import lookup
+from tillstar.operators.joins import lookup, sieve
 from tillstar.operators.pairs import repeated_pairs
 from tillstar.operators.ranking import running_totals
 from tillstar.operators.survivors import keep_lowest
@@ -49,6 +50,14 @@ def test_salted_lookup_spreads_hot_and_null_keys(spark, no_shortcuts, skewed):
         assert largest_partition(lookup(skewed, table, ["key"], ["id"], "left")) < 1000
 
 
+@pytest.mark.parametrize("words, most_others", [(1, 2500), (256, 150), (joins.SIEVE_WORDS, 1)])
+def test_a_sieve_of_any_size_keeps_every_wanted_row(spark, skewed, monkeypatch, words, most_others):
+    monkeypatch.setattr(joins, "SIEVE_WORDS", words)
+    wanted = skewed.where("key is null or key < 1500")
+    passed = sieve(skewed, wanted.select("key"))
+    assert wanted.exceptAll(passed).isEmpty() and passed.exceptAll(wanted).count() <= most_others
+
+
 def test_running_totals_carry_over_from_range_to_range(spark, no_shortcuts):
     chance = random.Random(1)
     rows = [(chance.choice(["hot"] * 6 + ["", None, "a", "z"]), key, chance.randint(-5, 5)) for key in range(600)]
@@ -126,7 +135,8 @@ def test_typos_go_to_the_heaviest_neighbour(spark):
     for text, weight in weights.items():
         heavier = [it for it in weights if weights[it] >= 5 * weight and one_edit_apart(text, it)]
         expected += [(text, min(heavier, key=lambda it: (-weights[it], it)))] if heavier else []
-    assert tuples(typo_targets(spark.createDataFrame(weights.items(), "form string, weight bigint"))) == sorted(expected)
+    forms = spark.createDataFrame(weights.items(), "form string, weight bigint")
+    assert tuples(typo_targets(forms)) == sorted(expected)
 
 
 @pytest.mark.parametrize("keys", [[1, 2, 2], [1, None]])

@@ -76,7 +76,8 @@ def test_refreshes_follow_load_after_load_and_leave_other_blocks_alone(spark, so
 
     far_away = {path for path in data_files(target) if path.parent.name == "block=5"}
     # This takes February's only amount away, which must leave a null and not a zero.
-    second = write_tables(tmp_path / "second", {STAGING: [staged(1, 3, sale_date="2/9/2023"), staged(1, 2, product_name="x")]})
+    corrections = [staged(1, 3, sale_date="2/9/2023"), staged(1, 2, product_name="x")]
+    second = write_tables(tmp_path / "second", {STAGING: corrections})
     refresh_marts(spark, second, target)
     assert_marts_equal_a_rebuild(spark, target)
     assert (2023, 2, None, None, 2) in tuples(Warehouse(spark, target).read(REPORT_TIME))
@@ -88,7 +89,7 @@ def test_refreshes_follow_load_after_load_and_leave_other_blocks_alone(spark, so
 
 def test_a_refresh_that_stops_halfway_counts_no_sale_twice(spark, source, tmp_path, monkeypatch):
     target = tmp_path / "star"
-    fail_on_call(monkeypatch, Files, "move", when=lambda files, name, new_name: new_name == "fact_sales.parquet/block=0")
+    fail_on_call(monkeypatch, Files, "move", when=lambda files, name, to: to == "fact_sales.parquet/block=0")
     with pytest.raises(Stop):
         refresh_marts(spark, source, target)
     refresh_marts(spark, source, target)

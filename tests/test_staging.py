@@ -64,7 +64,8 @@ def test_a_wrong_header_is_reported_and_loads_nothing(spark, tmp_path, caplog):
 
 
 def test_loading_twice_doubles_nothing(spark, tmp_path):
-    folder = write_exports(tmp_path / "in", {"a (1).csv": csv_text([staged(1, 1)] * 2), "b.CSV": csv_text([staged(0, 1)])})
+    files = {"a (1).csv": csv_text([staged(1, 1)] * 2), "b.CSV": csv_text([staged(0, 1)])}
+    folder = write_exports(tmp_path / "in", files)
     for _ in range(2):
         load_staging(spark, folder, tmp_path / "out")
         assert ids(spark, tmp_path / "out") == [(0, "1"), (1, "1"), (1, "1")]

@@ -58,12 +58,15 @@ def test_everything_that_does_not_fit_is_set_aside_or_counted(spark, source, tmp
     assert (1001, "9" * 21) in tuples(read(DIM_CUSTOMER).select("customer_id", "postal_code"))
 
 
-@pytest.mark.parametrize("damage", [lambda rows: rows.union(rows), lambda rows: rows.limit(0)], ids=["keys", "references"])
+@pytest.mark.parametrize("damage", [lambda it: it.union(it), lambda it: it.limit(0)], ids=["keys", "references"])
 def test_a_star_that_fails_its_checks_is_not_published(spark, source, tmp_path, monkeypatch, damage):
     sound = star_jobs.star_table
-    monkeypatch.setattr(
-        star_jobs, "star_table", lambda rows, table, rules: (damage if table is DIM_STORE else lambda it: it)(sound(rows, table, rules))
-    )
+
+    def with_damaged_stores(staging, table, rules):
+        rows = sound(staging, table, rules)
+        return damage(rows) if table is DIM_STORE else rows
+
+    monkeypatch.setattr(star_jobs, "star_table", with_damaged_stores)
     with pytest.raises(VerificationError):
         staging_to_star(spark, source, tmp_path / "star")
     assert data_files(tmp_path / "star") == set()
@@ -73,7 +76,8 @@ def test_with_entity_keys_no_sale_is_an_orphan(spark, source, tmp_path):
     staging_to_star_entity_keys(spark, source, tmp_path / "star")
     read = Warehouse(spark, tmp_path / "star").read
     assert read(FACT_SALES).count() == 3
-    assert tuples(read(DIM_CUSTOMER).select("customer_id", "first_name")) == [(1001, None), (1003, None), (1009, "Nine")]
+    customers = read(DIM_CUSTOMER).select("customer_id", "first_name")
+    assert tuples(customers) == [(1001, None), (1003, None), (1009, "Nine")]
 
 
 def test_rules_widen_the_span_and_the_keys_and_trim_the_text(spark, tmp_path):
@@ -94,7 +98,8 @@ def test_audits_write_each_violation(spark, awkward, tmp_path):
     ):
         found = sum(row[figure] for row in audit(spark, awkward, tmp_path).collect())
         assert read(table).count() == found > 0
-    orphans = "SELECT sale_id, store_id AS missing_id FROM fact_sales WHERE store_id NOT IN (SELECT store_id FROM dim_store)"
+    orphans = """SELECT sale_id, store_id AS missing_id FROM fact_sales
+                 WHERE store_id NOT IN (SELECT store_id FROM dim_store)"""
     written = read(BROKEN_REFERENCES).where("column_name = 'store_id'").select("sale_id", "missing_id")
     assert_matches_sql(written, orphans, awkward)
 
@@ -138,11 +143,14 @@ def test_a_failed_layer_ends_the_run_and_a_restart_begins_with_it(spark, exports
 
 
 def test_one_layer_can_be_built_alone(spark, exports, tmp_path):
-    assert tuples(csv_to_marts(spark, exports, tmp_path / "out", only="staging")) == [("staging", "staging_sales", 4, None)]
-    assert {row.layer for row in csv_to_marts(spark, exports, tmp_path / "out", only="star").collect()} == {"staging", "star"}
+    counts = csv_to_marts(spark, exports, tmp_path / "out", only="staging")
+    assert tuples(counts) == [("staging", "staging_sales", 4, None)]
+    counts = csv_to_marts(spark, exports, tmp_path / "out", only="star")
+    assert {row.layer for row in counts.collect()} == {"staging", "star"}
 
 
 def test_revenue_that_the_time_mart_lost_fails_the_run(spark, exports, monkeypatch):
-    monkeypatch.setattr(end_to_end.Star, "sales", property(lambda star: star.table(FACT_SALES).where("total_price is null")))
+    unpriced = property(lambda star: star.table(FACT_SALES).where("total_price is null"))
+    monkeypatch.setattr(end_to_end.Star, "sales", unpriced)
     with pytest.raises(VerificationError, match="revenue"):
         csv_to_marts(spark, exports)

@@ -60,7 +60,12 @@ def test_a_graph_with_a_loose_edge_is_not_published(spark, awkward, tmp_path, mo
 def test_each_configured_connector_is_handed_its_rows(spark, awkward, monkeypatch):
     """No server is at hand, so the connectors are replaced by Spark's format that discards its rows."""
     calls, options = [], DataFrameWriter.options
-    monkeypatch.setattr(DataFrameWriter, "options", lambda writer, **it: calls.append((it, writer._df.columns)) or options(writer, **it))
+
+    def recorded(writer, **given):
+        calls.append((given, writer._df.columns))
+        return options(writer, **given)
+
+    monkeypatch.setattr(DataFrameWriter, "options", recorded)
     configured = {f"spark.tillstar.store.{kind}.format": "noop" for kind in STORES}
     with settings(spark, configured | {"spark.tillstar.store.wide_rows.keyspace": "shop"}):
         report = tuples(marts_to_live_stores(spark, awkward))

@@ -91,7 +91,10 @@ KEY_COLLISIONS = f"WITH {STAGED_STAR_CTE} " + stacked_sql(
 
 _TYPED = {
     **{name: integer_sql(name) for name in _IDS},
-    **{it: integer_sql(it, "INTEGER") for it in ("customer_age", "product_quantity", "product_reviews", "sale_quantity")},
+    **{
+        it: integer_sql(it, "INTEGER")
+        for it in ("customer_age", "product_quantity", "product_reviews", "sale_quantity")
+    },
     **{name: decimal_sql(name) for name in ("product_price", "product_weight", "sale_total_price")},
     "product_rating": decimal_sql("product_rating", "DECIMAL(3,1)"),
     **{name: date_sql(name) for name in ("sale_date", "product_release_date", "product_expiry_date")},

@@ -72,7 +72,8 @@ def check_text_lengths(spark: SparkSession, source: Source, target: Target = Non
     staging = read_table(spark, source, STAGING)
     overlong = warehouse.replace(OVERLONG_VALUES, overlong_values(staging)).groupBy("column_name").count()
     per_column = [f"'{name}' as column_name, {width} as width, {name} as max_length" for name, width in WIDTHS.items()]
-    longest = staging.selectExpr(*[f"max(length({name})) as {name}" for name in WIDTHS]).select(one_row_each(per_column))
+    lengths = staging.selectExpr(*[f"max(length({name})) as {name}" for name in WIDTHS])
+    longest = lengths.select(one_row_each(per_column))
     return longest.join(overlong, "column_name", "left").selectExpr(
         "column_name", "width", "max_length", "coalesce(count, 0) as too_long_rows", "count is null as passed"
     )

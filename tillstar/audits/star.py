@@ -31,12 +31,15 @@ def check_foreign_keys(spark: SparkSession, source: Source, target: Target = Non
     star = Star.open(spark, source)
     dimensions = {dimension: star.table(dimension) for dimension in DIMENSIONS}
     with warehouse.update() as update:
-        update.write(BROKEN_REFERENCES, broken_references(star.sales, dimensions, ["sale_id", "total_price"], update.keep))
+        broken = broken_references(star.sales, dimensions, ["sale_id", "total_price"], update.keep)
+        update.write(BROKEN_REFERENCES, broken)
 
     orphans = (
         warehouse.read(BROKEN_REFERENCES)
         .groupBy("column_name")
-        .agg(F.expr("count(*) as rows"), F.expr("count(distinct missing_id) as ids"), F.expr("sum(total_price) as paid"))
+        .agg(
+            F.expr("count(*) as rows"), F.expr("count(distinct missing_id) as ids"), F.expr("sum(total_price) as paid")
+        )
     )
     columns = [dimension.id for dimension in DIMENSIONS]
     filled = star.sales.selectExpr("count(*) as sales", *[f"count({name}) as {name}" for name in columns]).select(
@@ -80,7 +83,7 @@ def _outcomes(star: Star, needs: tuple[Table, ...]) -> DataFrame:
             totals = star.describe(totals, dimension, known, how="left")
     is_null = " or ".join(f"{key} is null" for key in keys) or "false"
     is_unknown = " or ".join(f"has_{key} is null" for key in keys) or "false"
-    outcome = f"case when {is_null} then 'null_reference' when {is_unknown} then 'unknown_reference' else 'included' end"
+    outcome = f"if({is_null}, 'null_reference', if({is_unknown}, 'unknown_reference', 'included'))"
     return roll_up(totals, F.expr(outcome).alias("outcome"))
 
 
@@ -88,9 +91,8 @@ def reconcile_marts(spark: SparkSession, source: Source) -> DataFrame:
     """Split the sales, for each mart, into those it includes and those it loses to a null or unknown reference."""
     star = Star.open(spark, source)
     outcomes = {needs: _outcomes(star, needs) for needs in {mart.needs for mart in MARTS}}
-    every_outcome = literal_rows(
-        spark, [{"mart": mart.name, "outcome": name} for mart in MARTS for name in OUTCOMES], "mart string, outcome string"
-    )
+    pairs = [{"mart": mart.name, "outcome": name} for mart in MARTS for name in OUTCOMES]
+    every_outcome = literal_rows(spark, pairs, "mart string, outcome string")
     found = labelled("mart", {mart.name: outcomes[mart.needs] for mart in MARTS})
     return roll_up(union_all([found, every_outcome]), "mart", "outcome").selectExpr(
         "mart",

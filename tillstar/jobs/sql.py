@@ -127,7 +127,9 @@ merged_{entity} AS (
 )"""
 
 
-_MERGED_STAR_CTE = ", ".join([STAGED_STAR_CTE, _merged("sale", "fact_sales"), *[_merged(it, f"dim_{it}") for it in _ENTITIES]])
+_MERGED_STAR_CTE = ", ".join(
+    [STAGED_STAR_CTE, _merged("sale", "fact_sales"), *[_merged(it, f"dim_{it}") for it in _ENTITIES]]
+)
 
 MERGED_DIMENSION_KEYS = f"WITH {_MERGED_STAR_CTE} " + stacked_sql(
     f"""
@@ -159,7 +161,8 @@ WITH {_MERGED_STAR_CTE}, {MARTS_CTE}, {marts_cte("rebuilt", "merged_sale", "merg
 
 _FITTING_CTE = ", ".join(
     f"""fitting_{it.entity} AS (
-        FROM {it.name} WHERE {" AND ".join(f"coalesce(length({name}), 0) <= {width}" for name, width in it.widths.items())}
+        FROM {it.name}
+        WHERE {" AND ".join(f"coalesce(length({name}), 0) <= {width}" for name, width in it.widths.items())}
     )"""
     for it in DIMENSIONS
 )

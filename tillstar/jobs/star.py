@@ -62,25 +62,33 @@ def _has_few_blocks(staging: DataFrame, rules: StarRules) -> bool:
     return in_few_blocks(FACT_SALES, beginnings.dropna())
 
 
-def _write_keyed_by_row(update: Update, staging: DataFrame, rules: StarRules) -> None:
-    few_blocks = _has_few_blocks(staging, rules)
+def _write_sales_and_orphans(update: Update, sales: DataFrame, few_blocks: bool) -> None:
+    """Split the sales by whether their references resolve, which they can tell without the dimensions.
 
-    def write(dimension: Table) -> None:
-        update.write(dimension, star_table(staging, dimension, rules), few_blocks=few_blocks)
-
-    sales, _ = together(
-        update.spark,
-        lambda: update.keep(star_table(staging, FACT_SALES, rules)),
-        lambda: for_each(update.spark, write, DIMENSIONS),
-    )
-    # Stores and suppliers come from the very rows that point at them, so only these three can be missing.
-    dimensions = {dimension: update.read(dimension) for dimension in FILE_KEYED}
-    orphans = update.keep(broken_references(sales, dimensions, ["sale_id"], update.keep).select("sale_id"))
+    Customers, sellers and products have the same keys as the sales. Stores and suppliers come from the
+    very rows that point at them, so none is missing.
+    """
+    sales = update.keep(sales)
+    keys = {dimension: sales.selectExpr(f"sale_id as {dimension.id}") for dimension in FILE_KEYED}
+    orphans = update.keep(broken_references(sales, keys, ["sale_id"], update.keep).select("sale_id"))
     together(
         update.spark,
         lambda: update.write(FACT_SALES, sales.join(orphans, "sale_id", "left_anti"), few_blocks=few_blocks),
         lambda: update.write(ORPHAN_SALES, sales.join(orphans, "sale_id", "left_semi")),
     )
+
+
+def _write_keyed_by_row(update: Update, staging: DataFrame, rules: StarRules) -> None:
+    few_blocks = _has_few_blocks(staging, rules)
+
+    def write(table: Table) -> None:
+        rows = star_table(staging, table, rules)
+        if table is FACT_SALES:
+            _write_sales_and_orphans(update, rows, few_blocks)
+        else:
+            update.write(table, rows, few_blocks=few_blocks)
+
+    for_each(update.spark, write, STAR)
     _verify(update)
 
 

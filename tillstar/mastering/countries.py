@@ -61,7 +61,8 @@ def clean_countries(spark: SparkSession, source: Source, target: Target = None)
     with warehouse.update() as update:
         counted = countries.groupBy("country").agg(F.count("*").alias("row_count"))
         spellings = update.keep(counted.withColumn("form", folded("country")))
-        trimmed = spellings.dropna().groupBy("form", F.trim("country").alias("text")).agg(F.sum("row_count").alias("rows"))
+        texts = spellings.dropna().groupBy("form", F.trim("country").alias("text"))
+        trimmed = texts.agg(F.sum("row_count").alias("rows"))
         forms = update.keep(
             trimmed.groupBy("form").agg(F.sum("rows").alias("weight"), F.expr("min((-rows, text)).text as usual"))
         )

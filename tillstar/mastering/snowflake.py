@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +30,7 @@ def _normalised(dimension: Table) -> Table:
     places = [place for place in (COUNTRY, CITY) if place.entity in dimension.columns]
     ids = {place.entity: place.id for place in places}
     columns = {ids.get(name, name): "bigint" if name in ids else kind for name, kind in dimension.columns.items()}
-    return Table(f"snowflake_{dimension.entity}", columns, dimension.key, block=dimension.block, references=tuple(places))
+    return replace(dimension, name=f"snowflake_{dimension.entity}", columns=columns, references=tuple(places))
 
 
 SNOWFLAKE = {dimension: _normalised(dimension) for dimension in WITH_COUNTRY}

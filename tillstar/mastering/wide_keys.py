@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillstar.functions.keys import content_key, wide_key
 from tillstar.operators.frames import labelled
 from tillstar.operators.integrity import require_none
-from tillstar.plans.staged import content_variants, staged_attributes
+from tillstar.plans.staged import content_variants, staged_attributes, staged_name
 from tillstar.sources.locations import Source, Target, open_target, read_table
 from tillstar.tables import CONTENT_KEYED, STAGING, Table
 
@@ -35,7 +35,7 @@ def wide_content_keys(spark: SparkSession, source: Source, target: Target = None
     def keyed(dimension: Table) -> DataFrame:
         columns = staged_attributes(dimension)
         return content_variants(staging, dimension).select(
-            *[F.expr(f"{staged} as {_COMMON_NAMES.get(name, name)}") for name, staged in zip(dimension.attributes, columns)],
+            *[F.col(staged_name(dimension, it)).alias(_COMMON_NAMES.get(it, it)) for it in dimension.attributes],
             "row_count",
             content_key(columns).alias("content_key"),
             wide_key(dimension.entity, columns).alias("wide_key"),

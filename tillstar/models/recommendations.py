@@ -50,7 +50,8 @@ def _rankings(history: DataFrame, tastes: DataFrame, scratch: Scratch) -> DataFr
     shares = buyers.groupBy("product_id").agg((F.sum("buyers") / (tastes.count() + 1)).alias("score"))
     within = lookup(buyers, shares, ["product_id"], spread_by=["taste"]).withColumn("score", F.expr("buyers + score"))
     scores = within.drop("buyers").unionByName(shares.withColumn("taste", F.lit("all")))
-    return scratch.keep(running_totals(scores, best_first("score", "product_id"), {"place": F.lit(1)}, ["taste"], scratch.keep))
+    placed = running_totals(scores, best_first("score", "product_id"), {"place": F.lit(1)}, ["taste"], scratch.keep)
+    return scratch.keep(placed)
 
 
 def _places_to_read(tastes: DataFrame, count: int) -> DataFrame:

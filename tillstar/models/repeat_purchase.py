@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.operators.frames import one_row_each
 from tillstar.plans.star import Star
 from tillstar.sources.locations import Source
 from tillstar.sources.scratch import materialize
@@ -27,22 +28,31 @@ FEATURES = (
 PENALTY = 1e-3
 
 
-def _snapshots(visits: DataFrame, horizon: int) -> DataFrame:
-    """What was known of each customer one and two horizons before the latest sale, and what followed."""
-    cut = visits.withColumn("horizons_ago", F.explode(F.lit([1, 2]))).withColumn(
-        "age", F.datediff(visits.select(F.max("sale_date")).scalar(), "sale_date") - F.col("horizons_ago") * horizon
+def _snapshots(visits: DataFrame, horizon: int, rehearsal: int) -> DataFrame:
+    """What was known of each customer at the cutoff and ``rehearsal`` days before it, and what followed."""
+    moments = one_row_each(
+        [
+            f"true as at_cutoff, {horizon} as days_ago, {horizon} as days_watched",
+            f"false as at_cutoff, {horizon + rehearsal} as days_ago, {rehearsal} as days_watched",
+        ]
     )
+    age = F.datediff(visits.select(F.max("sale_date")).scalar(), "sale_date") - F.col("days_ago")
     known = "filter (where age >= 0)"
-    customers = cut.groupBy("customer_id", "horizons_ago").agg(
-        F.expr(f"min(age) {known} as recency_days"),
-        F.expr(f"max(age) {known} as tenure_days"),
-        F.expr(f"count(*) {known} as visits"),
-        F.expr(f"sum(count) {known} as orders"),
-        *[F.expr(f"count_if(age between 0 and {days}) as visits_{days}") for days in RECENT_DAYS],
-        F.expr(f"bool_or(age between -{horizon} and -1) as bought_again"),
+    customers = (
+        visits.select("*", moments)
+        .withColumn("age", age)
+        .groupBy("customer_id", "at_cutoff")
+        .agg(
+            F.expr(f"min(age) {known} as recency_days"),
+            F.expr(f"max(age) {known} as tenure_days"),
+            F.expr(f"count(*) {known} as visits"),
+            F.expr(f"sum(count) {known} as orders"),
+            *[F.expr(f"count_if(age between 0 and {days}) as visits_{days}") for days in RECENT_DAYS],
+            F.expr("bool_or(age between -days_watched and -1) as bought_again"),
+        )
     )
     return customers.where("visits > 0").selectExpr(
-        "customer_id", "horizons_ago", "recency_days", "bought_again", f"array({', '.join(FEATURES)}) as features"
+        "customer_id", "at_cutoff", "recency_days", "bought_again", f"array({', '.join(FEATURES)}) as features"
     )
 
 
@@ -62,12 +72,15 @@ def repeat_purchase_model(spark: SparkSession, source: Source, horizon: int = 18
     """Score each customer's chance of buying again within ``horizon`` days, beside what really happened.
 
     Customers are scored as of ``horizon`` days before the latest sale. The model is trained on the
-    same question asked another horizon earlier, so no sale after that cutoff affects a score.
+    same question asked another horizon earlier, so no sale after that cutoff affects a score. A history
+    too short for that is cut in the middle, and the learned chance is extended to the whole horizon.
     """
     star = Star.open(spark, source)
     days = star.dated_sales.groupBy("customer_id", "sale_date").count()
     # A customer has at most one row per day here, so none is hot.
     visits = materialize(star.describe(days, DIM_CUSTOMER))
-    snapshots = materialize(_snapshots(visits, horizon))
-    score = _learn(snapshots.where("horizons_ago = 2"))
-    return snapshots.where("horizons_ago = 1").select("customer_id", "recency_days", "bought_again", score.alias("score"))
+    (span,) = visits.selectExpr("coalesce(datediff(max(sale_date), min(sale_date)), 0)").first()
+    rehearsal = max(1, min(horizon, (span - horizon) // 2))
+    snapshots = materialize(_snapshots(visits, horizon, rehearsal))
+    score = 1 - (1 - _learn(snapshots.where("not at_cutoff"))) ** (horizon / rehearsal)
+    return snapshots.where("at_cutoff").select("customer_id", "recency_days", "bought_again", score.alias("score"))

@@ -5,11 +5,10 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillstar.errors import VerificationError
 from tillstar.operators.frames import labelled
-from tillstar.operators.joins import lookup
+from tillstar.operators.joins import fits_broadcast, lookup, sieve
 from tillstar.sources.scratch import Keep
 from tillstar.tables import Table
 
@@ -53,9 +52,11 @@ def require_references(rows: DataFrame, targets: Mapping[Table, DataFrame]) -> N
 def broken_references(rows: DataFrame, targets: Mapping[Table, DataFrame], kept: list[str], keep: Keep) -> DataFrame:
     """One row per reference that does not resolve: ``column_name``, ``missing_id`` and the kept columns.
 
-    The rows are joined to the missing ids rather than to the targets. Those are usually few, so the
-    rows are usually not shuffled at all.
+    The rows are joined to the missing ids rather than to the targets. If those are too many to be
+    broadcast, the sound references are sieved out ahead of the shuffle.
     """
     missing = keep(missing_keys(rows, targets))
     used = references(rows, [table.id for table in targets], *kept)
-    return lookup(used, missing, ["column_name", "missing_id"], spread_by=kept, how="left_semi")
+    if not fits_broadcast(missing):
+        used = keep(sieve(used, missing))
+    return lookup(used, missing, missing.columns, spread_by=kept, how="left_semi")

@@ -16,6 +16,9 @@ HOT_SHARE = 0.002
 PIECES_PER_PARTITION = 32
 """A hot key is cut so finely that this many of its pieces fill an average partition."""
 
+SIEVE_WORDS = 2**21
+"""A sieve has at most this many rows of 64 bits, whatever it is made from: 32 MB with their numbers."""
+
 _SALT = "_salt"
 
 
@@ -64,6 +67,18 @@ def lookup(
     return rows.withColumn(_SALT, salt).join(table.withColumn(_SALT, copies), [*keys, _SALT], how).drop(_SALT)
 
 
+def sieve(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Without shuffling the rows, drop most of those whose values do not occur in ``wanted``, and no other.
+
+    Put it ahead of a join in which few rows find a partner. It is a Bloom filter with one hash, kept
+    as a table of bounded size. Ten million wanted values let one in fourteen of the others through.
+    """
+    digest = f"xxhash64({', '.join(wanted.columns)})"
+    word, bit = F.expr(f"pmod({digest} >> 6, {SIEVE_WORDS}) as _word"), f"shiftleft(1L, int({digest} & 63))"
+    words = wanted.groupBy(word).agg(F.expr(f"bit_or({bit}) as _bits"))
+    return rows.select("*", word).join(F.broadcast(words), "_word").where(f"_bits & {bit} != 0").drop("_word", "_bits")
+
+
 def same_values(left: Sequence[str], right: Sequence[str]) -> Column:
     """A join condition under which null equals null."""
     return reduce(Column.__and__, [F.expr(f"{one} <=> {other}") for one, other in zip(left, right, strict=True)])

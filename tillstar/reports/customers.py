@@ -47,7 +47,7 @@ def _scores(activity: DataFrame) -> dict[str, Column]:
     back would be badly skewed, since most customers share a few order counts.
     """
     values = activity.select(
-        one_row_each(f"'{score}' as score, cast({value} as {MONEY_TOTAL}) as value" for score, value in SCORED_BY.items())
+        one_row_each(f"'{score}' as score, cast({by} as {MONEY_TOTAL}) as value" for score, by in SCORED_BY.items())
     )
     with Scratch(activity.sparkSession) as scratch:
         histogram = scratch.keep(values.groupBy("score", "value").count())

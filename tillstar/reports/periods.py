@@ -38,7 +38,7 @@ def revenue_period_compare(spark: SparkSession, source: Source) -> DataFrame:
         F.expr("max(if(distance = 0, revenue, null)) as revenue"),
         *[F.expr(f"max(if(distance = {lag}, revenue, null)) as {name}_ago") for name, lag in EARLIER_PERIODS.items()],
     )
-    columns = [F.expr("int(number div 12) as year"), F.expr("number % 12 + 1 as month"), F.col("revenue").cast("double")]
+    columns = [*map(F.expr, ["int(number div 12) as year", "number % 12 + 1 as month", "double(revenue) as revenue"])]
     for name in EARLIER_PERIODS:
         earlier = F.col(f"{name}_ago")
         change = F.col("revenue") - earlier

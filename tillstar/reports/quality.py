@@ -23,7 +23,9 @@ def rating_extremes(spark: SparkSession, source: Source, count: int = 10, stored
     )
 
 
-def most_reviewed_products(spark: SparkSession, source: Source, count: int = 10, stored_mart: bool = False) -> DataFrame:
+def most_reviewed_products(
+    spark: SparkSession, source: Source, count: int = 10, stored_mart: bool = False
+) -> DataFrame:
     """The products with the most reviews among those that have been sold."""
     reviewed = QUALITY.read(spark, source, stored_mart).where("total_reviews is not null").drop("total_sold")
     return top(reviewed, count, best_first("total_reviews", "product_id"))

@@ -57,7 +57,8 @@ WITH {MARTS_CTE}
 SELECT row_number() OVER (ORDER BY total_spent DESC NULLS LAST, customer_id)::INTEGER AS rank, * EXCLUDE (avg_check)
 FROM report_customers QUALIFY rank <= 10"""
 
-CUSTOMER_AVERAGE_CHECKS = f"WITH {MARTS_CTE} SELECT customer_id, full_name, avg_check, order_count FROM report_customers"
+CUSTOMER_AVERAGE_CHECKS = f"""
+WITH {MARTS_CTE} SELECT customer_id, full_name, avg_check, order_count FROM report_customers"""
 
 CUSTOMERS_BY_COUNTRY = """
 SELECT country, count(*) AS customer_count, count(*) / (SELECT count(*) FROM dim_customer) AS share
@@ -123,7 +124,9 @@ grid AS (
     LEFT JOIN sales s ON s.category IS NOT DISTINCT FROM c.category AND s.period = p.period
     GROUP BY ALL
 ),
-months AS (SELECT category, month(period)::INTEGER AS month, count(*) AS periods, sum(paid) AS paid FROM grid GROUP BY ALL)
+months AS (
+    SELECT category, month(period)::INTEGER AS month, count(*) AS periods, sum(paid) AS paid FROM grid GROUP BY ALL
+)
 SELECT category, month, periods AS period_count, paid::DOUBLE / periods AS avg_revenue,
        avg_revenue / nullif((sum(paid) OVER same)::DOUBLE / sum(periods) OVER same, 0) AS seasonal_index
 FROM months WINDOW same AS (PARTITION BY category)"""

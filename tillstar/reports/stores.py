@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions.measures import exact_mean, from_cents, ratio, to_cents
 from tillstar.functions.text import full_name
+from tillstar.operators.frames import one_row_each
 from tillstar.operators.ranking import best_first, top
-from tillstar.operators.totals import grand_total, of_totals, sales_totals
+from tillstar.operators.totals import grand_total, of_totals, roll_up, sales_totals
 from tillstar.plans.marts import STORES
 from tillstar.plans.star import Star
 from tillstar.sources.locations import Source
@@ -86,11 +89,11 @@ def sales_cube(spark: SparkSession, source: Source) -> DataFrame:
     axes = ["year", "category", "country"]
     flags = [f"by_{axis}" for axis in axes]
 
-    # The customer stays in the key until the last step, which spreads even the grand total evenly.
-    finest = sales_totals(sales, *axes, "customer_id")
-    subsets = [[axis for bit, axis in enumerate(axes) if mask >> bit & 1] for mask in range(2 ** len(axes))]
-    customers = finest.groupingSets([[*subset, "customer_id"] for subset in subsets], *axes, "customer_id").agg(
-        *[F.expr(f"grouping({axis}) = 0 as by_{axis}") for axis in axes], *of_totals()
-    )
+    # A customer has at most one row per cell of the cube here, so none is hot. Once each one's rows
+    # are together, all eight subsets count them without another shuffle.
+    cells = sales_totals(sales, *axes, "customer_id").repartition("customer_id")
+    subsets = [", ".join(map("{} as {}".format, used, flags)) for used in product((True, False), repeat=len(axes))]
+    shown = [F.expr(f"if(by_{axis}, {axis}, null) as {axis}") for axis in axes]
+    customers = roll_up(cells.select("*", one_row_each(subsets)), "customer_id", *flags, *shown)
     cube = customers.groupBy(*flags, *axes).agg(*of_totals(), F.count("customer_id").alias("customer_count"))
     return cube.selectExpr(*flags, *axes, "double(revenue) as revenue", "order_count", "customer_count")

@@ -14,17 +14,19 @@ from tillstar.tables import Table
 
 
 class TableSource(Protocol):
+    """A warehouse, a database, or an update with the tables as it will leave them."""
+
     def read(self, table: Table) -> DataFrame: ...
 
 
-Source = str | os.PathLike | TableSource
+Source = str | os.PathLike | Warehouse | Database
 """A warehouse folder, a ``jdbc:`` URL, or an opened warehouse or database."""
 
 Target = str | os.PathLike | Warehouse | None
 """A warehouse folder. None stands for a new one in the cluster's shared folder, for a trial run."""
 
 
-def open_source(spark: SparkSession, source: Source) -> TableSource:
+def open_source(spark: SparkSession, source: Source) -> Warehouse | Database:
     if not isinstance(source, str | os.PathLike):
         return source
     location = os.fspath(source)
