@@ -87,6 +87,12 @@ def test_a_table_is_read_through_several_connections(spark, database):
     assert database.read(DIM_SELLER).rdd.getNumPartitions() == database.connections
 
 
+def test_a_database_that_cannot_be_reached_is_not_taken_for_an_empty_one(spark, database, tmp_path):
+    assert not database.has(FACT_SALES)
+    with pytest.raises((Py4JJavaError, PySparkException)):
+        Database(spark, f"jdbc:derby:{tmp_path}/absent").has(FACT_SALES)
+
+
 def test_a_value_that_comes_back_changed_is_noticed(spark):
     with pytest.raises(VerificationError, match="dim_seller"):
         require_same_rows(DIM_SELLER, sellers(spark, 1), sellers(spark, 1).fillna(""))

@@ -13,7 +13,7 @@ from tillstar.mastering.countries import typo_targets
 from tillstar.operators import joins
 from tillstar.operators.components import connected_components
 from tillstar.operators.integrity import require_references, require_unique_keys
-from tillstar.operators.joins import lookup, sieve
+from tillstar.operators.joins import lookup, matching, sieve
 from tillstar.operators.pairs import repeated_pairs
 from tillstar.operators.ranking import running_totals
 from tillstar.operators.survivors import keep_lowest
@@ -58,6 +58,12 @@ def test_a_sieve_of_any_size_keeps_every_wanted_row(spark, skewed, monkeypatch,
     assert wanted.exceptAll(passed).isEmpty() and passed.exceptAll(wanted).count() <= most_others
 
 
+def test_matching_compares_values_of_different_types_and_nulls(spark, no_shortcuts):
+    rows = spark.createDataFrame([(4.5, 1), (None, 1), (4.5, 2), (1.0, None)], "rating double, reviews bigint")
+    wanted = rows.where("reviews = 1").selectExpr("cast(rating as decimal(3,1)) as rating", "int(reviews) as reviews")
+    assert tuples(matching(rows, wanted)) == tuples(sieve(rows, wanted)) == [(4.5, 1), (None, 1)]
+
+
 def test_running_totals_carry_over_from_range_to_range(spark, no_shortcuts):
     chance = random.Random(1)
     rows = [(chance.choice(["hot"] * 6 + ["", None, "a", "z"]), key, chance.randint(-5, 5)) for key in range(600)]

@@ -12,7 +12,7 @@ from tillstar.audits.star import BROKEN_REFERENCES, check_foreign_keys
 from tillstar.errors import VerificationError
 from tillstar.jobs import end_to_end
 from tillstar.jobs import star as star_jobs
-from tillstar.jobs.end_to_end import csv_to_marts
+from tillstar.jobs.end_to_end import archive_to_marts, csv_to_marts
 from tillstar.jobs.marts import star_to_marts
 from tillstar.jobs.star import (
     INVALID_ID_ROWS,
@@ -24,6 +24,7 @@ from tillstar.jobs.star import (
 from tillstar.plans import sql
 from tillstar.plans.marts import MARTS
 from tillstar.plans.staged import StarRules, build_dim_store, build_fact_sales
+from tillstar.sources.archive import archive_exports
 from tillstar.sources.warehouse import Warehouse
 from tillstar.tables import DIM_CUSTOMER, DIM_STORE, DIMENSIONS, FACT_SALES, STAGING
 
@@ -142,6 +143,17 @@ def test_a_failed_layer_ends_the_run_and_a_restart_begins_with_it(spark, exports
     assert (date(2024, 2, 1),) in tuples(Warehouse(spark, target).read(FACT_SALES).select("sale_date"))
 
 
+def test_a_run_from_an_archive_also_goes_on_where_it_stopped(spark, exports, tmp_path, monkeypatch):
+    archive, target = tmp_path / "archive", tmp_path / "out"
+    archive_exports(spark, exports, archive)
+    fail_on_call(monkeypatch, end_to_end, "write_star")
+    with pytest.raises(Stop):
+        archive_to_marts(spark, archive, target)
+    staging = data_files(target / "staging_sales.parquet")
+    assert archive_to_marts(spark, archive, target).count() == 13
+    assert staging and data_files(target / "staging_sales.parquet") == staging
+
+
 def test_one_layer_can_be_built_alone(spark, exports, tmp_path):
     counts = csv_to_marts(spark, exports, tmp_path / "out", only="staging")
     assert tuples(counts) == [("staging", "staging_sales", 4, None)]

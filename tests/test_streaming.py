@@ -2,6 +2,7 @@
 
 import os
 import random
+from datetime import datetime, timezone
 
 import pytest
 
@@ -16,7 +17,7 @@ from tillstar.streaming.marts import stream_report_time, stream_store_weekly_rev
 from tillstar.streaming.runner import Pace
 from tillstar.streaming.staging import stream_archived_files, stream_load_staging
 from tillstar.streaming.star import stream_staging_to_star
-from tillstar.tables import DIM_STORE, FACT_SALES, STAGING, STAR
+from tillstar.tables import DIM_STORE, EXPORT_ARCHIVE, FACT_SALES, STAGING, STAR
 
 ONE_BY_ONE = Pace(files_per_batch=1)
 
@@ -88,6 +89,15 @@ def test_each_file_is_appended_once(spark, tmp_path, monkeypatch):
     assert_same_rows(Warehouse(spark, target).read(STAGING), load_staging(spark, folder))
 
 
+def test_an_archive_that_is_streamed_again_adds_only_its_new_files(spark, tmp_path):
+    arrival = datetime(2024, 7, 1, tzinfo=timezone.utc)
+    files = [{"file_name": f"({it}).csv", "arrived_at": arrival, "content": csv_text([staged(it, 1)])} for it in (1, 2)]
+    for archived in (files[:1], files):
+        write_table(tmp_path / "archive" / "csv_files.parquet", EXPORT_ARCHIVE, archived)
+        stream_archived_files(spark, tmp_path / "archive", tmp_path / "out")
+    assert tuples(Warehouse(spark, tmp_path / "out").read(STAGING).select("file_id")) == [(1,), (2,)]
+
+
 def test_files_that_are_too_large_for_one_task_are_logged_like_others(spark, awkward, large_files):
     assert_matches_sql(stream_archived_files(spark, awkward), stream_sql.LOADED_FILES, awkward)
 

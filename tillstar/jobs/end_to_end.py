@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,16 +18,16 @@ from tillstar.plans.staged import DEFAULT_RULES, StarRules
 from tillstar.plans.star import Star
 from tillstar.sources.archive import restore_exports
 from tillstar.sources.exports import read_exports
-from tillstar.sources.locations import Source, Target, open_target
+from tillstar.sources.locations import Source, Target, open_target, read_table
 from tillstar.sources.warehouse import Warehouse
-from tillstar.tables import STAGING
+from tillstar.tables import EXPORT_ARCHIVE, STAGING
 
 log = logging.getLogger(__name__)
 
 
-def _delivery_stamp(files: DataFrame, rules: StarRules) -> str:
-    """A text that changes if any file is added, removed or rewritten. It needs the listing only."""
-    count, digest = files.agg(F.count("*"), F.bit_xor(F.xxhash64("file_name", "size", "arrived_at"))).first()
+def _delivery_stamp(listing: DataFrame, rules: StarRules) -> str:
+    """A text that changes if the rules do, or if any row of the listing is added, removed or changed."""
+    count, digest = listing.agg(F.count("*"), F.bit_xor(F.xxhash64(*listing.columns))).first()
     return f"{count} files, digest {digest}, {rules}"
 
 
@@ -44,24 +46,19 @@ def _verify_revenue(warehouse: Warehouse) -> None:
         raise VerificationError(f"the revenue differs between the layers: {revenues}")
 
 
-def csv_to_marts(
-    spark: SparkSession, folder: str, target: Target = None, only: str | None = None, rules: StarRules = DEFAULT_RULES
+def _build_layers(
+    warehouse: Warehouse,
+    listing: Callable[[], DataFrame],
+    files: Callable[[], DataFrame],
+    only: str | None,
+    rules: StarRules,
 ) -> DataFrame:
-    """Build staging, star and marts in turn, each from the stored layer before it, and count them.
-
-    A layer is stamped with the delivery that it was built from, so a restart skips those that are
-    finished, while a changed folder builds everything anew. A layer that fails ends the run.
-
-    Args:
-        only: ``staging``, ``star`` or ``mart``, to build that layer alone, finished or not.
-    """
+    """Build the chosen layer or the unfinished ones. The delivery is listed and opened only if that is needed."""
     if only is not None and only not in LAYERS:
         raise ValueError(f"the layers are {', '.join(LAYERS)}, not {only}")
-    warehouse = open_target(spark, target)
-    files = read_exports(spark, folder) if only in (None, "staging") else None
-    stamp = None if only else _delivery_stamp(files, rules)
+    stamp = None if only else _delivery_stamp(listing(), rules)
     builders = {
-        "staging": lambda: write_staging(warehouse, files, stamp),
+        "staging": lambda: write_staging(warehouse, files(), stamp),
         "star": lambda: write_star(warehouse, warehouse.read(STAGING), rules, stamp),
         "mart": lambda: write_marts(warehouse, Star(warehouse), stamp),
     }
@@ -70,9 +67,38 @@ def csv_to_marts(
         builders[layer]()
     if only in (None, "mart"):
         _verify_revenue(warehouse)
-    return layer_row_counts(spark, warehouse)
+    return layer_row_counts(warehouse.spark, warehouse)
+
 
+def csv_to_marts(
+    spark: SparkSession, folder: str, target: Target = None, only: str | None = None, rules: StarRules = DEFAULT_RULES
+) -> DataFrame:
+    """Build staging, star and marts in turn, each from the stored layer before it, and count them.
 
-def archive_to_marts(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
-    """``csv_to_marts`` for the files of an export archive."""
-    return csv_to_marts(spark, restore_exports(spark, source), target)
+    A layer is stamped with the delivery that it was built from, so a restart skips those that are
+    finished, while a changed folder builds everything anew. A layer that fails ends the run.
+
+    Args:
+        only: ``staging``, ``star`` or ``mart``, to build that layer alone, finished or not.
+    """
+    files = cache(lambda: read_exports(spark, folder))
+    return _build_layers(
+        open_target(spark, target), lambda: files().select("file_name", "size", "arrived_at"), files, only, rules
+    )
+
+
+def archive_to_marts(
+    spark: SparkSession,
+    source: Source,
+    target: Target = None,
+    only: str | None = None,
+    rules: StarRules = DEFAULT_RULES,
+) -> DataFrame:
+    """``csv_to_marts`` for the files of an export archive, which is restored only if staging must be built."""
+    return _build_layers(
+        open_target(spark, target),
+        lambda: read_table(spark, source, EXPORT_ARCHIVE),
+        lambda: read_exports(spark, restore_exports(spark, source)),
+        only,
+        rules,
+    )

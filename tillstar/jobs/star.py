@@ -12,6 +12,7 @@ from tillstar.concurrency import for_each, together
 from tillstar.functions.measures import money_sum
 from tillstar.operators.frames import labelled
 from tillstar.operators.integrity import broken_references, require_references, require_unique_keys
+from tillstar.operators.joins import matching
 from tillstar.plans.staged import (
     DEFAULT_RULES,
     LABELS,
@@ -73,8 +74,8 @@ def _write_sales_and_orphans(update: Update, sales: DataFrame, few_blocks: bool)
     orphans = update.keep(broken_references(sales, keys, ["sale_id"], update.keep).select("sale_id"))
     together(
         update.spark,
-        lambda: update.write(FACT_SALES, sales.join(orphans, "sale_id", "left_anti"), few_blocks=few_blocks),
-        lambda: update.write(ORPHAN_SALES, sales.join(orphans, "sale_id", "left_semi")),
+        lambda: update.write(FACT_SALES, matching(sales, orphans, "left_anti"), few_blocks=few_blocks),
+        lambda: update.write(ORPHAN_SALES, matching(sales, orphans)),
     )
 
 

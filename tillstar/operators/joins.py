@@ -73,6 +73,8 @@ def sieve(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     Put it ahead of a join in which few rows find a partner. It is a Bloom filter with one hash, kept
     as a table of bounded size. Ten million wanted values let one in fourteen of the others through.
     """
+    # Equal values have equal hashes only in the same type.
+    wanted = wanted.select(*[F.col(name).try_cast(rows.schema[name].dataType) for name in wanted.columns])
     digest = f"xxhash64({', '.join(wanted.columns)})"
     word, bit = F.expr(f"pmod({digest} >> 6, {SIEVE_WORDS}) as _word"), f"shiftleft(1L, int({digest} & 63))"
     words = wanted.groupBy(word).agg(F.expr(f"bit_or({bit}) as _bits"))
@@ -86,5 +88,7 @@ def same_values(left: Sequence[str], right: Sequence[str]) -> Column:
 
 def matching(rows: DataFrame, wanted: DataFrame, how: str = "left_semi") -> DataFrame:
     """The rows whose values occur in ``wanted``, null equalling null; with ``left_anti``, the others."""
+    if how == "left_semi" and not fits_broadcast(wanted):
+        rows = sieve(rows, wanted)
     renamed = [f"_wanted_{name}" for name in wanted.columns]
     return rows.join(wanted.toDF(*renamed), same_values(wanted.columns, renamed), how)

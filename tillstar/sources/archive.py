@@ -36,7 +36,8 @@ def archive_exports(spark: SparkSession, folder: str, target: Target = None) ->
 def restore_exports(spark: SparkSession, source: Source, folder: str | None = None) -> str:
     """Write the archived files into a folder, by default a new one in the shared folder, and return it.
 
-    Executors write the files themselves. Each appears whole or not at all, also if a task runs twice.
+    Executors write the files themselves. Each appears whole or not at all, and one that is already
+    there is left as it is, so a task or the whole restore may run twice.
     """
     parent, _, name = os.fspath(folder or new_folder(spark, "exports")).rstrip("/").rpartition("/")
     files = Files(spark, parent or ".")
@@ -51,10 +52,11 @@ def restore_exports(spark: SparkSession, source: Source, folder: str | None = No
         system, root = (fs.LocalFileSystem(), location) if location[0] == "/" else fs.FileSystem.from_uri(location)
         for batch in batches:
             for file_name, content in zip(batch.column("file_name"), batch.column("content")):
-                unfinished = f"{root}/.{uuid.uuid4().hex}"
-                with system.open_output_stream(unfinished, compression=None) as stream:
-                    stream.write(content.as_buffer())
-                system.move(unfinished, f"{root}/{file_name.as_py()}")
+                path, unfinished = f"{root}/{file_name.as_py()}", f"{root}/.{uuid.uuid4().hex}"
+                if system.get_file_info(path).type == fs.FileType.NotFound:
+                    with system.open_output_stream(unfinished, compression=None) as stream:
+                        stream.write(content.as_buffer())
+                    system.move(unfinished, path)
         yield from ()
 
     archive = read_table(spark, source, EXPORT_ARCHIVE)

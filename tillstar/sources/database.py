@@ -135,10 +135,11 @@ class Database:
         return self._exists(table.name)
 
     def _exists(self, table_name: str) -> bool:
-        try:
-            self._first_row(f"SELECT COUNT(*) FROM {table_name} WHERE 1 = 0")
-        except (Py4JJavaError, PySparkException):
-            return False
+        with self._connection() as connection:
+            try:
+                connection.createStatement().executeQuery(f"SELECT 1 FROM {table_name} WHERE 1 = 0").close()
+            except (Py4JJavaError, PySparkException):
+                return False
         return True
 
     def execute(self, *statements: str) -> None:

@@ -57,6 +57,10 @@ def stream_load_staging(
 
 
 def stream_archived_files(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
-    """``stream_load_staging`` for the files of an export archive, logged with the times that it records."""
-    folder = restore_exports(spark, source)
-    return stream_load_staging(spark, folder, target, deliveries=read_table(spark, source, EXPORT_ARCHIVE))
+    """``stream_load_staging`` for the files of an export archive, logged with the times that it records.
+
+    The stream knows a file by its path, so every run restores the archive to the same folder.
+    """
+    warehouse = open_target(spark, target)
+    folder = restore_exports(spark, source, warehouse.files.location("_streams/restored_exports"))
+    return stream_load_staging(spark, folder, warehouse, deliveries=read_table(spark, source, EXPORT_ARCHIVE))
