@@ -79,6 +79,13 @@ def test_running_totals_carry_over_from_range_to_range(spark, no_shortcuts):
         assert Counter(tuples(found)) == Counter(expected)
 
 
+def test_running_totals_of_one_group_are_spread_evenly(spark, no_shortcuts):
+    rows = spark.range(12_000).selectExpr("id", "if(id < 11000, 'hot', 'other') as team")
+    with settings(spark, {"spark.sql.shuffle.partitions": "12"}):
+        numbered = running_totals(rows, [F.col("id")], {"place": F.lit(1)}, ["team"])
+        assert largest_partition(numbered.where("place > 0")) < 1500
+
+
 def components_by_search(links):
     holders, held = defaultdict(set), defaultdict(set)
     for node, link in links:

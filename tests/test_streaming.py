@@ -8,6 +8,7 @@ import pytest
 
 from tests.samples import awkward_tables, csv_text, staged, write_exports, write_table
 from tests.support import Stop, assert_matches_sql, assert_same_rows, tuples
+from tillstar.errors import WarehouseError
 from tillstar.jobs.staging import LOAD_LOG, load_staging, reload_staging_files
 from tillstar.jobs.star import INVALID_ID_ROWS
 from tillstar.plans import sql as plan_sql
@@ -63,6 +64,13 @@ def test_revenue_counts_each_sale_once(spark, awkward, tmp_path, monkeypatch, st
     assert_matches_sql(feed(spark, stream, FACT_SALES, tmp_path, monkeypatch), statement, awkward)
 
 
+@pytest.mark.parametrize("stream", [stream_report_time, stream_store_weekly_revenue], ids=["months", "weeks"])
+def test_sales_that_loads_rewrite_are_refused_as_a_stream(spark, awkward, tmp_path, stream):
+    Warehouse(spark, tmp_path).replace(FACT_SALES, Warehouse(spark, awkward).read(FACT_SALES))
+    with pytest.raises(WarehouseError, match="refresh_marts"):
+        stream(spark, tmp_path)
+
+
 def test_the_streamed_star_ends_as_the_batch_plans_have_it(spark, awkward, tmp_path, monkeypatch):
     feed(spark, stream_staging_to_star, STAGING, tmp_path, monkeypatch)
     read = Warehouse(spark, tmp_path / "target").read
@@ -89,6 +97,11 @@ def test_each_file_is_appended_once(spark, tmp_path, monkeypatch):
     assert_same_rows(Warehouse(spark, target).read(STAGING), load_staging(spark, folder))
 
 
+def test_an_empty_file_with_brackets_in_its_name_doubles_no_other(spark, tmp_path):
+    folder = write_exports(tmp_path / "in", {"a (1).csv": csv_text([staged(1, 1)]), "[b].csv": ""})
+    assert tuples(stream_load_staging(spark, folder).select("file_name", "record_count")) == [("a (1).csv", 1)]
+
+
 def test_an_archive_that_is_streamed_again_adds_only_its_new_files(spark, tmp_path):
     arrival = datetime(2024, 7, 1, tzinfo=timezone.utc)
     files = [{"file_name": f"({it}).csv", "arrived_at": arrival, "content": csv_text([staged(it, 1)])} for it in (1, 2)]

@@ -39,9 +39,8 @@ REPEATED_ROWS = Table("repeated_rows", {"file_id": "bigint", "rows_removed": "bi
 NAMED_IN_WARNING = 20
 
 
-def parse_delivery(update: Update, files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The staging rows of some files and their entries in the load log. Each file is opened once."""
-    records = read_records(files, update.keep)
+def parse_delivery(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The staging rows of the stored records of some files, and those files' entries in the load log."""
     day = to_day(F.col("sale_date"))
     per_file = with_field(records, "sale_date").groupBy("file_name", "file_id", "arrived_at", "status")
     entries = per_file.agg(
@@ -66,7 +65,7 @@ def _write_log(update: Update, entries: DataFrame) -> None:
 def write_staging(warehouse: Warehouse, files: DataFrame, stamp: str | None = None) -> None:
     """Replace the staging table and the load log by what these files hold."""
     with warehouse.update(stamp) as update:
-        rows, entries = parse_delivery(update, files)
+        rows, entries = parse_delivery(read_records(files, update.keep))
         together(
             warehouse.spark,
             lambda: update.write(STAGING, rows, few_blocks=in_few_blocks(STAGING, rows)),
@@ -102,7 +101,7 @@ def reload_staging_files(spark: SparkSession, folder: str, source: Source, targe
     warehouse = open_target(spark, target)
     seed(warehouse, open_source(spark, source), [STAGING])
     with warehouse.update() as update:
-        rows, entries = parse_delivery(update, read_exports(spark, folder))
+        rows, entries = parse_delivery(read_records(read_exports(spark, folder), update.keep))
         _write_log(update, entries)
         delivered = update.read(LOAD_LOG).where("record_count > 0").select("file_id").distinct()
         blocks = blocks_of(STAGING, delivered)

@@ -65,6 +65,8 @@ def running_totals(
 
     # Only the first group of a range can have begun earlier, so there is at most one row per range.
     joined = sliced.join(F.broadcast(carried), same_values(place, [f"_at_{name}" for name in place]), "left")
+    # Hashing would put several ranges into some tasks and none into others.
+    joined = joined.repartitionById(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _SLICE)
     so_far = Window.partitionBy(*place).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     summed = {name: F.sum(name).over(so_far) + F.coalesce(f"_carried_{name}", F.lit(0)) for name in totals}
     return joined.withColumns(summed).drop(_SLICE, *carried.columns)

@@ -101,6 +101,9 @@ class Warehouse:
             if not self.has(table):
                 self.files.make_folder(_folder(table))
 
+    def has_blocks(self, table: Table) -> bool:
+        return any(name.startswith(f"{BLOCK}=") for name in self.files.children(_folder(table)))
+
     def is_divided(self, table: Table, by: str) -> bool:
         """Whether the stored table, if there is one, consists of ``by=...`` folders only."""
         return all(name.startswith(f"{by}=") for name in self.files.children(_folder(table)))

@@ -9,11 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.errors import WarehouseError
 from tillstar.operators.totals import sales_totals, with_calendar
 from tillstar.operators.upsert import upsert
 from tillstar.plans.marts import monthly_figures
 from tillstar.plans.star import Star
 from tillstar.sources.locations import Target, open_target
+from tillstar.sources.warehouse import Warehouse
 from tillstar.streaming.runner import UNTIL_CAUGHT_UP, Pace, run_stream, stream_table
 from tillstar.tables import DIM_STORE, FACT_SALES, REPORT_TIME, Table
 
@@ -33,13 +35,20 @@ STORE_WEEKS = Table(
 )
 
 
+def _arriving_sales(spark: SparkSession, source: str, pace: Pace) -> DataFrame:
+    """The sales of a table that only gains files. A rewritten block would be counted a second time."""
+    if Warehouse(spark, source).has_blocks(FACT_SALES):
+        raise WarehouseError(f"loads rewrite the sales in {source}; keep its marts current with refresh_marts")
+    return stream_table(spark, source, FACT_SALES, pace)
+
+
 def stream_report_time(
     spark: SparkSession, source: str, target: Target = None, pace: Pace = UNTIL_CAUGHT_UP
 ) -> DataFrame:
     """Keep the time mart current, and return it. It has a row per month, so each batch writes it whole."""
     warehouse = open_target(spark, target)
     warehouse.create([REPORT_TIME])
-    months = sales_totals(with_calendar(stream_table(spark, source, FACT_SALES, pace)), "year", "month")
+    months = sales_totals(with_calendar(_arriving_sales(spark, source, pace)), "year", "month")
 
     def publish(totals: DataFrame, batch: int) -> None:
         with warehouse.update() as update:
@@ -60,7 +69,7 @@ def stream_store_weekly_revenue(
     warehouse = open_target(spark, target)
     warehouse.create([STORE_WEEKS])
     star = Star.open(spark, source)
-    sales = stream_table(spark, source, FACT_SALES, pace).dropna(subset=["store_id", "sale_date"])
+    sales = _arriving_sales(spark, source, pace).dropna(subset=["store_id", "sale_date"])
     weeks = sales_totals(sales, "store_id", F.trunc("sale_date", "week").alias("week_start"))
 
     def publish(totals: DataFrame, batch: int) -> None:

@@ -8,12 +8,24 @@ from pyspark.sql import functions as F
 from tillstar.concurrency import together
 from tillstar.jobs.staging import LOAD_LOG, parse_delivery, warn_of_bad_headers
 from tillstar.sources.archive import restore_exports, restored_name
-from tillstar.sources.exports import OK, stream_exports
+from tillstar.sources.exports import OK, read_records, stream_exports
 from tillstar.sources.locations import Source, Target, open_target, read_table
+from tillstar.sources.scratch import Keep
 from tillstar.streaming.runner import UNTIL_CAUGHT_UP, Pace, run_stream
 from tillstar.tables import EXPORT_ARCHIVE, STAGING
 
 
+def _read_each_file_once(files: DataFrame, keep: Keep) -> DataFrame:
+    """``read_records`` for one batch of the stream.
+
+    If a path in the batch has a character such as ``[``, Spark lists all its files repeatedly. Only such
+    a batch pays for the shuffle of their contents that removes the repeats.
+    """
+    records = read_records(files.withColumn("listing", F.monotonically_increasing_id()), keep)
+    listings = records.groupBy("path").agg(F.expr("min(listing) < max(listing) as repeated"))
+    return records if listings.where("repeated").isEmpty() else read_records(files.dropDuplicates(["path"]), keep)
+
+
 def _as_delivered(entries: DataFrame, deliveries: DataFrame) -> DataFrame:
     known = deliveries.select(
         restored_name(F.col("file_name")).alias("file_name"), F.struct("file_name", "arrived_at").alias("delivery")
@@ -42,8 +54,7 @@ def stream_load_staging(
 
     def load(files: DataFrame, batch: int) -> None:
         with warehouse.update() as update:
-            # If one name in a batch has a character such as "[", Spark lists the batch's files repeatedly.
-            rows, entries = parse_delivery(update, files.dropDuplicates(["file_name"]))
+            rows, entries = parse_delivery(_read_each_file_once(files, update.keep))
             entries = entries if deliveries is None else _as_delivered(entries, deliveries)
             together(
                 spark,
