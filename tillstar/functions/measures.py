@@ -30,7 +30,7 @@ def money_sum(amount: Column | str) -> Column:
     """Exact sum of exact amounts, up to 9 * 10¹⁶.
 
     They are added as cents. A decimal sum has too many digits for a machine word, so Spark would
-    unpack and repack it for every row, which doubles the cost of a whole report.
+    unpack and repack it for every row, which can nearly double the cost of an aggregation.
     """
     return from_cents(F.sum(to_cents(amount)))
 
