@@ -36,6 +36,12 @@ def _pieces_of_hot_keys(rows: DataFrame, digest: str) -> dict[int, int]:
     return {value: count for value, count in hot.items() if count > 1}
 
 
+def _digest(keys: Sequence[str], one: DataFrame, other: DataFrame) -> str:
+    """SQL that hashes the keys of either frame in the types they are compared in, as hashes differ between types."""
+    common = one.select(*keys).union(other.select(*keys)).schema
+    return f"xxhash64({', '.join(f'cast({field.name} as {field.dataType.simpleString()})' for field in common)})"
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -56,8 +62,10 @@ def lookup(
         hot_in: a frame with the same hot keys that is cheaper to scan than ``rows``.
     """
     keys = list(keys)
-    digest = f"xxhash64({', '.join(keys)})"
-    hot = {} if fits_broadcast(table) else _pieces_of_hot_keys(rows if hot_in is None else hot_in, digest)
+    if fits_broadcast(table):
+        return rows.join(table, keys, how)
+    digest = _digest(keys, rows, table)
+    hot = _pieces_of_hot_keys(rows if hot_in is None else hot_in, digest)
     if not hot:
         return rows.join(table, keys, how)
     by_digest = f"map({', '.join(f'{value}L, {count}' for value, count in hot.items())})"
@@ -67,18 +75,18 @@ def lookup(
     return rows.withColumn(_SALT, salt).join(table.withColumn(_SALT, copies), [*keys, _SALT], how).drop(_SALT)
 
 
-def sieve(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+def sieve(rows: DataFrame, wanted: DataFrame, passing: bool = True) -> DataFrame:
     """Without shuffling the rows, drop most of those whose values do not occur in ``wanted``, and no other.
 
     Put it ahead of a join in which few rows find a partner. It is a Bloom filter with one hash, kept
     as a table of bounded size. Ten million wanted values let one in fourteen of the others through.
+    With ``passing=False`` it returns the dropped rows instead, which need not take part in that join.
     """
-    # Equal values have equal hashes only in the same type.
-    wanted = wanted.select(*[F.col(name).try_cast(rows.schema[name].dataType) for name in wanted.columns])
-    digest = f"xxhash64({', '.join(wanted.columns)})"
+    digest = _digest(wanted.columns, rows, wanted)
     word, bit = F.expr(f"pmod({digest} >> 6, {SIEVE_WORDS}) as _word"), f"shiftleft(1L, int({digest} & 63))"
     words = wanted.groupBy(word).agg(F.expr(f"bit_or({bit}) as _bits"))
-    return rows.select("*", word).join(F.broadcast(words), "_word").where(f"_bits & {bit} != 0").drop("_word", "_bits")
+    marked = rows.select("*", word).join(F.broadcast(words), "_word", "inner" if passing else "left")
+    return marked.where(F.expr(f"coalesce(_bits, 0) & {bit} != 0") == passing).drop("_word", "_bits")
 
 
 def same_values(left: Sequence[str], right: Sequence[str]) -> Column:
