@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators.joins import lookup
-from tillstar.sources.scratch import Scratch, materialize
+from tillstar.sources.scratch import Keep, Scratch, materialize
 
 
 def _edges(links: DataFrame, scratch: Scratch) -> DataFrame:
@@ -19,10 +19,13 @@ def _edges(links: DataFrame, scratch: Scratch) -> DataFrame:
 
 
 def _leaders(edges: DataFrame, step: int) -> DataFrame:
-    """For each node, the first among itself and its neighbours in a random order that is new each step."""
+    """For each node, the first among itself and its neighbours in a random order that is new each step.
+
+    The first step goes by the nodes' own order, in which a star around its lowest node falls in at once.
+    """
     sides = edges.selectExpr("inline(array(struct(node, other), struct(other as node, node as other)))")
     neighbourhoods = sides.selectExpr("node", "explode(array(node, other)) as other")
-    place = F.struct(F.xxhash64("other", F.lit(step)), "other")
+    place = F.struct(F.xxhash64("other", F.lit(step)) if step else F.lit(0), "other")
     return neighbourhoods.groupBy("node").agg(F.min(place)["other"].alias("leader"))
 
 
@@ -34,21 +37,20 @@ def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     return both.selectExpr("least(leader, other_leader) as node", "greatest(leader, other_leader) as other").distinct()
 
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """Group the nodes that are connected through shared links.
+def components_of_edges(edges: DataFrame, keep: Keep = materialize) -> DataFrame:
+    """Group the nodes of a graph.
 
     Uses randomised contraction (Bögeholz, Brand and Todor, 2020). Each step merges every node into a
     leader among its neighbours, which removes a constant share of them, so a chain of any length
     takes a logarithmic number of steps over ever smaller tables.
 
     Args:
-        links: ``node`` (bigint) and ``link``; nodes with the same non-null link are connected.
+        edges: ``node`` and ``other`` (bigint), already stored, as they are read several times.
 
     Returns:
-        ``node``, ``component`` (the lowest node in it) and ``members``, for the nodes that have a partner.
+        ``node``, ``component`` (the lowest node in it) and ``members``, for the nodes that have an edge.
     """
-    with Scratch(links.sparkSession) as scratch:
-        edges = scratch.keep(_edges(links.where("link is not null"), scratch))
+    with Scratch(edges.sparkSession) as scratch:
         steps = []
         for step in count():
             steps.append(scratch.keep(_leaders(edges, step)))
@@ -62,4 +64,17 @@ def connected_components(links: DataFrame) -> DataFrame:
             labels = scratch.keep(followed.selectExpr("node", "coalesce(last, leader) as leader"))
 
         groups = labels.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("members"))
-        return materialize(lookup(labels, scratch.keep(groups), ["leader"], spread_by=["node"]).drop("leader"))
+        return keep(lookup(labels, scratch.keep(groups), ["leader"], spread_by=["node"]).drop("leader"))
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """Group the nodes that are connected through shared links.
+
+    Args:
+        links: ``node`` (bigint) and ``link``; nodes with the same non-null link are connected.
+
+    Returns:
+        ``node``, ``component`` (the lowest node in it) and ``members``, for the nodes that have a partner.
+    """
+    with Scratch(links.sparkSession) as scratch:
+        return components_of_edges(scratch.keep(_edges(links.where("link is not null"), scratch)))

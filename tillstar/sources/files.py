@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from urllib.parse import quote
+
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 from tillstar.errors import WarehouseError
@@ -46,13 +49,16 @@ class Files:
         finally:
             stream.close()
 
-    def write_text(self, name: str, text: str) -> None:
+    def write_bytes(self, name: str, content: bytes) -> None:
         stream = self._system.create(self._at(name), True)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
 
+    def write_text(self, name: str, text: str) -> None:
+        self.write_bytes(name, text.encode())
+
     def move(self, name: str, new_name: str) -> None:
         """Rename a file or folder to a name that is still free."""
         target = self._at(new_name)
@@ -63,3 +69,10 @@ class Files:
     def remove(self, name: str) -> None:
         """Remove a working folder. Callers pass only names that they generated in this run."""
         self._system.delete(self._at(name), True)
+
+
+def file_system(location: str) -> tuple[fs.FileSystem, str]:
+    """For tasks that read or write files themselves: the file system and path behind a qualified location."""
+    if location.startswith("file:"):
+        return fs.LocalFileSystem(), "/" + location.removeprefix("file:").lstrip("/")
+    return fs.FileSystem.from_uri(quote(location, safe="/:@"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,6 +23,11 @@ def runs_in_one_process(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
+@cache
+def _temporary_folder() -> str:
+    return f"file:{tempfile.mkdtemp(prefix='tillstar-')}"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
 
@@ -29,12 +35,9 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if not context.master.startswith("local"):
-            raise ConfigurationError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tillstar-"))
-        folder = context.getCheckpointDir()
-    return folder.rstrip("/")
+    if not folder and not context.master.startswith("local"):
+        raise ConfigurationError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+    return (folder or _temporary_folder()).rstrip("/")
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
