@@ -79,13 +79,13 @@ class _Blocks(HTMLParser):
         super().__init__()
         self.blocks: list[tuple[str, _Context, bool]] = []
         self._stack, self._open = [_Context()], Counter()
-        self._parts, self._context, self._only_links = [], _Context(), True
+        self._parts, self._context, self._linked = [], _Context(), set()
 
     def _end_block(self) -> None:
         if self._parts:
             if text := " ".join("".join(self._parts).split()):
-                self.blocks.append((text, self._context, self._only_links))
-            self._parts, self._only_links = [], True
+                self.blocks.append((text, self._context, self._linked == {True}))
+            self._parts, self._linked = [], set()
 
     def handle_starttag(self, tag: str, attributes: list) -> None:
         if tag in _BLOCKS and not self._stack[-1].invisible:
@@ -115,7 +115,8 @@ class _Blocks(HTMLParser):
             self._end_block()
         self._context = context
         self._parts.append(data)
-        self._only_links = self._only_links and bool(self._open["a"] or not any(map(str.isalnum, data)))
+        if any(map(str.isalnum, data)):
+            self._linked.add(self._open["a"] > 0)
 
     def parse_marked_section(self, start: int, report: int = 1) -> int:
         """Read ``<![...`` as browsers do, as a comment; the inherited method fails on unknown keywords."""
