@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+import hashlib
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.text import folded
-from tillstar.operators.frames import union_all
+from tillstar.operators.batches import Columns, as_columns, map_batches
+from tillstar.operators.frames import one_row_each, union_all
 from tillstar.operators.joins import lookup
+from tillstar.operators.ranking import running_totals
 from tillstar.plans.star import Star
 from tillstar.sources.locations import Source, Target, open_target
+from tillstar.sources.scratch import Keep, materialize
 from tillstar.tables import DIMENSIONS, Table
 
 COUNTRY_SPELLINGS = Table(
@@ -20,33 +26,47 @@ WITH_COUNTRY = tuple(dimension for dimension in DIMENSIONS if "country" in dimen
 TYPO_RATIO = 5
 """A spelling is taken for a typo only of one that is at least this many times as common."""
 
-# A pattern is a text with one place open, written as what stands before and after that place.
-_ONE_REPLACED = "transform(sequence(1, length(form)), i -> (left(form, i - 1) as head, substr(form, i + 1) as tail))"
-_ONE_INSERTED = "transform(sequence(0, length(form)), i -> (left(form, i) as head, substr(form, i + 1) as tail))"
-# A null tail marks a whole text, which is how a form meets those that have one character too many.
-_ONE_DELETED = f"transform({_ONE_REPLACED}, it -> (it.head || it.tail as head, string(null) as tail))"
-_WHOLE = "array((form as head, string(null) as tail))"
+
+def _prefix_digests(text: str) -> list[bytes]:
+    running = hashlib.blake2b(digest_size=16)
+    digests = [running.digest()]
+    for character in text:
+        running.update(character.encode())
+        digests.append(running.digest())
+    return digests
+
+
+def _list_patterns(batch: pa.RecordBatch) -> Columns:
+    """A pattern is the digests of what stands before and after one place: a character, or a gap between two."""
+    rows = []
+    for form in batch["form"].to_pylist():
+        heads, tails = _prefix_digests(form), _prefix_digests(form[::-1])[::-1]
+        rows.append([list(map(bytes.__add__, heads, tails[skipped:])) for skipped in (1, 0)])
+    return batch["rank"], batch["weight"], *as_columns(rows)
 
 
-def typo_targets(forms: DataFrame) -> DataFrame:
+def typo_targets(forms: DataFrame, keep: Keep = materialize) -> DataFrame:
     """For each form that is a typo, the ``target``: the heaviest form one edit away, if heavy enough.
 
-    Forms that are one edit apart share a pattern. Only the heaviest form of each pattern can be a
-    target, so it alone is joined back, and no two forms are ever compared with each other.
+    Forms are one edit apart if the pattern of a character in one is that of a character or a gap in the
+    other. Only the heaviest form of each pattern can be a target, so it alone is joined back. Patterns
+    have a fixed size and carry no text, so time and space are linear in a form's length.
 
     Args:
         forms: distinct, non-empty texts in ``form`` with their ``weight``.
     """
-    common = forms.where(F.col("weight") >= TYPO_RATIO)
-    offers = common.selectExpr("form", "weight", f"explode(concat({_ONE_REPLACED}, {_WHOLE})) as pattern")
-    best = offers.groupBy("pattern").agg(F.expr("min((-weight as lightness, form as target)) as best"))
+    order = [F.desc("weight"), F.col("form")]
+    ranked = keep(running_totals(forms.select("form", "weight"), order, {"rank": F.lit(1)}, keep=keep))
+    patterns = map_batches(ranked, _list_patterns, "rank bigint, weight bigint, characters array<binary>, gaps array<binary>")
+    kinds = patterns.select("rank", "weight", one_row_each(["characters as all, false as gap", "gaps as all, true as gap"]))
+    places = keep(kinds.select("rank", "weight", "gap", F.explode("all").alias("pattern")))
 
-    within_reach = forms.where(F.length("form") <= common.select(F.max(F.length("form")) + 1).scalar())
-    asks = within_reach.selectExpr(
-        "form", "weight", f"explode(concat({_ONE_REPLACED}, {_ONE_INSERTED}, {_ONE_DELETED})) as pattern"
-    )
-    met = asks.join(best, "pattern").where(f"-best.lightness >= {TYPO_RATIO} * weight")
-    return met.groupBy("form").agg(F.min("best")["target"].alias("target"))
+    offers = places.where(F.col("weight") >= TYPO_RATIO).groupBy("pattern", F.col("gap").alias("offers_gap"))
+    met = places.join(offers.agg(F.min("rank").alias("best"), F.max("weight").alias("best_weight")), "pattern")
+    typos = met.where(f"not (gap and offers_gap) and best_weight >= {TYPO_RATIO} * weight")
+    named = keep(typos.groupBy("rank").agg(F.min("best").alias("best")).join(ranked, "rank"))
+    targets = ranked.selectExpr("rank as best", "form as target")
+    return lookup(named, targets, ["best"], spread_by=["rank"]).select("form", "target")
 
 
 def clean_countries(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
@@ -66,7 +86,8 @@ def clean_countries(spark: SparkSession, source: Source, target: Target = None)
         forms = update.keep(
             trimmed.groupBy("form").agg(F.sum("rows").alias("weight"), F.expr("min((-rows, text)).text as usual"))
         )
-        targets = forms.join(typo_targets(forms), "form", "left").selectExpr("form", "coalesce(target, form) as target")
+        targets = forms.join(typo_targets(forms, update.keep), "form", "left")
+        targets = targets.selectExpr("form", "coalesce(target, form) as target")
         names = forms.selectExpr("form as target", "usual as clean_country")
         cleaned = update.keep(lookup(targets, names, ["target"], spread_by=["form"]))
         update.write(COUNTRY_SPELLINGS, lookup(spellings, cleaned, ["form"], spread_by=["country"], how="left"))

@@ -1,9 +1,9 @@
 """Exact counts of the item pairs that share at least two baskets, for baskets of any size.
 
 An ordinary basket has a bounded number of pairs, which are counted directly. A large basket is never
-expanded as it stands. A pair needs two baskets, so either an ordinary basket has already named it and
-the large one only has to be probed, or both of its items are in two large baskets. Only the items of
-that last kind are paired, in tiles that are spread over the cluster.
+expanded as it stands. With the baskets in order of size, each item is left out of the last large basket
+that holds it. A pair in two baskets is still named by the first of them, and of all its baskets only
+the last can have been passed over, so that one is probed.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators.joins import lookup
-from tillstar.sources.scratch import materialize
+from tillstar.sources.scratch import Keep, materialize
 
 ORDINARY_BASKET = 64
 PAIR = ["item_a", "item_b"]
@@ -24,11 +24,11 @@ def _ordinary_pairs(items: DataFrame) -> DataFrame:
     return firsts.selectExpr("item_a", "explode(slice(items, position + 2, size(items))) as item_b")
 
 
-def _tiled_pairs(items: DataFrame, tile_size: int) -> DataFrame:
+def _tiled_pairs(items: DataFrame, tile_size: int, keep: Keep) -> DataFrame:
     """The pairs of each basket, made from two tiles of about ``tile_size`` items at a time."""
-    sizes = materialize(items.groupBy("basket").agg(F.ceil(F.count("*") / tile_size).alias("tiles")))
+    sizes = keep(items.groupBy("basket").agg(F.ceil(F.count("*") / tile_size).alias("tiles")))
     dealt = lookup(items, sizes, ["basket"], spread_by=["item"]).withColumn("tile", F.expr("pmod(hash(item), tiles)"))
-    tiles = materialize(dealt.groupBy("basket", "tiles", "tile").agg(F.collect_list("item").alias("items")))
+    tiles = keep(dealt.groupBy("basket", "tiles", "tile").agg(F.collect_list("item").alias("items")))
     # The tiles are small and their pairs many, so the number of tasks must not follow the bytes.
     tasks = items.sparkSession.sparkContext.defaultParallelism
     left = tiles.selectExpr("basket", "tile", "items", "explode(sequence(tile, tiles - 1)) as other_tile")
@@ -39,37 +39,37 @@ def _tiled_pairs(items: DataFrame, tile_size: int) -> DataFrame:
     return pairs.selectExpr("least(one, other) as item_a", "greatest(one, other) as item_b")
 
 
-def _found_in_large(pairs: DataFrame, large: DataFrame, loners: DataFrame) -> DataFrame:
-    """The pairs that lie in the only large basket of one of their items."""
-    only_a, only_b = loners.toDF("item_a", "basket_a"), loners.toDF("item_b", "basket_b")
-    probes = lookup(pairs, only_a, ["item_a"], spread_by=["item_b"], how="left")
-    probes = lookup(probes, only_b, ["item_b"], spread_by=["item_a"], how="left", hot_in=pairs)
+def _counted(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy(*PAIR).agg(F.count("*").alias("baskets"))
+
+
+def _with_last_basket(pairs: DataFrame, large: DataFrame, lasts: DataFrame, keep: Keep) -> DataFrame:
+    """Count a pair once more if the earlier of its items' last baskets holds the other item too."""
+    probes = lookup(pairs, lasts.toDF("item_a", "last_a"), ["item_a"], spread_by=["item_b"], how="left")
+    probes = lookup(probes, lasts.toDF("item_b", "last_b"), ["item_b"], spread_by=["item_a"], how="left", hot_in=pairs)
     probes = probes.selectExpr(
-        *PAIR, "coalesce(basket_a, basket_b) as basket", "if(basket_a is null, item_a, item_b) as item"
-    ).where("basket is not null")
-    return lookup(probes, large, ["basket", "item"], spread_by=PAIR, how="left_semi").select(*PAIR)
+        *pairs.columns, "least(last_a, last_b).basket as basket", "if(least(last_a, last_b) = last_a, item_b, item_a) as item"
+    )
+    present = large.selectExpr("basket", "item", "1 as found")
+    probed = lookup(keep(probes), present, ["basket", "item"], spread_by=PAIR, how="left")
+    return probed.selectExpr(*PAIR, "baskets + coalesce(found, 0) as baskets")
 
 
-def repeated_pairs(items: DataFrame, ordinary_basket: int = ORDINARY_BASKET) -> DataFrame:
+def repeated_pairs(items: DataFrame, ordinary_basket: int = ORDINARY_BASKET, keep: Keep = materialize) -> DataFrame:
     """``item_a`` < ``item_b`` and the number of ``baskets`` that hold both, where that is two or more.
 
     Args:
         items: stored, distinct rows of ``basket`` and ``item``.
         ordinary_basket: most items of a basket that is expanded directly. It does not affect the result.
     """
-    sizes = items.groupBy("basket").count()
-    large_baskets = materialize(sizes.where(F.col("count") > ordinary_basket).select("basket"))
+    large_baskets = keep(items.groupBy("basket").count().where(F.col("count") > ordinary_basket))
     if large_baskets.isEmpty():
-        return _ordinary_pairs(items).groupBy(*PAIR).agg(F.count("*").alias("baskets")).where("baskets > 1")
+        return _counted(_ordinary_pairs(items)).where("baskets > 1")
 
     ordinary = lookup(items, large_baskets, ["basket"], spread_by=["item"], how="left_anti")
-    counted = materialize(_ordinary_pairs(ordinary).groupBy(*PAIR).agg(F.count("*").alias("baskets")))
-
-    large = materialize(lookup(items, large_baskets, ["basket"], spread_by=["item"], how="left_semi"))
-    homes = materialize(large.groupBy("item").agg(F.count("*").alias("homes"), F.min("basket").alias("basket")))
-    loners = homes.where("homes = 1").select("item", "basket")
-    shared = lookup(large, homes.where("homes > 1").select("item"), ["item"], spread_by=["basket"], how="left_semi")
-
-    more = _found_in_large(counted.select(*PAIR), large, loners).unionByName(_tiled_pairs(shared, ordinary_basket))
-    everything = counted.unionByName(more.withColumn("baskets", F.lit(1)))
-    return everything.groupBy(*PAIR).agg(F.sum("baskets").alias("baskets")).where("baskets > 1")
+    large = lookup(items, large_baskets, ["basket"], spread_by=["item"])
+    large = keep(large.select("basket", "item", F.struct("count", "basket").alias("place")))
+    lasts = keep(large.groupBy("item").agg(F.max("place").alias("last")))
+    recurring = lookup(large, lasts, ["item"], spread_by=["basket"]).where("place != last").select("basket", "item")
+    named = _ordinary_pairs(ordinary).union(_tiled_pairs(keep(recurring), ordinary_basket, keep))
+    return _with_last_basket(keep(_counted(named)), large, lasts, keep).where("baskets > 1")

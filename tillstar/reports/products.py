@@ -13,7 +13,7 @@ from tillstar.operators.totals import roll_up
 from tillstar.plans.marts import PRODUCTS, QUALITY
 from tillstar.plans.star import Star
 from tillstar.sources.locations import Source
-from tillstar.sources.scratch import materialize
+from tillstar.sources.scratch import Scratch, materialize
 from tillstar.tables import DIM_PRODUCT, DIM_STORE, RATING
 
 CLASS_LIMITS = {"A": 80, "B": 95}
@@ -82,10 +82,14 @@ def products_bought_together(spark: SparkSession, source: Source) -> DataFrame:
     """
     visit = ["customer_id", "store_id", "sale_date"]
     sales = Star.open(spark, source).sales.dropna(subset=[*visit, "product_id"])
-    items = materialize(sales.select(F.struct(*visit).alias("basket"), F.col("product_id").alias("item")).distinct())
-    popularity = materialize(items.groupBy("item").count().where("count > 1"))
+    with Scratch(spark) as scratch:
+        items = sales.select(F.struct(*visit).alias("basket"), F.col("product_id").alias("item")).distinct()
+        return materialize(_pairs_with_lift(scratch.keep(items), scratch))
 
-    pairs = repeated_pairs(items)
+
+def _pairs_with_lift(items: DataFrame, scratch: Scratch) -> DataFrame:
+    popularity = scratch.keep(items.groupBy("item").count().where("count > 1"))
+    pairs = repeated_pairs(items, keep=scratch.keep)
     for side, other in (("a", "b"), ("b", "a")):
         item = f"item_{side}"
         counts = popularity.toDF(item, f"baskets_{side}")
