@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from tillstar.operators.frames import one_row_each
 from tillstar.plans.star import Star
 from tillstar.sources.locations import Source
-from tillstar.sources.scratch import materialize
+from tillstar.sources.scratch import Scratch, materialize
 from tillstar.tables import DIM_CUSTOMER
 
 RECENT_DAYS = (90, 180, 365)
 
 FEATURES = (
+    "ln(days_watched)",
     "log1p(recency_days)",
     "log1p(tenure_days)",
     "ln(visits)",
@@ -28,12 +29,12 @@ FEATURES = (
 PENALTY = 1e-3
 
 
-def _snapshots(visits: DataFrame, horizon: int, rehearsal: int) -> DataFrame:
-    """What was known of each customer at the cutoff and ``rehearsal`` days before it, and what followed."""
+def _snapshots(visits: DataFrame, horizon: int, windows: list[int]) -> DataFrame:
+    """What was known of each customer at the cutoff and at the start of each window before it, and what followed."""
     moments = one_row_each(
         [
             f"true as at_cutoff, {horizon} as days_ago, {horizon} as days_watched",
-            f"false as at_cutoff, {horizon + rehearsal} as days_ago, {rehearsal} as days_watched",
+            *[f"false as at_cutoff, {horizon + days} as days_ago, {days} as days_watched" for days in windows],
         ]
     )
     age = F.datediff(visits.select(F.max("sale_date")).scalar(), "sale_date") - F.col("days_ago")
@@ -41,7 +42,7 @@ def _snapshots(visits: DataFrame, horizon: int, rehearsal: int) -> DataFrame:
     customers = (
         visits.select("*", moments)
         .withColumn("age", age)
-        .groupBy("customer_id", "at_cutoff")
+        .groupBy("customer_id", "at_cutoff", "days_watched")
         .agg(
             F.expr(f"min(age) {known} as recency_days"),
             F.expr(f"max(age) {known} as tenure_days"),
@@ -68,19 +69,21 @@ def _learn(examples: DataFrame) -> Column:
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
 
 
-def repeat_purchase_model(spark: SparkSession, source: Source, horizon: int = 180) -> DataFrame:
+def repeat_purchase_model(spark: SparkSession, source: Source, horizon: int = 180, windows: int = 4) -> DataFrame:
     """Score each customer's chance of buying again within ``horizon`` days, beside what really happened.
 
-    Customers are scored as of ``horizon`` days before the latest sale. The model is trained on the
-    same question asked another horizon earlier, so no sale after that cutoff affects a score. A history
-    too short for that is cut in the middle, and the learned chance is extended to the whole horizon.
+    Customers are scored as of ``horizon`` days before the latest sale. The model learns who bought in
+    windows that end at that cutoff, so no later sale affects a score. A window's length is one of its
+    inputs, which lets it answer for the whole horizon from a history of any length.
+
+    Args:
+        windows: how many to learn from. The first is as long as the horizon, and each next half as long.
     """
     star = Star.open(spark, source)
     days = star.dated_sales.groupBy("customer_id", "sale_date").count()
-    # A customer has at most one row per day here, so none is hot.
-    visits = materialize(star.describe(days, DIM_CUSTOMER))
-    (span,) = visits.selectExpr("coalesce(datediff(max(sale_date), min(sale_date)), 0)").first()
-    rehearsal = max(1, min(horizon, (span - horizon) // 2))
-    snapshots = materialize(_snapshots(visits, horizon, rehearsal))
-    score = 1 - (1 - _learn(snapshots.where("not at_cutoff"))) ** (horizon / rehearsal)
-    return snapshots.where("at_cutoff").select("customer_id", "recency_days", "bought_again", score.alias("score"))
+    with Scratch(spark) as scratch:
+        # A customer has at most one row per day here, so none is hot.
+        visits = scratch.keep(star.describe(days, DIM_CUSTOMER))
+        snapshots = scratch.keep(_snapshots(visits, horizon, [max(1, horizon >> it) for it in range(windows)]))
+        score = _learn(snapshots.where("not at_cutoff")).alias("score")
+        return materialize(snapshots.where("at_cutoff").select("customer_id", "recency_days", "bought_again", score))
