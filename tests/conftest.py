@@ -65,11 +65,8 @@ def no_shortcuts(spark):
 
 @pytest.fixture
 def large_files(spark, no_shortcuts, monkeypatch):
-    """Treat every export as large: it is read in many splits, and reading one whole fails."""
-    monkeypatch.setattr(exports, "WHOLE_FILE_BYTES", 0)
-    limits = {"spark.sql.files.maxPartitionBytes": "6000", "spark.sql.sources.binaryFile.maxLength": "0"}
-    with settings(spark, limits):
-        yield
+    """Treat every export as large: it is read in many ranges, which begin inside headers, records and characters."""
+    monkeypatch.setattr(exports, "RANGE_BYTES", 401)
 
 
 @pytest.fixture(params=["shop", "awkward", "empty"])

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.operators.joins import lookup
-from tillstar.sources.exports import OK, field_count, read_exports, read_records, split_records
+from tillstar.sources.archive import as_delivered, restore_exports
+from tillstar.sources.exports import OK, read_records
+from tillstar.sources.listing import list_files
 from tillstar.sources.locations import Source, read_table
 from tillstar.sources.scratch import Scratch, materialize
 from tillstar.tables import EXPORT_ARCHIVE, EXPORT_COLUMNS
@@ -17,7 +19,7 @@ def audit_records(records: DataFrame) -> DataFrame:
 
     Two files with one number both load, but their rows then compete for the same global ids.
     """
-    records = records.withColumn("fields", field_count(F.col("record")))
+    records = records.withColumn("fields", F.array_size("fields"))
     audited = materialize(
         records.groupBy("file_name", "file_id", "status").agg(
             F.count("fields").alias("record_count"),
@@ -37,9 +39,11 @@ def audit_records(records: DataFrame) -> DataFrame:
 def check_csv_files(spark: SparkSession, folder: str) -> DataFrame:
     """Audit an input folder: which files load, which records have the wrong length, which numbers clash."""
     with Scratch(spark) as scratch:
-        return audit_records(read_records(read_exports(spark, folder, "*"), scratch.keep))
+        return audit_records(read_records(list_files(spark, folder), scratch.keep))
 
 
 def check_archived_files(spark: SparkSession, source: Source) -> DataFrame:
     """``check_csv_files`` for the files of an export archive."""
-    return audit_records(split_records(read_table(spark, source, EXPORT_ARCHIVE)))
+    files = as_delivered(list_files(spark, restore_exports(spark, source)), read_table(spark, source, EXPORT_ARCHIVE))
+    with Scratch(spark) as scratch:
+        return audit_records(read_records(files, scratch.keep))

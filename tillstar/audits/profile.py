@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.functions.keys import row_digest
 from tillstar.functions.measures import or_zero
 from tillstar.operators.frames import literal_rows, one_row_each, union_all
 from tillstar.operators.sketches import distinct_sketch, merge_group
@@ -81,16 +80,15 @@ def approx_staging_profile(spark: SparkSession, source: Source) -> DataFrame:
 
 def _varying_groups(staging: DataFrame, columns: tuple[str, ...]) -> DataFrame:
     """For each entity and each of these columns, the ``group_count`` and how many groups the column varies in."""
-    hashes = {f"{name}_hash": row_digest([name]) for name in columns}
+    varies = [f"min({it}) < max({it}) or count({it}) between 1 and count(*) - 1 as {it}" for it in columns]
     memberships = one_row_each(
         f"'{entity}' as entity, {key} as key, {scope} as scope" for entity, (key, scope) in ENTITY_KEYS.items()
     )
     return (
-        staging.withColumns(hashes)
-        .select(memberships, *hashes)
+        staging.select(memberships, *columns)
         .where("key is not null")
         .groupBy("entity", "scope", "key")
-        .agg(*[F.expr(f"min({name}_hash) < max({name}_hash) as {name}") for name in columns])
+        .agg(*map(F.expr, varies))
         .groupBy("entity")
         .agg(F.count("*").alias("group_count"), *[F.expr(f"count_if({name}) as {name}") for name in columns])
         .unpivot(["entity", "group_count"], list(columns), "column_name", "varying_groups")
@@ -101,8 +99,7 @@ def staging_dependencies(spark: SparkSession, source: Source) -> DataFrame:
     """For each entity and column, the share of the entity's groups in which the column never varies.
 
     A strength near 1 marks an attribute of that entity; a column that no entity determines belongs
-    to the sale. Values are compared by their 64-bit digests, which keeps a group's state to a fixed
-    size however long its texts are.
+    to the sale. Texts are compared exactly, null being a value; a group holds only its lowest and highest.
     """
     staging = read_table(spark, source, STAGING)
     found = [_varying_groups(staging, columns) for columns in _column_groups(HASHES_PER_SCAN)]

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.functions.keys import content_key, joined_content, local_id, row_digest
+from tillstar.concurrency import for_each
+from tillstar.functions.keys import content_key, joined_content, local_id
 from tillstar.functions.parsing import read_as, to_integer
 from tillstar.operators.frames import labelled, literal_rows, one_row_each, union_all
+from tillstar.operators.joins import sieve
 from tillstar.plans.staged import (
     DEFAULT_RULES,
     ID_COLUMNS,
@@ -25,7 +28,7 @@ from tillstar.plans.staged import (
 )
 from tillstar.sources.locations import Source, Target, open_target, read_table
 from tillstar.sources.scratch import materialize
-from tillstar.tables import CONTENT_KEYED, FILE_KEYED, ID_SPAN, STAGING, STAR, Table
+from tillstar.tables import CONTENT_KEYED, FACT_SALES, FILE_KEYED, ID_SPAN, STAGING, STAR, Table
 
 _VALUE_COLUMNS = {"file_id": "bigint", "id": "string", "column_name": "string", "raw_value": "string"}
 REJECTED_VALUES = Table("rejected_values", _VALUE_COLUMNS, sparse=True)
@@ -61,6 +64,15 @@ def overlong_values(staging: DataFrame) -> DataFrame:
     return union_all(_offending_values(staging, dict(half)) for half in halves)
 
 
+def doubtful_rows(staging: DataFrame, rules: StarRules) -> DataFrame:
+    """From one scan, the few rows that may have no valid id, an unreadable value or an overlong one."""
+    unreadable = [F.col(name).isNotNull() & read_as(F.col(name), kind).isNull() for name, kind in TYPED_COLUMNS.items()]
+    excess = ", ".join(f"octet_length({name}) > {width}" for name, width in WIDTHS.items())
+    # The lambda keeps the filter out of the scan's generated method, which would be too long for the JVM to compile.
+    may_be_overlong = F.expr(f"array_contains(array({excess}), true) and exists(array(true), it -> it)")
+    return staging.where(reduce(Column.__or__, [rules.global_id().isNull(), *unreadable, may_be_overlong]))
+
+
 def rejected_values(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
     """Write and return every staged value that typing would silently turn into null."""
     return open_target(spark, target).replace(REJECTED_VALUES, unreadable_values(read_table(spark, source, STAGING)))
@@ -96,6 +108,24 @@ def check_id_span(spark: SparkSession, source: Source, span: int = ID_SPAN) -> D
     return spans.withColumn("passed", F.col("outside_rows") == 0)
 
 
+def _key_counts(staging: DataFrame, table: Table, rules: StarRules) -> DataFrame:
+    """A row for each repeated ``key``, and one with a null key that sums up all other rows."""
+    keys = rules.prepare(staging).groupBy(rules.key(table).alias("value")).count()
+    return keys.groupBy(F.expr("if(count > 1, value, null) as key")).agg(
+        F.expr("sum(count) as row_count"),
+        F.expr("count(value) as keys"),
+        F.expr("sum(if(value is null, count, 0)) as keyless_rows"),
+    )
+
+
+def _conflicts(staging: DataFrame, table: Table, rules: StarRules, counts: DataFrame) -> DataFrame:
+    """The keys with several versions. Only the values of repeated keys are shuffled to be compared."""
+    repeated = counts.dropna(subset=["key"]).select("key", "row_count")
+    offered = candidates(staging, table, rules).withColumnRenamed(table.id, "key")
+    versions = sieve(offered, repeated.select("key")).distinct().groupBy("key").count()
+    return repeated.join(versions.where("count > 1"), "key", "left_semi")
+
+
 def check_primary_keys(
     spark: SparkSession, source: Source, target: Target = None, rules: StarRules = DEFAULT_RULES
 ) -> DataFrame:
@@ -106,29 +136,25 @@ def check_primary_keys(
     """
     warehouse = open_target(spark, target)
     staging = read_table(spark, source, STAGING)
-
-    def digests(table: Table) -> DataFrame:
-        rows = candidates(staging, table, rules)
-        return rows.select(F.col(table.id).alias("key"), row_digest(table.attributes).alias("digest"))
-
-    keys = labelled("table_name", {table.name: digests(table) for table in STAR}).groupBy("table_name", "key")
-    keys = keys.agg(F.count("*").alias("rows"), F.expr("min(digest) < max(digest) as differs"))
-    # Sound keys collapse into one row per table here, so what is stored is small.
-    findings = materialize(
-        keys.groupBy("table_name", F.expr("if(differs, key, null) as conflict")).agg(
-            F.expr("sum(if(key is null, rows, 0)) as null_key_rows"),
-            F.expr("count(key) as distinct_keys"),
-            F.expr("count_if(key is not null and rows > 1) as repeated_keys"),
-            F.expr("count_if(key is not null and differs) as conflicting_keys"),
-            F.expr("sum(if(key is null, 0, rows - 1)) as surplus_rows"),
+    with warehouse.update() as update:
+        # Customers, sellers and products have the keys of the sales.
+        counted = {table: table if table in CONTENT_KEYED else FACT_SALES for table in STAR}
+        counts = for_each(spark, lambda table: update.keep(_key_counts(staging, table, rules)), set(counted.values()))
+        conflicts = {table.name: _conflicts(staging, table, rules, counts[counted[table]]) for table in STAR}
+        update.write(CONFLICTING_KEYS, labelled("table_name", conflicts))
+        findings = [
+            labelled("table_name", {table.name: counts[counted[table]] for table in STAR}),
+            update.read(CONFLICTING_KEYS).selectExpr("table_name", "true as conflicts"),
+            literal_rows(spark, [{"table_name": table.name} for table in STAR], "table_name string"),
+        ]
+        report = union_all(findings).groupBy("table_name").agg(
+            F.expr("coalesce(sum(keyless_rows), 0) as null_key_rows"),
+            F.expr("coalesce(sum(keys), 0) as distinct_keys"),
+            F.expr("count(key) as repeated_keys"),
+            F.expr("count(conflicts) as conflicting_keys"),
+            F.expr("coalesce(sum(row_count - keyless_rows - keys), 0) as surplus_rows"),
         )
-    )
-    conflicts = findings.where("conflict is not null")
-    warehouse.replace(CONFLICTING_KEYS, conflicts.selectExpr("*", "conflict as key", "surplus_rows + 1 as row_count"))
-
-    all_tables = literal_rows(spark, [{"table_name": table.name} for table in STAR], "table_name string")
-    totals = [F.expr(f"coalesce(sum({name}), 0) as {name}") for name in findings.columns[2:]]
-    return union_all([findings, all_tables]).groupBy("table_name").agg(*totals)
+        return materialize(report)
 
 
 def check_staged_references(spark: SparkSession, source: Source, span: int = ID_SPAN) -> DataFrame:

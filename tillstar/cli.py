@@ -14,7 +14,7 @@ from tillstar.audits import exports as export_audits
 from tillstar.audits import layers, profile
 from tillstar.audits import staging as staging_audits
 from tillstar.audits import star as star_audits
-from tillstar.jobs import bulk_files, database, end_to_end, live_stores, merge, refresh, wide_table
+from tillstar.jobs import bulk_files, corrections, database, end_to_end, live_stores, merge, refresh, wide_table
 from tillstar.jobs import marts as mart_jobs
 from tillstar.jobs import staging as staging_jobs
 from tillstar.jobs import star as star_jobs
@@ -26,9 +26,10 @@ from tillstar.sources import archive
 from tillstar.streaming import marts as mart_streams
 from tillstar.streaming import staging as staging_stream
 from tillstar.streaming import star as star_stream
+from tillstar.streaming.runner import ON_DISK, STATE_STORE
 
 _MODULES = (
-    *(end_to_end, staging_jobs, star_jobs, mart_jobs, wide_table, merge, refresh),
+    *(end_to_end, staging_jobs, star_jobs, mart_jobs, wide_table, merge, refresh, corrections),
     *(database, live_stores, bulk_files, archive),
     *(staging_stream, star_stream, mart_streams),
     *(export_audits, staging_audits, profile, star_audits, layers),
@@ -45,17 +46,14 @@ _HELP = {
     "stored_mart": "read the mart as it was last written instead of scanning the sales",
     "wide_keys": "key stores and suppliers by 64 bits instead of CRC-32",
     "trim_text": "strip outer spaces from the staged text and take what is then empty as null",
+    "files": "file numbers; by default those in the source's staging table",
+    "since": "first day to take sales from, as in 2024-01-31",
+    "until": "last day to take sales from",
     "every": "an interval such as '1 minute' to keep running at; by default stop once caught up",
 }
 _ONLY_FROM_PYTHON = {"deliveries", "stores"}
 
-SESSION_DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
-    # Stores times weeks can outgrow the executors' heaps.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-}
+SESSION_DEFAULTS = {"spark.sql.session.timeZone": "UTC", STATE_STORE: ON_DISK}
 """Settings that apply unless the cluster's configuration has its own."""
 
 
@@ -77,13 +75,20 @@ def _parameters(function: Callable) -> list[inspect.Parameter]:
     return [it for it in list(inspect.signature(function).parameters.values())[1:] if it.name not in _ONLY_FROM_PYTHON]
 
 
+def _option_name(parameter: str, field: str) -> str:
+    """The fields of a setting are options by their own names, unless a command takes two settings of one kind."""
+    return f"{parameter}_{field}" if parameter in ("base", "current") else field
+
+
 def _add_option(parser: argparse.ArgumentParser, name: str, default: object) -> None:
     flag = "--" + name.replace("_", "-")
     if dataclasses.is_dataclass(default):
         for field, value in dataclasses.asdict(default).items():
-            _add_option(parser, field, value)
+            _add_option(parser, _option_name(name, field), value)
     elif default is inspect.Parameter.empty:
         parser.add_argument(flag, required=True, help=_HELP.get(name))
+    elif default == ():
+        parser.add_argument(flag, type=int, nargs="+", default=default, help=_HELP.get(name))
     elif default is False:
         parser.add_argument(flag, action="store_true", help=_HELP.get(name))
     else:
@@ -93,7 +98,8 @@ def _add_option(parser: argparse.ArgumentParser, name: str, default: object) ->
 
 def _value(parameter: inspect.Parameter, options: argparse.Namespace) -> object:
     if dataclasses.is_dataclass(parameter.default):
-        values = {field.name: getattr(options, field.name) for field in dataclasses.fields(parameter.default)}
+        names = dataclasses.asdict(parameter.default)
+        values = {name: getattr(options, _option_name(parameter.name, name)) for name in names}
         return dataclasses.replace(parameter.default, **values)
     return getattr(options, parameter.name)
 

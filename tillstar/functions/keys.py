@@ -49,11 +49,3 @@ def content_key(columns: Sequence[str]) -> Column:
 def wide_key(entity: str, columns: Sequence[str]) -> Column:
     """64-bit key of the values. Each is hashed by itself, so a ``|`` inside one does no harm."""
     return F.xxhash64(F.lit(entity), *_filled(columns))
-
-
-def row_digest(columns: Sequence[str]) -> Column:
-    """64 bits that stand in for the values when rows are compared, so that no text has to be shuffled.
-
-    Null differs from every value. Two different rows pass for equal once in 2⁶⁴ comparisons.
-    """
-    return F.expr(f"xxhash64({', '.join(f'`{name}` is null, `{name}`' for name in columns)})")

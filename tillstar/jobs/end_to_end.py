@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
-from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +16,8 @@ from tillstar.jobs.star import write_star
 from tillstar.plans.staged import DEFAULT_RULES, StarRules
 from tillstar.plans.star import Star
 from tillstar.sources.archive import restore_exports
-from tillstar.sources.exports import read_exports
+from tillstar.sources.exports import is_export
+from tillstar.sources.listing import list_files
 from tillstar.sources.locations import Source, Target, open_target, read_table
 from tillstar.sources.warehouse import Warehouse
 from tillstar.tables import EXPORT_ARCHIVE, STAGING
@@ -81,10 +81,9 @@ def csv_to_marts(
     Args:
         only: ``staging``, ``star`` or ``mart``, to build that layer alone, finished or not.
     """
-    files = cache(lambda: read_exports(spark, folder))
-    return _build_layers(
-        open_target(spark, target), lambda: files().select("file_name", "size", "arrived_at"), files, only, rules
-    )
+    files = list_files(spark, folder)
+    listing = files.where(is_export(F.col("file_name"))).drop("path")
+    return _build_layers(open_target(spark, target), lambda: listing, lambda: files, only, rules)
 
 
 def archive_to_marts(
@@ -98,7 +97,7 @@ def archive_to_marts(
     return _build_layers(
         open_target(spark, target),
         lambda: read_table(spark, source, EXPORT_ARCHIVE),
-        lambda: read_exports(spark, restore_exports(spark, source)),
+        lambda: list_files(spark, restore_exports(spark, source)),
         only,
         rules,
     )

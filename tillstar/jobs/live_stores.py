@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.concurrency import for_each
-from tillstar.jobs.database import require_same_rows
+from tillstar.jobs.database import MART_BATCH_SIZE, require_same_rows
 from tillstar.jobs.marts import for_each_mart
 from tillstar.operators.frames import literal_rows
 from tillstar.plans import shapes
@@ -23,7 +23,6 @@ from tillstar.sources.database import Database
 from tillstar.sources.locations import Source, open_database
 from tillstar.sources.scratch import Scratch
 
-BATCH_SIZE = 10_000
 SETTINGS = "spark.tillstar.store"
 
 Marts = Mapping[Mart, DataFrame]
@@ -98,24 +97,24 @@ def marts_to_live_stores(
 ) -> DataFrame:
     """Replace the marts in a columnar database, in batches of 10,000 rows, and in the other stores named.
 
-    The database's tables are read back and compared. Returns the rows that each store was given.
+    The database's tables are read back and compared. Returns the rows that each store was given;
+    the database is named by what it is: ``columnar``, ``relational`` or, in a trial run, ``embedded``.
 
     Args:
         database: a ``Database``, a ``jdbc:`` URL or a name in the session's settings.
         stores: connector options by kind of store; by default those in the session's settings.
     """
-    database = open_database(spark, database)
     stores = configured_stores(spark) if stores is None else stores
     if unknown := set(stores) - set(STORES):
         raise ValueError(f"the kinds of store are {', '.join(STORES)}, not {', '.join(sorted(unknown))}")
     star = Star.open(spark, source)
-    with Scratch(spark) as scratch:
+    with open_database(spark, database) as database, Scratch(spark) as scratch:
         marts = for_each_mart(star, scratch.keep, lambda mart, rows: scratch.keep(rows))
-        database.replace({mart.table: rows for mart, rows in marts.items()}, BATCH_SIZE)
+        database.replace({mart.table: rows for mart, rows in marts.items()}, MART_BATCH_SIZE)
 
         def verify(mart: Mart) -> dict:
             require_same_rows(mart.table, marts[mart], database.read(mart.table))
-            return {"store": "columnar", "table_name": mart.name, "row_count": marts[mart].count()}
+            return {"store": database.dialect.kind, "table_name": mart.name, "row_count": marts[mart].count()}
 
         report = list(for_each(spark, verify, MARTS).values())
         for kind, settings in stores.items():

@@ -3,44 +3,86 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.concurrency import together
-from tillstar.jobs.seeding import seed
-from tillstar.jobs.star import INVALID_ID_ROWS
+from tillstar.concurrency import for_each, together
+from tillstar.jobs.journal import record_sales
+from tillstar.jobs.seeding import hold_to_rules, seed
+from tillstar.jobs.star import INVALID_ID_ROWS, ORPHAN_SALES
 from tillstar.operators.frames import labelled
-from tillstar.operators.integrity import require_unique_keys
-from tillstar.operators.upsert import KEPT, change_log, upsert
+from tillstar.operators.integrity import broken_references, require_unique_keys
+from tillstar.operators.joins import matching
+from tillstar.operators.upsert import KEPT, change_log, replace_files, upsert
 from tillstar.plans.staged import DEFAULT_RULES, LABELS, StarRules, star_table, without_valid_id
 from tillstar.sources.locations import Source, Target, open_source, open_target
 from tillstar.sources.warehouse import Update, Warehouse
-from tillstar.tables import DIMENSIONS, FACT_SALES, STAGING, Table
+from tillstar.tables import DIMENSIONS, FACT_SALES, STAGING, STAR, Table
 
 
-def merge_table(update: Update, staging: DataFrame, table: Table, rules: StarRules, lowest_wins: bool = False) -> None:
-    """Upsert one table of the star. A key lives in one block, so the rewritten ones are all to verify."""
-    blocks = upsert(update, table, star_table(staging, table, rules), lowest_wins)
+def merge_table(update: Update, table: Table, rows: DataFrame, **options) -> None:
+    """``upsert`` for a table of the star. A key lives in one block, so the rewritten ones are all to verify."""
+    blocks = upsert(update, table, rows, **options)
     if blocks != []:
         require_unique_keys({table: update.read(table, blocks)})
+    if table is FACT_SALES:
+        record_sales(update)
 
 
-def merge_tables(update: Update, staging: DataFrame, tables: Sequence[Table], rules: StarRules) -> None:
-    """Upsert tables of the star, and set aside the staged rows without a valid id."""
+def missing_references(update: Update, sales: DataFrame) -> DataFrame:
+    """``sale_id`` and ``column_name`` of each reference that the dimensions lack. It reads only the blocks referred to."""
+
+    def referred_to(dimension: Table) -> DataFrame:
+        return update.read(dimension, update.blocks_of(dimension, sales.select(dimension.id).dropna()))
+
+    return broken_references(sales, for_each(update.spark, referred_to, DIMENSIONS), ["sale_id"], update.keep)
+
+
+def _merge_with_orphans(update: Update, sales: DataFrame, hold_new: bool) -> None:
+    """Offer the held sales again along with the load, which replaces those that it brings anew."""
+    held = update.read(ORPHAN_SALES)
+    offered = update.keep(sales.unionByName(held.join(sales, "sale_id", "left_anti")))
+    doubtful = offered if hold_new else update.keep(offered.join(held, "sale_id", "left_semi"))
+    waiting = update.keep(missing_references(update, doubtful).select("sale_id"))
+    update.write(ORPHAN_SALES, matching(offered, waiting))
+    merge_table(update, FACT_SALES, matching(offered, waiting, "left_anti"), replacing=offered.select("sale_id"))
+
+
+def merge_tables(
+    update: Update, staging: DataFrame, tables: Sequence[Table], rules: StarRules, hold_new: bool = False
+) -> None:
+    """Upsert tables of the star, and set aside the load's rows without a valid id beside those of other files.
+
+    Sales that wait in ``orphan_sales`` enter the fact table as soon as their references resolve.
+
+    Args:
+        hold_new: let the load's own sales wait there too if theirs do not.
+    """
+    hold_to_rules(update, rules)
+    delivered = update.keep(staging.select("file_id").distinct())
+    waits = FACT_SALES in tables and (hold_new or update.warehouse.has(ORPHAN_SALES))
+    at_once = [table for table in tables if not (waits and table is FACT_SALES)]
     together(
         update.spark,
-        *[partial(merge_table, update, staging, table, rules) for table in tables],
-        lambda: update.write(INVALID_ID_ROWS, without_valid_id(staging, rules)),
+        lambda: for_each(update.spark, lambda it: merge_table(update, it, star_table(staging, it, rules)), at_once),
+        lambda: replace_files(update, INVALID_ID_ROWS, without_valid_id(staging, rules), delivered),
     )
+    if waits:
+        _merge_with_orphans(update, star_table(staging, FACT_SALES, rules), hold_new)
 
 
-def _merge(spark: SparkSession, source: Source, target: Target, tables: Sequence[Table], rules: StarRules) -> Warehouse:
+def open_star(spark: SparkSession, source: Source, target: Target, tables: Sequence[Table] = STAR) -> Warehouse:
+    """The target, with these tables of the source's star if it had none, and with what that star has set aside."""
     warehouse = open_target(spark, target)
-    origin = open_source(spark, source)
-    seed(warehouse, origin, tables)
+    set_aside = [INVALID_ID_ROWS, ORPHAN_SALES] if tables == STAR else [INVALID_ID_ROWS]
+    seed(warehouse, open_source(spark, source), tables, set_aside)
+    return warehouse
+
+
+def _merge(spark: SparkSession, source: Source, target: Target, tables: Sequence[Table], rules: StarRules) -> Warehouse:
+    warehouse = open_star(spark, source, target, tables)
     with warehouse.update() as update:
-        merge_tables(update, origin.read(STAGING), tables, rules)
+        merge_tables(update, open_source(spark, source).read(STAGING), tables, rules)
     return warehouse
 
 
@@ -74,6 +116,6 @@ def merge_fact_sales(
 
     The table is laid out by sale id, so a sale whose date was corrected still replaces its old row.
     A target that has no fact table yet starts from the source's. Returns every sale with what
-    happened to it. References are not checked, as their dimension rows may follow.
+    happened to it. The references of new sales are not checked, as their dimension rows may follow.
     """
     return _with_actions(_merge(spark, source, target, [FACT_SALES], rules), FACT_SALES)

@@ -1,4 +1,4 @@
-"""Bring the stored marts up to date after a load, without reading the sales that it leaves alone.
+"""Bring the stored marts up to date after a load, reading and rewriting only the blocks that it touches.
 
 Beside the marts the warehouse keeps additive sales totals by each mart's keys, for known and unknown
 ids alike. A load subtracts the sales it replaces from those totals and adds the new ones. Only the mart
@@ -8,6 +8,7 @@ published as one update, so no stop can leave a sale counted in one of them and
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,11 +16,10 @@ from pyspark.sql import functions as F
 
 from tillstar.concurrency import for_each
 from tillstar.jobs.marts import mart_figures
-from tillstar.jobs.merge import merge_tables
-from tillstar.jobs.seeding import seed
-from tillstar.operators.frames import labelled, union_all
-from tillstar.operators.joins import lookup, matching
-from tillstar.operators.totals import MEASURES, negated, roll_up, sales_totals, settled, with_calendar
+from tillstar.jobs.merge import merge_tables, open_star
+from tillstar.operators.frames import labelled
+from tillstar.operators.joins import matching
+from tillstar.operators.totals import MEASURES, sales_totals, settled, with_calendar
 from tillstar.operators.upsert import (
     INSERTED,
     REMOVED,
@@ -28,49 +28,63 @@ from tillstar.operators.upsert import (
     change_log,
     compare,
     effective_changes,
+    versions,
 )
-from tillstar.plans.marts import MARTS, PRODUCT_GROUP, PRODUCTS, SUPPLIERS, Mart
+from tillstar.plans.marts import LIST_PRICES, MARTS, PRODUCTS, SUPPLIERS, Mart, supplier_figures, supplier_totals
 from tillstar.plans.staged import DEFAULT_RULES, StarRules
 from tillstar.plans.star import Star
-from tillstar.sources.locations import Source, Target, open_source, open_target
-from tillstar.sources.warehouse import Blocks, Update, Warehouse, blocks_of
-from tillstar.tables import DIM_PRODUCT, DIM_SUPPLIER, FACT_SALES, STAGING, STAR, Table
+from tillstar.sources.locations import Source, Target, read_table
+from tillstar.sources.warehouse import Blocks, Update, Warehouse
+from tillstar.tables import DIM_SUPPLIER, DIMENSIONS, FACT_SALES, STAGING, STAR, Table
 
 
 def _totals_table(mart: Mart) -> Table:
     keys = {name: FACT_SALES.types.get(name, "int") for name in mart.grain}
     block = next((dimension.block for dimension in mart.needs if dimension.block), None)
-    return Table(f"totals_by_{'_'.join(mart.grain)}", keys | MEASURES, key=mart.grain, block=block)
+    layout = {"block": block} if block else {"order": mart.grain}
+    return Table(f"totals_by_{'_'.join(mart.grain)}", keys | MEASURES, key=mart.grain, **layout)
 
 
 TOTALS = {mart.grain: _totals_table(mart) for mart in MARTS}
-_IN_STEP = (*STAR, *TOTALS.values(), *[mart.table for mart in MARTS])
 
 
 @dataclass(frozen=True)
-class _Affected:
-    """The rows of a mart that a load may have changed.
+class _Sums:
+    """Second totals for a mart whose rows add up many products, so that a load need not visit the others.
 
     Attributes:
-        keys: their keys in the mart.
-        totals: the sales totals that they are built from.
-        blocks: the blocks of the mart and of its dimension in which they lie.
+        of: the sums over a star, or over a part of its totals.
+        figures: the mart's rows from the sums.
     """
 
-    keys: DataFrame
-    totals: DataFrame
-    blocks: Blocks = None
+    table: Table
+    of: Callable[[Star], DataFrame]
+    figures: Callable[[Star, DataFrame], DataFrame]
+
+
+_GROUP = {name: PRODUCTS.table.types[name] for name in PRODUCTS.table.order}
+_GROUP_SUMS = Table("sums_by_product_group", _GROUP | MEASURES, key=tuple(_GROUP), order=tuple(_GROUP))
+_SUPPLIER_SUMS = Table(
+    "sums_by_supplier", {"supplier_id": "bigint"} | MEASURES | LIST_PRICES, key=DIM_SUPPLIER.key, order=DIM_SUPPLIER.key
+)
+_SUMS = {
+    PRODUCTS: _Sums(_GROUP_SUMS, PRODUCTS.exact, lambda star, sums: sums),
+    SUPPLIERS: _Sums(_SUPPLIER_SUMS, supplier_totals, supplier_figures),
+}
+
+DERIVED = (*TOTALS.values(), _GROUP_SUMS, _SUPPLIER_SUMS, *[mart.table for mart in MARTS])
+"""The tables that are kept in step with the star."""
 
 
 @dataclass(frozen=True)
-class _SomeBlocks:
-    """A source of tables that reads only some blocks of each, as an update leaves them."""
+class _Excerpt:
+    """A source of tables that reads only some blocks of each."""
 
-    update: Update
-    blocks: Blocks
+    read_blocks: Callable[[Table, Blocks], DataFrame]
+    blocks: Mapping[Table, Blocks]
 
     def read(self, table: Table) -> DataFrame:
-        return self.update.read(table, self.blocks)
+        return self.read_blocks(table, self.blocks[table])
 
 
 def _marts_from(totals: Table) -> list[Mart]:
@@ -82,77 +96,70 @@ def _totals_of(sales: DataFrame, table: Table) -> DataFrame:
     return sales_totals(with_calendar(sales.dropna(subset=references) if references else sales), *table.key)
 
 
-def _catch_up(warehouse: Warehouse) -> None:
+def catch_up(warehouse: Warehouse) -> None:
     """Build totals and marts in full if they are absent, or if another job has since written any of it."""
     stamps = warehouse.stamps()
-    found = {stamps.get(table.name) if warehouse.has(table) else None for table in _IN_STEP}
+    found = {stamps.get(table.name) if warehouse.has(table) else None for table in (*STAR, *DERIVED)}
     if len(found) == 1 and None not in found:
         return
     with warehouse.update() as update:
         sales = warehouse.read(FACT_SALES)
 
+        def build_mart(mart: Mart, star: Star) -> None:
+            if sums := _SUMS.get(mart):
+                update.write(sums.table, sums.of(star))
+            update.write(mart.table, sums.figures(star, update.read(sums.table)) if sums else mart.build(star))
+
         def build(totals: Table) -> None:
             update.write(totals, _totals_of(sales, totals))
             star = Star(update, update.read(totals))
-            for_each(update.spark, lambda mart: update.write(mart.table, mart.build(star)), _marts_from(totals))
+            for_each(update.spark, lambda mart: build_mart(mart, star), _marts_from(totals))
 
         for_each(warehouse.spark, build, TOTALS.values())
         update.vouch_for(STAR)
 
 
-def _correct_totals(update: Update, table: Table) -> DataFrame:
-    """Move the totals by what the merged sales differ from the replaced ones. Returns the keys moved."""
-    changes = effective_changes(update, FACT_SALES)
-    added = _totals_of(changes.select("after.*"), table)
-    replaced = _totals_of(changes.where("before is not null").select("before.*"), table)
-    difference = update.keep(added.unionByName(negated(replaced)))
-    blocks = blocks_of(table, difference)
-    update.write(table, settled(roll_up(update.read(table, blocks).unionByName(difference), *table.key)), blocks)
+def _move(update: Update, table: Table, before: DataFrame, after: DataFrame) -> DataFrame:
+    """Take the totals ``before`` out of a stored table of totals and put those ``after`` in. Returns the keys moved."""
+    taken_back = table.conform(before).withColumns({name: -F.col(name) for name in table.attributes})
+    difference = update.keep(table.conform(after).union(taken_back))
+    blocks = update.blocks_of(table, difference)
+    by_key = update.read(table, blocks).union(difference).groupBy(*table.key)
+    update.write(table, settled(by_key.agg(*[F.sum(name).alias(name) for name in table.attributes])), blocks)
     return difference.select(*table.key)
 
 
-def _changed_ids(update: Update, dimension: Table) -> DataFrame:
-    return effective_changes(update, dimension).select(dimension.id)
+def _affected(update: Update, totals: Table, moved: DataFrame) -> list[tuple[Star, DataFrame]]:
+    """The totals that moved or whose dimension row changed, with a star around them, before and after the update."""
+    dimensions = [dimension for dimension in DIMENSIONS if dimension.id == totals.key[-1]]
+    for dimension in dimensions:
+        moved = moved.select(dimension.id).union(effective_changes(update, dimension).select(dimension.id))
+    blocks = {table: update.blocks_of(table, moved) for table in (totals, *dimensions)}
+    excerpts = [_Excerpt(read, blocks) for read in (update.read_published, update.read)]
+    parts = [matching(excerpt.read(totals), moved) for excerpt in excerpts]
+    return [(Star(excerpt, part), part) for excerpt, part in zip(excerpts, parts)]
 
 
-def _affected_by_key(update: Update, mart: Mart, moved: DataFrame) -> _Affected:
-    """For a mart with the same key as its totals, and so the same blocks."""
-    keys = update.keep(union_all([moved, *[_changed_ids(update, table) for table in mart.needs]]).distinct())
-    blocks = blocks_of(mart.table, keys)
-    return _Affected(keys, matching(update.read(TOTALS[mart.grain], blocks), keys), blocks)
+def _refresh(update: Update, mart: Mart, stars: list[Star]) -> None:
+    """Work out the affected rows as they were and as they are, and store the difference."""
+    if sums := _SUMS.get(mart):
+        moved = _move(update, sums.table, *map(sums.of, stars))
+        rows = [sums.figures(*version) for version in _affected(update, sums.table, moved)]
+    else:
+        rows = map(mart.build, stars)
+    apply_changes(update, mart.table, compare(mart.table, *rows, "full"))
 
 
-def _affected_suppliers(update: Update, mart: Mart, moved: DataFrame) -> _Affected:
-    """A product that is new or has a new price also changes every supplier that has ever sold it."""
-    totals = update.read(TOTALS[mart.grain])
-    repriced = effective_changes(update, DIM_PRODUCT).where("before is null or not before.price <=> after.price")
-    sellers = lookup(totals, repriced.select("product_id"), ["product_id"], spread_by=["supplier_id"], how="left_semi")
-    touched = union_all(rows.select("supplier_id") for rows in (moved, sellers, _changed_ids(update, DIM_SUPPLIER)))
-    keys = update.keep(touched.distinct())
-    return _Affected(keys, lookup(totals, keys, ["supplier_id"], spread_by=["product_id"], how="left_semi"))
+def follow_changes(update: Update) -> None:
+    """Carry the update's logged changes of all six star tables into the marts, which must have caught up before it."""
 
+    def follow(totals: Table) -> None:
+        moved = _move(update, totals, *(_totals_of(sales, totals) for sales in versions(update, FACT_SALES)))
+        stars = [star for star, _ in _affected(update, totals, moved)]
+        for_each(update.spark, lambda mart: _refresh(update, mart, stars), _marts_from(totals))
 
-def _affected_product_groups(update: Update, mart: Mart, moved: DataFrame) -> _Affected:
-    """A changed product leaves one row of the mart and joins another; both take in all their products."""
-    products = update.read(DIM_PRODUCT)
-    changes = effective_changes(update, DIM_PRODUCT)
-    versions = [
-        products.join(moved, "product_id", "left_semi"),
-        changes.select("after.*"),
-        changes.where("before is not null").select("before.*"),
-    ]
-    keys = update.keep(union_all(rows.selectExpr(*PRODUCT_GROUP) for rows in versions).distinct())
-    members = matching(products.selectExpr("product_id", *PRODUCT_GROUP), keys)
-    return _Affected(keys, update.read(TOTALS[mart.grain]).join(members, "product_id", "left_semi"))
-
-
-def _refresh(update: Update, mart: Mart, moved: DataFrame) -> None:
-    """Work the affected rows out again, and store those that differ or are gone."""
-    find = {PRODUCTS: _affected_product_groups, SUPPLIERS: _affected_suppliers}.get(mart, _affected_by_key)
-    affected = find(update, mart, moved)
-    stored = matching(update.read(mart.table, affected.blocks), affected.keys)
-    rebuilt = mart.build(Star(_SomeBlocks(update, affected.blocks), affected.totals))
-    apply_changes(update, mart.table, compare(mart.table, stored, rebuilt, "full"))
+    for_each(update.spark, follow, TOTALS.values())
+    update.vouch_for((*STAR, *DERIVED))
 
 
 def _report(warehouse: Warehouse) -> DataFrame:
@@ -173,20 +180,13 @@ def refresh_marts(
 ) -> DataFrame:
     """Merge the staged load into the star and leave the marts as a full rebuild would.
 
-    A target that has no star yet starts from the source's. Returns, for each mart, how many rows were
-    added, removed, changed and left as they were; ``<mart>_changes`` holds those rows.
+    A target that has no star yet starts from the source's. Sales that were held as orphans are released
+    if the load brings their dimension rows. Returns, for each mart, how many rows were added, removed,
+    changed and left as they were; ``<mart>_changes`` holds those rows.
     """
-    warehouse = open_target(spark, target)
-    origin = open_source(spark, source)
-    seed(warehouse, origin, STAR)
-    _catch_up(warehouse)
+    warehouse = open_star(spark, source, target)
+    catch_up(warehouse)
     with warehouse.update() as update:
-        merge_tables(update, origin.read(STAGING), STAR, rules)
-
-        def refresh(totals: Table) -> None:
-            moved = _correct_totals(update, totals)
-            for_each(spark, lambda mart: _refresh(update, mart, moved), _marts_from(totals))
-
-        for_each(spark, refresh, TOTALS.values())
-        update.vouch_for(_IN_STEP)
+        merge_tables(update, read_table(spark, source, STAGING), STAR, rules)
+        follow_changes(update)
     return _report(warehouse)

@@ -159,16 +159,19 @@ REFRESHED_MART_CHANGES = f"""
 WITH {_MERGED_STAR_CTE}, {MARTS_CTE}, {marts_cte("rebuilt", "merged_sale", "merged")}
 {stacked_sql(map(_mart_changes, MARTS))}"""
 
-_FITTING_CTE = ", ".join(
-    f"""fitting_{it.entity} AS (
-        FROM {it.name}
-        WHERE {" AND ".join(f"coalesce(length({name}), 0) <= {width}" for name, width in it.widths.items())}
-    )"""
-    for it in DIMENSIONS
-)
+
+def _fitting_cte(name: str, dimension: str) -> str:
+    return ", ".join(
+        f"""{name}_{it.entity} AS (
+            FROM {dimension}_{it.entity}
+            WHERE {" AND ".join(f"coalesce(length({column}), 0) <= {width}" for column, width in it.widths.items())}
+        )"""
+        for it in DIMENSIONS
+    )
+
 
 ROWS_STORED_IN_DATABASE = f"""
-WITH {_FITTING_CTE}, fitting_sale AS (FROM fact_sales WHERE {_resolves("fitting")})
+WITH {_fitting_cte("fitting", "dim")}, fitting_sale AS (FROM fact_sales WHERE {_resolves("fitting")})
 """ + stacked_sql(
     f"""
     SELECT '{name}' AS table_name, (SELECT count(*) FROM {name}) AS source_rows,
@@ -178,7 +181,7 @@ WITH {_FITTING_CTE}, fitting_sale AS (FROM fact_sales WHERE {_resolves("fitting"
 )
 
 PUBLISHED_MART_SIZES = f"WITH {MARTS_CTE} " + stacked_sql(
-    f"SELECT 'columnar' AS store, '{it.name}' AS table_name, count(*) AS row_count FROM {it.name}" for it in MARTS
+    f"SELECT 'embedded' AS store, '{it.name}' AS table_name, count(*) AS row_count FROM {it.name}" for it in MARTS
 )
 
 
@@ -188,14 +191,14 @@ def _text(mart: Mart, column: str) -> str:
     return f"printf('%.{1 if column in ('rating', 'avg_rating') else 2}f', {column})"
 
 
-def _record_key(mart: Mart) -> str:
+def _row_id(mart: Mart) -> str:
     parts = [f"coalesce(replace(replace({_text(mart, it)}, '%', '%25'), ':', '%3A'), '%00')" for it in mart.table.key]
-    return " || ':' || ".join([f"'{mart.name}'", *parts])
+    return " || ':' || ".join(parts)
 
 
 MART_RECORD_FIELDS = f"WITH {MARTS_CTE} " + stacked_sql(
     f"""
-    SELECT {_record_key(mart)} AS record_key, '{name}' AS field, {_text(mart, name)} AS value
+    SELECT '{mart.name}:' || {_row_id(mart)} AS record_key, '{name}' AS field, {_text(mart, name)} AS value
     FROM {mart.name} WHERE {name} IS NOT NULL"""
     for mart in MARTS
     for name in mart.table.columns
@@ -229,3 +232,112 @@ GRAPH_EDGES = stacked_sql(
         ("SUPPLIED", "supplier", "product"),
     )
 )
+
+_SALES_REVENUE = "sum(total_price)::DECIMAL(20,2)"
+_TABLE_ENTITIES = [*[(f"dim_{it}", it, _NO_REVENUE) for it in _ENTITIES], ("fact_sales", "sale", _SALES_REVENUE)]
+
+
+def _overlaid(entity: str) -> str:
+    return f"""final_{entity} AS (
+        FROM taken_{entity}
+        UNION ALL FROM fitting_{entity} WHERE {entity}_id NOT IN (SELECT {entity}_id FROM taken_{entity}))"""
+
+
+LOAD_ADDED_TO_DATABASE = f"""
+WITH {STAGED_STAR_CTE}, {_fitting_cte("fitting", "dim")}, {_fitting_cte("taken", "new")},
+{", ".join(map(_overlaid, _ENTITIES))},
+fitting_sale AS (FROM fact_sales WHERE {_resolves("fitting")}),
+retried_sale AS (
+    FROM new_sale
+    UNION ALL FROM fact_sales WHERE NOT ({_resolves("fitting")}) AND sale_id NOT IN (SELECT sale_id FROM new_sale)),
+taken_sale AS (FROM retried_sale WHERE {_resolves("final")}),
+{_overlaid("sale")}
+""" + stacked_sql(
+    f"""
+    SELECT '{name}' AS table_name,
+           (SELECT count(*) FROM {"retried" if it == "sale" else "new"}_{it} ANTI JOIN taken_{it} USING ({it}_id))
+               AS refused_rows,
+           (SELECT count(*) FROM taken_{it} ANTI JOIN fitting_{it} USING ({it}_id)) AS inserted_rows,
+           (SELECT count(*) FROM (FROM taken_{it} EXCEPT FROM fitting_{it}) SEMI JOIN fitting_{it} USING ({it}_id))
+               AS updated_rows,
+           (SELECT count(*) FROM (FROM taken_{it} INTERSECT FROM fitting_{it})) AS unchanged_rows,
+           count(*) AS stored_rows, {revenue} AS revenue
+    FROM final_{it}"""
+    for name, it, revenue in _TABLE_ENTITIES
+)
+
+LAYERS_STORED_IN_DATABASES = f"""
+WITH {STAGED_STAR_CTE}, {_fitting_cte("taken", "new")}, taken_sale AS (FROM new_sale WHERE {_resolves("taken")}),
+{marts_cte("report", "taken_sale", "taken")}
+""" + stacked_sql(
+    f"""
+    SELECT '{layer}' AS layer, '{name}' AS table_name, count(*) AS stored_rows,
+           (SELECT count(*) FROM {offered}) - count(*) AS refused_rows, {revenue} AS revenue
+    FROM {stored}"""
+    for layer, name, offered, stored, revenue in [
+        *[("star", name, f"new_{it}", f"taken_{it}", revenue) for name, it, revenue in _TABLE_ENTITIES],
+        *[("mart", it.name, it.name, it.name, _revenue(it)) for it in MARTS],
+    ]
+)
+
+_MISSING_COLUMNS = ", ".join(
+    f"CASE WHEN {it}_id IS NOT NULL AND {it}_id NOT IN (SELECT {it}_id FROM merged_{it}) THEN '{it}_id' END"
+    for it in _ENTITIES
+)
+
+REVIEWED_ORPHANS = f"""
+WITH {_MERGED_STAR_CTE},
+judged AS (
+    SELECT *, nullif(concat_ws(',', {_MISSING_COLUMNS}), '') AS missing_columns,
+           sale_id IN (SELECT sale_id FROM fact_sales WHERE NOT ({_resolves("dim")})) AS was_held
+    FROM merged_sale)
+SELECT sale_id,
+       CASE WHEN missing_columns IS NULL THEN 'released' WHEN was_held THEN 'still_held' ELSE 'newly_held' END
+           AS status,
+       missing_columns, sale_date, total_price
+FROM judged WHERE was_held OR missing_columns IS NOT NULL"""
+
+
+def _withdrawn(key: str) -> str:
+    return f"EXISTS (FROM withdrawn WHERE {key} BETWEEN file_id * 1000 + 1 AND file_id * 1000 + 1000)"
+
+
+def _remaining(entity: str) -> str:
+    sold = f"EXISTS (FROM removed_sale s WHERE s.{entity}_id = d.{entity}_id)"
+    return f"""left_{entity} AS (
+        FROM dim_{entity} d
+        WHERE NOT {sold if entity in ("store", "supplier") else _withdrawn(f"{entity}_id")}
+           OR EXISTS (FROM left_sale s WHERE s.{entity}_id = d.{entity}_id))"""
+
+
+TABLES_AFTER_WITHDRAWAL = f"""
+WITH withdrawn AS (SELECT DISTINCT file_id::HUGEINT AS file_id FROM staging_sales),
+removed_sale AS (FROM fact_sales WHERE {_withdrawn("sale_id")}),
+left_sale AS (FROM fact_sales ANTI JOIN removed_sale USING (sale_id)),
+{", ".join(map(_remaining, _ENTITIES))}, {MARTS_CTE}, {marts_cte("rebuilt", "left_sale", "left")}
+""" + stacked_sql(
+    f"""
+    SELECT '{name}' AS table_name, (SELECT count(*) FROM {name}) AS rows_before, count(*) AS rows_after,
+           {revenue} AS revenue
+    FROM {rows}"""
+    for name, rows, revenue in [
+        *[(name, f"left_{it}", revenue) for name, it, revenue in _TABLE_ENTITIES],
+        *[(it.name, it.name.replace("report", "rebuilt"), _revenue(it)) for it in MARTS],
+    ]
+)
+
+_MART_COLUMNS = {
+    "report_products": ("product_name", "revenue", "NULL", "total_sold", "NULL"),
+    "report_customers": ("full_name", "total_spent", "avg_check", "NULL", "order_count"),
+    "report_time": ("NULL", "total_revenue", "avg_order", "NULL", "order_count"),
+    "report_stores": ("store_name", "revenue", "avg_check", "NULL", "order_count"),
+    "report_suppliers": ("supplier_name", "revenue", "avg_product_price", "NULL", "order_count"),
+    "report_quality": ("product_name", "NULL", "NULL", "total_sold", "NULL"),
+}
+_MART_ROW = """{}::VARCHAR AS label, {}::DOUBLE AS revenue, {}::DOUBLE AS avg_amount, {}::BIGINT AS total_sold,
+    {}::BIGINT AS order_count"""
+
+MART_ROWS_OF_STAGED_STAR = f"WITH {STAGED_STAR_CTE}, {marts_cte('report', 'new_sale', 'new')} " + stacked_sql(
+    f"SELECT '{it.name}' AS mart, {_row_id(it)} AS row_id, {_MART_ROW.format(*_MART_COLUMNS[it.name])} FROM {it.name}"
+    for it in MARTS
+)

@@ -11,12 +11,13 @@ from tillstar.concurrency import together
 from tillstar.functions.measures import money_sum
 from tillstar.functions.parsing import to_day, to_decimal
 from tillstar.jobs.seeding import seed
-from tillstar.operators.joins import lookup
+from tillstar.operators.upsert import replace_files
 from tillstar.sources.archive import restore_exports
-from tillstar.sources.exports import BAD_HEADER, parse_records, read_exports, read_records, with_field
+from tillstar.sources.exports import BAD_HEADER, UNTERMINATED, field, parse_records, read_records
+from tillstar.sources.listing import list_files
 from tillstar.sources.locations import Source, Target, open_source, open_target, read_table
-from tillstar.sources.warehouse import Update, Warehouse, blocks_of, in_few_blocks
-from tillstar.tables import MONEY, STAGING, Table
+from tillstar.sources.warehouse import Update, Warehouse, in_few_blocks
+from tillstar.tables import MONEY, STAGING, Table, file_block
 
 log = logging.getLogger(__name__)
 
@@ -32,6 +33,7 @@ LOAD_LOG = Table(
         "last_sale_date": "date",
     },
     key=("file_name",),
+    block=file_block("file_id"),
 )
 RELOADED_FILES = Table("reloaded_files", {"file_id": "bigint", "rows_before": "bigint"}, key=("file_id",))
 REPEATED_ROWS = Table("repeated_rows", {"file_id": "bigint", "rows_removed": "bigint"}, key=("file_id",))
@@ -41,25 +43,33 @@ NAMED_IN_WARNING = 20
 
 def parse_delivery(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The staging rows of the stored records of some files, and those files' entries in the load log."""
-    day = to_day(F.col("sale_date"))
-    per_file = with_field(records, "sale_date").groupBy("file_name", "file_id", "arrived_at", "status")
+    day = to_day(field("sale_date"))
+    per_file = records.groupBy("file_name", "file_id", "arrived_at", "status")
     entries = per_file.agg(
-        F.count("record").alias("record_count"),
+        F.count("fields").alias("record_count"),
         F.min(day).alias("first_sale_date"),
         F.max(day).alias("last_sale_date"),
     )
     return parse_records(records), entries
 
 
-def warn_of_bad_headers(entries: DataFrame) -> None:
-    refused = entries.where(F.col("status") == BAD_HEADER).select("file_name").take(NAMED_IN_WARNING)
-    if refused:
-        log.warning("not loaded for their header (see %s for all): %s", LOAD_LOG.name, [row[0] for row in refused])
+def warn_of_refused_files(entries: DataFrame) -> None:
+    refused = entries.where(F.col("status").isin(BAD_HEADER, UNTERMINATED)).select("file_name", "status")
+    if examples := dict(refused.take(NAMED_IN_WARNING)):
+        log.warning("files were not loaded (see %s for all): %s", LOAD_LOG.name, examples)
 
 
 def _write_log(update: Update, entries: DataFrame) -> None:
     update.write(LOAD_LOG, entries)
-    warn_of_bad_headers(update.read(LOAD_LOG))
+    warn_of_refused_files(update.read(LOAD_LOG))
+
+
+def _add_to_log(update: Update, entries: DataFrame) -> None:
+    """Let the entries replace those of the same names, and keep all others."""
+    blocks = update.blocks_of(LOAD_LOG, entries)
+    others = update.read(LOAD_LOG, blocks).join(entries, "file_name", "left_anti")
+    update.write(LOAD_LOG, others.unionByName(entries), blocks)
+    warn_of_refused_files(entries)
 
 
 def write_staging(warehouse: Warehouse, files: DataFrame, stamp: str | None = None) -> None:
@@ -77,10 +87,10 @@ def load_staging(spark: SparkSession, folder: str, target: Target = None) -> Dat
     """Load a folder of CSV exports into the staging table, and return that table.
 
     Every record is tagged with the number in its file's name, because ids start again in each file.
-    Files with a wrong header load nothing; ``load_log`` says what became of each file.
+    Files with a wrong header or an unclosed quote load nothing; ``load_log`` says what became of each file.
     """
     warehouse = open_target(spark, target)
-    write_staging(warehouse, read_exports(spark, folder))
+    write_staging(warehouse, list_files(spark, folder))
     return warehouse.read(STAGING)
 
 
@@ -99,21 +109,15 @@ def reload_staging_files(spark: SparkSession, folder: str, source: Source, targe
         source: has the staging table to start from if the target has none yet.
     """
     warehouse = open_target(spark, target)
-    seed(warehouse, open_source(spark, source), [STAGING])
+    seed(warehouse, open_source(spark, source), [STAGING], optional=[LOAD_LOG])
     with warehouse.update() as update:
-        rows, entries = parse_delivery(read_records(read_exports(spark, folder), update.keep))
-        _write_log(update, entries)
-        delivered = update.read(LOAD_LOG).where("record_count > 0").select("file_id").distinct()
-        blocks = blocks_of(STAGING, delivered)
-        stored = update.read(STAGING, blocks)
+        rows, entries = parse_delivery(read_records(list_files(spark, folder), update.keep))
+        entries = update.keep(entries)
+        _add_to_log(update, entries)
+        delivered = entries.where("record_count > 0").select("file_id").distinct()
+        stored = replace_files(update, STAGING, rows, delivered)
         before = stored.groupBy("file_id").agg(F.count("*").alias("rows_before"))
-        sale = ["id", "sale_date", "sale_total_price"]
-        kept = lookup(stored, delivered, ["file_id"], spread_by=sale, how="left_anti")
-        together(
-            spark,
-            lambda: update.write(STAGING, kept.unionByName(rows), blocks),
-            lambda: update.write(RELOADED_FILES, delivered.join(before, "file_id", "left").fillna(0)),
-        )
+        update.write(RELOADED_FILES, delivered.join(before, "file_id", "left").fillna(0))
 
     revenue = money_sum(to_decimal(F.col("sale_total_price"), MONEY)).alias("revenue")
     after = warehouse.read(STAGING).groupBy("file_id").agg(F.count("*").alias("rows_after"), revenue)

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.audits.staging import OVERLONG_VALUES, REJECTED_VALUES, overlong_values, unreadable_values
+from tillstar.audits.staging import OVERLONG_VALUES, REJECTED_VALUES, doubtful_rows, overlong_values, unreadable_values
 from tillstar.concurrency import for_each, together
 from tillstar.functions.measures import money_sum
+from tillstar.jobs.journal import record_sales
+from tillstar.jobs.seeding import hold_to_rules
 from tillstar.operators.frames import labelled
 from tillstar.operators.integrity import broken_references, require_references, require_unique_keys
 from tillstar.operators.joins import matching
@@ -19,15 +22,16 @@ from tillstar.plans.staged import (
     StarRules,
     entity_table,
     referring_rows,
+    row_keyed_tables,
     star_table,
     without_valid_id,
 )
 from tillstar.sources.locations import Source, Target, open_target, read_table
 from tillstar.sources.warehouse import Update, Warehouse, in_few_blocks
-from tillstar.tables import DIMENSIONS, FACT_SALES, FILE_KEYED, MONEY, STAGING, STAR, Table
+from tillstar.tables import CONTENT_KEYED, DIMENSIONS, FACT_SALES, FILE_KEYED, MONEY, STAGING, STAR, Table
 
 ORPHAN_SALES = replace(FACT_SALES, name="orphan_sales", block=None, references=(), sparse=True)
-INVALID_ID_ROWS = Table("invalid_id_rows", STAGING.columns, sparse=True)
+INVALID_ID_ROWS = replace(STAGING, name="invalid_id_rows", sparse=True)
 VALUE_ISSUES = Table("value_issues", {"issue": "string", "column_name": "string", "value_count": "bigint"})
 ENTITY_SOURCES = Table(
     "entity_sources", {"entity": "string", "entity_id": "bigint", "source_sale_id": "bigint", "sale_count": "bigint"}
@@ -36,6 +40,7 @@ ENTITY_SOURCES = Table(
 
 def _quarantine(update: Update, staging: DataFrame, rules: StarRules) -> None:
     """Set aside the rows that give no sale, and list and count the values that lose or exceed something."""
+    staging = update.keep(doubtful_rows(staging, rules))
     prepared = rules.prepare(staging)
     together(
         update.spark,
@@ -47,13 +52,15 @@ def _quarantine(update: Update, staging: DataFrame, rules: StarRules) -> None:
     update.write(VALUE_ISSUES, values.groupBy("issue", "column_name").agg(F.count("*").alias("value_count")))
 
 
-def _verify(update: Update) -> None:
+def _finish(update: Update) -> None:
+    """Verify the written star and enter its sales in the journal."""
     written = {table: update.read(table) for table in STAR}
     dimensions = {dimension: written[dimension] for dimension in DIMENSIONS}
     together(
         update.spark,
         lambda: require_unique_keys(written),
         lambda: require_references(written[FACT_SALES], dimensions),
+        lambda: record_sales(update, rebuilt=True),
     )
 
 
@@ -69,7 +76,6 @@ def _write_sales_and_orphans(update: Update, sales: DataFrame, few_blocks: bool)
     Customers, sellers and products have the same keys as the sales. Stores and suppliers come from the
     very rows that point at them, so none is missing.
     """
-    sales = update.keep(sales)
     keys = {dimension: sales.selectExpr(f"sale_id as {dimension.id}") for dimension in FILE_KEYED}
     orphans = update.keep(broken_references(sales, keys, ["sale_id"], update.keep).select("sale_id"))
     together(
@@ -80,17 +86,20 @@ def _write_sales_and_orphans(update: Update, sales: DataFrame, few_blocks: bool)
 
 
 def _write_keyed_by_row(update: Update, staging: DataFrame, rules: StarRules) -> None:
-    few_blocks = _has_few_blocks(staging, rules)
+    def write_row_keyed() -> None:
+        tables = row_keyed_tables(staging, rules, update.keep)
+        few_blocks = in_few_blocks(FACT_SALES, tables[FACT_SALES])
+        together(
+            update.spark,
+            lambda: _write_sales_and_orphans(update, tables[FACT_SALES], few_blocks),
+            *[partial(update.write, table, tables[table], few_blocks=few_blocks) for table in FILE_KEYED],
+        )
 
-    def write(table: Table) -> None:
-        rows = star_table(staging, table, rules)
-        if table is FACT_SALES:
-            _write_sales_and_orphans(update, rows, few_blocks)
-        else:
-            update.write(table, rows, few_blocks=few_blocks)
+    def write_content_keyed(table: Table) -> None:
+        update.write(table, star_table(staging, table, rules))
 
-    for_each(update.spark, write, STAR)
-    _verify(update)
+    together(update.spark, write_row_keyed, *[partial(write_content_keyed, table) for table in CONTENT_KEYED])
+    _finish(update)
 
 
 def _write_keyed_by_entity(update: Update, staging: DataFrame, rules: StarRules) -> None:
@@ -102,12 +111,13 @@ def _write_keyed_by_entity(update: Update, staging: DataFrame, rules: StarRules)
 
     for_each(update.spark, write, STAR)
     update.write(ORPHAN_SALES, update.read(FACT_SALES).limit(0))
-    _verify(update)
+    _finish(update)
 
 
 def write_star(warehouse: Warehouse, staging: DataFrame, rules: StarRules, stamp: str | None = None) -> None:
     """Replace the star and its quarantine tables, dimensions first and only if keys and references hold."""
     with warehouse.update(stamp) as update:
+        hold_to_rules(update, rules, rebuilt=True)
         together(
             warehouse.spark,
             lambda: _write_keyed_by_row(update, staging, rules),
@@ -160,6 +170,7 @@ def staging_to_star_entity_keys(
     warehouse = open_target(spark, target)
     staging = read_table(spark, source, STAGING)
     with warehouse.update() as update:
+        hold_to_rules(update, rules, rebuilt=True)
         together(
             spark,
             lambda: _write_keyed_by_entity(update, staging, rules),

@@ -23,6 +23,7 @@ from tillstar.tables import (
     DIM_PRODUCT,
     DIM_STORE,
     DIM_SUPPLIER,
+    MONEY_TOTAL,
     REPORT_CUSTOMERS,
     REPORT_PRODUCTS,
     REPORT_QUALITY,
@@ -35,6 +36,9 @@ from tillstar.tables import (
 PRODUCT_GROUP = ("name as product_name", "category", "rating as avg_rating", "reviews as total_reviews")
 """Products that are equal in these are one row of the product mart."""
 
+LIST_PRICES = {"list_total": MONEY_TOTAL, "listed_orders": "bigint"}
+"""The sum of the list prices over some sales, and the number of those that have one."""
+
 
 def _products(star: Star) -> DataFrame:
     sold = star.describe(star.totals("product_id"), DIM_PRODUCT, *map(F.expr, PRODUCT_GROUP))
@@ -60,12 +64,24 @@ def _stores(star: Star) -> DataFrame:
     return stores.withColumn("avg_check", exact_mean("revenue", "priced_orders"))
 
 
-def _suppliers(star: Star) -> DataFrame:
+def supplier_totals(star: Star) -> DataFrame:
+    """The totals of each supplier's sales of known products, with the ``LIST_PRICES`` of those sales."""
     goods = star.attach(star.totals("supplier_id", "product_id"), DIM_PRODUCT, "price", spread_by=["supplier_id"])
-    priced_sales = F.expr("sum(if(price is null, 0, order_count))")
-    list_price = exact_mean(money_sum(F.expr("price * order_count")), priced_sales)
-    suppliers = goods.groupBy("supplier_id").agg(*of_totals(), list_price.alias("avg_product_price"))
-    return star.describe(suppliers, DIM_SUPPLIER, F.expr("name as supplier_name"), "country")
+    return goods.groupBy("supplier_id").agg(
+        *of_totals(),
+        money_sum(F.expr("price * order_count")).alias("list_total"),
+        F.expr("sum(if(price is null, 0, order_count)) as listed_orders"),
+    )
+
+
+def supplier_figures(star: Star, totals: DataFrame) -> DataFrame:
+    """The supplier mart's figures from ``supplier_totals``."""
+    suppliers = totals.withColumn("avg_product_price", exact_mean("list_total", "listed_orders"))
+    return star.describe(suppliers.drop(*LIST_PRICES), DIM_SUPPLIER, F.expr("name as supplier_name"), "country")
+
+
+def _suppliers(star: Star) -> DataFrame:
+    return supplier_figures(star, supplier_totals(star))
 
 
 def _quality(star: Star) -> DataFrame:

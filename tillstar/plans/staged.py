@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.keys import content_key, global_id, wide_key
 from tillstar.functions.parsing import read_as
-from tillstar.operators.survivors import keep_lowest
+from tillstar.operators.survivors import keep_lowest, sort_value
 from tillstar.sources.locations import Source, read_table
+from tillstar.sources.scratch import Keep
 from tillstar.tables import (
     CONTENT_KEYED,
     DIM_CUSTOMER,
@@ -132,6 +133,19 @@ def star_table(staging: DataFrame, table: Table, rules: StarRules = DEFAULT_RULE
     return keep_lowest(candidates(staging, table, rules).where(f"{table.id} is not null"), table.id)
 
 
+def row_keyed_tables(staging: DataFrame, rules: StarRules, keep: Keep) -> dict[Table, DataFrame]:
+    """``star_table`` for the four tables that share the staged row's id, from one scan and one shuffle."""
+    tables = (*FILE_KEYED, FACT_SALES)
+    offers = [F.struct(*_typed_attributes(table, rules)).alias(table.entity) for table in tables]
+    typed = rules.prepare(staging).select(rules.global_id().alias("key"), *offers).where("key is not null")
+    values = {table.entity: sort_value([f"{table.entity}.{name}" for name in table.attributes]) for table in tables}
+    lowest = keep(typed.groupBy("key").agg(*[F.min(value).alias(name) for name, value in values.items()]))
+    return {
+        table: lowest.selectExpr(f"key as {table.id}", *[f"{table.entity}.{name}" for name in table.attributes])
+        for table in tables
+    }
+
+
 def content_variants(staging: DataFrame, dimension: Table) -> DataFrame:
     """The distinct staged descriptions of stores or suppliers, null taken as empty, with their ``row_count``."""
     filled = [F.expr(f"coalesce({name}, '') as {name}") for name in staged_attributes(dimension)]

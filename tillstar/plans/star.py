@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillstar.operators.joins import lookup
 from tillstar.operators.totals import MEASURES, roll_up, sales_totals, with_calendar
@@ -12,6 +15,29 @@ from tillstar.sources.locations import Source, TableSource, open_source
 from tillstar.tables import FACT_SALES, Table
 
 
+@dataclass(frozen=True)
+class Period:
+    """The days from ``since`` to ``until``, both included and written like 2024-01-31. An end may be left open."""
+
+    since: str | None = None
+    until: str | None = None
+
+    def __post_init__(self) -> None:
+        first, last = (date.fromisoformat(str(day)) for day in (self.since or date.min, self.until or date.max))
+        if last < first:
+            raise ValueError(f"the period from {self.since} to {self.until} ends before it starts")
+
+    @property
+    def holds_sale(self) -> Column:
+        """Whether a sale lies in the period. One without a date does only if both ends are open."""
+        day = F.col("sale_date")
+        has_begun = day >= F.lit(self.since).cast("date") if self.since else F.lit(True)
+        return has_begun & (day <= F.lit(self.until).cast("date")) if self.until else has_begun
+
+
+ALL_TIME = Period()
+
+
 class Star:
     """The sales and their five dimensions. Each table is listed once, however many plans use it.
 
@@ -25,8 +51,12 @@ class Star:
         self._tables: dict[Table, DataFrame] = {}
 
     @classmethod
-    def open(cls, spark: SparkSession, source: Source) -> Star:
-        return cls(open_source(spark, source))
+    def open(cls, spark: SparkSession, source: Source, period: Period = ALL_TIME) -> Star:
+        """The source's star with only the sales of a period, which the scan picks out."""
+        star = cls(open_source(spark, source))
+        if period != ALL_TIME:
+            star._tables[FACT_SALES] = star.sales.where(period.holds_sale)
+        return star
 
     def table(self, table: Table) -> DataFrame:
         if table not in self._tables:

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.measures import exact_mean, money_sum, or_zero, ratio
+from tillstar.operators.frames import labelled
 from tillstar.operators.totals import of_totals, sales_totals
-from tillstar.plans.star import Star
+from tillstar.plans.star import ALL_TIME, Period, Star
 from tillstar.sources.locations import Source
 from tillstar.sources.scratch import materialize
-from tillstar.tables import DIM_PRODUCT
+from tillstar.tables import DIM_PRODUCT, DIM_STORE, DIM_SUPPLIER
 
 MONTH_NUMBER = "year(sale_date) * 12 + month(sale_date) - 1"
 """Months counted from year 0, so that a difference is a number of calendar months."""
@@ -18,19 +19,19 @@ MONTH_NUMBER = "year(sale_date) * 12 + month(sale_date) - 1"
 EARLIER_PERIODS = {"month": 1, "year": 12}
 
 
-def sales_trend(spark: SparkSession, source: Source) -> DataFrame:
+def sales_trend(spark: SparkSession, source: Source, period: Period = ALL_TIME) -> DataFrame:
     """Revenue, units and orders by month, by year and in total. ``level`` tells a subtotal from no date."""
     level = F.expr("element_at(map(0, 'month', 1, 'year', 3, 'total'), int(grouping_id())) as level")
-    trend = Star.open(spark, source).totals("year", "month").rollup("year", "month").agg(level, *of_totals())
+    trend = Star.open(spark, source, period).totals("year", "month").rollup("year", "month").agg(level, *of_totals())
     return trend.selectExpr("level", "year", "month", "double(revenue) as revenue", "total_sold", "order_count")
 
 
-def revenue_period_compare(spark: SparkSession, source: Source) -> DataFrame:
+def revenue_period_compare(spark: SparkSession, source: Source, period: Period = ALL_TIME) -> DataFrame:
     """Each month's revenue against the month before and the same month a year earlier.
 
     An earlier month without sales gives nulls; it is never replaced by the one before it.
     """
-    months = sales_totals(Star.open(spark, source).dated_sales, F.expr(f"{MONTH_NUMBER} as number"))
+    months = sales_totals(Star.open(spark, source, period).dated_sales, F.expr(f"{MONTH_NUMBER} as number"))
     # Each month is sent to itself and to the later months that compare with it.
     sent = months.withColumn("distance", F.explode(F.lit([0, *EARLIER_PERIODS.values()])))
     compared = sent.groupBy(F.expr("number + distance as number")).agg(
@@ -50,9 +51,43 @@ def revenue_period_compare(spark: SparkSession, source: Source) -> DataFrame:
     return compared.where("has_sales").select(*columns)
 
 
-def order_size_by_month(spark: SparkSession, source: Source) -> DataFrame:
+def compare_chosen_periods(
+    spark: SparkSession,
+    source: Source,
+    base: Period = Period("2021-11-15", "2022-02-14"),
+    current: Period = Period("2022-11-15", "2023-02-14"),
+) -> DataFrame:
+    """Orders and revenue of any two periods side by side, in total and per category, store and supplier.
+
+    The periods may overlap or differ in length; a sale counts in each that holds its date. A null or
+    unknown reference leaves a sale out of that level only. The defaults are two winter seasons.
+    """
+    star, periods = Star.open(spark, source), {"base": base, "current": current}
+    sales = star.dated_sales.where(base.holds_sale | current.holds_sale)
+    measures = {f"{name}_orders": F.count_if(it.holds_sale) for name, it in periods.items()} | {
+        f"{name}_revenue": or_zero(money_sum(F.when(it.holds_sale, F.col("total_price")))) for name, it in periods.items()
+    }
+
+    def totals(*keys: str) -> DataFrame:
+        return sales.groupBy(*keys).agg(*[measure.alias(name) for name, measure in measures.items()])
+
+    products = star.describe(totals("product_id"), DIM_PRODUCT, F.expr("category as label"))
+    levels = {"total": totals(), "category": products.groupBy("label").agg(*[F.sum(it).alias(it) for it in measures])}
+    for table in (DIM_STORE, DIM_SUPPLIER):
+        named = star.describe(totals(table.id), table, F.expr("name as label"))
+        levels[table.entity] = named.withColumnRenamed(table.id, "entity_id")
+    change = F.col("current_revenue") - F.col("base_revenue")
+    return labelled("level", levels).select(
+        *("level", "entity_id", "label", "base_orders", "current_orders"),
+        *[F.col(f"{name}_revenue").cast("double") for name in periods],
+        change.cast("double").alias("revenue_change"),
+        ratio(change * 100, F.abs("base_revenue")).alias("change_pct"),
+    )
+
+
+def order_size_by_month(spark: SparkSession, source: Source, period: Period = ALL_TIME) -> DataFrame:
     """The average order of each month, in units and in money."""
-    months = Star.open(spark, source).totals("year", "month")
+    months = Star.open(spark, source, period).totals("year", "month")
     return months.select(
         "year",
         "month",
@@ -69,12 +104,12 @@ def category_months(star: Star) -> DataFrame:
     return materialize(described.groupBy("category", "number").agg(or_zero(money_sum("revenue")).alias("revenue")))
 
 
-def category_seasonality(spark: SparkSession, source: Source) -> DataFrame:
+def category_seasonality(spark: SparkSession, source: Source, period: Period = ALL_TIME) -> DataFrame:
     """Each category's mean revenue in each month of the year, and that mean relative to all months.
 
     A month in which nothing at all was sold is taken as a gap in the data, not as a bad month.
     """
-    months = category_months(Star.open(spark, source)).withColumn("month", F.expr("number % 12 + 1"))
+    months = category_months(Star.open(spark, source, period)).withColumn("month", F.expr("number % 12 + 1"))
     periods = months.groupBy("month").agg(F.count_distinct("number").alias("period_count"))
     # Both lists have one entry per month of the year.
     calendar = periods.select(F.collect_list(F.struct("month", "period_count"))).scalar()

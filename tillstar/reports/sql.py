@@ -203,3 +203,30 @@ SELECT CASE grouping(category) WHEN 0 THEN 'category' ELSE 'total' END AS level,
        CASE WHEN count(DISTINCT rating) > 1 AND count(DISTINCT total_sold) > 1 THEN corr(rating, total_sold) END
            AS correlation
 FROM report_quality WHERE rating IS NOT NULL AND total_sold IS NOT NULL GROUP BY ROLLUP (category)"""
+
+CHOSEN_PERIODS_COMPARISON = """
+WITH chosen AS (
+    SELECT *, sale_date BETWEEN '2021-11-15' AND '2022-02-14' AS in_base,
+           sale_date BETWEEN '2022-11-15' AND '2023-02-14' AS in_current
+    FROM fact_sales WHERE in_base OR in_current
+),
+levels (level, entity_id, label, in_base, in_current, amount) AS (
+    SELECT 'total', NULL::BIGINT, NULL::VARCHAR, false, false, NULL
+    UNION ALL SELECT 'total', NULL, NULL, in_base, in_current, total_price FROM chosen
+    UNION ALL SELECT 'category', NULL, category, in_base, in_current, total_price
+              FROM chosen JOIN dim_product USING (product_id)
+    UNION ALL SELECT 'store', store_id, name, in_base, in_current, total_price
+              FROM chosen JOIN dim_store USING (store_id)
+    UNION ALL SELECT 'supplier', supplier_id, name, in_base, in_current, total_price
+              FROM chosen JOIN dim_supplier USING (supplier_id)
+),
+totals AS (
+    SELECT level, entity_id, label, count(*) FILTER (in_base) AS base_orders,
+           count(*) FILTER (in_current) AS current_orders,
+           coalesce(sum(amount) FILTER (in_base), 0) AS earlier, coalesce(sum(amount) FILTER (in_current), 0) AS later
+    FROM levels GROUP BY ALL
+)
+SELECT * EXCLUDE (earlier, later), earlier::DOUBLE AS base_revenue, later::DOUBLE AS current_revenue,
+       (later - earlier)::DOUBLE AS revenue_change,
+       (100 * (later - earlier))::DOUBLE / nullif(abs(earlier), 0)::DOUBLE AS change_pct
+FROM totals"""

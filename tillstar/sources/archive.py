@@ -6,31 +6,66 @@ Restoring an archive to a folder lets a past delivery go through the same jobs a
 from __future__ import annotations
 
 import os
+import uuid
+from functools import partial
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.errors import ConfigurationError
 from tillstar.functions.text import percent_escape
-from tillstar.sources.exports import read_files
-from tillstar.sources.files import Files
+from tillstar.operators.batches import Columns, map_batches
+from tillstar.sources.files import Files, file_system
+from tillstar.sources.listing import list_files
 from tillstar.sources.locations import Source, Target, open_target, read_table
 from tillstar.sources.scratch import new_folder
 from tillstar.tables import EXPORT_ARCHIVE
 
 
 def restored_name(file_name: Column) -> Column:
-    """The name that a file is restored under: its own, unless Hadoop would refuse or hide that.
+    """The name that a file is restored under: its own, unless a file system would refuse that.
 
     Escaping changes neither the file number nor the suffix.
     """
     escaped = percent_escape(file_name, "/\\:\0\r\n")
-    return F.when(escaped.rlike(r"\A(?:[._]|\z)"), F.concat(F.lit("%-"), escaped)).otherwise(escaped)
+    return F.when(escaped.isin("", ".", ".."), F.concat(F.lit("%-"), escaped)).otherwise(escaped)
+
+
+def as_delivered(files: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """A listing of restored files with the ``file_name`` and ``arrived_at`` that were recorded for them."""
+    known = deliveries.select(
+        restored_name(F.col("file_name")).alias("file_name"), F.struct("file_name", "arrived_at").alias("delivery")
+    )
+    recorded = {name: F.coalesce(f"delivery.{name}", name) for name in ("file_name", "arrived_at")}
+    return files.join(known, "file_name", "left").withColumns(recorded).drop("delivery")
+
+
+def _read_file(batch: pa.RecordBatch) -> Columns:
+    system, path = file_system(batch["path"][0].as_py())
+    with system.open_input_stream(path, compression=None) as stream:
+        return batch["file_name"], batch["arrived_at"], [stream.read()]
 
 
 def archive_exports(spark: SparkSession, folder: str, target: Target = None) -> DataFrame:
     """Pack the files of a folder into the archive table, and return their names and arrival times."""
-    archive = open_target(spark, target).replace(EXPORT_ARCHIVE, read_files(spark, folder, "*"))
-    return archive.drop("content")
+    files = list_files(spark, folder).repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "path")
+    contents = map_batches(files, _read_file, "file_name string, arrived_at timestamp, content binary", slice_bytes=0)
+    return open_target(spark, target).replace(EXPORT_ARCHIVE, contents).drop("content")
+
+
+def _write_files(location: str, workshop: str, batch: pa.RecordBatch) -> Columns:
+    system, root = file_system(location)
+    if system.get_file_info(f"{root}/{workshop}").type == fs.FileType.NotFound:
+        raise ConfigurationError(f"the executors do not share {location}")
+    for file_name, content in zip(batch["file_name"].to_pylist(), batch["content"]):
+        path, unfinished = f"{root}/{file_name}", f"{root}/{workshop}/{uuid.uuid4().hex}"
+        if system.get_file_info(path).type == fs.FileType.NotFound:
+            with system.open_output_stream(unfinished, compression=None) as stream:
+                stream.write(content.as_buffer())
+            system.move(unfinished, path)
+    return ()
 
 
 def restore_exports(spark: SparkSession, source: Source, folder: str | None = None) -> str:
@@ -39,27 +74,13 @@ def restore_exports(spark: SparkSession, source: Source, folder: str | None = No
     Executors write the files themselves. Each appears whole or not at all, and one that is already
     there is left as it is, so a task or the whole restore may run twice.
     """
-    parent, _, name = os.fspath(folder or new_folder(spark, "exports")).rstrip("/").rpartition("/")
-    files = Files(spark, parent or ".")
-    files.make_folder(name)
-    location = files.qualified(name).removeprefix("file:")
-
-    def write_files(batches):
-        import uuid
-
-        from pyarrow import fs
-
-        system, root = (fs.LocalFileSystem(), location) if location[0] == "/" else fs.FileSystem.from_uri(location)
-        for batch in batches:
-            for file_name, content in zip(batch.column("file_name"), batch.column("content")):
-                path, unfinished = f"{root}/{file_name.as_py()}", f"{root}/.{uuid.uuid4().hex}"
-                if system.get_file_info(path).type == fs.FileType.NotFound:
-                    with system.open_output_stream(unfinished, compression=None) as stream:
-                        stream.write(content.as_buffer())
-                    system.move(unfinished, path)
-        yield from ()
-
+    files, workshop = Files(spark, os.fspath(folder or new_folder(spark, "exports"))), f"_restoring-{uuid.uuid4().hex}"
     archive = read_table(spark, source, EXPORT_ARCHIVE)
     named = archive.select(restored_name(F.col("file_name")).alias("file_name"), "content")
-    named.mapInArrow(write_files, "unused int").write.format("noop").mode("append").save()
-    return files.location(name)
+    files.make_folder(workshop)
+    try:
+        written = map_batches(named, partial(_write_files, files.qualified("."), workshop), "unused int")
+        written.write.format("noop").mode("append").save()
+    finally:
+        files.remove(workshop)
+    return files.root

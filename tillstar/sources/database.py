@@ -3,20 +3,25 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Collection, Iterator, Mapping
+from contextlib import contextmanager, suppress
+from decimal import Decimal
+from itertools import pairwise
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillstar.concurrency import for_each
 from tillstar.errors import ConfigurationError, VerificationError
-from tillstar.sources.dialects import dialect_for, load_name, quoted
-from tillstar.sources.scratch import runs_in_one_process
+from tillstar.operators.joins import matching
+from tillstar.sources.dialects import dialect_for, load_name, quoted, removals, unit
+from tillstar.sources.scratch import Scratch, runs_in_one_process
 from tillstar.tables import Table
 
 SETTINGS = "spark.tillstar.jdbc"
+DEFAULT_NAMES = ("star", "marts")
 LOAD_ATTEMPTS = 3
 
 ROWS_PER_CONNECTION = 20_000
@@ -33,6 +38,12 @@ _DERBY_STORAGE = {
 }
 
 
+def differing_rows(table: Table, wanted: DataFrame, stored: DataFrame) -> DataFrame:
+    """The rows that are not stored exactly as often as they are wanted, with that ``surplus``."""
+    signed = table.conform(wanted).withColumn("surplus", F.lit(-1)).union(stored.withColumn("surplus", F.lit(1)))
+    return signed.groupBy(*table.columns).agg(F.sum("surplus").alias("surplus")).where("surplus != 0")
+
+
 class Database:
     """A database that the caller names.
 
@@ -49,14 +60,15 @@ class Database:
         self.properties = dict(properties or {})
         self.connections = connections
         self.dialect = dialect_for(url)
+        self._is_trial = False
 
     @classmethod
     def named(cls, spark: SparkSession, name: str) -> Database:
         """The database at a ``jdbc:`` URL, or the one that the session's settings give this name.
 
         ``spark.tillstar.jdbc.<name>.url`` is its URL; other settings with that prefix are passed
-        on as JDBC options, so credentials stay in the cluster's configuration. A session that runs
-        in one process and has no such setting is given a new embedded database.
+        on as JDBC options, so credentials stay in the cluster's configuration. For a trial run, a
+        session in one process that has not set one of the default names is given a new embedded database.
         """
         settings = spark.conf.getAll
         if name.startswith("jdbc:"):
@@ -69,9 +81,11 @@ class Database:
         options = {key.removeprefix(prefix): value for key, value in settings.items() if key.startswith(prefix)}
         if "url" in options:
             return cls(spark, options.pop("url"), options, int(options.pop("numPartitions", 8)))
-        if not runs_in_one_process(spark):
-            raise ConfigurationError(f"set {prefix}url: executors cannot reach an embedded database")
-        return cls.embedded(spark, tempfile.mkdtemp(prefix="tillstar-database-"))
+        if name not in DEFAULT_NAMES or not runs_in_one_process(spark):
+            raise ConfigurationError(f"the database {name} is not known; set {prefix}url")
+        trial = cls.embedded(spark, tempfile.mkdtemp(prefix="tillstar-database-"))
+        trial._is_trial = True
+        return trial
 
     @classmethod
     def embedded(cls, spark: SparkSession, folder: str) -> Database:
@@ -82,30 +96,76 @@ class Database:
             settings.putIfAbsent(f"derby.storage.{name}", str(value))
         return cls(spark, f"jdbc:derby:{folder}/data;create=true")
 
-    def read(self, table: Table) -> DataFrame:
-        """Scan a table in ranges of its first integer column, one connection for each."""
-        column = next(name for name, kind in table.types.items() if kind in ("bigint", "int"))
-        low, high = self._first_row(f"SELECT MIN({quoted([column])}), MAX({quoted([column])}) FROM {table.name}")
-        reader = self.spark.read.format("jdbc").options(url=self.url, dbtable=table.name, fetchsize=10_000)
-        if low is not None:
-            reader = reader.options(
-                partitionColumn=column, lowerBound=low, upperBound=high, numPartitions=self.connections
-            )
-        return table.conform(reader.options(**self.properties).load())
+    def close(self) -> None:
+        """Shut down a database that was made for a trial run. Derby confirms that with an exception."""
+        if self._is_trial:
+            with suppress(Py4JJavaError, PySparkException):
+                Database(self.spark, self.url.replace(";create=true", ";shutdown=true")).execute()
+
+    def read(self, table: Table, condition: str = "1 = 1") -> DataFrame:
+        """Scan a table through several connections, in ranges that hold about equally many rows.
+
+        Args:
+            condition: SQL for the database that selects the rows.
+        """
+        numbers = [name for name, kind in table.types.items() if kind in ("bigint", "int", "double")]
+        column = quoted([unit(table) or next((name for name in numbers if "revenue" in name), numbers[0])])
+        filled = f"FROM {table.name} WHERE {column} IS NOT NULL AND {condition}"
+        step = max(1, -(-int(self._column(f"SELECT COUNT(*) {filled}")[0]) // self.connections))
+        numbered = f"SELECT v, ROW_NUMBER() OVER () AS n FROM (SELECT {column} AS v {filled} ORDER BY 1) sorted"
+        quantiles = self._column(f"SELECT v FROM ({numbered}) numbered WHERE n > 1 AND MOD(n - 1, {step}) = 0")
+        ranges = ["1 = 1"]
+        if cuts := sorted(set(quantiles), key=Decimal):
+            inner = [f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(cuts)]
+            ranges = [f"({column} < {cuts[0]} OR {column} IS NULL)", *inner, f"{column} >= {cuts[-1]}"]
+        predicates, options = [f"{it} AND {condition}" for it in ranges], {"fetchsize": "10000", **self.properties}
+        return table.conform(self.spark.read.jdbc(self.url, table.name, predicates=predicates, properties=options))
+
+    def read_around(self, table: Table, rows: DataFrame) -> DataFrame:
+        """The stored rows from the lowest to the highest id that occurs in ``rows``, found through the primary key."""
+        low, high = rows.agg(F.min(table.id), F.max(table.id)).first()
+        return self.read(table, "1 = 0" if low is None else f"{quoted(table.key)} BETWEEN {low} AND {high}")
 
     def replace(self, contents: Mapping[Table, DataFrame], batch_size: int) -> None:
         """Create the tables that are absent and give all of them these rows, dimensions first.
 
-        Executors fill load tables, which the database then swaps in under its own constraints, in
-        one transaction if it has any. A stop at any point leaves the old rows or the new ones.
+        A stored table is compared with them in Spark, and only the keys or files that differ are sent.
+        Tables without either, and those of a database that cannot change single rows, are sent whole.
+        """
+        stored = [table for table in contents if self.dialect.transactional and unit(table) and self.has(table)]
+        with Scratch(self.spark) as scratch:
+
+            def differing_units(table: Table) -> DataFrame:
+                differences = differing_rows(table, contents[table], self.read(table))
+                return scratch.keep(differences.select(unit(table)).distinct())
+
+            loads = dict(contents)
+            for table, units in for_each(self.spark, differing_units, stored).items():
+                loads[table] = scratch.keep(matching(contents[table], units))
+                loads[removals(table)] = units.join(loads[table], unit(table), "left_anti") if table.key else units
+            self._send(loads, list(contents), stored, batch_size)
+
+    def merge(self, contents: Mapping[Table, DataFrame], batch_size: int) -> None:
+        """Add the rows, in place of the stored ones with their keys or file numbers. All others stay untouched."""
+        stored = [table for table in contents if self.has(table)]
+        files = {removals(table): contents[table].select(unit(table)).distinct() for table in stored if not table.key}
+        self._send({**contents, **files}, list(contents), stored, batch_size)
+
+    def _send(
+        self, loads: Mapping[Table, DataFrame], tables: list[Table], patched: Collection[Table], batch_size: int
+    ) -> None:
+        """Executors fill load tables, which the database then takes in under its own constraints.
+
+        That is one transaction if it has any, so a stop at any point leaves the old rows or the new ones.
         """
-        tables = sorted(contents, key=lambda table: bool(table.references))
-        for table in tables:
+        for table in loads:
             self._new_load_table(table)
-        for_each(self.spark, lambda table: self._fill(table, contents[table], batch_size), tables)
-        absent = [table for table in tables if not self.has(table)]
-        self.execute(*self.dialect.swap(tables, absent))
-        for table in tables:
+        for_each(self.spark, lambda table: self._fill(table, loads[table], batch_size), loads)
+        tables = sorted(tables, key=lambda table: bool(table.references))
+        whole = [table for table in tables if table not in patched]
+        patches = self.dialect.patch([it for it in tables if it in patched], [it for it in patched if removals(it) in loads])
+        self.execute(*patches, *self.dialect.swap(whole, [table for table in whole if not self.has(table)]))
+        for table in loads:
             self._drop_load_table(table)
 
     def _drop_load_table(self, table: Table) -> None:
@@ -125,7 +185,7 @@ class Database:
             options["isolationLevel"] = "NONE"
         for _ in range(LOAD_ATTEMPTS):
             shares.write.jdbc(self.url, load_name(table), "append", options)
-            (stored,) = self._first_row(f"SELECT COUNT(*) FROM {load_name(table)}")
+            (stored,) = self._column(f"SELECT COUNT(*) FROM {load_name(table)}")
             if int(stored) == expected:
                 return
             self._new_load_table(table)
@@ -135,12 +195,12 @@ class Database:
         return self._exists(table.name)
 
     def _exists(self, table_name: str) -> bool:
+        """Ask the catalogue, so that no other error can pass for the table's absence."""
         with self._connection() as connection:
-            try:
-                connection.createStatement().executeQuery(f"SELECT 1 FROM {table_name} WHERE 1 = 0").close()
-            except (Py4JJavaError, PySparkException):
-                return False
-        return True
+            catalogue = connection.getMetaData()
+            name = table_name.upper() if catalogue.storesUpperCaseIdentifiers() else table_name
+            found = catalogue.getTables(connection.getCatalog(), connection.getSchema(), name, None)
+            return name in [found.getString("TABLE_NAME") for _ in iter(found.next, False)]
 
     def execute(self, *statements: str) -> None:
         """Run statements, as one transaction if the database has transactions."""
@@ -159,11 +219,10 @@ class Database:
                 connection.rollback()
                 raise
 
-    def _first_row(self, query: str) -> list[str | None]:
+    def _column(self, query: str) -> list[str]:
         with self._connection() as connection:
             result = connection.createStatement().executeQuery(query)
-            result.next()
-            return [result.getString(index + 1) for index in range(result.getMetaData().getColumnCount())]
+            return [result.getString(1) for _ in iter(result.next, False)]
 
     @contextmanager
     def _connection(self) -> Iterator:

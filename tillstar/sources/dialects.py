@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Iterable, Sequence
+from functools import cache
 
 from tillstar.tables import Table
 
@@ -21,6 +22,22 @@ def _primary_key(table: Table) -> list[str]:
     return [name for name in table.key if name.endswith("_id")]
 
 
+def unit(table: Table) -> str | None:
+    """The column by which parts of a table are replaced: its primary key, or the file number of staged rows."""
+    return next((name for name in (*_primary_key(table), "file_id") if name in table.columns), None)
+
+
+@cache
+def removals(table: Table) -> Table:
+    """The table whose load table names the units to be deleted."""
+    return Table(f"{table.name}_gone", {unit(table): "bigint"})
+
+
+def _delete(table: Table) -> str:
+    column = quoted([unit(table)])
+    return f"DELETE FROM {table.name} WHERE {column} IN (SELECT {column} FROM {load_name(removals(table))})"
+
+
 def _copy(table: Table) -> str:
     return f"INSERT INTO {table.name} ({quoted(table.columns)}) SELECT {quoted(table.columns)} FROM {load_name(table)}"
 
@@ -28,6 +45,7 @@ def _copy(table: Table) -> str:
 class Dialect:
     """Standard SQL with transactions and constraints, as PostgreSQL speaks it."""
 
+    kind = "relational"
     transactional = True
     types = {"string": "TEXT", "int": "INTEGER", "double": "DOUBLE PRECISION"}
 
@@ -73,10 +91,33 @@ class Dialect:
             statements += [*self.adopt(table), *self.constrain(table)] if table in absent else [_copy(table)]
         return statements
 
+    def loaded_value(self, table: Table, name: str) -> str:
+        return f"n.{quoted([name])}"
+
+    def _merge(self, table: Table) -> str:
+        key, values = quoted([unit(table)]), {name: self.loaded_value(table, name) for name in table.columns}
+        changes = ", ".join(f"{quoted([name])} = {values[name]}" for name in table.attributes)
+        return (
+            f"MERGE INTO {table.name} t USING {load_name(table)} n ON t.{key} = n.{key}"
+            f" WHEN MATCHED THEN UPDATE SET {changes}"
+            f" WHEN NOT MATCHED THEN INSERT ({quoted(values)}) VALUES ({', '.join(values.values())})"
+        )
+
+    def patch(self, tables: Sequence[Table], shrinking: Collection[Table]) -> list[str]:
+        """Statements that merge load tables into the tables, listed dimensions first, and touch no other row.
+
+        The ``shrinking`` ones also lose their ``removals``: before the new rows if they have no key to merge by.
+        """
+        statements = []
+        for table in tables:
+            statements += [self._merge(table)] if _primary_key(table) else [_delete(table), _copy(table)]
+        return statements + [_delete(table) for table in reversed(tables) if table in shrinking and _primary_key(table)]
+
 
 class Derby(Dialect):
     """The embedded database that ships with Spark."""
 
+    kind = "embedded"
     types = Dialect.types | {"string": "CLOB"}
 
     def column_type(self, table: Table, name: str) -> str:
@@ -88,6 +129,10 @@ class Derby(Dialect):
         # Spark sends a null text as a CLOB, which a VARCHAR column refuses.
         return "CLOB" if name in table.widths else self.column_type(table, name)
 
+    def loaded_value(self, table: Table, name: str) -> str:
+        value = super().loaded_value(table, name)
+        return f"CAST({value} AS {self.column_type(table, name)})" if name in table.widths else value
+
     def adopt(self, table: Table) -> list[str]:
         if table.widths:
             return [self.create(table), _copy(table)]
@@ -101,6 +146,7 @@ class Derby(Dialect):
 class ClickHouse(Dialect):
     """A columnar database: tables are sorted, have no constraints and are swapped whole."""
 
+    kind = "columnar"
     transactional = False
     types = {"string": "String", "int": "Int32", "bigint": "Int64", "double": "Float64", "date": "Date32"}
 

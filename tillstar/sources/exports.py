@@ -1,24 +1,30 @@
 """Read the CSV files that the tills export.
 
 Whether a file may be loaded depends on its own header, and one file may mix LF with CRLF, neither of
-which ``spark.read.csv`` can express; with quoted line breaks it cannot split a file either. So files
-are first cut into records, and Spark's CSV parser then reads each record with the fixed all-text schema.
-
-An ordinary export of about a thousand records is cut in one piece, without a shuffle. A large file is
-read line by line by many tasks, and the lines of a quoted field are joined again.
+which ``spark.read.csv`` can express; with quoted line breaks it cannot split a file either. So tasks
+stream byte ranges of the files through the standard ``csv`` parser. A range reads the records that begin
+in it, for which it must only know whether its first line begins inside quotes. No text is shuffled.
 """
 
 from __future__ import annotations
 
+import csv
+import io
+import math
 import re
+from collections.abc import Iterator
+from itertools import chain
+from typing import BinaryIO
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.keys import file_number
+from tillstar.operators.batches import Batches, Columns, map_batches, map_partitions
 from tillstar.operators.frames import union_all
 from tillstar.operators.joins import lookup
-from tillstar.operators.ranking import running_totals
+from tillstar.sources.files import file_system
 from tillstar.sources.scratch import Keep
 from tillstar.tables import EXPORT_COLUMNS
 
@@ -26,157 +32,164 @@ OK = "ok"
 SKIPPED = "skipped"
 EMPTY = "empty"
 BAD_HEADER = "bad_header"
+UNTERMINATED = "unterminated"
+"""A quote is never closed, or a field or a line goes on beyond ``LONGEST_FIELD``. Nothing loads from such a file."""
+
+LONGEST_FIELD = 2**25
 
-EXPORT_GLOB = "*.[cC][sS][vV]"
+RANGE_BYTES = 2**24
+"""The part of a file that one task reads. It has no effect on the result."""
 
-WHOLE_FILE_BYTES = 16 * 2**20
-"""The largest file that one task takes in as a whole."""
+_TASK_BYTES = 2**26
+_OPENING_BYTES = 2**16
+_BUFFER_BYTES = 2**20
+_FILE = ("file_name", "arrived_at")
+# The parser would end a record at a CR without an LF, so a surrogate, which no text holds, stands in for it.
+_LONE_CR, _STAND_IN = re.compile(r"\r(?!\n)"), "\udc0d"
 
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_RECORD_SCHEMA = ", ".join(f"{name} string" for name in EXPORT_COLUMNS)
-_CSV_OPTIONS = {"quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"', "mode": "PERMISSIVE"}
-# Spark's parser takes this noncharacter for the end of its input.
-_PARSER_SENTINEL = "￿"
 
-_EXPORT_NAME = r"\.[cC][sS][vV]\z"
-_EMPTY_LINES = r"\A(?:\r?\n)*+"
-_HEADER = _EMPTY_LINES + ",".join(f'(?:{name}|"{name}")' for name in EXPORT_COLUMNS) + r"(?:\r?\n|\z)"
-_FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
-# Quotes that touch neither end of a field, as in 5" leash, open and close nothing.
-_INNER_QUOTES = r'(?<=[^,"])"++(?=[^,\r])'
+def is_export(file_name: Column) -> Column:
+    return file_name.rlike(r"\.[cC][sS][vV]\z")
 
 
-def _as_files(listing: DataFrame) -> DataFrame:
-    return listing.select(
-        "path",
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("modificationTime").alias("arrived_at"),
-        F.col("length").alias("size"),
-        F.col("content").cast("string"),
-    )
+class _Records:
+    """The records of the lines that begin from ``start`` up to ``end``. An empty line is a record without fields."""
 
+    def __init__(self, stream: BinaryIO, start: int = 0, end: float = math.inf, in_quotes: bool = False):
+        stream.seek(max(0, start - 1))
+        self.position = start and start - 1 + len(stream.readline(LONGEST_FIELD))
+        self.ended_in_quotes = self._lines_ended = self._stood_in = False
+        csv.field_size_limit(LONGEST_FIELD)
+        self._parser = csv.reader(chain(['"\n'] * in_quotes, self._lines(stream, end)))
 
-def _leave_large_unread(files: DataFrame) -> DataFrame:
-    is_large = F.col("size") > WHOLE_FILE_BYTES
-    return union_all([files.where(~is_large), files.where(is_large).drop("content")])
+    def _lines(self, stream: BinaryIO, end: float) -> Iterator[str]:
+        while self.position < end and (line := stream.readline(LONGEST_FIELD + 1)):
+            if len(line) > LONGEST_FIELD:
+                raise csv.Error("the line does not end")
+            self.position += len(line)
+            text = line.decode(errors="replace")
+            if "\r" in text.removesuffix("\r\n"):
+                text, self._stood_in = _LONE_CR.sub(_STAND_IN, text), True
+            yield text
+        self._lines_ended = True
 
+    def __iter__(self) -> _Records:
+        return self
 
-def read_files(spark: SparkSession, folder: str, pattern: str = EXPORT_GLOB) -> DataFrame:
-    """One row per file: path, file_name, arrived_at, size, content. Spark lists no hidden or zero-byte files."""
-    reader = spark.read.format("binaryFile").schema(_FILE_SCHEMA).option("pathGlobFilter", pattern)
-    return _as_files(reader.load(str(folder)))
+    def __next__(self) -> list[str]:
+        self._stood_in = False
+        fields = next(self._parser)
+        self.ended_in_quotes = self._lines_ended
+        return [field.replace(_STAND_IN, "\r") for field in fields] if self._stood_in else fields
 
 
-def read_exports(spark: SparkSession, folder: str, pattern: str = EXPORT_GLOB) -> DataFrame:
-    """``read_files`` for ``read_records``: the content of large files is left unread and is null."""
-    return _leave_large_unread(read_files(spark, folder, pattern))
+def _open(location: str) -> BinaryIO:
+    system, path = file_system(location)
+    return io.BufferedReader(system.open_input_file(path), _BUFFER_BYTES)
 
 
-def stream_exports(spark: SparkSession, folder: str, **options: str | int) -> DataFrame:
-    """``read_exports`` as a stream, which delivers each file in one batch."""
-    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA).options(pathGlobFilter=EXPORT_GLOB, **options)
-    return _leave_large_unread(_as_files(reader.load(str(folder))))
+def _ends_in_quotes(part: dict, begins_in_quotes: bool) -> bool:
+    with _open(part["path"]) as stream:
+        records = _Records(stream, part["start"], part["end"], begins_in_quotes)
+        try:
+            return any(records.ended_in_quotes for _ in records)
+        except csv.Error:
+            return True
 
 
-def file_status(file_name: Column, content: Column) -> Column:
-    """Only a ``.csv`` file that begins with the exact header is ``ok``; nothing loads from the others."""
-    return (
-        F.when(~file_name.rlike(_EXPORT_NAME), SKIPPED)
-        .when(content.rlike(_HEADER), OK)
-        .when(content.rlike(_EMPTY_LINES + r"\z"), EMPTY)
-        .when(content.isNotNull(), BAD_HEADER)
-    )
+def _both_outcomes(batch: pa.RecordBatch) -> Columns:
+    outcomes = [[_ends_in_quotes(part, False), _ends_in_quotes(part, True)] for part in batch.to_pylist()]
+    return batch["path"], batch["start"], outcomes
 
 
-def split_records(files: DataFrame) -> DataFrame:
-    """Replace each file's ``content`` by its ``file_id``, its ``status`` and a row per ``record`` after the header.
+def _ranges(exports: DataFrame, tasks: int) -> DataFrame:
+    """Each file's ranges, with ``in_quotes``: the state in which the ranges before it leave the parser.
 
-    A file without such records, or one that may not be loaded, has one row with a null record.
+    Every range but the last of its file is tried from both states. Only these two bits per range meet.
     """
-    name, content = F.col("file_name"), F.col("content")
-    checked = files.withColumns({"file_id": file_number(name), "status": file_status(name, content)})
-    records = F.slice(F.regexp_extract_all(content, F.lit(_RECORD), 0), 2, F.octet_length(content))
-    return checked.withColumn("record", F.explode_outer(F.when(F.col("status") == OK, records))).drop("content")
-
-
-def _counted_lines(files: DataFrame, keep: Keep) -> DataFrame:
-    """Each ``line`` of the files, with how many lines of its file so far are filled and have an unpaired quote."""
-    paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", row.path) for row in files.select("path").collect()]
-    quotes = F.regexp_count(F.regexp_replace("value", _INNER_QUOTES, ""), F.lit('"'))
-    lines = files.sparkSession.read.text(paths, lineSep="\n").select(
-        F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
-        F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("row")).alias("place"),
-        F.col("value").alias("line"),
-        (quotes % 2).alias("unpaired"),
-    )
-    counts = {"filled_so_far": (~F.col("line").isin("", "\r")).cast("int"), "unpaired_so_far": F.col("unpaired")}
-    return running_totals(lines, [F.col("place")], counts, ["file_name"], keep)
-
-
-def _split_large_files(files: DataFrame, keep: Keep) -> DataFrame:
-    """``split_records`` for files that no task could hold. Only the lines of one record ever meet."""
-    lines = keep(_counted_lines(files, keep))
-    is_blank = F.col("line").isin("", "\r")
-    headers = lines.where((F.col("filled_so_far") == 1) & ~is_blank).select("file_name", "line")
-    beginning = F.concat_ws("", "line", F.lit("\n"))
-    judged = files.join(headers, "file_name", "left").withColumn("status", file_status(F.col("file_name"), beginning))
-    judged = keep(judged.drop("line"))
-
-    # A record of several lines runs from one unpaired quote to the next.
-    body = lines.where("filled_so_far > 1")
-    is_part = F.expr("unpaired = 1 or unpaired_so_far % 2 = 1")
-    rejoined = (
-        body.where(is_part)
-        .groupBy("file_name", F.expr("(unpaired_so_far - 1) div 2"))
-        .agg(F.array_join(F.sort_array(F.collect_list(F.struct("place", "line")))["line"], "\n").alias("line"))
-    )
-    records = union_all(
-        rows.select("file_name", F.regexp_replace("line", r"\r\z", "").alias("record"))
-        for rows in (body.where(~is_part & ~is_blank), rejoined)
-    )
-    loadable = judged.where(F.col("status") == OK).drop("record")
-    return union_all([judged, keep(lookup(records, loadable, ["file_name"], spread_by=["record"], hot_in=lines))])
+    first = exports.selectExpr("*", "0L as start", "false as in_quotes")
+    longer = exports.where(F.col("size") > RANGE_BYTES)
+    earlier = longer.selectExpr("path", f"explode(sequence(0L, size - {RANGE_BYTES + 1}, {RANGE_BYTES})) as start")
+    earlier = earlier.withColumn("end", F.col("start") + RANGE_BYTES).repartition(tasks, "path", "start")
+    tried = map_batches(earlier, _both_outcomes, "path string, start bigint, outcomes array<boolean>")
+    carried = """aggregate(sort_array(collect_list((start, outcomes))).outcomes, array(if(true, false, null)),
+        (states, outcomes) -> array_append(states, outcomes[int(element_at(states, -1))])) as states"""
+    later = longer.join(tried.groupBy("path").agg(F.expr(carried)), "path")
+    later = later.select(*exports.columns, F.posexplode("states").alias("start", "in_quotes")).where("start > 0")
+    ranges = first.unionByName(later.withColumn("start", F.col("start").cast("bigint") * RANGE_BYTES))
+    return ranges.withColumn("end", F.col("start") + RANGE_BYTES).repartition(tasks, "path", "start")
+
+
+def _header_status(stream: BinaryIO) -> tuple[str, int]:
+    """What the first record says about the file, and where that record ends."""
+    records = _Records(stream)
+    try:
+        header = next(filter(None, records), None)
+    except csv.Error:
+        return BAD_HEADER, 0
+    is_exact = header == list(EXPORT_COLUMNS) and not records.ended_in_quotes
+    return OK if is_exact else BAD_HEADER if header else EMPTY, records.position
+
+
+def _read_range(part: dict) -> Iterator[tuple[str, list]]:
+    """A status with some records at a time. The first range of a file also yields one None, for the file itself."""
+    with _open(part["path"]) as stream:
+        status, header_end = _header_status(stream)
+        if part["start"] == 0:
+            yield status, [None]
+        if status != OK:
+            return
+        in_quotes = part["in_quotes"] and part["start"] > header_end
+        records = _Records(stream, max(part["start"], header_end), in_quotes=in_quotes)
+        try:
+            if in_quotes:
+                next(records)
+            while records.position < min(part["end"], part["size"]):
+                found, until = [], min(part["end"], part["size"], records.position + _BUFFER_BYTES)
+                while records.position < until:
+                    found.append(next(records))
+                yield OK, list(filter(None, found))
+        except csv.Error:
+            yield UNTERMINATED, [None]
+        if records.ended_in_quotes:
+            yield UNTERMINATED, [None]
+
+
+def _read_ranges(batches: Batches) -> Iterator[Columns]:
+    for batch in batches:
+        for row, part in enumerate(batch.to_pylist()):
+            for status, records in _read_range(part):
+                constants = *(batch[name][row] for name in _FILE), status
+                yield *(pa.repeat(value, len(records)) for value in constants), records
 
 
 def read_records(files: DataFrame, keep: Keep) -> DataFrame:
-    """``split_records`` for the files of ``read_exports``, stored, so that later steps open no file again."""
-    records = keep(split_records(files))
-    large = records.where("status is null")
-    if large.isEmpty():
-        return records
-    return union_all([records.where("status is not null"), _split_large_files(large, keep)])
-
-
-def _raw_fields(record: Column) -> Column:
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-
-
-def _unquoted(field: Column) -> Column:
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.nullif(F.when(field.startswith('"'), inner).otherwise(field), F.lit(""))
+    """The stored ``file_name``, ``arrived_at``, ``file_id``, ``status`` and ``fields`` of the listed files' records.
 
+    Every file has one row without fields. Only a ``.csv`` file that begins with the exact header and
+    closes all its quotes is ``ok``, and has a further row for each record after the header. A quote
+    anywhere but at the start of a field, as in ``leash 5"``, is an ordinary character.
+    """
+    files = keep(files)
+    exports = files.where(is_export(F.col("file_name")))
+    (work,) = exports.agg(F.sum(F.col("size") + _OPENING_BYTES)).first()
+    tasks = max(files.sparkSession.sparkContext.defaultParallelism, (work or 0) // _TASK_BYTES)
+    schema = "file_name string, arrived_at timestamp, status string, fields array<string>"
+    records = keep(map_partitions(_ranges(exports, tasks), _read_ranges, schema))
 
-def field_count(record: Column) -> Column:
-    return F.array_size(_raw_fields(record))
+    broken = records.where(F.col("status") == UNTERMINATED).select(*_FILE, "status")
+    if not broken.isEmpty():
+        names = broken.select("file_name").distinct()
+        records = union_all([lookup(records, names, ["file_name"], ["fields"], "left_anti"), broken.distinct()])
+    skipped = files.where(~is_export(F.col("file_name"))).select(*_FILE, F.lit(SKIPPED).alias("status"))
+    return union_all([records, skipped]).withColumn("file_id", file_number(F.col("file_name")))
 
 
-def with_field(records: DataFrame, name: str) -> DataFrame:
-    """Add one export column to the records without parsing the others."""
-    pattern = rf"\A(?:{_FIELD},){{{EXPORT_COLUMNS.index(name)}}}({_FIELD})"
-    return records.withColumn(name, F.regexp_extract("record", pattern, 1)).withColumn(name, _unquoted(F.col(name)))
+def field(name: str) -> Column:
+    """An export column of a record. Empty fields are null, and short records end in nulls."""
+    return F.expr(f"nullif(get(fields, {EXPORT_COLUMNS.index(name)}), '')")
 
 
 def parse_records(records: DataFrame) -> DataFrame:
-    """The staging rows of the records: ``file_id`` and the export columns.
-
-    Empty fields are null, short records end in nulls and surplus fields are dropped.
-    """
-    record = F.col("record")
-    by_pattern = F.when(record.contains(_PARSER_SENTINEL), F.transform(_raw_fields(record), _unquoted))
-    by_parser = F.when(~record.contains(_PARSER_SENTINEL), F.from_csv(record, F.lit(_RECORD_SCHEMA), _CSV_OPTIONS))
-    parsed = records.where(record.isNotNull()).withColumns({"parsed": by_parser, "fields": by_pattern})
-    return parsed.selectExpr(
-        "file_id",
-        *[f"coalesce(parsed.{name}, get(fields, {index})) as {name}" for index, name in enumerate(EXPORT_COLUMNS)],
-    )
+    """The staging rows of the records: ``file_id`` and the export columns. Surplus fields are dropped."""
+    return records.where("fields is not null").select("file_id", *[field(name).alias(name) for name in EXPORT_COLUMNS])

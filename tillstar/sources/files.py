@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from urllib.parse import quote
 
 from pyarrow import fs
@@ -39,6 +40,10 @@ class Files:
         names = [status.getPath().getName() for status in self._system.listStatus(self._at(name))]
         return [child for child in names if not child.startswith(("_", "."))]
 
+    def size(self, name: str) -> int:
+        """The bytes of a file or of all files under a folder; 0 if there is none."""
+        return self._system.getContentSummary(self._at(name)).getLength() if self.exists(name) else 0
+
     def make_folder(self, name: str) -> None:
         self._system.mkdirs(self._at(name))
 
@@ -75,4 +80,4 @@ def file_system(location: str) -> tuple[fs.FileSystem, str]:
     """For tasks that read or write files themselves: the file system and path behind a qualified location."""
     if location.startswith("file:"):
         return fs.LocalFileSystem(), "/" + location.removeprefix("file:").lstrip("/")
-    return fs.FileSystem.from_uri(quote(location, safe="/:@"))
+    return fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", location), safe="/:@"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from contextlib import AbstractContextManager, closing, nullcontext
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,5 +46,6 @@ def read_table(spark: SparkSession, source: Source, table: Table) -> DataFrame:
     return open_source(spark, source).read(table)
 
 
-def open_database(spark: SparkSession, database: Database | str) -> Database:
-    return database if isinstance(database, Database) else Database.named(spark, database)
+def open_database(spark: SparkSession, database: Database | str) -> AbstractContextManager[Database]:
+    """The database for a ``with`` block. One that the caller has opened stays open."""
+    return nullcontext(database) if isinstance(database, Database) else closing(Database.named(spark, database))

@@ -17,15 +17,16 @@ import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.errors import WarehouseError
+from tillstar.operators.frames import literal_rows
+from tillstar.sources import ranges
 from tillstar.sources.files import Files
 from tillstar.sources.scratch import Scratch
-from tillstar.tables import Table
+from tillstar.tables import BLOCK, Table
 
-BLOCK = "block"
 BATCH = "batch"
 
 FEW_BLOCKS = 4
@@ -51,29 +52,20 @@ def _parts(table: Table, blocks: Blocks) -> list[str]:
     return [f"{_folder(table)}/{BLOCK}={block}" for block in blocks]
 
 
-def blocks_of(table: Table, rows: DataFrame) -> list[int] | None:
-    """The blocks that rows with the table's key fall into: a short list, as blocks are bounded."""
-    if table.block is None:
-        return None
-    return sorted(row[0] for row in rows.selectExpr(table.block).distinct().collect())
+def _distinct(rows: DataFrame, block: Column) -> list[int]:
+    """A short list, as blocks are bounded."""
+    return sorted(row[0] for row in rows.select(block).distinct().collect())
 
 
 def in_few_blocks(table: Table, rows: DataFrame) -> bool:
     """Whether rows with these keys can be written without being gathered. It scans one column."""
-    return len(blocks_of(table, rows) or []) <= FEW_BLOCKS
+    return table.block is None or len(_distinct(rows, F.expr(table.block))) <= FEW_BLOCKS
 
 
-def _laid_out(table: Table, rows: DataFrame, gather: bool) -> DataFrame:
+def _in_blocks(table: Table, rows: DataFrame, gather: bool) -> DataFrame:
     """The rows with their block, in the tasks and the order in which they are stored."""
-    block = [] if table.block is None else [BLOCK]
-    if block:
-        rows = rows.withColumn(BLOCK, F.expr(table.block))
-    if table.order:
-        return rows.orderBy(*block, *[F.asc_nulls_last(name) for name in table.order])
-    if not block:
-        return rows.hint("rebalance") if table.sparse else rows
-    identity = table.key or rows.columns[:2]
-    if gather:
+    rows, identity = rows.withColumn(BLOCK, F.expr(table.block)), table.key or rows.columns[:2]
+    if gather or table.sparse:
         # A rebalance merges small stripes and splits large ones, so files are neither tiny nor huge.
         striped = rows.withColumn("_stripe", F.pmod(F.xxhash64(*identity), F.lit(STRIPES)))
         rows = striped.hint("rebalance", BLOCK, "_stripe").drop("_stripe")
@@ -108,6 +100,11 @@ class Warehouse:
         """Whether the stored table, if there is one, consists of ``by=...`` folders only."""
         return all(name.startswith(f"{by}=") for name in self.files.children(_folder(table)))
 
+    def next_batch(self, table: Table) -> int:
+        """The number after the highest batch of an append-only table."""
+        names = [name for name in self.files.children(_folder(table)) if name.startswith(f"{BATCH}=")]
+        return max((int(name.partition("=")[2]) + 1 for name in names), default=0)
+
     def read(self, table: Table) -> DataFrame:
         if self.files.exists(_PENDING):
             raise WarehouseError(f"an update of {self.root} is unfinished; run the stopped job again")
@@ -115,14 +112,14 @@ class Warehouse:
 
     def _scan(self, table: Table, names: list[str]) -> DataFrame:
         if not names:
-            return self.spark.createDataFrame([], table.schema).limit(0)
+            return literal_rows(self.spark, [], table.schema).limit(0)
         paths = [self.files.location(name) for name in names]
         reader = self.spark.read.schema(table.schema)
         rows = reader.parquet(*paths) if table.format == "parquet" else reader.text(paths)
         return rows if rows.columns == list(table.columns) else rows.selectExpr(*[f"`{c}`" for c in table.columns])
 
-    def stamps(self) -> dict[str, str]:
-        """For each table name, the stamp of the update that last wrote it or vouched for it."""
+    def stamps(self) -> dict:
+        """For each table name, the stamp of the update that last wrote it or vouched for it; and updates' notes."""
         return json.loads(self.files.read_text(_STAMPS)) if self.files.exists(_STAMPS) else {}
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
@@ -155,7 +152,7 @@ class Warehouse:
         manifest = {
             "folder": update.folder,
             "parts": {part: self.files.exists(f"{update.folder}/new/{part}") for part in parts},
-            "stamps": self.stamps() | {table.name: stamp for table in tables},
+            "stamps": self.stamps() | update.notes | {table.name: stamp for table in tables},
         }
         self.files.write_text(f"{update.folder}/manifest.json", json.dumps(manifest))
         self.files.move(f"{update.folder}/manifest.json", _PENDING)
@@ -182,20 +179,54 @@ class Warehouse:
 
 
 class Update:
-    """Tables that are written but not yet published. Threads may write different tables at once."""
+    """Tables that are written but not yet published. Threads may write different tables at once.
+
+    Attributes:
+        notes: small facts about the tables, which are published with them.
+    """
 
     def __init__(self, warehouse: Warehouse, scratch: Scratch):
         self.id = uuid.uuid4().hex
         self.folder = f"_updates/{self.id}"
         self.spark = warehouse.spark
+        self.warehouse = warehouse
         self.keep = scratch.keep
         self.parts: dict[Table, list[str]] = {}
-        self._warehouse = warehouse
+        self.notes: dict = {}
         self._files = warehouse.files
 
     def _new(self, part: str) -> str:
         return f"{self.folder}/new/{part}"
 
+    def note(self, name: str):
+        return (self.warehouse.stamps() | self.notes).get(name)
+
+    def _ranges(self, table: Table) -> ranges.Ranges | None:
+        """The ranges of a sorted table, if it is stored in several and this update has not laid it out anew."""
+        if _folder(table) in self.parts.get(table, []):
+            return None
+        if not (noted := self.note(f"{table.name} ranges")):
+            noted = self.notes[f"{table.name} ranges"] = ranges.measure(self.spark, self._files, _folder(table), table)
+        return noted and ranges.Ranges(*noted)
+
+    def blocks_of(self, table: Table, rows: DataFrame) -> list[int] | None:
+        """The blocks that rows with these keys or sort columns fall into; None if the table goes as a whole."""
+        if table.block:
+            return _distinct(rows, F.expr(table.block))
+        if not table.order or not (layout := self._ranges(table)):
+            return None
+        blocks = _distinct(rows, layout.block(table))
+        return None if any(self._files.size(part) > layout.limit for part in _parts(table, blocks)) else blocks
+
+    def _sorted(self, table: Table, rows: DataFrame, blocks: Blocks) -> DataFrame:
+        order = [F.asc_nulls_last(name) for name in table.order]
+        if blocks is None:
+            self.notes[f"{table.name} ranges"] = None
+            rows = rows.repartitionByRange(*order).withColumn(BLOCK, F.spark_partition_id() + ranges.FIRST)
+        else:
+            rows = rows.withColumn(BLOCK, self._ranges(table).block(table)).repartition(BLOCK)
+        return rows.sortWithinPartitions(BLOCK, *order)
+
     def write(self, table: Table, rows: DataFrame, blocks: Blocks = None, few_blocks: bool = False) -> None:
         """Replace the table, or only the given blocks of it, by ``rows``.
 
@@ -203,19 +234,24 @@ class Update:
             few_blocks: what ``in_few_blocks`` says of the rows' keys, where that is cheap to ask. It
                 saves a shuffle and has no effect on the contents.
         """
-        parts = _parts(table, blocks)
-        few_blocks = few_blocks or (blocks is not None and len(parts) <= FEW_BLOCKS)
-        _laid_out(table, table.conform(rows), gather=not few_blocks).write.save(
+        parts, rows = _parts(table, blocks), table.conform(rows)
+        if table.order:
+            rows = self._sorted(table, rows, blocks)
+        elif table.block:
+            rows = _in_blocks(table, rows, gather=not few_blocks and (blocks is None or len(parts) > FEW_BLOCKS))
+        elif table.sparse:
+            rows = rows.hint("rebalance")
+        rows.write.save(
             self._files.location(self._new(_folder(table))),
             format="parquet" if table.format == "parquet" else "text",
-            partitionBy=BLOCK if table.block else None,
+            partitionBy=BLOCK if table.block or table.order else None,
         )
-        self.parts[table] = parts
+        self.parts[table] = parts if self.warehouse.has(table) else _parts(table, None)
 
     def append(self, table: Table, rows: DataFrame, batch: int) -> None:
         """Add a numbered batch to an append-only table. A batch that comes again replaces itself."""
-        if not self._warehouse.is_divided(table, BATCH):
-            raise WarehouseError(f"{self._warehouse.path(table)} was not built from batches")
+        if not self.warehouse.is_divided(table, BATCH):
+            raise WarehouseError(f"{self.warehouse.path(table)} was not built from batches")
         part = f"{_folder(table)}/{BATCH}={batch}"
         rows = table.conform(rows)
         (rows.hint("rebalance") if table.sparse else rows).write.parquet(self._files.location(self._new(part)))
@@ -226,6 +262,10 @@ class Update:
         for table in tables:
             self.parts.setdefault(table, [])
 
+    def read_published(self, table: Table, blocks: Blocks = None) -> DataFrame:
+        """The table, or some blocks of it, as it was before this update."""
+        return self.warehouse._scan(table, [name for name in _parts(table, blocks) if self._files.exists(name)])
+
     def read(self, table: Table, blocks: Blocks = None) -> DataFrame:
         """The table, or some blocks of it, as it will be once this update is published."""
         whole = _folder(table)
@@ -235,4 +275,4 @@ class Update:
         else:
             parts = _parts(table, blocks)
         names = [self._new(part) if whole in written or part in written else part for part in parts]
-        return self._warehouse._scan(table, [name for name in names if self._files.exists(name)])
+        return self.warehouse._scan(table, [name for name in names if self._files.exists(name)])

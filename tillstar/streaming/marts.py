@@ -1,16 +1,17 @@
 """Keep revenue tables current while sales keep arriving.
 
-The running totals live in Spark's state store. What is written are totals, not increments, so a batch
-that is written twice counts no sale twice.
+The running totals live in a state store on the executors' disks. What is written are totals,
+not increments, so a batch that is written twice counts no sale twice.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.errors import WarehouseError
-from tillstar.operators.totals import sales_totals, with_calendar
+from tillstar.jobs.journal import SALES_JOURNAL
+from tillstar.operators.totals import roll_up, sales_totals, settled
 from tillstar.operators.upsert import upsert
 from tillstar.plans.marts import monthly_figures
 from tillstar.plans.star import Star
@@ -35,11 +36,18 @@ STORE_WEEKS = Table(
 )
 
 
-def _arriving_sales(spark: SparkSession, source: str, pace: Pace) -> DataFrame:
-    """The sales of a table that only gains files. A rewritten block would be counted a second time."""
-    if Warehouse(spark, source).has_blocks(FACT_SALES):
-        raise WarehouseError(f"loads rewrite the sales in {source}; keep its marts current with refresh_marts")
-    return stream_table(spark, source, FACT_SALES, pace)
+def _running_totals(spark: SparkSession, source: str, pace: Pace, *keys: Column) -> tuple[DataFrame, str]:
+    """Sales totals as a stream, and the name of the table that they come from.
+
+    That is the journal of a star which this library keeps, corrections and all, or else a fact table
+    that only gains files.
+    """
+    origin = Warehouse(spark, source)
+    if origin.has(SALES_JOURNAL):
+        return roll_up(stream_table(spark, source, SALES_JOURNAL, pace), *keys), SALES_JOURNAL.name
+    if origin.has_blocks(FACT_SALES):
+        raise WarehouseError(f"loads rewrite the sales in {source}, which have no journal; refresh_marts begins one")
+    return sales_totals(stream_table(spark, source, FACT_SALES, pace), *keys), FACT_SALES.name
 
 
 def stream_report_time(
@@ -48,13 +56,14 @@ def stream_report_time(
     """Keep the time mart current, and return it. It has a row per month, so each batch writes it whole."""
     warehouse = open_target(spark, target)
     warehouse.create([REPORT_TIME])
-    months = sales_totals(with_calendar(_arriving_sales(spark, source, pace)), "year", "month")
+    calendar = F.year("sale_date").alias("year"), F.month("sale_date").alias("month")
+    months, origin = _running_totals(spark, source, pace, *calendar)
 
     def publish(totals: DataFrame, batch: int) -> None:
         with warehouse.update() as update:
-            update.write(REPORT_TIME, monthly_figures(update.keep(totals)))
+            update.write(REPORT_TIME, monthly_figures(settled(update.keep(totals))))
 
-    run_stream(months, warehouse, "report_time", publish, pace, output_mode="complete")
+    run_stream(months, warehouse, f"report_time_from_{origin}", publish, pace, output_mode="complete")
     return warehouse.read(REPORT_TIME)
 
 
@@ -68,14 +77,14 @@ def stream_store_weekly_revenue(
     """
     warehouse = open_target(spark, target)
     warehouse.create([STORE_WEEKS])
-    star = Star.open(spark, source)
-    sales = _arriving_sales(spark, source, pace).dropna(subset=["store_id", "sale_date"])
-    weeks = sales_totals(sales, "store_id", F.trunc("sale_date", "week").alias("week_start"))
+    week = F.trunc("sale_date", "week").alias("week_start")
+    weeks, origin = _running_totals(spark, source, pace, F.col("store_id"), week)
 
     def publish(totals: DataFrame, batch: int) -> None:
         with warehouse.update() as update:
-            named = star.describe(update.keep(totals), DIM_STORE, F.expr("name as store_name"), "country")
-            upsert(update, STORE_WEEKS, named)
+            moved = update.keep(totals).dropna(subset=list(STORE_WEEKS.key))
+            named = Star.open(spark, source).describe(settled(moved), DIM_STORE, F.expr("name as store_name"), "country")
+            upsert(update, STORE_WEEKS, named, replacing=moved.select(*STORE_WEEKS.key))
 
-    run_stream(weeks, warehouse, "store_weekly_revenue", publish, pace, output_mode="update")
+    run_stream(weeks, warehouse, f"store_weekly_revenue_from_{origin}", publish, pace, output_mode="update")
     return warehouse.read(STORE_WEEKS)

@@ -4,12 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillstar.sources.warehouse import Warehouse
 from tillstar.tables import Table
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+"""Keeps state off the heap, which stores times weeks can outgrow. It is used unless the session names another."""
+
+_starting = Lock()
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -39,6 +47,18 @@ def stream_table(spark: SparkSession, source: str, table: Table, pace: Pace) ->
     return spark.readStream.schema(table.schema).options(recursiveFileLookup=True, **pace.options).parquet(pattern)
 
 
+def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """A query copies the session's settings as it starts, so the state store is named only for that moment."""
+    with _starting:
+        if spark.conf.get(STATE_STORE, None):
+            return writer.start()
+        spark.conf.set(STATE_STORE, ON_DISK)
+        try:
+            return writer.start()
+        finally:
+            spark.conf.unset(STATE_STORE)
+
+
 def run_stream(
     rows: DataFrame,
     warehouse: Warehouse,
@@ -49,13 +69,8 @@ def run_stream(
 ) -> None:
     """Run a stream until it has caught up or, with an interval, until it is stopped."""
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    query = (
-        rows.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", warehouse.files.location(f"_streams/{name}"))
-        .foreachBatch(write_batch)
-        .trigger(**trigger)
-        .start()
-    )
+    writer = rows.writeStream.outputMode(output_mode).foreachBatch(write_batch).trigger(**trigger)
+    query = _start(rows.sparkSession, writer.option("checkpointLocation", warehouse.files.location(f"_streams/{name}")))
     try:
         query.awaitTermination()
     finally:

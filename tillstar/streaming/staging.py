@@ -2,38 +2,22 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.concurrency import together
-from tillstar.jobs.staging import LOAD_LOG, parse_delivery, warn_of_bad_headers
-from tillstar.sources.archive import restore_exports, restored_name
-from tillstar.sources.exports import OK, read_records, stream_exports
+from tillstar.jobs.staging import LOAD_LOG, parse_delivery, warn_of_refused_files
+from tillstar.sources.archive import as_delivered, restore_exports
+from tillstar.sources.exports import OK, is_export, read_records
+from tillstar.sources.listing import stream_listings
 from tillstar.sources.locations import Source, Target, open_target, read_table
-from tillstar.sources.scratch import Keep
+from tillstar.sources.scratch import Scratch
 from tillstar.streaming.runner import UNTIL_CAUGHT_UP, Pace, run_stream
 from tillstar.tables import EXPORT_ARCHIVE, STAGING
 
 
-def _read_each_file_once(files: DataFrame, keep: Keep) -> DataFrame:
-    """``read_records`` for one batch of the stream.
-
-    If a path in the batch has a character such as ``[``, Spark lists all its files repeatedly. Only such
-    a batch pays for the shuffle of their contents that removes the repeats.
-    """
-    records = read_records(files.withColumn("listing", F.monotonically_increasing_id()), keep)
-    listings = records.groupBy("path").agg(F.expr("min(listing) < max(listing) as repeated"))
-    return records if listings.where("repeated").isEmpty() else read_records(files.dropDuplicates(["path"]), keep)
-
-
-def _as_delivered(entries: DataFrame, deliveries: DataFrame) -> DataFrame:
-    known = deliveries.select(
-        restored_name(F.col("file_name")).alias("file_name"), F.struct("file_name", "arrived_at").alias("delivery")
-    )
-    recorded = {name: F.coalesce(f"delivery.{name}", name) for name in ("file_name", "arrived_at")}
-    return entries.join(known, "file_name", "left").withColumns(recorded)
-
-
 def stream_load_staging(
     spark: SparkSession,
     folder: str,
@@ -43,8 +27,9 @@ def stream_load_staging(
 ) -> DataFrame:
     """Watch a folder and append each CSV export to staging exactly once. Returns the log of loaded files.
 
-    A batch's rows and log entries are published together, in folders named by the batch. A file with
-    a wrong header is logged as such in ``load_log`` and does not stop the stream.
+    A file is new if ``load_log`` lacks its name, and its rows and its entry there are published together.
+    One that cannot be loaded is logged with the reason and does not stop the stream. Files must appear
+    whole; one that is still without a byte is left for later.
 
     Args:
         deliveries: ``file_name`` and ``arrived_at``, for files whose modification time is not their arrival.
@@ -52,26 +37,31 @@ def stream_load_staging(
     warehouse = open_target(spark, target)
     warehouse.create([STAGING, LOAD_LOG])
 
-    def load(files: DataFrame, batch: int) -> None:
+    def load(files: DataFrame) -> None:
+        batch = warehouse.next_batch(LOAD_LOG)
         with warehouse.update() as update:
-            rows, entries = parse_delivery(_read_each_file_once(files, update.keep))
-            entries = entries if deliveries is None else _as_delivered(entries, deliveries)
+            rows, entries = parse_delivery(read_records(files, update.keep))
             together(
                 spark,
                 lambda: update.append(STAGING, rows, batch),
                 lambda: update.append(LOAD_LOG, entries, batch),
-                lambda: warn_of_bad_headers(entries),
+                lambda: warn_of_refused_files(entries),
             )
 
-    run_stream(stream_exports(spark, folder, **pace.options), warehouse, "load_staging", load, pace)
+    def load_new(listing: DataFrame, _: int) -> None:
+        exports = listing.where(is_export(F.col("file_name")) & (F.col("size") > 0))
+        exports = exports if deliveries is None else as_delivered(exports, deliveries)
+        with Scratch(spark) as scratch:
+            new = scratch.keep(exports.join(warehouse.read(LOAD_LOG), "file_name", "left_anti"))
+            parts = math.ceil(new.count() / pace.files_per_batch)
+            for part in range(parts):
+                load(new.where(F.pmod(F.hash("file_name"), F.lit(parts)) == part))
+
+    run_stream(stream_listings(spark, folder), warehouse, "watch_exports", load_new, pace)
     return warehouse.read(LOAD_LOG).where(F.col("status") == OK).drop("status")
 
 
 def stream_archived_files(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
-    """``stream_load_staging`` for the files of an export archive, logged with the times that it records.
-
-    The stream knows a file by its path, so every run restores the archive to the same folder.
-    """
-    warehouse = open_target(spark, target)
-    folder = restore_exports(spark, source, warehouse.files.location("_streams/restored_exports"))
-    return stream_load_staging(spark, folder, warehouse, deliveries=read_table(spark, source, EXPORT_ARCHIVE))
+    """``stream_load_staging`` for the files of an export archive, logged with the names and times that it records."""
+    deliveries = read_table(spark, source, EXPORT_ARCHIVE)
+    return stream_load_staging(spark, restore_exports(spark, source), target, deliveries=deliveries)

@@ -1,18 +1,55 @@
-"""Keep a star current while staged rows keep arriving."""
+"""Keep a star, and the marts behind it, current while staged rows keep arriving."""
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillstar.concurrency import together
+from tillstar.concurrency import for_each, together
+from tillstar.jobs.journal import SALES_JOURNAL
 from tillstar.jobs.merge import merge_table
+from tillstar.jobs.refresh import DERIVED, catch_up, follow_changes
+from tillstar.jobs.seeding import hold_to_rules
 from tillstar.jobs.star import INVALID_ID_ROWS
-from tillstar.plans.staged import DEFAULT_RULES, StarRules, without_valid_id
+from tillstar.operators.frames import labelled
+from tillstar.plans.marts import MARTS, Mart
+from tillstar.plans.shapes import row_id
+from tillstar.plans.staged import DEFAULT_RULES, StarRules, star_table, without_valid_id
 from tillstar.sources.locations import Target, open_target
+from tillstar.sources.warehouse import Update, Warehouse
 from tillstar.streaming.runner import UNTIL_CAUGHT_UP, Pace, run_stream, stream_table
-from tillstar.tables import FACT_SALES, STAGING, STAR
+from tillstar.tables import FACT_SALES, STAGING, STAR, Table
+
+# The columns under which the marts are shown together, with their type and their names in the marts.
+_COMMON_COLUMNS = {
+    "label": ("string", "product_name", "full_name", "store_name", "supplier_name"),
+    "revenue": ("double", "revenue", "total_spent", "total_revenue"),
+    "avg_amount": ("double", "avg_check", "avg_order", "avg_product_price"),
+    "total_sold": ("bigint", "total_sold"),
+    "order_count": ("bigint", "order_count"),
+}
+
+
+def _open_star(spark: SparkSession, target: Target) -> Warehouse:
+    warehouse = open_target(spark, target)
+    if not warehouse.has(FACT_SALES):
+        warehouse.create([SALES_JOURNAL])
+    warehouse.create([*STAR, INVALID_ID_ROWS])
+    return warehouse
+
+
+def _merge_batch(update: Update, staging: DataFrame, batch: int, rules: StarRules) -> None:
+    hold_to_rules(update, rules)
+    rows = update.keep(staging)
+
+    def merge(table: Table) -> None:
+        merge_table(update, table, star_table(rows, table, rules), lowest_wins=True)
+
+    together(
+        update.spark,
+        lambda: for_each(update.spark, merge, STAR),
+        lambda: update.append(INVALID_ID_ROWS, without_valid_id(rows, rules), batch),
+    )
 
 
 def stream_staging_to_star(
@@ -28,17 +65,45 @@ def stream_staging_to_star(
     batch build would. The stored tables are the stream's only state. Dimensions are published before
     the facts. A sale whose dimension row is still missing stays, as that row may yet come.
     """
-    warehouse = open_target(spark, target)
-    warehouse.create([*STAR, INVALID_ID_ROWS])
+    warehouse = _open_star(spark, target)
 
     def merge(staging: DataFrame, batch: int) -> None:
         with warehouse.update() as update:
-            rows = update.keep(staging)
-            together(
-                spark,
-                *[partial(merge_table, update, rows, table, rules, lowest_wins=True) for table in STAR],
-                lambda: update.append(INVALID_ID_ROWS, without_valid_id(rows, rules), batch),
-            )
+            _merge_batch(update, staging, batch, rules)
 
     run_stream(stream_table(spark, source, STAGING, pace), warehouse, "staging_to_star", merge, pace)
     return warehouse.read(FACT_SALES)
+
+
+def _in_common_columns(mart: Mart, rows: DataFrame) -> DataFrame:
+    columns = [
+        next((F.col(own) for own in names if own in rows.columns), F.lit(None)).cast(kind).alias(name)
+        for name, (kind, *names) in _COMMON_COLUMNS.items()
+    ]
+    return rows.select(row_id(mart).alias("row_id"), *columns)
+
+
+def stream_staging_to_marts(
+    spark: SparkSession,
+    source: str,
+    target: Target = None,
+    pace: Pace = UNTIL_CAUGHT_UP,
+    rules: StarRules = DEFAULT_RULES,
+) -> DataFrame:
+    """``stream_staging_to_star`` with the six marts following each batch. Returns the rows of all of them.
+
+    A replaced sale is taken back, and a sale enters a mart once the dimension rows that it needs there
+    have arrived. Star and marts are published together, and only the affected mart rows are worked out.
+    """
+    warehouse = _open_star(spark, target)
+    if warehouse.has_blocks(FACT_SALES):
+        catch_up(warehouse)
+    warehouse.create(DERIVED)
+
+    def merge(staging: DataFrame, batch: int) -> None:
+        with warehouse.update() as update:
+            _merge_batch(update, staging, batch, rules)
+            follow_changes(update)
+
+    run_stream(stream_table(spark, source, STAGING, pace), warehouse, "staging_to_star", merge, pace)
+    return labelled("mart", {mart.name: _in_common_columns(mart, warehouse.read(mart.table)) for mart in MARTS})

@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame
 ID_SPAN = 1000
 """Local ids run from 1 to this number in every export file."""
 
+BLOCK = "block"
+"""The column that a table's folders are named after."""
+
 FILES_PER_BLOCK = 10_000
 MAX_BLOCKS = 4096
 
@@ -29,9 +32,10 @@ class Table:
         columns: SQL type of each column. ``varchar(n)`` is plain text in Spark; its width is
             checked by the audits and enforced in a database.
         key: columns that identify a row.
-        order: sort order of the stored rows, which lets readers skip files on these columns.
-        block: SQL expression over the key that names a row's folder. An upsert rewrites only the
-            folders that it changes. It must have a bounded number of values.
+        order: sort order of the stored rows, which lets readers skip files on these columns. The
+            table's folders are then ranges of this order.
+        block: for a table without an order, an SQL expression that names a row's folder and has a bounded
+            number of values. Either way an upsert rewrites only the folders that it changes.
         references: dimensions that the table points at, through columns named like their keys.
         sparse: it takes a few rows out of many, which are gathered so that not every task writes a file.
         format: ``parquet``, or ``jsonl`` for a single text column with one JSON object per row.
@@ -172,7 +176,7 @@ DIM_PRODUCT = Table(
     block=id_block("product_id"),
 )
 
-# Content keys are spread evenly, so every load would touch every block: these two have none.
+# Content keys say nothing about the file that brought them, so these two are divided by ranges of the key.
 DIM_STORE = Table(
     "dim_store",
     {
@@ -186,6 +190,7 @@ DIM_STORE = Table(
         "email": "varchar(200)",
     },
     key=("store_id",),
+    order=("store_id",),
 )
 
 DIM_SUPPLIER = Table(
@@ -201,6 +206,7 @@ DIM_SUPPLIER = Table(
         "country": "varchar(100)",
     },
     key=("supplier_id",),
+    order=("supplier_id",),
 )
 
 FILE_KEYED = (DIM_CUSTOMER, DIM_SELLER, DIM_PRODUCT)
@@ -249,7 +255,6 @@ REPORT_CUSTOMERS = Table(
     },
     key=("customer_id",),
     order=("country", "customer_id"),
-    block=id_block("customer_id"),
 )
 
 REPORT_TIME = Table(
@@ -300,5 +305,4 @@ REPORT_QUALITY = Table(
     },
     key=("product_id",),
     order=("category", "product_name", "product_id"),
-    block=id_block("product_id"),
 )
