@@ -69,7 +69,7 @@ def doubtful_rows(staging: DataFrame, rules: StarRules) -> DataFrame:
     unreadable = [F.col(name).isNotNull() & read_as(F.col(name), kind).isNull() for name, kind in TYPED_COLUMNS.items()]
     excess = ", ".join(f"octet_length({name}) > {width}" for name, width in WIDTHS.items())
     # The lambda keeps the filter out of the scan's generated method, which would be too long for the JVM to compile.
-    may_be_overlong = F.expr(f"array_contains(array({excess}), true) and exists(array(true), it -> it)")
+    may_be_overlong = F.expr(f"exists(array({excess}), is_longer -> is_longer)")
     return staging.where(reduce(Column.__or__, [rules.global_id().isNull(), *unreadable, may_be_overlong]))
 
 

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.keys import content_key, global_id, wide_key
 from tillstar.functions.parsing import read_as
-from tillstar.operators.survivors import keep_lowest, sort_value
+from tillstar.operators.survivors import keep_lowest
 from tillstar.sources.locations import Source, read_table
 from tillstar.sources.scratch import Keep
 from tillstar.tables import (
@@ -136,10 +137,14 @@ def star_table(staging: DataFrame, table: Table, rules: StarRules = DEFAULT_RULE
 def row_keyed_tables(staging: DataFrame, rules: StarRules, keep: Keep) -> dict[Table, DataFrame]:
     """``star_table`` for the four tables that share the staged row's id, from one scan and one shuffle."""
     tables = (*FILE_KEYED, FACT_SALES)
-    offers = [F.struct(*_typed_attributes(table, rules)).alias(table.entity) for table in tables]
-    typed = rules.prepare(staging).select(rules.global_id().alias("key"), *offers).where("key is not null")
-    values = {table.entity: sort_value([f"{table.entity}.{name}" for name in table.attributes]) for table in tables}
-    lowest = keep(typed.groupBy("key").agg(*[F.min(value).alias(name) for name, value in values.items()]))
+
+    def lowest_row(table: Table) -> Column:
+        # Typing all columns in a projection would generate a method too long for the JVM to compile.
+        fields = [(value.isNull().alias(f"_{index}"), value) for index, value in enumerate(_typed_attributes(table, rules))]
+        return F.min(F.struct(*chain.from_iterable(fields))).alias(table.entity)
+
+    by_id = rules.prepare(staging).groupBy(rules.global_id().alias("key"))
+    lowest = keep(by_id.agg(*map(lowest_row, tables)).where("key is not null"))
     return {
         table: lowest.selectExpr(f"key as {table.id}", *[f"{table.entity}.{name}" for name in table.attributes])
         for table in tables
