@@ -6,8 +6,14 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from tillstar.plans.marts import MARTS
+from tillstar.plans.star import Star
+from tillstar.sources.warehouse import Warehouse
+from tillstar.tables import Table
+
 NO_SHORTCUTS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
@@ -77,6 +83,20 @@ def data_files(folder) -> set[Path]:
     return {path for path in Path(folder).rglob("part-*.parquet")}
 
 
+def assert_marts_equal_a_rebuild(spark, root) -> None:
+    warehouse = Warehouse(spark, root)
+    for mart in MARTS:
+        assert_same_rows(warehouse.read(mart.table), mart.build(Star(warehouse)))
+
+
+def assert_stored_in_order(root: Path, table: Table) -> None:
+    """The whole table is sorted if its files are taken in the order of their paths."""
+    files = sorted(data_files(root / f"{table.name}.parquet"))
+    rows = [row for path in files for row in pq.ParquetFile(path).read().to_pylist()]
+    places = [[(row[name] is None, row[name]) for name in table.order] for row in rows]
+    assert places == sorted(places)
+
+
 class Stop(Exception):
     """Stands in for the end of the process."""
 

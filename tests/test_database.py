@@ -6,17 +6,25 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from tests.samples import sale, staged, write_tables
 from tests.support import Stop, assert_same_rows, fail_on_call, settings, tuples
 from tillstar.errors import ConfigurationError, VerificationError
-from tillstar.jobs.database import REFUSED, require_same_rows, staging_to_database, star_to_database
+from tillstar.jobs.database import (
+    REFUSED,
+    add_load_to_database,
+    database_to_marts,
+    require_same_rows,
+    staging_to_database,
+    star_to_database,
+)
 from tillstar.plans.marts import report_customers
 from tillstar.plans.staged import build_fact_sales
 from tillstar.sources.database import Database
 from tillstar.sources.dialects import dialect_for
 from tillstar.sources.warehouse import Warehouse
-from tillstar.tables import DIM_CUSTOMER, DIM_SELLER, FACT_SALES, REPORT_STORES, STAGING
+from tillstar.tables import DIM_CUSTOMER, DIM_SELLER, FACT_SALES, REPORT_PRODUCTS, REPORT_STORES, STAGING
 
 CUSTOMERS = [{"customer_id": 1, "postal_code": "😀" * 20}, {"customer_id": 2, "postal_code": "9" * 20 + " "}]
 SALES = [sale(1, customer_id=1), sale(2, customer_id=2, store_id=8), sale(3)]
@@ -87,6 +95,67 @@ def test_a_table_is_read_through_several_connections(spark, database):
     assert database.read(DIM_SELLER).rdd.getNumPartitions() == database.connections
 
 
+def test_reads_are_even_although_ids_or_units_are_not(spark, database):
+    products = [(str(it), None, 10**6 if it == 0 else 1, it / 4 if it else None, None, None) for it in range(400)]
+    contents = {DIM_SELLER: sellers(spark, *range(399), 2**60)}
+    contents[REPORT_PRODUCTS] = spark.createDataFrame(products, REPORT_PRODUCTS.schema)
+    database.replace(contents, 1000)
+    for table in contents:
+        sizes = [size for _, size in tuples(database.read(table).groupBy(F.spark_partition_id()).count())]
+        assert sum(sizes) == 400 and max(sizes) <= 51
+
+
+@pytest.fixture
+def sent(monkeypatch) -> dict[str, int]:
+    """How many rows each load table was last filled with."""
+    counts, fill = {}, Database._fill
+
+    def counting(database, table, rows, batch_size):
+        counts[table.name] = rows.count()
+        fill(database, table, rows, batch_size)
+
+    monkeypatch.setattr(Database, "_fill", counting)
+    return counts
+
+
+def test_a_second_copy_sends_only_what_differs(spark, database, sent):
+    database.replace({DIM_SELLER: sellers(spark, *range(100))}, 1000)
+    changed = sellers(spark, *range(2, 101)).union(sellers(spark, 1).fillna("x "))
+    database.replace({DIM_SELLER: changed}, 1000)
+    assert sent == {"dim_seller": 2, "dim_seller_gone": 1}
+    assert_same_rows(database.read(DIM_SELLER), changed)
+
+
+def test_loads_are_added_to_a_database_and_refused_sales_wait_for_their_rows(spark, database, sent, tmp_path):
+    loads = [
+        [staged(1, 1), staged(1, 2, sale_customer_id="3"), staged(1, "x"), staged(2, 1, customer_postal_code="9" * 21)],
+        [staged(1, 1), staged(1, 3)],
+    ]
+    for number, rows in enumerate(loads):
+        add_load_to_database(spark, write_tables(tmp_path / str(number), {STAGING: rows}), tmp_path / "out", database)
+    assert (sent["fact_sales"], sent["dim_customer"], sent["dim_store"]) == (2, 1, 0)
+    assert tuples(database.read(FACT_SALES).select("sale_id")) == [(1001,), (1002,), (1003,)]
+    assert tuples(database.read(STAGING).select("file_id", "id")) == [(1, "1"), (1, "3"), (2, "1")]
+    read = Warehouse(spark, tmp_path / "out").read
+    assert [tuples(read(REFUSED[it]).select(it.id)) for it in (FACT_SALES, DIM_CUSTOMER)] == [[(2001,)], [(2001,)]]
+
+
+def test_a_failed_star_keeps_the_marts_from_being_published(spark, source, database, tmp_path, monkeypatch):
+    marts = Database.embedded(spark, str(tmp_path / "marts"))
+    fail_on_call(monkeypatch, Database, "replace", when=lambda _, contents, size: FACT_SALES in contents)
+    with pytest.raises(Stop):
+        database_to_marts(spark, source, database=database, mart_database=marts)
+    assert not marts.has(REPORT_STORES)
+    assert database_to_marts(spark, database=database, only="star").count() == 6
+    assert database_to_marts(spark, database=database, mart_database=marts, only="mart").count() == 12
+    assert marts.read(REPORT_STORES).count() == 1
+
+
+def test_a_mistyped_name_is_no_database(spark):
+    with pytest.raises(ConfigurationError, match="spark.tillstar.jdbc.stra.url"):
+        Database.named(spark, "stra")
+
+
 def test_a_database_that_cannot_be_reached_is_not_taken_for_an_empty_one(spark, database, tmp_path):
     assert not database.has(FACT_SALES)
     with pytest.raises((Py4JJavaError, PySparkException)):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, settings, tuples
 from tillstar.errors import VerificationError
 from tillstar.mastering.countries import typo_targets
-from tillstar.operators import joins
+from tillstar.operators import joins, pairs
 from tillstar.operators.components import connected_components
 from tillstar.operators.integrity import require_references, require_unique_keys
 from tillstar.operators.joins import lookup, matching, sieve
@@ -38,8 +38,9 @@ def skewed(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_salted_lookup_equals_a_plain_join(spark, no_shortcuts, skewed, how):
-    table = spark.range(5000).selectExpr("id as key", "-id as value")
+@pytest.mark.parametrize("kind", ["bigint", "int"])
+def test_salted_lookup_equals_a_plain_join(spark, no_shortcuts, skewed, how, kind):
+    table = spark.range(5000).selectExpr(f"{kind}(id) as key", "-id as value")
     assert_same_rows(lookup(skewed, table, ["key"], ["id"], how), skewed.join(table, "key", how))
 
 
@@ -132,6 +133,22 @@ def test_a_basket_with_five_billion_pairs_is_not_expanded(spark):
     assert tuples(repeated_pairs(materialize(everything.union(ordinary)))) == [(5, 99_999, 2)]
 
 
+def test_a_huge_basket_over_many_large_ones_adds_no_pairs(spark, monkeypatch):
+    generated, expand = [], pairs._tiled_pairs
+    monkeypatch.setattr(pairs, "_tiled_pairs", lambda *given: generated.append(expand(*given)) or generated[0])
+    items = spark.range(6500).selectExpr("explode(array(-1L, id div 65)) as basket", "id as item")
+    assert tuples(repeated_pairs(materialize(items)).groupBy("baskets").count()) == [(2, 208_000)]
+    assert generated[0].count() == 208_000
+
+
+def test_typos_of_a_very_long_text_are_found_in_linear_space(spark):
+    long = "".join(random.Random(1).choices("abc", k=20_000))
+    typos = [long[:9000] + long[9001:], long + "x", "x" + long[1:]]
+    forms = [(long, 5), ("xx" + long[2:], 1), *[(typo, 1) for typo in typos]]
+    found = typo_targets(spark.createDataFrame(forms, "form string, weight bigint"))
+    assert tuples(found) == sorted((typo, long) for typo in typos)
+
+
 def one_edit_apart(one: str, other: str) -> bool:
     shorter, longer = sorted((one, other), key=len)
     if len(one) == len(other):

@@ -6,10 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, settings
-from tillstar.audits.staging import overlong_values, unreadable_values
+from tillstar.audits.staging import doubtful_rows, overlong_values, unreadable_values
 from tillstar.jobs.marts import star_to_marts
 from tillstar.operators import sketches
 from tillstar.plans import marts, staged
+from tillstar.plans.star import Period
 from tillstar.reports import customers, periods, products, quality, stores, suppliers
 from tillstar.sources.locations import read_table
 from tillstar.tables import STAGING, STAR
@@ -68,6 +69,14 @@ def test_nothing_is_broadcast_beyond_the_threshold_or_joined_without_a_key(spark
     assert not re.search("Broadcast|CartesianProduct|Python", plan(report(spark, shop)))
 
 
+def test_a_period_is_picked_out_by_the_scan(spark, shop, plan):
+    trend = periods.sales_trend(spark, shop, Period("2022-03-01", "2022-04-30"))
+    assert re.search(r"PushedFilters.*sale_date,2022-03-01.*sale_date,2022-04-30", plan(trend, "formatted"))
+    assert {row.month for row in trend.collect()} == {3, 4, None}
+    with pytest.raises(ValueError, match="ends before"):
+        Period("2022-03-01", "2022-02-28")
+
+
 def test_top_lists_are_cut_in_every_task_before_they_meet(spark, shop, plan):
     assert "TakeOrderedAndProject" in plan(customers.top_customers(spark, shop))
     assert re.search(r"WindowGroupLimit.*Partial", plan(products.top_products_by_country(spark, shop)))
@@ -81,8 +90,11 @@ def test_copies_of_a_key_are_reduced_before_the_shuffle(spark, shop, plan):
 def test_typing_the_wide_staging_table_gives_no_method_too_long_to_compile(spark, shop, plan):
     staging = read_table(spark, shop, STAGING)
     frames = [unreadable_values(staging), overlong_values(staging), *[staged.star_table(staging, it) for it in STAR]]
+    frames.append(doubtful_rows(staging, staged.DEFAULT_RULES))
+    staged.row_keyed_tables(staging, staged.DEFAULT_RULES, lambda rows: frames.append(rows) or rows)
+    assert plan(frames[-1]).count("Exchange") == 1
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        for rows in frames:
+        for rows in (it.select("*") for it in frames):
             sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(-?\d+)", plan(rows, "codegen"))]
             assert 0 < min(sizes) and max(sizes) <= LONGEST_COMPILED_METHOD
 

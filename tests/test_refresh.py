@@ -6,12 +6,10 @@ from decimal import Decimal
 import pytest
 
 from tests.samples import sale, staged, write_tables
-from tests.support import Stop, assert_same_rows, data_files, fail_on_call, tuples
+from tests.support import Stop, assert_marts_equal_a_rebuild, data_files, fail_on_call, tuples
 from tillstar.jobs.merge import merge_dimensions, merge_fact_sales
 from tillstar.jobs.refresh import refresh_marts
 from tillstar.jobs.star import INVALID_ID_ROWS
-from tillstar.plans.marts import MARTS
-from tillstar.plans.star import Star
 from tillstar.sources.files import Files
 from tillstar.sources.warehouse import Warehouse
 from tillstar.tables import DIM_CUSTOMER, DIM_PRODUCT, DIM_STORE, DIM_SUPPLIER, FACT_SALES, REPORT_TIME, STAGING
@@ -45,12 +43,6 @@ LOAD = [
 ]
 
 
-def assert_marts_equal_a_rebuild(spark, root):
-    warehouse = Warehouse(spark, root)
-    for mart in MARTS:
-        assert_same_rows(warehouse.read(mart.table), mart.build(Star(warehouse)))
-
-
 @pytest.fixture
 def source(tmp_path):
     return write_tables(tmp_path / "source", {**STAR, STAGING: LOAD})

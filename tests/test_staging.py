@@ -22,10 +22,9 @@ def ids(spark, root):
     return tuples(Warehouse(spark, root).read(STAGING).select("file_id", "id"))
 
 
-@pytest.fixture(params=["whole", "by line"])
+@pytest.fixture(params=["one range", "many ranges"])
 def either_way(request):
-    """Both ways in which a file is cut into records."""
-    if request.param == "by line":
+    if request.param == "many ranges":
         request.getfixturevalue("large_files")
 
 
@@ -54,6 +53,26 @@ def test_a_stray_quote_spoils_no_other_record(spark, tmp_path, either_way):
     assert tuples(rows) == [("1", '5" leash', "x"), ("2", "plain", "y")]
 
 
+@pytest.mark.parametrize("padding", [10, 18_000], ids=["20 KB", "18 MB"])
+def test_a_files_size_decides_neither_its_rows_nor_its_status(spark, tmp_path, padding):
+    def export(third: str) -> str:
+        return "\n".join([HEADER, *[f"{it},{third if it == 3 else 'plain'},{'x' * padding}" for it in range(1, 1001)]])
+
+    # The damage is made up for the test.
+    files = {"(1).csv": export('leash 5"'), "(2).csv": export('"open'), "(3).csv": "\ufeff" + export("plain")}
+    rows = load_staging(spark, write_exports(tmp_path / "in", files), tmp_path / "out")
+    assert tuples(rows.groupBy("file_id", "customer_first_name").count()) == [(1, 'leash 5"', 1), (1, "plain", 999)]
+    log = Warehouse(spark, tmp_path / "out").read(LOAD_LOG).select("file_id", "status", "record_count")
+    assert tuples(log) == [(1, "ok", 1000), (2, "unterminated", 0), (3, "bad_header", 0)]
+
+
+def test_files_with_hidden_names_load_and_empty_ones_are_reported(spark, tmp_path):
+    files = {"_a (1).csv": csv_text([staged(1, 1)]), ".b (2).csv": csv_text([staged(2, 1)]), "c (3).csv": ""}
+    folder = write_exports(tmp_path, files)
+    assert tuples(load_staging(spark, folder).select("file_id")) == [(1,), (2,)]
+    assert tuples(check_csv_files(spark, folder).select("file_id", "status")) == [(1, "ok"), (2, "ok"), (3, "empty")]
+
+
 def test_a_wrong_header_is_reported_and_loads_nothing(spark, tmp_path, caplog):
     files = {"a (1).csv": csv_text([staged(1, 1)]), "b (2).csv": csv_text([staged(2, 1)], HEADER.upper())}
     load_staging(spark, write_exports(tmp_path / "in", files), tmp_path / "out")
@@ -121,6 +140,8 @@ def test_a_reload_replaces_only_the_numbers_that_bring_records(spark, loaded, re
     actions = reload_staging_files(spark, redelivery, loaded, loaded).select("file_id", "action")
     assert tuples(actions) == [(1, "replaced"), (2, "kept"), (3, "kept"), (4, "added"), (50_000, "kept")]
     assert ids(spark, loaded) == RELOADED
+    log = tuples(Warehouse(spark, loaded).read(LOAD_LOG).select("file_id", "record_count"))
+    assert log == [(1, 1), (1, 1), (2, 0), (3, 0), (4, 1), (50_000, 1)]
     assert other_block and data_files(loaded / "staging_sales.parquet" / "block=5") == other_block
 
 

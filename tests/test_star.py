@@ -2,11 +2,19 @@
 
 from datetime import date
 
-import pyarrow.parquet as pq
 import pytest
 
 from tests.samples import CHECKSUM_TWINS, csv_text, staged, write_exports, write_tables
-from tests.support import Stop, assert_matches_sql, assert_same_rows, data_files, fail_on_call, run_sql, tuples
+from tests.support import (
+    Stop,
+    assert_matches_sql,
+    assert_same_rows,
+    assert_stored_in_order,
+    data_files,
+    fail_on_call,
+    run_sql,
+    tuples,
+)
 from tillstar.audits.staging import CONFLICTING_KEYS, OVERLONG_VALUES, check_primary_keys, check_text_lengths
 from tillstar.audits.star import BROKEN_REFERENCES, check_foreign_keys
 from tillstar.errors import VerificationError
@@ -73,6 +81,22 @@ def test_a_star_that_fails_its_checks_is_not_published(spark, source, tmp_path,
     assert data_files(tmp_path / "star") == set()
 
 
+def test_staging_is_scanned_four_times(spark, source):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    class Counting(Warehouse):
+        def read(self, table):
+            return super().read(table).mapInArrow(count, table.schema)
+
+    staging_to_star(spark, Counting(spark, source))
+    assert rows_read.value == 4 * len(ROWS)
+
+
 def test_with_entity_keys_no_sale_is_an_orphan(spark, source, tmp_path):
     staging_to_star_entity_keys(spark, source, tmp_path / "star")
     read = Warehouse(spark, tmp_path / "star").read
@@ -110,11 +134,7 @@ def test_marts_are_stored_whole_and_sorted(spark, awkward, no_shortcuts, tmp_pat
     for mart in MARTS:
         expected = run_sql(f"WITH {sql.MARTS_CTE} FROM {mart.name}", awkward)
         assert_same_rows(Warehouse(spark, tmp_path).read(mart.table), expected)
-        files = sorted(data_files(tmp_path / f"{mart.name}.parquet"))
-        for folder in {path.parent for path in files}:
-            rows = [row for path in files if path.parent == folder for row in pq.ParquetFile(path).read().to_pylist()]
-            places = [[(row[name] is None, row[name]) for name in mart.table.order] for row in rows]
-            assert places == sorted(places)
+        assert_stored_in_order(tmp_path, mart.table)
 
 
 @pytest.fixture

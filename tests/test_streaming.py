@@ -2,22 +2,22 @@
 
 import os
 import random
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 import pytest
 
-from tests.samples import awkward_tables, csv_text, staged, write_exports, write_table
-from tests.support import Stop, assert_matches_sql, assert_same_rows, tuples
+from tests.samples import awkward_tables, csv_text, staged, write_exports, write_table, write_tables
+from tests.support import Stop, assert_marts_equal_a_rebuild, assert_matches_sql, assert_same_rows, tuples
 from tillstar.errors import WarehouseError
 from tillstar.jobs.staging import LOAD_LOG, load_staging, reload_staging_files
-from tillstar.jobs.star import INVALID_ID_ROWS
+from tillstar.jobs.star import INVALID_ID_ROWS, staging_to_star
 from tillstar.plans import sql as plan_sql
 from tillstar.sources.warehouse import Warehouse
 from tillstar.streaming import sql as stream_sql
 from tillstar.streaming.marts import stream_report_time, stream_store_weekly_revenue
 from tillstar.streaming.runner import Pace
 from tillstar.streaming.staging import stream_archived_files, stream_load_staging
-from tillstar.streaming.star import stream_staging_to_star
+from tillstar.streaming.star import stream_staging_to_marts, stream_staging_to_star
 from tillstar.tables import DIM_STORE, EXPORT_ARCHIVE, FACT_SALES, STAGING, STAR
 
 ONE_BY_ONE = Pace(files_per_batch=1)
@@ -65,7 +65,7 @@ def test_revenue_counts_each_sale_once(spark, awkward, tmp_path, monkeypatch, st
 
 
 @pytest.mark.parametrize("stream", [stream_report_time, stream_store_weekly_revenue], ids=["months", "weeks"])
-def test_sales_that_loads_rewrite_are_refused_as_a_stream(spark, awkward, tmp_path, stream):
+def test_rewritten_sales_without_a_journal_are_refused_as_a_stream(spark, awkward, tmp_path, stream):
     Warehouse(spark, tmp_path).replace(FACT_SALES, Warehouse(spark, awkward).read(FACT_SALES))
     with pytest.raises(WarehouseError, match="refresh_marts"):
         stream(spark, tmp_path)
@@ -80,6 +80,40 @@ def test_the_streamed_star_ends_as_the_batch_plans_have_it(spark, awkward, tmp_p
     assert_matches_sql(read(INVALID_ID_ROWS), invalid, awkward)
 
 
+def test_marts_and_revenue_streams_follow_the_streamed_star_through_corrections(spark, tmp_path, monkeypatch):
+    source, star, revenue = tmp_path / "source", tmp_path / "star", tmp_path / "revenue"
+    first = [staged(1, 1, sale_date="3/4/2024", sale_total_price="5"), staged(1, 2, sale_customer_id="3")]
+    # The earlier date makes this the lower version of sale 1001, so March loses its only sale.
+    second = [staged(1, 1, sale_date="1/2/2024", sale_total_price="7"), staged(1, 3, sale_date="1/3/2024")]
+    for number, rows in enumerate([first, second]):
+        write_table(source / "staging_sales.parquet" / f"{number}.parquet", STAGING, rows)
+        if rows is second:
+            stop_after_publishing(monkeypatch)
+            with pytest.raises(Exception, match="Stop"):
+                stream_staging_to_marts(spark, source, star)
+        stream_staging_to_marts(spark, source, star)
+        months, weeks = stream_report_time(spark, star, revenue), stream_store_weekly_revenue(spark, star, revenue)
+
+    assert_marts_equal_a_rebuild(spark, star)
+    assert tuples(months) == [(2024, 1, 7.0, 7.0, 2), (None, None, None, None, 1)]
+    assert tuples(weeks.select("week_start", "revenue", "order_count")) == [(date(2024, 1, 1), 7.0, 2)]
+    assert all("RocksDB" in (stream / "offsets" / "0").read_text() for stream in (revenue / "_streams").iterdir())
+
+
+def test_the_time_mart_follows_a_star_that_is_built_anew(spark, tmp_path):
+    for day in ("3/4/2024", "5/6/2024"):
+        staging_to_star(spark, write_tables(tmp_path / "in", {STAGING: [staged(1, 1, sale_date=day)]}), tmp_path / "star")
+        months = stream_report_time(spark, tmp_path / "star", tmp_path / "revenue")
+    assert tuples(months) == [(2024, 5, None, None, 1)]
+
+
+def test_a_file_with_a_hidden_name_is_streamed_even_if_it_arrives_alone(spark, tmp_path):
+    for name in ("_a (1).csv", ".b (2).csv"):
+        folder = write_exports(tmp_path / "in", {name: csv_text([staged(1, 1)])})
+        log = stream_load_staging(spark, folder, tmp_path / "out")
+    assert tuples(log.select("file_id", "record_count")) == [(1, 1), (2, 1)]
+
+
 def test_each_file_is_appended_once(spark, tmp_path, monkeypatch):
     folder, target = tmp_path / "in", tmp_path / "out"
     first = {"a (1).csv": csv_text([staged(1, 1)] * 2), "[b] (1).csv": csv_text([staged(1, 2)]), "c.csv": "wrong\n1\n"}

@@ -5,9 +5,10 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.support import Stop, data_files, fail_on_call, tuples
+from tests.support import Stop, assert_stored_in_order, data_files, fail_on_call, tuples
 from tillstar.errors import ConfigurationError, WarehouseError
 from tillstar.operators.upsert import apply_changes, compare, upsert
+from tillstar.sources import ranges
 from tillstar.sources.files import Files
 from tillstar.sources.locations import open_target
 from tillstar.sources.scratch import Scratch, materialize, shared_folder
@@ -101,6 +102,18 @@ def test_a_block_that_loses_its_last_row_goes(spark, root):
     assert tuples(Warehouse(spark, root).read(ITEMS)) == [(1, "old"), (2, "old"), (21, None)]
 
 
+def test_a_sorted_table_is_laid_out_anew_once_a_range_has_outgrown_the_others(spark, no_shortcuts, tmp_path, monkeypatch):
+    monkeypatch.setattr(ranges, "SMALLEST_LIMIT", 0)
+    table, warehouse = Table("sorted", ITEMS.columns, key=("key",), order=("key",)), Warehouse(spark, tmp_path)
+    warehouse.replace(table, frame(spark, [(key, None) for key in range(9)]))
+    rewritten = []
+    for keys in (range(100, 3000), [-1], [5000]):
+        with warehouse.update() as update:
+            rewritten.append(upsert(update, table, frame(spark, [(key, "new") for key in keys])))
+        assert_stored_in_order(tmp_path, table)
+    assert rewritten == [[ranges.FIRST + 2], [ranges.FIRST], None] and warehouse.read(table).count() == 2911
+
+
 def test_batches_are_not_appended_to_a_table_in_blocks(spark, root):
     with pytest.raises(WarehouseError, match="batches"), Warehouse(spark, root).update() as update:
         update.append(ITEMS, frame(spark, OLD), batch=0)

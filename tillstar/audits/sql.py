@@ -13,7 +13,6 @@ from tillstar.plans.sql import (
     local_id_sql,
     stacked_sql,
 )
-from tillstar.plans.staged import WIDTHS
 from tillstar.sources.sql import EXPORTS_CTE
 from tillstar.tables import EXPORT_COLUMNS
 
@@ -72,12 +71,25 @@ STAGED_REFERENCE_FINDINGS = stacked_sql(
     for entity, label in (("customer", "customer_email"), ("seller", "seller_email"), ("product", "product_name"))
 )
 
+# The staging columns by the width of their star column, stated apart from the table definitions that they test.
+_WIDTHS = {
+    20: "customer_postal_code seller_postal_code",
+    50: "customer_pet_type product_color product_size store_phone supplier_phone",
+    100: """customer_first_name customer_last_name customer_country customer_pet_name customer_pet_breed
+        seller_first_name seller_last_name seller_country product_category pet_category product_brand product_material
+        store_city store_state store_country supplier_city supplier_country""",
+    200: """customer_email seller_email product_name store_name store_location store_email
+        supplier_name supplier_contact supplier_email""",
+    300: "supplier_address",
+}
+
 TEXT_LENGTHS = stacked_sql(
     f"""
     SELECT '{name}' AS column_name, {width} AS width, max(length({name}))::INTEGER AS max_length,
            count(*) FILTER (length({name}) > {width}) AS too_long_rows, too_long_rows = 0 AS passed
     FROM staging_sales"""
-    for name, width in WIDTHS.items()
+    for width, names in _WIDTHS.items()
+    for name in names.split()
 )
 
 KEY_COLLISIONS = f"WITH {STAGED_STAR_CTE} " + stacked_sql(
