@@ -47,7 +47,7 @@ class Policy:
     """
 
     protected: tuple[str, ...] = ()
-    disclosure: float = 0.95
+    disclosure: float = 0.99
     support: int = 3
     evidence_bits: float = 20
     stem_length: int = 3
