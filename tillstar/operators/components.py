@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from tillstar.operators.joins import lookup
 from tillstar.sources.scratch import Keep, Scratch, materialize
 
+_ORDERED_STEPS = 2
+
 
 def _edges(links: DataFrame, scratch: Scratch) -> DataFrame:
     """Tie the holders of a value to the lowest of them: n - 1 edges where all pairs would be n²."""
@@ -21,11 +23,12 @@ def _edges(links: DataFrame, scratch: Scratch) -> DataFrame:
 def _leaders(edges: DataFrame, step: int) -> DataFrame:
     """For each node, the first among itself and its neighbours in a random order that is new each step.
 
-    The first step goes by the nodes' own order, in which a star around its lowest node falls in at once.
+    The first steps go by the nodes' own order, in which stars around their lowest nodes fall in at once,
+    and then the centres of those that overlap.
     """
     sides = edges.selectExpr("inline(array(struct(node, other), struct(other as node, node as other)))")
     neighbourhoods = sides.selectExpr("node", "explode(array(node, other)) as other")
-    place = F.struct(F.xxhash64("other", F.lit(step)) if step else F.lit(0), "other")
+    place = F.struct(F.xxhash64("other", F.lit(step)) if step >= _ORDERED_STEPS else F.lit(0), "other")
     return neighbourhoods.groupBy("node").agg(F.min(place)["other"].alias("leader"))
 
 
@@ -37,12 +40,29 @@ def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     return both.selectExpr("least(leader, other_leader) as node", "greatest(leader, other_leader) as other").distinct()
 
 
-def components_of_edges(edges: DataFrame, keep: Keep = materialize) -> DataFrame:
-    """Group the nodes of a graph.
+def component_leaders(edges: DataFrame, scratch: Scratch) -> DataFrame:
+    """For each ``node`` that has an edge, a ``leader``: some node of its component, the same for all of it.
 
     Uses randomised contraction (Bögeholz, Brand and Todor, 2020). Each step merges every node into a
     leader among its neighbours, which removes a constant share of them, so a chain of any length
     takes a logarithmic number of steps over ever smaller tables.
+    """
+    steps = []
+    for step in count():
+        steps.append(scratch.keep(_leaders(edges, step)))
+        edges = scratch.keep(_contract(edges, steps[-1]))
+        if edges.isEmpty():
+            break
+
+    labels = steps.pop()
+    for leaders in reversed(steps):
+        followed = lookup(leaders, labels.toDF("leader", "last"), ["leader"], spread_by=["node"], how="left")
+        labels = scratch.keep(followed.selectExpr("node", "coalesce(last, leader) as leader"))
+    return labels
+
+
+def components_of_edges(edges: DataFrame, keep: Keep = materialize) -> DataFrame:
+    """Group the nodes of a graph.
 
     Args:
         edges: ``node`` and ``other`` (bigint), already stored, as they are read several times.
@@ -51,18 +71,7 @@ def components_of_edges(edges: DataFrame, keep: Keep = materialize) -> DataFrame
         ``node``, ``component`` (the lowest node in it) and ``members``, for the nodes that have an edge.
     """
     with Scratch(edges.sparkSession) as scratch:
-        steps = []
-        for step in count():
-            steps.append(scratch.keep(_leaders(edges, step)))
-            edges = scratch.keep(_contract(edges, steps[-1]))
-            if edges.isEmpty():
-                break
-
-        labels = steps.pop()
-        for leaders in reversed(steps):
-            followed = lookup(leaders, labels.toDF("leader", "last"), ["leader"], spread_by=["node"], how="left")
-            labels = scratch.keep(followed.selectExpr("node", "coalesce(last, leader) as leader"))
-
+        labels = component_leaders(edges, scratch)
         groups = labels.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("members"))
         return keep(lookup(labels, scratch.keep(groups), ["leader"], spread_by=["node"]).drop("leader"))
 
