@@ -23,7 +23,7 @@ from tillstar.llm.corpus import ids_and_texts, keep_chosen
 from tillstar.llm.order_minhash import OrderMinHash, labelled
 from tillstar.llm.text import strings, word_hashes
 from tillstar.operators.batches import Batches, Columns, as_columns, map_batches, map_groups
-from tillstar.operators.components import components_of_edges
+from tillstar.operators.components import component_leaders, components_of_edges
 from tillstar.operators.joins import lookup, sieve
 from tillstar.sources.scratch import Scratch
 
@@ -55,10 +55,14 @@ def _list_shingles(method: OrderMinHash, batch: pa.RecordBatch) -> Columns:
 
 
 def _link_tile(method: OrderMinHash, batches: Batches) -> Iterator[Columns]:
+    """Tie each text to the lowest that verified pairs connect it with. Such stars contract faster than chains."""
     tile = pa.Table.from_batches(batches)
-    ids = tile["doc_id"].to_pylist()
-    links = method.links(_sequences(method, tile["words"]), tile["class"].to_numpy())
-    yield as_columns((ids[one], ids[other]) for one, other in links)
+    ids = tile["doc_id"].to_numpy()
+    lowest = ids.copy()
+    for one, other in method.links(_sequences(method, tile["words"]), tile["class"].to_numpy()):
+        low, high = sorted((lowest[one], lowest[other]))
+        lowest[lowest == high] = low
+    yield ids[ids != lowest], lowest[ids != lowest]
 
 
 def _link(seats: DataFrame, words: DataFrame, method: OrderMinHash) -> DataFrame:
@@ -136,7 +140,7 @@ def _links_between_texts(documents: DataFrame, texts: DataFrame, method: OrderMi
     if crowded.isEmpty():
         return within
 
-    so_far = components_of_edges(scratch.keep(within), scratch.keep).select("node", F.col("component").alias("other"))
+    so_far = component_leaders(scratch.keep(within), scratch).select("node", F.col("leader").alias("other"))
     crowded = _able_to_match(crowded, words, method).join(so_far, F.col("doc_id") == F.col("node"), "left")
     crowded = scratch.keep(crowded.selectExpr("bucket", "doc_id", "shingles", "coalesce(other, doc_id) as class"))
     return so_far.union(_link(_seats_across_blocks(crowded, scratch), words, method))
