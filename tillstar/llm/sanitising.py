@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterable
+from collections import Counter
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
 
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from tillstar.llm.corpus import KEY, revise, row_key
 from tillstar.llm.identifiers import IDENTIFIER_KINDS, Span, digits_of, find_identifiers
 from tillstar.llm.text import DIGIT, character_kinds, code_points, runs, span_hashes, strings
-from tillstar.operators.batches import Columns, as_columns, map_batches, supply_package
+from tillstar.operators.batches import Batches, Columns, as_columns, map_batches, map_partitions, supply_package
 from tillstar.operators.joins import lookup, sieve
 from tillstar.sources.scratch import Scratch, materialize
 
@@ -32,6 +33,7 @@ SPAN_KINDS = (*IDENTIFIER_KINDS, NAMED, GENERALISED, REMOVED)
 
 _SPANS = "array<struct<kind: string, start: bigint, end: bigint>>"
 _MARK_WORDS = 2**20
+_TALLIED_TERMS = 2**18
 
 
 @dataclass(frozen=True)
@@ -104,13 +106,25 @@ def _list_terms(policy: Policy, batch: pa.RecordBatch) -> Columns:
     return batch["key"], *as_columns(rows)
 
 
-def _count_terms(policy: Policy, marks: Broadcast, batch: pa.RecordBatch) -> Columns:
+def _marked_terms(policy: Policy, marks: Broadcast, batch: pa.RecordBatch) -> dict[int, int]:
     found = []
     for text in strings(batch["text"]):
         ordered = np.sort(policy.terms(text)[:2], axis=None)
         found += ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]
     terms = np.concatenate(found)
-    return np.unique(terms[_is_marked(marks, terms)], return_counts=True)
+    marked, documents = np.unique(terms[_is_marked(marks, terms)], return_counts=True)
+    return dict(zip(marked.tolist(), documents.tolist()))
+
+
+def _count_terms(policy: Policy, marks: Broadcast, batches: Batches) -> Iterator[Columns]:
+    """The documents with each marked term. A task keeps one tally, and passes it on early only when it is full."""
+    tally = Counter()
+    for batch in batches:
+        tally.update(_marked_terms(policy, marks, batch))
+        if len(tally) >= _TALLIED_TERMS:
+            yield list(tally), list(tally.values())
+            tally.clear()
+    yield list(tally), list(tally.values())
 
 
 def _locate_terms(policy: Policy, marks: Broadcast, batch: pa.RecordBatch) -> Columns:
@@ -147,7 +161,7 @@ def _revealing_terms(texts: DataFrame, mentions: DataFrame, policy: Policy, scra
     )
     pairs = scratch.keep(pairs.where(F.col("varied") & (F.col("together") >= policy.support)))
 
-    counts = map_batches(texts, partial(_count_terms, policy, _marks(pairs)), "term bigint, documents bigint")
+    counts = map_partitions(texts, partial(_count_terms, policy, _marks(pairs)), "term bigint, documents bigint")
     counts = scratch.keep(counts.groupBy("term").agg(F.sum("documents").alias("with_term")))
     content = F.log2(F.lit(texts.count()) / F.col("with_entity"))
     disclosed = content + F.log2(F.col("together") / F.col("with_term"))
