@@ -21,6 +21,8 @@ from tillstar.sources.files import Files
 from tillstar.sources.scratch import new_folder
 
 SLICE_BYTES = 2**21
+TRANSFER_SETTING, TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 7 * 2**20
+"""Spark and Python each hold copies of a batch outside the heap. This size applies unless the session has its own."""
 
 Columns = Sequence
 """Some rows of a result, as one Arrow array, NumPy array or list for each column. Without columns: no rows."""
@@ -70,6 +72,8 @@ def map_partitions(
 ) -> DataFrame:
     """Stream each partition through ``work``, in slices that hold ``slice_bytes`` at most, or one row."""
     supply_package(rows.sparkSession)
+    if rows.sparkSession.conf.get(TRANSFER_SETTING, None) is None:
+        rows.sparkSession.conf.set(TRANSFER_SETTING, TRANSFER_BYTES)
     result = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Batches) -> Batches:
@@ -77,6 +81,9 @@ def map_partitions(
             if len(columns) and len(columns[0]):
                 arrays = [_typed(values, kind) for values, kind in zip(columns, result.types, strict=True)]
                 yield pa.record_batch(arrays, schema=result)
+        # A worker outlives its task, and would otherwise keep the most memory that any task has needed.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 
