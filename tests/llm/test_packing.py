@@ -90,6 +90,14 @@ def test_odd_documents_come_back_whole_from_their_sequences(spark, no_shortcuts,
     assert len(used) <= sum(used.values()) // 64 + 2
 
 
+@pytest.mark.parametrize("text", ["`", "run `make` or ``` then ` alone", "\xa0 plain \u2003 words"])
+def test_a_text_may_hold_the_token_that_divides_words(spark, text):
+    path = tokenizer_file(WORD_VOCABULARY)
+    (piece,) = cut_into_pieces(documents(spark, [(1, text)]), path, 1).collect()
+    expected = Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(piece.ids, "<u4").tolist() == [*expected, 1]
+
+
 def test_one_length_may_hold_most_pieces(spark, no_shortcuts):
     pieces = spark.range(30_000).selectExpr("id as doc_id", "0 as piece", "if(id % 3 = 0, 6L, 2L) as length")
     sequences = pack_pieces(pieces, 10).groupBy("sequence_id").agg(F.sort_array(F.collect_list("offset")).alias("at"))

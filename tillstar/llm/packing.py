@@ -7,6 +7,7 @@ that of the whole corpus, however it is partitioned.
 
 from __future__ import annotations
 
+import os
 from collections import Counter
 from functools import lru_cache
 
@@ -28,6 +29,7 @@ from tillstar.sources.scratch import Scratch
 SEQUENCE_TOKENS = 4096
 
 _WORDS_AT_ONCE = 512
+_DIVIDER = " ` "
 
 
 class _Encoder:
@@ -40,18 +42,24 @@ class _Encoder:
         spaced = " One,  two.\n\n3 \t4 ! ? "
         by_word = [token for word in spaced.split() for token in self._ids(word)]
         self._cache = WordCache(self._encode_words) if by_word == self._ids(spaced) else None
+        self._divider = self._ids(_DIVIDER)
 
     def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def _encode_together(self, words: list[str]) -> pa.ListArray:
+        """Tell the words apart by a token between them or, if one of them has it too, by slower bookkeeping."""
+        ids = np.array(self._ids(_DIVIDER.join([*words, ""])), np.int32)
+        is_divider = np.isin(ids, self._divider)
+        if len(self._divider) == 1 and is_divider.sum() == len(words):
+            return lists(ids[~is_divider], np.diff(np.flatnonzero(is_divider), prepend=-1) - 1)
+        result = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        sizes = np.bincount(np.array(result.word_ids, np.intp), minlength=len(words))
+        return lists(np.array(result.ids, np.int32), sizes)
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        encoded = []
-        for start in range(0, len(words), _WORDS_AT_ONCE):
-            some = strings(words[start : start + _WORDS_AT_ONCE])
-            result = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            sizes = np.bincount(np.array(result.word_ids, np.intp), minlength=len(some))
-            encoded.append(lists(np.array(result.ids, np.int32), sizes))
-        return pa.concat_arrays(encoded)
+        parts = (words[start : start + _WORDS_AT_ONCE] for start in range(0, len(words), _WORDS_AT_ONCE))
+        return pa.concat_arrays([self._encode_together(strings(part)) for part in parts])
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         if self._cache is None:
@@ -61,6 +69,8 @@ class _Encoder:
 
 @lru_cache(maxsize=1)
 def _load_encoder(path: str) -> _Encoder:
+    # A task has one core, so the library must not start a thread for each core of the machine.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return _Encoder(path)
 
 
