@@ -5,16 +5,23 @@ from collections import Counter, defaultdict
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tests.llm.corpora import documents, prose
 from tests.support import tuples
 from tillstar.llm.bin_packing import best_fit_decreasing, fix_dominant_bins, plan_packing
-from tillstar.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces
+from tillstar.llm.packing import _load_encoder, assemble_sequences, cut_into_pieces, pack_pieces
 from tillstar.llm.queries import BYTE_VOCABULARY, WORD_VOCABULARY
 from tillstar.llm.word_cache import tokenizer_file
+from tillstar.llm.word_ends import PlainWords
+
+WORD_LIBRARY = Tokenizer.from_file(tokenizer_file(WORD_VOCABULARY))
+FRAGMENTS = [*"   \n\xa0.,;:!?'`aZéÉßÿ×İΣ1\u0301漢", "'s", "...", "The", "ing", "<|endoftext|>", "<|ENDOFTEXT|>", "</w>"]
 
 
 @cache
@@ -98,6 +105,23 @@ def test_a_text_may_hold_the_token_that_divides_words(spark, text):
     assert np.frombuffer(piece.ids, "<u4").tolist() == [*expected, 1]
 
 
+@settings(max_examples=300, deadline=None, database=None)
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join), min_size=1))
+def test_plain_and_other_words_in_any_mix_get_the_librarys_ids(texts):
+    found = _load_encoder(tokenizer_file(WORD_VOCABULARY)).encode(pa.array(texts)).to_pylist()
+    assert found == [WORD_LIBRARY.encode(text, add_special_tokens=False).ids for text in texts]
+
+
+def test_plain_words_take_the_short_cut_only_where_the_tokenizer_agrees():
+    words = ["Ölçüleri,", "a", "Straße!", "x" * 5000]
+    expected = [WORD_LIBRARY.encode(word, add_special_tokens=False).ids for word in words]
+    assert PlainWords.of(WORD_LIBRARY).encode(words).to_pylist() == expected
+    keeps_case = Tokenizer.from_file(tokenizer_file(WORD_VOCABULARY))
+    keeps_case.normalizer = None
+    assert PlainWords.of(keeps_case) is None
+    assert PlainWords.of(Tokenizer.from_file(tokenizer_file(BYTE_VOCABULARY))) is None
+
+
 def test_one_length_may_hold_most_pieces(spark, no_shortcuts):
     pieces = spark.range(30_000).selectExpr("id as doc_id", "0 as piece", "if(id % 3 = 0, 6L, 2L) as length")
     sequences = pack_pieces(pieces, 10).groupBy("sequence_id").agg(F.sort_array(F.collect_list("offset")).alias("at"))

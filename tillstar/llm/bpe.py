@@ -21,7 +21,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 from tillstar.llm.corpus import ids_and_texts
 from tillstar.llm.merges import MergeTable
 from tillstar.llm.text import strings
-from tillstar.llm.word_cache import SLICE_BYTES, WordCache, concatenated, lists
+from tillstar.llm.word_cache import SLICE_BYTES, WordCache, byte_spelling, concatenated, lists
 from tillstar.operators.batches import Columns, map_batches
 
 # The words of byte-level BPE: contractions, letters, digits, other signs and white space.
@@ -33,13 +33,6 @@ _SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
 _PARTS_AT_ONCE = 2**13
 
 
-def _byte_spelling() -> dict[int, int]:
-    """Vocabulary files write a visible Latin-1 byte as itself and the other bytes from U+0100 on."""
-    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = [byte for byte in range(256) if byte not in visible]
-    return {0x100 + place: byte for place, byte in enumerate(others)}
-
-
 def _check_supported(settings: dict) -> None:
     model, splitter = settings["model"], settings["pre_tokenizer"] or {}
     options = [settings["normalizer"], splitter.get("add_prefix_space"), not splitter.get("use_regex", True)]
@@ -56,7 +49,7 @@ class Codec:
     def __init__(self, path: str):
         settings = json.loads(Path(path).read_bytes())
         _check_supported(settings)
-        spelling, model = _byte_spelling(), settings["model"]
+        spelling, model = byte_spelling(), settings["model"]
         spelt = {token: token.translate(spelling).encode("latin-1") for token in model["vocab"]}
         ids = {spelt[token]: number for token, number in model["vocab"].items()}
         merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 from collections import Counter
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -22,6 +23,7 @@ from tillstar.llm.bin_packing import Placement, plan_packing
 from tillstar.llm.corpus import ids_and_texts
 from tillstar.llm.text import strings
 from tillstar.llm.word_cache import SLICE_BYTES, WordCache, lists
+from tillstar.llm.word_ends import PlainWords, are_plain
 from tillstar.operators.batches import Columns, as_columns, map_batches
 from tillstar.operators.ranking import running_totals
 from tillstar.sources.scratch import Scratch
@@ -32,6 +34,10 @@ _WORDS_AT_ONCE = 512
 _DIVIDER = " ` "
 
 
+def _portions(words: pa.Array) -> Iterator[list[str]]:
+    return (strings(words[start : start + _WORDS_AT_ONCE]) for start in range(0, len(words), _WORDS_AT_ONCE))
+
+
 class _Encoder:
     """Any vocabulary of the ``tokenizers`` library. One that drops white space is asked only about new words."""
 
@@ -43,6 +49,7 @@ class _Encoder:
         by_word = [token for word in spaced.split() for token in self._ids(word)]
         self._cache = WordCache(self._encode_words) if by_word == self._ids(spaced) else None
         self._divider = self._ids(_DIVIDER)
+        self._plain = PlainWords.of(self._tokenizer)
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
@@ -58,8 +65,10 @@ class _Encoder:
         return lists(np.array(result.ids, np.int32), sizes)
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        parts = (words[start : start + _WORDS_AT_ONCE] for start in range(0, len(words), _WORDS_AT_ONCE))
-        return pa.concat_arrays([self._encode_together(strings(part)) for part in parts])
+        is_plain = are_plain(words) if self._plain else np.zeros(len(words), bool)
+        encoded = [self._encode_together(portion) for portion in _portions(words.filter(~is_plain))]
+        encoded += [self._plain.encode(portion) for portion in _portions(words.filter(is_plain))]
+        return pa.concat_arrays(encoded).take(is_plain.argsort(kind="stable").argsort())
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         if self._cache is None:

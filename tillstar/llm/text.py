@@ -36,7 +36,8 @@ def lower_case() -> np.ndarray:
 
 def strings(column: pa.Array) -> list[str]:
     """The texts of a column. Null is empty, and bytes that are not UTF-8 become replacement characters."""
-    return [value.decode(errors="replace") if value else "" for value in column.cast(pa.large_binary()).to_pylist()]
+    values = column.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return [value.decode(errors="replace") if value else "" for value in values]
 
 
 def code_points(text: str) -> np.ndarray:
