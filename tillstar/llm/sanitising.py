@@ -149,25 +149,38 @@ def _cohorts(mentions: DataFrame, policy: Policy, scratch: Scratch) -> DataFrame
     return scratch.keep(cohorts.select("key", "cohort", "with_entity").distinct())
 
 
-def _revealing_terms(texts: DataFrame, mentions: DataFrame, policy: Policy, scratch: Scratch) -> DataFrame:
-    """Each revealing ``term``, and whether its stem is safe."""
-    cohorts = _cohorts(mentions, policy, scratch)
+def _co_occurrences(texts: DataFrame, cohorts: DataFrame, policy: Policy, scratch: Scratch) -> DataFrame:
+    """The documents that a ``cohort`` and a ``term`` have ``together``. The null cohort stands for any of them."""
     schema = f"{KEY}, term array<bigint>, stem array<bigint>"
     contexts = map_batches(sieve(texts, cohorts.select("key")), partial(_list_terms, policy), schema)
-    contexts = contexts.dropDuplicates(["key"]).join(cohorts, "key")
+    memberships = cohorts.unionByName(cohorts.select("key").distinct(), allowMissingColumns=True)
+    contexts = contexts.dropDuplicates(["key"]).join(memberships, "key")
     sightings = contexts.select("key.content", "cohort", "with_entity", F.inline(F.arrays_zip("term", "stem")))
     pairs = sightings.groupBy("cohort", "with_entity", "term", "stem").agg(
         F.count("*").alias("together"), (F.min("content") != F.max("content")).alias("varied")
     )
-    pairs = scratch.keep(pairs.where(F.col("varied") & (F.col("together") >= policy.support)))
+    return scratch.keep(pairs.where(F.col("varied") & (F.col("together") >= policy.support)))
+
+
+def _revealing_terms(texts: DataFrame, mentions: DataFrame, policy: Policy, scratch: Scratch) -> DataFrame:
+    """Each revealing ``term``, and whether its stem is safe.
 
-    counts = map_partitions(texts, partial(_count_terms, policy, _marks(pairs)), "term bigint, documents bigint")
-    counts = scratch.keep(counts.groupBy("term").agg(F.sum("documents").alias("with_term")))
+    The more documents have a term, the less it discloses. So a term that is harmless when counted over
+    the cohorts alone is harmless for certain, and no task has to tally the common words of the language.
+    """
     content = F.log2(F.lit(texts.count()) / F.col("with_entity"))
     disclosed = content + F.log2(F.col("together") / F.col("with_term"))
     is_revealing = (disclosed >= policy.disclosure * content) & (F.col("together") * disclosed >= policy.evidence_bits)
-    revealing = lookup(pairs, counts, ["term"], spread_by=["cohort"]).where(is_revealing)
-    revealing = scratch.keep(revealing.select("term", "stem").distinct())
+
+    def disclosing(pairs: DataFrame, counts: DataFrame) -> DataFrame:
+        return lookup(pairs, counts, ["term"], spread_by=["cohort"]).where(is_revealing).drop("with_term")
+
+    seen = _co_occurrences(texts, _cohorts(mentions, policy, scratch), policy, scratch)
+    at_least = seen.where("cohort is null").select("term", F.col("together").alias("with_term"))
+    suspects = scratch.keep(disclosing(seen.where("cohort is not null"), at_least))
+    tallies = map_partitions(texts, partial(_count_terms, policy, _marks(suspects)), "term bigint, documents bigint")
+    exactly = scratch.keep(tallies.groupBy("term").agg(F.sum("documents").alias("with_term")))
+    revealing = scratch.keep(disclosing(suspects, exactly).select("term", "stem").distinct())
     unsafe = revealing.where("term = stem").select("stem", F.lit(False).alias("stem_is_safe"))
     judged = lookup(revealing.where("term != stem"), unsafe, ["stem"], spread_by=["term"], how="left")
     return scratch.keep(judged.selectExpr("term", "coalesce(stem_is_safe, true) as stem_is_safe"))
