@@ -71,6 +71,13 @@ def test_by_default_a_term_must_give_its_entity_away_almost_surely(spark):
     assert (kinds[0], kinds[12], kinds[18]) == (["email"], [], ["entity", "removed"])
 
 
+def test_a_document_with_two_entities_counts_once_against_its_terms(spark):
+    texts = [f"Qux Wherry {seed} ann@mail.example" + " bob@mail.example" * (seed < 6) for seed in range(12)]
+    texts += [f"Wherry {seed} cy@mail.example" for seed in range(12)] + [prose(seed, 5) for seed in range(300)]
+    found = dict(tuples(sanitise(documents(spark, enumerate(texts))).select("doc_id", "text")))
+    assert (found[0], found[12]) == ("[REMOVED] Wherry 0 [EMAIL] [EMAIL]", "Wherry 0 [EMAIL]")
+
+
 def test_odd_rows_get_their_own_spans(spark):
     long = prose(1, 200_000)
     rows = [(1, None), (2, ""), (None, "😀 10.0.0.1"), (3, f"+{CARD}"), (3, f"+{CARD}"), (3, "clean"), (4, f"{long} a@b.c")]
