@@ -55,7 +55,7 @@ def corpus() -> list[tuple[int, str]]:
 
 def test_terms_that_reveal_an_entity_go_even_where_it_is_not_named(spark, no_shortcuts):
     given = documents(spark, corpus()).withColumn("n_chars", F.length("text").cast("bigint"))
-    result = sanitise(given, Policy(protected=("zirconitis",), disclosure=0.95))
+    result = sanitise(given, Policy(protected=("zirconitis",)))
     texts = dict(tuples(result.select("doc_id", "text")))
     assert texts[0] == f"Ska* [REMOVED] harbour {prose(0, 5)} [EMAIL]"
     assert texts[12] == "😀 ask ska* or [REMOVED] at the harbour"
@@ -65,10 +65,12 @@ def test_terms_that_reveal_an_entity_go_even_where_it_is_not_named(spark, no_sho
     assert result.where("n_chars != length(text)").isEmpty() and keeps_columns(result, given)
 
 
-def test_by_default_a_term_must_give_its_entity_away_almost_surely(spark):
+def test_by_default_a_term_is_revealing_even_if_it_once_stands_alone(spark):
     found = find_personal_data(documents(spark, corpus()), Policy(protected=("zirconitis",)))
     kinds = dict(tuples(found.select("doc_id", "spans.kind")))
-    assert (kinds[0], kinds[12], kinds[18]) == (["email"], [], ["entity", "removed"])
+    assert (kinds[0], kinds[12]) == (["generalised", "removed", "email"], ["generalised", "removed"])
+    assert kinds[18] == ["entity", "removed"]
+    assert not any(kinds[key] for key, _ in corpus()[24:])
 
 
 def test_a_document_with_two_entities_counts_once_against_its_terms(spark):
