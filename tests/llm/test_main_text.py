@@ -49,7 +49,28 @@ def test_differencing_finds_each_sections_template(spark, no_shortcuts, monkeypa
 def test_a_copy_is_no_partner(spark):
     bodies = {"a/1": "story", "a/1?ref=x": "story", "a/0": "before", "b": "after"}
     rows = [(key, f"http://a.example/{path}", unmarked("x", [it])) for key, (path, it) in enumerate(bodies.items())]
-    assert tuples(shared_lines(pages(spark, rows))) == [(key, it, [0, 1, 3, 4]) for key, it in enumerate([2, 3, 0, 1])]
+    assert tuples(shared_lines(pages(spark, rows))) == [(key, it, [0, 1, 3, 4]) for key, it in enumerate([2, 2, 0, 0])]
+
+
+def test_a_run_of_copies_longer_than_a_tile_loses_its_template_everywhere(spark, no_shortcuts):
+    copies = range(2 * main_text.TILE_PAGES + 3)
+    story = unmarked("x", ["story"])
+    rows = [(key, f"http://a.example/a?ref={key}", "<nav>Menu</nav>" * (key % 3) + story) for key in copies]
+    rows += [(1000, "http://a.example/b", unmarked("x", ["other"])), (1001, "http://b.example/a", story)]
+    texts = [row[2] for row in tuples(extract_main_text(pages(spark, rows)))]
+    assert texts == ["story"] * len(copies) + ["other", "Welcome\nAll about x\nstory\nCall us\nWelcome"]
+    shared = [(key, 1000, [number + key % 3 for number in (0, 1, 3, 4)]) for key in copies]
+    assert tuples(shared_lines(pages(spark, rows))) == [*shared, (1000, 0, [0, 1, 3, 4]), (1001, None, [])]
+
+
+def test_a_partner_is_sought_beyond_all_pages_that_hold_the_whole_text(spark, monkeypatch):
+    monkeypatch.setattr(main_text, "TILE_PAGES", 2)
+    bodies = {key: ["story", f"reply {key}"] for key in range(15)} | {0: ["far"], 8: ["story"], 14: ["near"]}
+    rows = [(key, f"http://a.example/{key:02}", unmarked("x", it)) for key, it in bodies.items()]
+    rows += [(15, "http://b.example/1", "<div>story</div>"), (16, "http://b.example/2", unmarked("x", ["story"]))]
+    partners = {row[0]: row[1] for row in tuples(shared_lines(pages(spark, rows)))}
+    assert (partners[8], partners[15]) == (14, None)
+    assert tuples(extract_main_text(pages(spark, rows)))[8][2] == "story"
 
 
 def test_an_articles_paragraphs_stay_even_if_its_neighbour_has_them(spark):

@@ -10,6 +10,7 @@ Only URLs and line hashes are sorted. A page's HTML is shuffled only if differen
 
 from __future__ import annotations
 
+import hashlib
 import os
 import zlib
 from collections.abc import Iterator
@@ -25,6 +26,7 @@ from tillstar.llm.corpus import KEY, revise, row_key
 from tillstar.llm.html_lines import FURNITURE, UNDECIDED, Line, page_lines
 from tillstar.llm.text import strings
 from tillstar.operators.batches import Batches, Columns, as_columns, map_batches, map_groups
+from tillstar.operators.joins import lookup
 from tillstar.operators.ranking import running_totals
 from tillstar.sources.scratch import Scratch, materialize
 
@@ -33,6 +35,8 @@ TILE_PAGES = 128
 
 _URL = r"^(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:]*)(?::[0-9]*)?([^#]*)"
 _OUTLINE = np.dtype([("checksum", "<u4"), ("length", "<u4"), ("role", "u1")])
+_DIFFERENCE = "digest binary, partner_id bigint, partner_outline binary, cut array<bigint>, is_open boolean"
+_WIDENING = 4
 
 
 def _lines(html: str, trust_markup: bool) -> list[Line]:
@@ -41,27 +45,45 @@ def _lines(html: str, trust_markup: bool) -> list[Line]:
 
 
 def _outline_pages(trust_markup: bool, batch: pa.RecordBatch) -> Columns:
-    pages = (_lines(html, trust_markup) for html in strings(batch["html"]))
-    outlines = ([(zlib.crc32(text.encode()), len(text), role) for text, role in lines] for lines in pages)
-    return batch["key"], [np.array(outline, _OUTLINE).tobytes() for outline in outlines]
+    rows = []
+    for host, html in zip(strings(batch["host"]), strings(batch["html"])):
+        lines = _lines(html, trust_markup)
+        outline = np.array([(zlib.crc32(text.encode()), len(text), role) for text, role in lines], _OUTLINE)
+        content = f"{host}/".encode() + outline[outline["role"] != FURNITURE].tobytes()
+        rows.append((outline.tobytes(), hashlib.blake2b(content, digest_size=16).digest()))
+    return batch["key"], batch["host"], batch["path"], *as_columns(rows)
+
+
+def _hashes(outline: bytes) -> np.ndarray:
+    lines = np.frombuffer(outline, _OUTLINE)
+    return lines["length"].astype(np.int64) << 32 | lines["checksum"]
+
+
+def _shared(outline: bytes, other: bytes) -> np.ndarray:
+    return common_places(_hashes(outline), _hashes(other))
+
+
+def _remoteness(page: dict, other: dict) -> tuple[int, int, int]:
+    """Nearer pages come first, then those whose path begins more like the page's own, then earlier ones."""
+    beginning = os.path.commonprefix([other["path"], page["path"]])
+    return abs(other["number"] - page["number"]), -len(beginning), other["number"]
 
 
 def _difference(page: dict, neighbours: list[dict]) -> tuple:
-    """Align a page with the neighbour whose path begins most like its own, or with the other if that is a copy."""
-    outline = page["outline"]
+    """Align a page with the least remote neighbour that is no copy. If all are copies, its search stays open."""
+    roles = np.frombuffer(page["outline"], _OUTLINE)["role"]
+    text = np.flatnonzero(roles != FURNITURE)
     neighbours = [other for other in neighbours if other["host"] == page["host"]]
-    for other in sorted(neighbours, key=lambda it: -len(os.path.commonprefix([it["path"], page["path"]]))):
-        shared = common_places(page["hashes"], other["hashes"])
-        if (outline["role"][shared] != FURNITURE).sum() < (outline["role"] != FURNITURE).sum():
-            return page["key"], other["key"]["id"], shared, shared[outline["role"][shared] == UNDECIDED]
-    return page["key"], None, np.zeros(0, int), np.zeros(0, int)
+    for other in sorted(neighbours, key=partial(_remoteness, page)):
+        shared = _shared(page["outline"], other["outline"])
+        if (roles[shared] != FURNITURE).sum() < len(text):
+            cut = text.searchsorted(shared[roles[shared] == UNDECIDED])
+            return page["digest"], other["key"]["id"], other["outline"], cut, False
+    return page["digest"], None, None, np.zeros(0, int), bool(neighbours and len(text))
 
 
 def _difference_tile(batches: Batches) -> Iterator[Columns]:
     pages = [page for batch in batches for page in batch.to_pylist()]
-    for page in pages:
-        page["outline"] = np.frombuffer(page["outline"], _OUTLINE)
-        page["hashes"] = page["outline"]["length"].astype(np.int64) << 32 | page["outline"]["checksum"]
     yield as_columns(
         _difference(page, pages[max(0, place - 1) : place] + pages[place + 1 : place + 2])
         for place, page in enumerate(pages)
@@ -69,41 +91,85 @@ def _difference_tile(batches: Batches) -> Iterator[Columns]:
     )
 
 
+def _difference_pairs(batch: pa.RecordBatch) -> Columns:
+    pairs = zip(batch["page"].to_pylist(), batch["other"].to_pylist())
+    return as_columns((*_difference(page, [other]), _remoteness(page, other)) for page, other in pairs)
+
+
 def _keyed(pages: DataFrame) -> DataFrame:
     return pages.select(row_key("page_id", "url", "html"), F.col("url").cast("string"), F.col("html").cast("string"))
 
 
-def _differences(pages: DataFrame, trust_markup: bool, scratch: Scratch) -> DataFrame:
-    """For each page with a host, its ``partner_id``, the ``shared`` lines and those of them still to be ``cut``."""
+def _outlines(pages: DataFrame, trust_markup: bool) -> DataFrame:
+    """The pages with a host. Those of one host that differ at most in furniture have the same ``digest``."""
     host, path = (F.regexp_extract(F.trim("url"), _URL, group) for group in (1, 2))
-    addresses = pages.select("key", F.lower(host).alias("host"), path.alias("path")).where("host != ''")
-    order = [F.col("host"), F.col("path"), F.col("key")]
-    numbered = running_totals(scratch.keep(addresses.distinct()), order, {"number": F.lit(1)}, keep=scratch.keep)
+    addressed = pages.select("key", F.lower(host).alias("host"), path.alias("path"), "html").where("host != ''")
+    schema = f"{KEY}, host string, path string, outline binary, digest binary"
+    return map_batches(addressed, partial(_outline_pages, trust_markup), schema)
+
+
+def _adjacent_differences(numbered: DataFrame) -> DataFrame:
     # The first and the last page of a tile also visit the next tile on their side, as its neighbour.
     tiles = [F.expr(f"(number + {step}) div {TILE_PAGES}") for step in (0, -1, 1)]
     seats = numbered.select("*", F.explode(F.array_distinct(F.array(*tiles))).alias("tile"))
     seats = seats.withColumn("is_home", F.col("tile") == tiles[0])
-    outlines = map_batches(pages.drop("url"), partial(_outline_pages, trust_markup), f"{KEY}, outline binary")
-    schema = f"{KEY}, partner_id bigint, shared array<bigint>, cut array<bigint>"
-    return map_groups(seats.join(outlines.distinct(), "key"), ["tile"], _difference_tile, schema, order=["number"])
+    return map_groups(seats, ["tile"], _difference_tile, _DIFFERENCE, order=["number"])
+
+
+def _further_differences(numbered: DataFrame, seeking: DataFrame, searched: int) -> DataFrame:
+    """Try anew, with a wider reach, the differences that met only copies up to the ``searched`` distance."""
+    reach = searched * _WIDENING
+    steps = f"concat(sequence({-reach}, {-searched - 1}), sequence({searched + 1}, {reach}))"
+    visits = numbered.join(seeking, "digest", "left_semi").selectExpr("struct(*) as page", f"explode({steps}) as step")
+    visits = visits.selectExpr("page", "page.host", "page.number + step as number")
+    pairs = visits.join(numbered.selectExpr("struct(*) as other", "host", "number"), ["host", "number"])
+    tried = map_batches(pairs.select("page", "other"), _difference_pairs, f"{_DIFFERENCE}, remoteness array<bigint>")
+    best = F.min_by(F.struct(*seeking.columns), F.struct("is_open", "remoteness"))
+    return tried.groupBy("digest").agg(best.alias("best")).select("best.*")
+
+
+def _differences(outlines: DataFrame, scratch: Scratch) -> DataFrame:
+    """For each ``digest`` with a partner, its ``partner_id``, the ``partner_outline`` and the lines still to be ``cut``.
+
+    These lines are counted without the furniture, so that their numbers hold for every copy.
+    """
+    first = F.min_by(F.struct(*outlines.columns), F.struct("path", "key"))
+    originals = scratch.keep(outlines.groupBy("digest").agg(first.alias("first")).select("first.*"))
+    order = [F.col("host"), F.col("path"), F.col("key")]
+    numbered = scratch.keep(running_totals(originals, order, {"number": F.lit(1)}, keep=scratch.keep))
+    found = latest = scratch.keep(_adjacent_differences(numbered))
+    searched = 1
+    while not (seeking := latest.where("is_open")).isEmpty():
+        latest = scratch.keep(_further_differences(numbered, seeking, searched))
+        found, searched = found.union(latest), searched * _WIDENING
+    return found.where("partner_outline is not null").drop("is_open")
+
+
+def _list_shared(batch: pa.RecordBatch) -> Columns:
+    pairs = zip(batch["outline"].to_pylist(), batch["partner_outline"].to_pylist())
+    return batch["key"].field("id"), batch["partner_id"], [_shared(own, other or b"") for own, other in pairs]
 
 
 def shared_lines(pages: DataFrame, trust_markup: bool = True) -> DataFrame:
     """For each distinct page with a host, ``page_id``, its ``partner_id`` and the numbers of the ``shared`` lines.
 
-    The partner is the page before or after it in the order of paths: the one with the longer common
-    beginning, the earlier in a tie. One that holds the page's whole text is a copy and is passed over.
+    Pages of a host that differ at most in furniture count as the first of them in the order of paths,
+    and have its partner. That is the nearest page before or after it: of two, the one with the longer common
+    beginning, the earlier in a tie. One that holds the page's whole text is a copy and is passed over, so
+    a page has no partner only if its host has nothing but copies.
     """
     with Scratch(pages.sparkSession) as scratch:
-        found = _differences(_keyed(pages), trust_markup, scratch)
-        return materialize(found.selectExpr("key.id as page_id", "partner_id", "shared"))
+        outlines = scratch.keep(_outlines(_keyed(pages), trust_markup))
+        distinct = outlines.select("key", "digest", "outline").distinct()
+        paired = lookup(distinct, _differences(outlines, scratch), ["digest"], ["key"], how="left", hot_in=outlines)
+        return materialize(map_batches(paired, _list_shared, "page_id bigint, partner_id bigint, shared array<bigint>"))
 
 
 def _extract(trust_markup: bool, batch: pa.RecordBatch) -> Columns:
     texts = []
     for html, numbers in zip(strings(batch["html"]), batch["template"].to_pylist()):
-        lines, cut = enumerate(_lines(html, trust_markup)), set(numbers or ())
-        texts.append("\n".join(line.text for number, line in lines if number not in cut and line.role != FURNITURE))
+        lines, cut = (line for line in _lines(html, trust_markup) if line.role != FURNITURE), set(numbers or ())
+        texts.append("\n".join(line.text for number, line in enumerate(lines) if number not in cut))
     return batch["key"].field("id"), batch["url"], texts
 
 
@@ -119,7 +185,10 @@ def extract_main_text(pages: DataFrame, trust_markup: bool = True) -> DataFrame:
     """
     pages = _keyed(pages)
     with Scratch(pages.sparkSession) as scratch:
-        cuts = materialize(_differences(pages, trust_markup, scratch).where("size(cut) > 0").select("key", "cut"))
+        outlines = scratch.keep(_outlines(pages, trust_markup))
+        cuts = _differences(outlines, scratch).where("size(cut) > 0").select("digest", "cut")
+        cuts = lookup(outlines.select("key", "digest").distinct(), cuts, ["digest"], spread_by=["key"], hot_in=outlines)
+        cuts = materialize(cuts.select("key", "cut"))
     marked = revise(
         pages.withColumn("template", F.lit(None).cast("array<bigint>")),
         F.col("key"),
