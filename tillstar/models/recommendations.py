@@ -20,7 +20,8 @@ from tillstar.sources.locations import Source
 from tillstar.sources.scratch import Scratch, materialize
 from tillstar.tables import DIM_CUSTOMER, DIM_PRODUCT
 
-_PLACES_PER_ROW = 1000
+_PAGE = 64
+"""The places of a ranking that travel as one row. It has no effect on the result."""
 
 
 def _history(star: Star, held_out_days: int, scratch: Scratch) -> DataFrame:
@@ -45,23 +46,24 @@ def _tastes(history: DataFrame) -> DataFrame:
 
 def _rankings(history: DataFrame, tastes: DataFrame, scratch: Scratch) -> DataFrame:
     """The ``place`` of each product in each taste that has bought it, and in the ranking named ``all``."""
-    tasted = lookup(history, tastes.drop("owned"), ["customer_id"], spread_by=["product_id"])
+    tasted = lookup(history, tastes.drop("owned"), ["customer_id"], spread_by=["product_id"], broadcast=False)
     buyers = scratch.keep(tasted.groupBy("taste", "product_id").agg(F.count("*").alias("buyers")))
     shares = buyers.groupBy("product_id").agg((F.sum("buyers") / (tastes.count() + 1)).alias("score"))
-    within = lookup(buyers, shares, ["product_id"], spread_by=["taste"]).withColumn("score", F.expr("buyers + score"))
+    within = lookup(buyers, shares, ["product_id"], spread_by=["taste"], broadcast=False)
+    within = within.withColumn("score", F.expr("buyers + score"))
     scores = within.drop("buyers").unionByName(shares.withColumn("taste", F.lit("all")))
-    placed = running_totals(scores, best_first("score", "product_id"), {"place": F.lit(1)}, ["taste"], scratch.keep)
-    return scratch.keep(placed)
+    return running_totals(scores, best_first("score", "product_id"), {"place": F.lit(1)}, ["taste"], scratch.keep)
 
 
-def _places_to_read(tastes: DataFrame, count: int) -> DataFrame:
-    """The first ``owned + count`` places of a customer's own ranking and of the overall one."""
-    wanted = tastes.selectExpr("customer_id", "explode(array(taste, 'all')) as taste", f"owned + {count} as places")
-    # In two steps, so that no array is as long as the largest customer's history.
-    starts = wanted.withColumn("start", F.expr(f"explode(sequence(1L, places, {_PLACES_PER_ROW}L))"))
-    return starts.selectExpr(
-        "customer_id", "taste", f"explode(sequence(start, least(places, start + {_PLACES_PER_ROW - 1}))) as place"
+def _offers(tastes: DataFrame, rankings: DataFrame, count: int) -> DataFrame:
+    """The products in the first ``owned + count`` places of a customer's own ranking and of the overall one."""
+    pages = rankings.groupBy("taste", F.expr(f"(place - 1) div {_PAGE} as page")).agg(
+        F.expr("sort_array(collect_list((place, product_id, score))) as entries")
     )
+    wanted = tastes.selectExpr("customer_id", "explode(array(taste, 'all')) as taste", f"owned + {count} as places")
+    wanted = wanted.withColumn("page", F.expr(f"explode(sequence(0L, (places - 1) div {_PAGE}))"))
+    found = lookup(wanted, pages, ["taste", "page"], spread_by=["customer_id"], broadcast=False)
+    return found.selectExpr("customer_id", f"inline(slice(entries, 1, int(least({_PAGE}, places - page * {_PAGE}))))")
 
 
 def product_recommendations(spark: SparkSession, source: Source, count: int = 10, held_out_days: int = 90) -> DataFrame:
@@ -74,8 +76,7 @@ def product_recommendations(spark: SparkSession, source: Source, count: int = 10
     with Scratch(spark) as scratch:
         history = _history(Star.open(spark, source), held_out_days, scratch)
         tastes = scratch.keep(_tastes(history))
-        rankings = _rankings(history, tastes, scratch)
-        offered = lookup(_places_to_read(tastes, count), rankings, ["taste", "place"], spread_by=["customer_id"])
+        offered = _offers(tastes, _rankings(history, tastes, scratch), count)
         # A row without a score marks a product as owned.
         rows = offered.select("customer_id", "product_id", "score").unionByName(
             history.select("customer_id", "product_id"), allowMissingColumns=True

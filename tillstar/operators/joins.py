@@ -49,6 +49,7 @@ def lookup(
     spread_by: Sequence[str],
     how: str = "inner",
     hot_in: DataFrame | None = None,
+    broadcast: bool = True,
 ) -> DataFrame:
     """Join ``rows`` to a table that has one row per key.
 
@@ -60,9 +61,13 @@ def lookup(
             task that is run again sends every row the same way.
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
         hot_in: a frame with the same hot keys that is cheaper to scan than ``rows``.
+        broadcast: False if a side is far larger in memory than the files by which Spark judges it, as
+            exploded rows and long repeated texts are. Neither side is then broadcast.
     """
     keys = list(keys)
-    if fits_broadcast(table):
+    if not broadcast:
+        table = table.hint("merge")
+    elif fits_broadcast(table):
         return rows.join(table, keys, how)
     digest = _digest(keys, rows, table)
     hot = _pieces_of_hot_keys(rows if hot_in is None else hot_in, digest)
