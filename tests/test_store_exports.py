@@ -71,7 +71,7 @@ def test_each_configured_connector_is_handed_its_rows(spark, awkward, monkeypatc
         report = tuples(marts_to_live_stores(spark, awkward))
 
     sizes = {mart.name: mart_rows(mart, awkward).num_rows for mart in MARTS}
-    assert {(store, name, size) for store in ("columnar", *STORES) for name, size in sizes.items()} <= set(report)
+    assert {(store, name, size) for store in ("embedded", *STORES) for name, size in sizes.items()} <= set(report)
     assert {name for store, name, _ in report if store == "graph"} == {*sizes, *shapes.RELATIONS}
     sent = [({"collection": "report_time"}, "_id"), ({"table": "report_time", "key.column": "row_id"}, "row_id")]
     sent += [({"keyspace": "shop", "table": "report_time", "confirm.truncate": "true"}, "partition_key")]
