@@ -8,10 +8,14 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
-from tests.samples import sale, write_tables
+from tests.samples import sale, staged, write_tables
 from tests.support import tuples
+from tillstar.errors import VerificationError
+from tillstar.jobs.corrections import readmit_orphan_sales
 from tillstar.models.recommendations import product_recommendations
-from tillstar.tables import DIM_CUSTOMER, DIM_PRODUCT, FACT_SALES
+from tillstar.operators.integrity import missing_keys, require_unique_keys
+from tillstar.sources.warehouse import Warehouse, lie_together
+from tillstar.tables import DIM_CUSTOMER, DIM_PRODUCT, DIM_STORE, FACT_SALES, STAGING
 
 
 def final_plan(rows: DataFrame) -> str:
@@ -55,3 +59,36 @@ def test_recommendations_broadcast_nothing_per_customer_and_place(spark, tmp_pat
     assert [row[2] for row in lists if row[0] == 0] == list(range(151, 161)) and len(lists) == 2010
     ((plan,),) = [plans for name, plans in writes.items() if name.startswith("tillstar-rows")]
     assert moved(plan, "Broadcast") < 20 < moved(plan)
+
+
+@pytest.fixture
+def long_history(tmp_path) -> str:
+    """6,000 sales in six blocks, with an orphan in each, and a load that corrects one sale and brings its customer."""
+    sales = [
+        sale(block * 10_000_000 + it, customer_id=1 if it == 7 else None) for block in range(6) for it in range(1, 1001)
+    ]
+    return write_tables(tmp_path / "source", {FACT_SALES: sales, STAGING: [staged(0, 1)]})
+
+
+def test_holding_and_releasing_orphans_shuffles_no_other_sales(spark, long_history, tmp_path, no_shortcuts, writes):
+    review = readmit_orphan_sales(spark, long_history, tmp_path / "star")
+    assert tuples(review.select("status")) == [("released",)] * 6
+    assert Warehouse(spark, tmp_path / "star").read(FACT_SALES).count() == 6000
+    assert max(map(moved, writes["fact_sales"])) < 100
+
+
+def test_rows_are_gathered_only_if_every_task_holds_a_few_of_many_blocks(spark):
+    numbers = spark.range(2000, numPartitions=4)
+    assert lie_together(FACT_SALES, numbers.selectExpr("id div 100 * 10000000 as sale_id"))
+    assert not lie_together(FACT_SALES, numbers.selectExpr("id % 20 * 10000000 as sale_id"))
+
+
+def test_key_checks_are_exact_at_the_ends_of_a_run_of_ids(spark):
+    ids = [-(2**63), -65, -64, -1, 0, 63, 64, 2**63 - 1]
+    stores = spark.createDataFrame([(it,) for it in ids], "store_id bigint")
+    missing = missing_keys(stores, {DIM_STORE: stores.where("store_id in (-64, 0)")})
+    assert tuples(missing) == [("store_id", it) for it in ids if it not in (-64, 0)]
+    require_unique_keys({DIM_STORE: stores})
+    for extra in (None, -1):
+        with pytest.raises(VerificationError, match=str(extra)):
+            require_unique_keys({DIM_STORE: stores.union(spark.createDataFrame([(extra,)], stores.schema))})

@@ -10,11 +10,12 @@ from tillstar.concurrency import for_each, together
 from tillstar.jobs.journal import record_sales
 from tillstar.jobs.seeding import hold_to_rules, seed
 from tillstar.jobs.star import INVALID_ID_ROWS, ORPHAN_SALES
-from tillstar.operators.frames import labelled
+from tillstar.operators.frames import labelled, union_all
 from tillstar.operators.integrity import broken_references, require_unique_keys
-from tillstar.operators.joins import matching
+from tillstar.operators.joins import matching, without
+from tillstar.operators.survivors import keep_lowest_of_few
 from tillstar.operators.upsert import KEPT, change_log, replace_files, upsert
-from tillstar.plans.staged import DEFAULT_RULES, LABELS, StarRules, star_table, without_valid_id
+from tillstar.plans.staged import DEFAULT_RULES, LABELS, StarRules, candidates, star_table, without_valid_id
 from tillstar.sources.locations import Source, Target, open_source, open_target
 from tillstar.sources.warehouse import Update, Warehouse
 from tillstar.tables import DIMENSIONS, FACT_SALES, STAGING, STAR, Table
@@ -45,7 +46,7 @@ def _merge_with_orphans(update: Update, sales: DataFrame, hold_new: bool) -> Non
     doubtful = offered if hold_new else update.keep(offered.join(held, "sale_id", "left_semi"))
     waiting = update.keep(missing_references(update, doubtful).select("sale_id"))
     update.write(ORPHAN_SALES, matching(offered, waiting))
-    merge_table(update, FACT_SALES, matching(offered, waiting, "left_anti"), replacing=offered.select("sale_id"))
+    merge_table(update, FACT_SALES, union_all(without(offered, waiting)), replacing=offered.select("sale_id"))
 
 
 def merge_tables(
@@ -68,7 +69,8 @@ def merge_tables(
         lambda: replace_files(update, INVALID_ID_ROWS, without_valid_id(staging, rules), delivered),
     )
     if waits:
-        _merge_with_orphans(update, star_table(staging, FACT_SALES, rules), hold_new)
+        sales = candidates(staging, FACT_SALES, rules).where("sale_id is not null")
+        _merge_with_orphans(update, keep_lowest_of_few(sales, "sale_id", update.keep), hold_new)
 
 
 def open_star(spark: SparkSession, source: Source, target: Target, tables: Sequence[Table] = STAR) -> Warehouse:
