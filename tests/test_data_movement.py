@@ -12,8 +12,10 @@ from tests.samples import sale, staged, write_tables
 from tests.support import tuples
 from tillstar.errors import VerificationError
 from tillstar.jobs.corrections import readmit_orphan_sales
+from tillstar.jobs.seeding import seed
 from tillstar.models.recommendations import product_recommendations
 from tillstar.operators.integrity import missing_keys, require_unique_keys
+from tillstar.operators.upsert import replace_files
 from tillstar.sources.warehouse import Warehouse, lie_together
 from tillstar.tables import DIM_CUSTOMER, DIM_PRODUCT, DIM_STORE, FACT_SALES, STAGING
 
@@ -92,3 +94,16 @@ def test_key_checks_are_exact_at_the_ends_of_a_run_of_ids(spark):
     for extra in (None, -1):
         with pytest.raises(VerificationError, match=str(extra)):
             require_unique_keys({DIM_STORE: stores.union(spark.createDataFrame([(extra,)], stores.schema))})
+
+
+def test_a_reload_neither_shuffles_nor_sorts_the_rows_of_other_files(spark, tmp_path, no_shortcuts, writes):
+    rows = [staged(block * 10_000 + (it == 1), it) for block in range(6) for it in range(1, 201)]
+    warehouse = Warehouse(spark, tmp_path / "target")
+    seed(warehouse, Warehouse(spark, write_tables(tmp_path / "source", {STAGING: rows})), [STAGING])
+    with warehouse.update() as update:
+        again = warehouse.read(STAGING).where("id = '1'").replace("1", "new", "id")
+        replace_files(update, STAGING, again, again.select("file_id"))
+    expected = [(row["file_id"], "new" if row["id"] == "1" else row["id"]) for row in rows]
+    assert tuples(warehouse.read(STAGING).select("file_id", "id")) == sorted(expected)
+    copy, reload = writes["staging_sales"]
+    assert "Sort" not in copy and moved(copy) == 0 and moved(reload) < 200

@@ -16,7 +16,7 @@ from tillstar.sources.archive import restore_exports
 from tillstar.sources.exports import BAD_HEADER, UNTERMINATED, field, parse_records, read_records
 from tillstar.sources.listing import list_files
 from tillstar.sources.locations import Source, Target, open_source, open_target, read_table
-from tillstar.sources.warehouse import Update, Warehouse, in_few_blocks
+from tillstar.sources.warehouse import Update, Warehouse, in_few_blocks, lie_together
 from tillstar.tables import MONEY, STAGING, Table, file_block
 
 log = logging.getLogger(__name__)
@@ -78,7 +78,7 @@ def write_staging(warehouse: Warehouse, files: DataFrame, stamp: str | None = No
         rows, entries = parse_delivery(read_records(files, update.keep))
         together(
             warehouse.spark,
-            lambda: update.write(STAGING, rows, few_blocks=in_few_blocks(STAGING, rows)),
+            lambda: update.write(STAGING, rows, few_blocks=lie_together(STAGING, rows)),
             lambda: _write_log(update, entries),
         )
 
