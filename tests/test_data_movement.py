@@ -12,6 +12,7 @@ from tests.samples import sale, staged, write_tables
 from tests.support import tuples
 from tillstar.errors import VerificationError
 from tillstar.jobs.corrections import readmit_orphan_sales
+from tillstar.jobs.refresh import refresh_marts
 from tillstar.jobs.seeding import seed
 from tillstar.models.recommendations import product_recommendations
 from tillstar.operators.integrity import missing_keys, require_unique_keys
@@ -107,3 +108,11 @@ def test_a_reload_neither_shuffles_nor_sorts_the_rows_of_other_files(spark, tmp_
     assert tuples(warehouse.read(STAGING).select("file_id", "id")) == sorted(expected)
     copy, reload = writes["staging_sales"]
     assert "Sort" not in copy and moved(copy) == 0 and moved(reload) < 200
+
+
+def test_a_refresh_shuffles_only_the_customers_that_the_load_affects(spark, tmp_path, no_shortcuts, writes):
+    ids = range(1, 3001)
+    star = {DIM_CUSTOMER: [{"customer_id": it} for it in ids], FACT_SALES: [sale(it, customer_id=it) for it in ids]}
+    report = refresh_marts(spark, write_tables(tmp_path, star | {STAGING: [staged(0, 1, customer_country="Ostra")]}))
+    assert ("report_customers", 0, 0, 1, 2999) in tuples(report.drop("revenue"))
+    assert max(map(moved, writes["report_customers_changes"])) < 100

@@ -18,7 +18,7 @@ from tillstar.concurrency import for_each
 from tillstar.jobs.marts import mart_figures
 from tillstar.jobs.merge import merge_tables, open_star
 from tillstar.operators.frames import labelled
-from tillstar.operators.joins import matching
+from tillstar.operators.joins import fits_broadcast, matching, sift
 from tillstar.operators.totals import MEASURES, sales_totals, settled, with_calendar
 from tillstar.operators.upsert import (
     INSERTED,
@@ -78,13 +78,23 @@ DERIVED = (*TOTALS.values(), _GROUP_SUMS, _SUPPLIER_SUMS, *[mart.table for mart
 
 @dataclass(frozen=True)
 class _Excerpt:
-    """A source of tables that reads only some blocks of each."""
+    """A source of tables that reads only some blocks of each.
+
+    Of a large dimension it gives few rows other than those that are among the ``ids`` and have ``totals``.
+    """
 
     read_blocks: Callable[[Table, Blocks], DataFrame]
     blocks: Mapping[Table, Blocks]
+    totals: Table
+    ids: DataFrame
 
     def read(self, table: Table) -> DataFrame:
-        return self.read_blocks(table, self.blocks[table])
+        rows = self.read_blocks(table, self.blocks[table])
+        if fits_broadcast(rows):
+            return rows
+        for ids in (self.ids, self.read_blocks(self.totals, self.blocks[self.totals])):
+            rows, _ = sift(rows, ids.select(table.id))
+        return rows
 
 
 def _marts_from(totals: Table) -> list[Mart]:
@@ -119,25 +129,40 @@ def catch_up(warehouse: Warehouse) -> None:
         update.vouch_for(STAR)
 
 
+def _added_up(table: Table, rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*table.key).agg(*[F.sum(name).alias(name) for name in table.attributes])
+
+
 def _move(update: Update, table: Table, before: DataFrame, after: DataFrame) -> DataFrame:
     """Take the totals ``before`` out of a stored table of totals and put those ``after`` in. Returns the keys moved."""
     taken_back = table.conform(before).withColumns({name: -F.col(name) for name in table.attributes})
     difference = update.keep(table.conform(after).union(taken_back))
     blocks = update.blocks_of(table, difference)
-    by_key = update.read(table, blocks).union(difference).groupBy(*table.key)
-    update.write(table, settled(by_key.agg(*[F.sum(name).alias(name) for name in table.attributes])), blocks)
+    stored = update.read(table, blocks)
+    if table.block and not fits_broadcast(stored.union(difference)):
+        # Only a key on both sides has anything to add up. What is taken back was stored, so any other has one row.
+        changing, staying = sift(stored, difference.select(*table.key))
+        added, new = sift(difference, stored.select(*table.key))
+        update.rewrite(table, staying, settled(_added_up(table, changing.union(added)).unionByName(new)), blocks)
+    else:
+        update.write(table, settled(_added_up(table, stored.union(difference))), blocks)
     return difference.select(*table.key)
 
 
+def _with_ids(totals: DataFrame, ids: DataFrame) -> DataFrame:
+    """``matching`` for an id that is never null. The join with its dimension can then use the same shuffle."""
+    return (totals if fits_broadcast(ids) else sift(totals, ids)[0]).join(ids, ids.columns, "left_semi")
+
+
 def _affected(update: Update, totals: Table, moved: DataFrame) -> list[tuple[Star, DataFrame]]:
     """The totals that moved or whose dimension row changed, with a star around them, before and after the update."""
     dimensions = [dimension for dimension in DIMENSIONS if dimension.id == totals.key[-1]]
     for dimension in dimensions:
         moved = moved.select(dimension.id).union(effective_changes(update, dimension).select(dimension.id))
     blocks = {table: update.blocks_of(table, moved) for table in (totals, *dimensions)}
-    excerpts = [_Excerpt(read, blocks) for read in (update.read_published, update.read)]
-    parts = [matching(excerpt.read(totals), moved) for excerpt in excerpts]
-    return [(Star(excerpt, part), part) for excerpt, part in zip(excerpts, parts)]
+    pick = _with_ids if dimensions else matching
+    parts = {read: pick(read(totals, blocks[totals]), moved) for read in (update.read_published, update.read)}
+    return [(Star(_Excerpt(read, blocks, totals, moved), part), part) for read, part in parts.items()]
 
 
 def _refresh(update: Update, mart: Mart, stars: list[Star]) -> None:
