@@ -8,8 +8,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
-from tests.samples import sale, staged, write_tables
-from tests.support import tuples
+from tests.samples import sale, staged, write_table, write_tables
+from tests.support import assert_matches_sql, tuples
+from tillstar.audits import profile
+from tillstar.audits.sql import STAGING_DEPENDENCIES
 from tillstar.errors import VerificationError
 from tillstar.jobs.corrections import readmit_orphan_sales
 from tillstar.jobs.refresh import refresh_marts
@@ -116,3 +118,19 @@ def test_a_refresh_shuffles_only_the_customers_that_the_load_affects(spark, tmp_
     report = refresh_marts(spark, write_tables(tmp_path, star | {STAGING: [staged(0, 1, customer_country="Ostra")]}))
     assert ("report_customers", 0, 0, 1, 2999) in tuples(report.drop("revenue"))
     assert max(map(moved, writes["report_customers_changes"])) < 100
+
+
+def test_dependencies_within_a_file_are_found_without_shuffling_its_rows(spark, tmp_path):
+    rows = [staged(file, it, product_name=str(copy)) for file in range(3) for it in range(1, 301) for copy in (1, 2)]
+    source = write_tables(tmp_path, {STAGING: rows})
+    assert moved(final_plan(profile.staging_dependencies(spark, source))) < 600
+    assert_matches_sql(profile.staging_dependencies(spark, source), STAGING_DEPENDENCIES, source)
+
+
+def test_dependencies_are_exact_when_files_are_torn_apart_or_share_a_counter(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(profile, "FILE_COUNTERS", 2)
+    names = [None, "", "a", "a", "a", None, None]
+    rows = [staged([None, 0, 1, 2][it % 4], it % 9 + 1, product_name=names[it % 7]) for it in range(80)]
+    for part in range(4):
+        write_table(tmp_path / "staging_sales.parquet" / f"{part}.parquet", STAGING, rows[part * 20 : part * 20 + 40])
+    assert_matches_sql(profile.staging_dependencies(spark, tmp_path), STAGING_DEPENDENCIES, tmp_path)

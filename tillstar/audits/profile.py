@@ -2,26 +2,36 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.measures import or_zero
+from tillstar.operators.batches import Batches, Columns, map_partitions
 from tillstar.operators.frames import literal_rows, one_row_each, union_all
 from tillstar.operators.sketches import distinct_sketch, merge_group
 from tillstar.sources.locations import Source, read_table
 from tillstar.tables import EXPORT_COLUMNS, STAGING
 
 TEXTS_PER_SCAN = 7
-HASHES_PER_SCAN = 25
+
+CHUNK_BYTES = 2**26
+"""The staged text that a task condenses at a time. It has no effect on the result."""
+
+FILE_COUNTERS = 2**20
+"""Rows are counted by file in at most this many counters. Files that share one only lose a short cut."""
 
 ENTITY_KEYS = {
     "customer": ("sale_customer_id", "file_id"),
     "seller": ("sale_seller_id", "file_id"),
     "product": ("sale_product_id", "file_id"),
-    "store": ("store_email", "0L"),
-    "supplier": ("supplier_email", "0L"),
+    "store": ("store_email", None),
+    "supplier": ("supplier_email", None),
 }
-"""The staged text by which the rows of each entity are grouped, and the scope in which that text holds."""
+"""The staged text by which the rows of each entity are grouped, and the scope of that text unless it holds everywhere."""
 
 
 def _column_groups(size: int = TEXTS_PER_SCAN) -> list[tuple[str, ...]]:
@@ -78,20 +88,76 @@ def approx_staging_profile(spark: SparkSession, source: Source) -> DataFrame:
     return union_all(map(profile, _column_groups()))
 
 
-def _varying_groups(staging: DataFrame, columns: tuple[str, ...]) -> DataFrame:
-    """For each entity and each of these columns, the ``group_count`` and how many groups the column varies in."""
-    varies = [f"min({it}) < max({it}) or count({it}) between 1 and count(*) - 1 as {it}" for it in columns]
-    memberships = one_row_each(
-        f"'{entity}' as entity, {key} as key, {scope} as scope" for entity, (key, scope) in ENTITY_KEYS.items()
-    )
+def _chunks(batches: Batches) -> Iterator[pa.Table]:
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= CHUNK_BYTES:
+            yield pa.Table.from_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _condense(batches: Batches) -> Iterator[Columns]:
+    for chunk in _chunks(batches):
+        texts = {name: chunk[name].combine_chunks().dictionary_encode("encode") for name in EXPORT_COLUMNS}
+        codes = {name: text.indices.to_numpy() for name, text in texts.items()}
+        file_ids, files, sizes = np.unique(chunk["file_id"].fill_null(0), return_inverse=True, return_counts=True)
+        numbered = chunk["file_id"].is_valid().to_numpy()
+        in_whole_file = numbered & (sizes[files] == chunk["file_rows"].to_numpy())
+        files = np.where(numbered, files, len(file_ids))
+        for entity, (key, scope) in ENTITY_KEYS.items():
+            rows = np.flatnonzero(chunk[key].is_valid())
+            labels = codes[key] + files * len(chunk) if scope else codes[key]
+            _, firsts, groups = np.unique(labels[rows], return_index=True, return_inverse=True)
+            firsts, varying = rows[firsts], np.zeros(len(firsts), np.int64)
+            for bit, code in enumerate(codes.values()):
+                varying[groups[code[rows] != code[firsts][groups]]] |= 1 << bit
+
+            whole = in_whole_file[firsts] & bool(scope)
+            masks, counts = np.unique(varying[whole], return_counts=True)
+            nulls = pa.nulls(len(masks))
+            yield pa.repeat(entity, len(masks)), masks, nulls, counts, masks, *[nulls] * len(texts)
+
+            firsts, varying = firsts[~whole], varying[~whole]
+            nulls = pa.nulls(len(firsts))
+            steady = {
+                name: text.dictionary.take(pa.array(codes[name][firsts], mask=varying >> bit & 1 == 1))
+                for bit, (name, text) in enumerate(texts.items())
+            }
+            scopes = chunk[scope].take(firsts) if scope else nulls
+            yield pa.repeat(entity, len(firsts)), scopes, steady[key], nulls, varying, *steady.values()
+
+
+def _group_parts(staging: DataFrame) -> DataFrame:
+    """What each chunk of rows holds of a group: a bit in ``varying`` for each column that varies, and the other texts.
+
+    A chunk that has all rows of a file has that file's groups whole, so their texts need not travel. They are
+    only counted, as ``whole_groups``, in rows that have no ``key`` and their bits for a ``scope``.
+    """
+    counter = F.expr(f"pmod(coalesce(file_id, 0), {FILE_COUNTERS}) as counter")
+    sizes = staging.groupBy(counter).agg(F.count("*").alias("file_rows"))
+    schema = "entity string, scope bigint, key string, whole_groups bigint, varying bigint"
+    texts = ", ".join(f"{name} string" for name in EXPORT_COLUMNS)
+    rows = staging.select("*", counter).join(F.broadcast(sizes), "counter")
+    return map_partitions(rows, _condense, f"{schema}, {texts}", slice_bytes=CHUNK_BYTES)
+
+
+def _varying_groups(staging: DataFrame) -> DataFrame:
+    """For each entity and column, the ``group_count`` and how many groups the column varies in."""
+    differs = [f"min({it}) < max({it}) or count({it}) between 1 and count(*) - 1 as {it}" for it in EXPORT_COLUMNS]
+    counts = [f"sum(if({it} or getbit(varying, {bit}) = 1, weight, 0)) as {it}" for bit, it in enumerate(EXPORT_COLUMNS)]
+    # Aggregating ahead of the shuffle would send each text twice, as the lowest and the highest.
     return (
-        staging.select(memberships, *columns)
-        .where("key is not null")
+        _group_parts(staging)
+        .repartition("entity", "scope", "key")
         .groupBy("entity", "scope", "key")
-        .agg(*map(F.expr, varies))
+        .agg(*map(F.expr, ["coalesce(sum(whole_groups), 1) as weight", "bit_or(varying) as varying", *differs]))
         .groupBy("entity")
-        .agg(F.count("*").alias("group_count"), *[F.expr(f"count_if({name}) as {name}") for name in columns])
-        .unpivot(["entity", "group_count"], list(columns), "column_name", "varying_groups")
+        .agg(F.sum("weight").alias("group_count"), *map(F.expr, counts))
+        .unpivot(["entity", "group_count"], list(EXPORT_COLUMNS), "column_name", "varying_groups")
     )
 
 
@@ -101,11 +167,10 @@ def staging_dependencies(spark: SparkSession, source: Source) -> DataFrame:
     A strength near 1 marks an attribute of that entity; a column that no entity determines belongs
     to the sale. Texts are compared exactly, null being a value; a group holds only its lowest and highest.
     """
-    staging = read_table(spark, source, STAGING)
-    found = [_varying_groups(staging, columns) for columns in _column_groups(HASHES_PER_SCAN)]
+    found = _varying_groups(read_table(spark, source, STAGING))
     every_pair = [{"entity": entity, "column_name": name} for entity in ENTITY_KEYS for name in EXPORT_COLUMNS]
     return (
-        union_all([*found, literal_rows(spark, every_pair, "entity string, column_name string")])
+        union_all([found, literal_rows(spark, every_pair, "entity string, column_name string")])
         .groupBy("entity", "column_name")
         .agg(*[or_zero(F.sum(name)).alias(name) for name in ("group_count", "varying_groups")])
         .withColumn("strength", 1 - F.try_divide("varying_groups", "group_count"))
