@@ -19,6 +19,7 @@ from tillstar.jobs.seeding import seed
 from tillstar.models.recommendations import product_recommendations
 from tillstar.operators.integrity import missing_keys, require_unique_keys
 from tillstar.operators.upsert import replace_files
+from tillstar.reports.stores import sales_cube
 from tillstar.sources.warehouse import Warehouse, lie_together
 from tillstar.tables import DIM_CUSTOMER, DIM_PRODUCT, DIM_STORE, FACT_SALES, STAGING
 
@@ -134,3 +135,11 @@ def test_dependencies_are_exact_when_files_are_torn_apart_or_share_a_counter(spa
     for part in range(4):
         write_table(tmp_path / "staging_sales.parquet" / f"{part}.parquet", STAGING, rows[part * 20 : part * 20 + 40])
     assert_matches_sql(profile.staging_dependencies(spark, tmp_path), STAGING_DEPENDENCIES, tmp_path)
+
+
+def test_the_cube_shuffles_a_sale_once_and_sums_up_a_hot_customer_first(spark, tmp_path):
+    sales = [sale(it, customer_id=it if it % 2 else 0, product_id=1, store_id=1) for it in range(4000)]
+    star = {FACT_SALES: sales, DIM_PRODUCT: [{"product_id": 1}], DIM_STORE: [{"store_id": 1}]}
+    cube = sales_cube(spark, write_tables(tmp_path, star))
+    assert moved(final_plan(cube)) < 2100
+    assert tuples(cube.select("revenue", "order_count", "customer_count")) == [(4000.0, 4000, 2001)] * 8

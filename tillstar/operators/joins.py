@@ -36,6 +36,11 @@ def _pieces_of_hot_keys(rows: DataFrame, digest: str) -> dict[int, int]:
     return {value: count for value, count in hot.items() if count > 1}
 
 
+def is_hot(rows: DataFrame, key: str) -> Column:
+    """Whether a row has one of the few keys that hold a large part of these rows. It scans one column."""
+    return F.xxhash64(key).isin(list(_pieces_of_hot_keys(rows, f"xxhash64({key})")))
+
+
 def _digest(keys: Sequence[str], one: DataFrame, other: DataFrame) -> str:
     """SQL that hashes the keys of either frame in the types they are compared in, as hashes differ between types."""
     common = one.select(*keys).union(other.select(*keys)).schema

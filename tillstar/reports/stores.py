@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from itertools import product
+from itertools import compress, product
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from tillstar.functions.measures import exact_mean, from_cents, ratio, to_cents
 from tillstar.functions.text import full_name
 from tillstar.operators.frames import one_row_each
+from tillstar.operators.joins import is_hot
 from tillstar.operators.ranking import best_first, top
-from tillstar.operators.totals import grand_total, of_totals, roll_up, sales_totals
+from tillstar.operators.totals import grand_total, of_totals, sales_totals
 from tillstar.plans.marts import STORES
 from tillstar.plans.star import Star
 from tillstar.sources.locations import Source
@@ -19,6 +20,8 @@ from tillstar.tables import DIM_PRODUCT, DIM_SELLER, DIM_STORE
 
 TRAILING_DAYS = 28
 
+CUBE_AXES = ("year", "category", "country")
+
 
 def top_stores(spark: SparkSession, source: Source, count: int = 5, stored_mart: bool = False) -> DataFrame:
     """The stores with the highest revenue."""
@@ -81,19 +84,46 @@ def seller_performance(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def _customers_by(*axes: str) -> str:
+    return "_".join(["customers", *sorted(axes)])
+
+
+def _mark_first_purchases(sales: DataFrame) -> DataFrame:
+    """For each subset of the axes, mark one row per customer and combination of values.
+
+    Every subset of three axes begins one of their rotations, so three sorts serve all eight.
+    """
+    for turn in range(len(CUBE_AXES)):
+        order = CUBE_AXES[turn:] + CUBE_AXES[:turn]
+        history = Window.partitionBy("customer_id").orderBy(*order)
+        is_first = F.lag("customer_id").over(history).isNull()
+        marks = {_customers_by(): is_first}
+        for depth, axis in enumerate(order, 1):
+            is_first = is_first | ~F.lag(axis).over(history).eqNullSafe(F.col(axis))
+            marks[_customers_by(*order[:depth])] = is_first
+        sales = sales.withColumns({name: mark & F.col("customer_id").isNotNull() for name, mark in marks.items()})
+    return sales
+
+
 def sales_cube(spark: SparkSession, source: Source) -> DataFrame:
     """Revenue, orders and exact distinct customers for all subsets of year, category and store country."""
     star = Star.open(spark, source)
     sales = star.attach(star.sales, DIM_PRODUCT, "category", spread_by=["sale_id"])
     sales = star.attach(sales, DIM_STORE, "country", spread_by=["sale_id"]).withColumn("year", F.year("sale_date"))
-    axes = ["year", "category", "country"]
-    flags = [f"by_{axis}" for axis in axes]
-
-    # A customer has at most one row per cell of the cube here, so none is hot. Once each one's rows
-    # are together, all eight subsets count them without another shuffle.
-    cells = sales_totals(sales, *axes, "customer_id").repartition("customer_id")
-    subsets = [", ".join(map("{} as {}".format, used, flags)) for used in product((True, False), repeat=len(axes))]
-    shown = [F.expr(f"if(by_{axis}, {axis}, null) as {axis}") for axis in axes]
-    customers = roll_up(cells.select("*", one_row_each(subsets)), "customer_id", *flags, *shown)
-    cube = customers.groupBy(*flags, *axes).agg(*of_totals(), F.count("customer_id").alias("customer_count"))
-    return cube.selectExpr(*flags, *axes, "double(revenue) as revenue", "order_count", "customer_count")
+    sales = sales.select("customer_id", *CUBE_AXES, to_cents("total_price").alias("cents"), F.expr("1L as order_count"))
+    sums = [F.sum(name).alias(name) for name in ("cents", "order_count")]
+
+    # Hot customers are first reduced to a row per cell of the cube. For the others that would save next to nothing.
+    hot = is_hot(star.sales, "customer_id")
+    sales = sales.where(~hot).union(sales.where(hot).groupBy("customer_id", *CUBE_AXES).agg(*sums))
+    marks = {used: _customers_by(*compress(CUBE_AXES, used)) for used in product((True, False), repeat=len(CUBE_AXES))}
+    cells = _mark_first_purchases(sales).groupBy(*CUBE_AXES)
+    cells = cells.agg(*sums, *[F.count_if(mark).alias(mark) for mark in marks.values()])
+
+    flags = [f"by_{axis}" for axis in CUBE_AXES]
+    subsets = [", ".join([*map("{} as {}".format, used, flags), f"{mark} as firsts"]) for used, mark in marks.items()]
+    shown = [F.expr(f"if(by_{axis}, {axis}, null) as {axis}") for axis in CUBE_AXES]
+    cube = cells.select("*", one_row_each(subsets)).groupBy(*flags, *shown)
+    cube = cube.agg(*sums, F.sum("firsts").alias("customer_count"))
+    revenue = from_cents("cents").cast("double").alias("revenue")
+    return cube.select(*flags, *CUBE_AXES, revenue, "order_count", "customer_count")
