@@ -14,6 +14,7 @@ from tillstar.audits import profile
 from tillstar.audits.sql import STAGING_DEPENDENCIES
 from tillstar.errors import VerificationError
 from tillstar.jobs.corrections import readmit_orphan_sales
+from tillstar.jobs.merge import merge_dimensions
 from tillstar.jobs.refresh import refresh_marts
 from tillstar.jobs.seeding import seed
 from tillstar.models.recommendations import product_recommendations
@@ -143,3 +144,18 @@ def test_the_cube_shuffles_a_sale_once_and_sums_up_a_hot_customer_first(spark, t
     cube = sales_cube(spark, write_tables(tmp_path, star))
     assert moved(final_plan(cube)) < 2100
     assert tuples(cube.select("revenue", "order_count", "customer_count")) == [(4000.0, 4000, 2001)] * 8
+
+
+@pytest.fixture
+def large_load(tmp_path) -> str:
+    """3,000 staged rows, of which one comes in two versions and one has a stored customer."""
+    rows = [staged(file, it, customer_email="b") for file in range(3) for it in range(1, 1001)]
+    contents = {STAGING: [*rows, staged(0, 1, customer_email="a")], DIM_CUSTOMER: [{"customer_id": 2}]}
+    return write_tables(tmp_path / "source", contents)
+
+
+def test_new_dimension_rows_are_merged_without_being_shuffled(spark, large_load, no_shortcuts, writes):
+    merged = tuples(merge_dimensions(spark, large_load).where("table_name = 'dim_customer'").drop("table_name"))
+    assert merged == [(1, "inserted", "a"), (2, "updated", "b"), *[(it, "inserted", "b") for it in range(3, 3001)]]
+    assert max(map(moved, writes["dim_customer_changes"])) < 4000
+    assert max(map(moved, writes["dim_product_changes"])) < 100

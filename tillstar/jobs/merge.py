@@ -15,10 +15,10 @@ from tillstar.operators.integrity import broken_references, require_unique_keys
 from tillstar.operators.joins import matching, without
 from tillstar.operators.survivors import keep_lowest_of_few
 from tillstar.operators.upsert import KEPT, change_log, replace_files, upsert
-from tillstar.plans.staged import DEFAULT_RULES, LABELS, StarRules, candidates, star_table, without_valid_id
+from tillstar.plans.staged import DEFAULT_RULES, LABELS, StarRules, candidates, without_valid_id
 from tillstar.sources.locations import Source, Target, open_source, open_target
 from tillstar.sources.warehouse import Update, Warehouse
-from tillstar.tables import DIMENSIONS, FACT_SALES, STAGING, STAR, Table
+from tillstar.tables import CONTENT_KEYED, DIMENSIONS, FACT_SALES, STAGING, STAR, Table
 
 
 def merge_table(update: Update, table: Table, rows: DataFrame, **options) -> None:
@@ -30,6 +30,15 @@ def merge_table(update: Update, table: Table, rows: DataFrame, **options) -> Non
         record_sales(update)
 
 
+def merge_staged(update: Update, table: Table, staging: DataFrame, rules: StarRules, **options) -> None:
+    """``merge_table`` for the rows that ``star_table`` makes of the staged ones."""
+    rows = candidates(staging, table, rules).where(f"{table.id} is not null")
+    if table in CONTENT_KEYED:
+        # Few stores fill many rows, and hashing them away is far cheaper than sorting them.
+        rows = update.keep(rows.distinct())
+    merge_table(update, table, rows, repeats=True, **options)
+
+
 def missing_references(update: Update, sales: DataFrame) -> DataFrame:
     """``sale_id`` and ``column_name`` of each reference that the dimensions lack. It reads only the blocks referred to."""
 
@@ -65,7 +74,7 @@ def merge_tables(
     at_once = [table for table in tables if not (waits and table is FACT_SALES)]
     together(
         update.spark,
-        lambda: for_each(update.spark, lambda it: merge_table(update, it, star_table(staging, it, rules)), at_once),
+        lambda: for_each(update.spark, lambda it: merge_staged(update, it, staging, rules), at_once),
         lambda: replace_files(update, INVALID_ID_ROWS, without_valid_id(staging, rules), delivered),
     )
     if waits:
