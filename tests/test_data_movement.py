@@ -14,11 +14,12 @@ from tillstar.audits import profile
 from tillstar.audits.sql import STAGING_DEPENDENCIES
 from tillstar.errors import VerificationError
 from tillstar.jobs.corrections import readmit_orphan_sales
-from tillstar.jobs.merge import merge_dimensions
+from tillstar.jobs.merge import merge_dimensions, merge_fact_sales
 from tillstar.jobs.refresh import refresh_marts
 from tillstar.jobs.seeding import seed
 from tillstar.models.recommendations import product_recommendations
 from tillstar.operators.integrity import missing_keys, require_unique_keys
+from tillstar.operators.joins import sift
 from tillstar.operators.upsert import replace_files
 from tillstar.reports.stores import sales_cube
 from tillstar.sources.warehouse import Warehouse, lie_together
@@ -159,3 +160,15 @@ def test_new_dimension_rows_are_merged_without_being_shuffled(spark, large_load,
     assert merged == [(1, "inserted", "a"), (2, "updated", "b"), *[(it, "inserted", "b") for it in range(3, 3001)]]
     assert max(map(moved, writes["dim_customer_changes"])) < 4000
     assert max(map(moved, writes["dim_product_changes"])) < 100
+
+
+def test_sales_that_a_merge_keeps_are_reported_without_being_shuffled(spark, long_history, no_shortcuts):
+    merged = merge_fact_sales(spark, long_history)
+    assert moved(final_plan(merged)) < 100
+    assert tuples(merged.groupBy("action").count()) == [("kept", 5999), ("updated", 1)]
+
+
+def test_neighbouring_ids_make_a_small_sieve(spark):
+    passed, _ = sift(spark.range(-20_000, 20_000), spark.range(-3200, 3200))
+    assert moved(final_plan(passed), "Broadcast") <= 100
+    assert passed.where("id between -3200 and 3199").count() == 6400 and passed.count() < 6600

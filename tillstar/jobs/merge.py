@@ -12,7 +12,7 @@ from tillstar.jobs.seeding import hold_to_rules, seed
 from tillstar.jobs.star import INVALID_ID_ROWS, ORPHAN_SALES
 from tillstar.operators.frames import labelled, union_all
 from tillstar.operators.integrity import broken_references, require_unique_keys
-from tillstar.operators.joins import matching, without
+from tillstar.operators.joins import matching, sift, without
 from tillstar.operators.survivors import keep_lowest_of_few
 from tillstar.operators.upsert import KEPT, change_log, replace_files, upsert
 from tillstar.plans.staged import DEFAULT_RULES, LABELS, StarRules, candidates, without_valid_id
@@ -99,7 +99,9 @@ def _merge(spark: SparkSession, source: Source, target: Target, tables: Sequence
 
 def _with_actions(warehouse: Warehouse, table: Table) -> DataFrame:
     actions = warehouse.read(change_log(table)).select(table.id, "action")
-    return warehouse.read(table).join(actions, table.id, "left").fillna({"action": KEPT})
+    offered, others = sift(warehouse.read(table), actions.select(table.id))
+    # Sorted ids and their few actions take so little room on disk that Spark would broadcast millions of them.
+    return union_all([offered.join(actions.hint("merge"), table.id, "left"), others]).fillna({"action": KEPT})
 
 
 def merge_dimensions(

@@ -41,9 +41,16 @@ def is_hot(rows: DataFrame, key: str) -> Column:
     return F.xxhash64(key).isin(list(_pieces_of_hot_keys(rows, f"xxhash64({key})")))
 
 
-def _digest(keys: Sequence[str], one: DataFrame, other: DataFrame) -> str:
-    """SQL that hashes the keys of either frame in the types they are compared in, as hashes differ between types."""
+def _digest(keys: Sequence[str], one: DataFrame, other: DataFrame, in_runs: bool = False) -> str:
+    """SQL that hashes the keys of either frame in the types they are compared in, as hashes differ between types.
+
+    Args:
+        in_runs: let the digests of a run of 64 ids differ only in their last six bits.
+    """
     common = one.select(*keys).union(other.select(*keys)).schema
+    if in_runs and [field.dataType.simpleString() for field in common] == ["bigint"]:
+        number = f"coalesce(cast({keys[0]} as bigint), -1L)"
+        return f"(xxhash64({number} >> 6) ^ ({number} & 63))"
     return f"xxhash64({', '.join(f'cast({field.name} as {field.dataType.simpleString()})' for field in common)})"
 
 
@@ -107,8 +114,9 @@ def sift(rows: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows that may occur in ``wanted``, and those that surely do not. Each part scans the rows and shuffles none.
 
     Spark would move a later semi or anti join ahead of a ``sieve``, and shuffle every row for it. Here it cannot.
+    Neighbouring ids share a row of the bit table, which makes that of a load up to 64 times smaller.
     """
-    word, bit, words = _bit_table(wanted, _digest(wanted.columns, rows, wanted))
+    word, bit, words = _bit_table(wanted, _digest(wanted.columns, rows, wanted, in_runs=True))
     passes = F.expr(f"{word} = _word and _bits & {bit} != 0")
     return rows.join(words, passes, "left_semi"), rows.join(words, passes, "left_anti")
 
