@@ -23,6 +23,7 @@ from tillstar.operators.joins import sift
 from tillstar.operators.upsert import replace_files
 from tillstar.reports.stores import sales_cube
 from tillstar.sources.warehouse import Warehouse, lie_together
+from tillstar.streaming.star import stream_staging_to_marts
 from tillstar.tables import DIM_CUSTOMER, DIM_PRODUCT, DIM_STORE, FACT_SALES, STAGING
 
 
@@ -172,3 +173,9 @@ def test_neighbouring_ids_make_a_small_sieve(spark):
     passed, _ = sift(spark.range(-20_000, 20_000), spark.range(-3200, 3200))
     assert moved(final_plan(passed), "Broadcast") <= 100
     assert passed.where("id between -3200 and 3199").count() == 6400 and passed.count() < 6600
+
+
+def test_new_streamed_rows_reach_the_star_without_being_shuffled(spark, large_load, no_shortcuts, writes):
+    marts = stream_staging_to_marts(spark, large_load)
+    assert tuples(marts.where("mart = 'report_time'").select("order_count")) == [(3000,)]
+    assert max(map(moved, writes["dim_product_changes"] + writes["fact_sales_changes"])) < 100

@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from tillstar.concurrency import for_each, together
 from tillstar.jobs.journal import SALES_JOURNAL
-from tillstar.jobs.merge import merge_table
+from tillstar.jobs.merge import merge_staged
 from tillstar.jobs.refresh import DERIVED, catch_up, follow_changes
 from tillstar.jobs.seeding import hold_to_rules
 from tillstar.jobs.star import INVALID_ID_ROWS
 from tillstar.operators.frames import labelled
 from tillstar.plans.marts import MARTS, Mart
 from tillstar.plans.shapes import row_id
-from tillstar.plans.staged import DEFAULT_RULES, StarRules, star_table, without_valid_id
+from tillstar.plans.staged import DEFAULT_RULES, StarRules, without_valid_id
 from tillstar.sources.locations import Target, open_target
 from tillstar.sources.warehouse import Update, Warehouse
 from tillstar.streaming.runner import UNTIL_CAUGHT_UP, Pace, run_stream, stream_table
@@ -43,7 +43,7 @@ def _merge_batch(update: Update, staging: DataFrame, batch: int, rules: StarRule
     rows = update.keep(staging)
 
     def merge(table: Table) -> None:
-        merge_table(update, table, star_table(rows, table, rules), lowest_wins=True)
+        merge_staged(update, table, rows, rules, lowest_wins=True)
 
     together(
         update.spark,
