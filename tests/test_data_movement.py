@@ -13,7 +13,7 @@ from tests.support import assert_matches_sql, tuples
 from tillstar.audits import profile
 from tillstar.audits.sql import STAGING_DEPENDENCIES
 from tillstar.errors import VerificationError
-from tillstar.jobs.corrections import readmit_orphan_sales
+from tillstar.jobs.corrections import readmit_orphan_sales, withdraw_files
 from tillstar.jobs.merge import merge_dimensions, merge_fact_sales
 from tillstar.jobs.refresh import refresh_marts
 from tillstar.jobs.seeding import seed
@@ -179,3 +179,12 @@ def test_new_streamed_rows_reach_the_star_without_being_shuffled(spark, large_lo
     marts = stream_staging_to_marts(spark, large_load)
     assert tuples(marts.where("mart = 'report_time'").select("order_count")) == [(3000,)]
     assert max(map(moved, writes["dim_product_changes"] + writes["fact_sales_changes"])) < 100
+
+
+def test_a_withdrawal_shuffles_the_remaining_sales_only_to_sum_them_up(spark, tmp_path, writes):
+    # The last id of file 9,999 is the first of the next block.
+    sales = [sale(it, store_id=it) for it in range(9_998_001, 10_001_001)]
+    report = withdraw_files(spark, write_tables(tmp_path, {FACT_SALES: sales}), files=[9999, 2**63 - 1, -(2**63)])
+    assert ("fact_sales", 3000, 2000) in tuples(report.drop("revenue"))
+    (journal,) = writes["batch=0"]
+    assert moved(journal) == 2000

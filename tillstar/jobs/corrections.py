@@ -20,7 +20,7 @@ from tillstar.operators.upsert import change_log, replace_files
 from tillstar.plans.staged import DEFAULT_RULES, StarRules
 from tillstar.sources.locations import Source, Target, read_table
 from tillstar.sources.warehouse import Update, Warehouse
-from tillstar.tables import DIMENSIONS, FACT_SALES, FILE_KEYED, MONEY, STAGING, STAR, Table
+from tillstar.tables import DIMENSIONS, FACT_SALES, FILE_KEYED, ID_SPAN, MONEY, STAGING, STAR, Table
 
 ORPHAN_REVIEW = Table(
     "orphan_review",
@@ -72,11 +72,16 @@ def readmit_orphan_sales(
     return warehouse.read(ORPHAN_REVIEW)
 
 
+def _landmarks(files: DataFrame, span: int) -> DataFrame:
+    """Enough of the files' ids to meet every block that they own: the first, the last and some between."""
+    ids = files.selectExpr("file_id", f"explode(array_append(sequence(1L, {span}L, {ID_SPAN}L), {span}L)) as id")
+    exact = f"cast(file_id as decimal(19)) * {span} + id"
+    return ids.selectExpr(f"cast(greatest({-(2**63)}BD, least({2**63 - 1}BD, {exact})) as bigint) as id")
+
+
 def _owned(update: Update, table: Table, files: DataFrame, span: int) -> DataFrame:
     """The stored rows whose id comes from one of the files."""
-    ids = files.selectExpr("file_id", f"explode(sequence(1, {span})) as id")
-    ids = ids.selectExpr(f"try_cast(cast(file_id as decimal(19)) * {span} + id as bigint) as {table.id}").dropna()
-    rows = update.read(table, update.blocks_of(table, ids))
+    rows = update.read(table, update.blocks_of(table, _landmarks(files, span).toDF(table.id)))
     owner = F.expr(f"{table.id} div {span} - if({table.id} % {span} > 0, 0, 1)")
     return matching(rows.withColumn("file_id", owner), files).drop("file_id")
 

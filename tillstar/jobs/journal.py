@@ -9,14 +9,18 @@ from tillstar.tables import FACT_SALES, Table
 
 _DAY = {"store_id": "bigint", "sale_date": "date"}
 
-SALES_JOURNAL = Table("sales_journal", _DAY | MEASURES, sparse=True)
+SALES_JOURNAL = Table("sales_journal", _DAY | MEASURES)
 """Signed totals by store and day. They add up to those of the fact table."""
 
 
 def record_sales(update: Update, rebuilt: bool = False) -> None:
     """Append what the update's upsert of the sales added and took back or, if they were rebuilt, all of both."""
-    if rebuilt or not update.warehouse.has(SALES_JOURNAL):
+    if not update.warehouse.has(SALES_JOURNAL):
+        update.append(SALES_JOURNAL, sales_totals(update.read(FACT_SALES), *_DAY), batch=0)
+        return
+    if rebuilt:
         before, after = update.read(SALES_JOURNAL), sales_totals(update.read(FACT_SALES), *_DAY)
     else:
         before, after = (sales_totals(sales, *_DAY) for sales in versions(update, FACT_SALES))
-    update.append(SALES_JOURNAL, after.unionByName(negated(before)), update.warehouse.next_batch(SALES_JOURNAL))
+    entries = after.unionByName(negated(before)).hint("rebalance")
+    update.append(SALES_JOURNAL, entries, update.warehouse.next_batch(SALES_JOURNAL))
