@@ -17,6 +17,7 @@ from tillstar.jobs.corrections import readmit_orphan_sales, withdraw_files
 from tillstar.jobs.merge import merge_dimensions, merge_fact_sales
 from tillstar.jobs.refresh import refresh_marts
 from tillstar.jobs.seeding import seed
+from tillstar.jobs.staging import dedupe_staging
 from tillstar.models.recommendations import product_recommendations
 from tillstar.operators.integrity import missing_keys, require_unique_keys
 from tillstar.operators.joins import sift
@@ -188,3 +189,12 @@ def test_a_withdrawal_shuffles_the_remaining_sales_only_to_sum_them_up(spark, tm
     assert ("fact_sales", 3000, 2000) in tuples(report.drop("revenue"))
     (journal,) = writes["batch=0"]
     assert moved(journal) == 2000
+
+
+def test_only_rows_that_may_be_repeats_are_shuffled_and_equal_hashes_decide_nothing(spark, tmp_path, writes):
+    rows = [staged(1, it) for it in range(1, 1001)]
+    # Spark's hash passes over nulls, so it is the same for these two.
+    twins = [staged(2, 1, store_city="a", store_state=None), staged(2, 1, store_city=None, store_state="a")]
+    report = dedupe_staging(spark, write_tables(tmp_path, {STAGING: rows + twins + rows[:5]}))
+    assert tuples(report) == [(1, 1005, 1000, 5, 0), (2, 2, 2, 0, 1)]
+    assert max(map(moved, writes["staging_sales"])) < 100

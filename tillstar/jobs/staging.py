@@ -11,12 +11,14 @@ from tillstar.concurrency import together
 from tillstar.functions.measures import money_sum
 from tillstar.functions.parsing import to_day, to_decimal
 from tillstar.jobs.seeding import seed
+from tillstar.operators.joins import sift
+from tillstar.operators.survivors import repeated
 from tillstar.operators.upsert import replace_files
 from tillstar.sources.archive import restore_exports
 from tillstar.sources.exports import BAD_HEADER, UNTERMINATED, field, parse_records, read_records
 from tillstar.sources.listing import list_files
 from tillstar.sources.locations import Source, Target, open_source, open_target, read_table
-from tillstar.sources.warehouse import Update, Warehouse, in_few_blocks, lie_together
+from tillstar.sources.warehouse import Update, Warehouse, lie_together
 from tillstar.tables import MONEY, STAGING, Table, file_block
 
 log = logging.getLogger(__name__)
@@ -135,6 +137,16 @@ def reload_archived_files(spark: SparkSession, source: Source, target: Target =
     return reload_staging_files(spark, restore_exports(spark, source), source, target)
 
 
+def _write_distinct(update: Update, staging: DataFrame) -> None:
+    """Write each distinct row once. A row whose hash is unique has no repeat, so only the others are compared."""
+    if not lie_together(STAGING, staging):
+        update.write(STAGING, staging.distinct())
+        return
+    hashed = staging.withColumn("digest", F.xxhash64(*staging.columns))
+    suspects, singles = sift(hashed, update.keep(repeated(hashed.select("digest"))))
+    update.rewrite(STAGING, singles, update.keep(suspects.distinct()))
+
+
 def dedupe_staging(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
     """Write the staging table with each distinct row once, and report per file what that removed.
 
@@ -143,7 +155,7 @@ def dedupe_staging(spark: SparkSession, source: Source, target: Target = None) -
     warehouse = open_target(spark, target)
     staging = read_table(spark, source, STAGING)
     with warehouse.update() as update:
-        update.write(STAGING, staging.distinct(), few_blocks=in_few_blocks(STAGING, staging))
+        _write_distinct(update, staging)
         signed = staging.selectExpr("file_id", "1 as sign").union(update.read(STAGING).selectExpr("file_id", "-1"))
         update.write(REPEATED_ROWS, signed.groupBy("file_id").agg(F.sum("sign").alias("rows_removed")))
 
