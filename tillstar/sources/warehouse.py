@@ -276,9 +276,8 @@ class Update:
             rows.sparkSession.conf.set(OPEN_FILES_SETTING, OPEN_FILES)
         rows.write.save(
             self._files.location(self._new(_folder(table))),
-            format="parquet" if table.format == "parquet" else "text",
-            compression="zstd" if table.format == "parquet" else None,
             partitionBy=BLOCK if table.block or table.order else None,
+            **({"format": "parquet", "compression": "zstd"} if table.format == "parquet" else {"format": "text"}),
         )
         self.parts[table] = parts if self.warehouse.has(table) else _parts(table, None)
 
