@@ -92,9 +92,8 @@ class _Excerpt:
         rows = self.read_blocks(table, self.blocks[table])
         if fits_broadcast(rows):
             return rows
-        for ids in (self.ids, self.read_blocks(self.totals, self.blocks[self.totals])):
-            rows, _ = sift(rows, ids.select(table.id))
-        return rows
+        in_use, _ = sift(self.read_blocks(self.totals, self.blocks[self.totals]).select(table.id), self.ids)
+        return sift(rows, in_use)[0]
 
 
 def _marts_from(totals: Table) -> list[Mart]:
