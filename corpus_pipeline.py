@@ -1,64 +1,21 @@
-"""From raw documents to packed training sequences, in five stages.
-
-Each stage works on all that the one before it kept. All but the last return the columns of the
-documents, whatever those are, and every stage turns a table without rows into one without rows.
-"""
-
-from __future__ import annotations
-
-from pyspark.sql import DataFrame, SparkSession
-
-from tillstar.llm.corpus import read_corpus_table
-from tillstar.llm.exact_duplicates import drop_exact_duplicates
-from tillstar.llm.language import keep_identified, train_language_model
-from tillstar.llm.near_duplicates import drop_near_duplicates
-from tillstar.llm.queries import packing_layout
-from tillstar.llm.sanitising import sanitise
-from tillstar.sources.scratch import Scratch, materialize
-
-
-def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop null texts, texts without a letter, and those whose language is ambiguous.
-
-    The languages are learned from the documents that name theirs; if none does, none is identified.
-    """
-    return keep_identified(docs, train_language_model(docs))
-
-
-def remove_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that differ at most in the case of A to Z, keep one row with the largest ``doc_id``."""
-    return drop_exact_duplicates(docs)
-
-
-def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each class of near duplicates, keep one row with the lowest ``doc_id``. Rows without an id stay."""
-    return drop_near_duplicates(docs)
-
-
-def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask identifiers and the terms that would give them away. Every row stays, and a null text stays null."""
-    return sanitise(docs)
-
-
-def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise every row and give each piece its place in a sequence. A null text is the end token alone."""
-    return packing_layout(docs)
-
-
-STAGES = [
-    ("language_id", filter_by_language),
-    ("exact_dedup", remove_copies),
-    ("near_dedup", remove_near_copies),
-    ("pii", redact_personal_data),
-    ("packing", pack_sequences),
+"""From raw documents to packed training sequences, in the five stages of ``tillstar.llm.pipeline``."""
+
+from tillstar.llm.pipeline import (
+    STAGES,
+    filter_by_language,
+    pack_sequences,
+    redact_personal_data,
+    remove_copies,
+    remove_near_copies,
+    run,
+)
+
+__all__ = [
+    "STAGES",
+    "filter_by_language",
+    "pack_sequences",
+    "redact_personal_data",
+    "remove_copies",
+    "remove_near_copies",
+    "run",
 ]
-
-
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, storing each result in the shared folder for the next to read."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    *cleaning, (_, last) = STAGES
-    with Scratch(spark) as scratch:
-        for _, stage in cleaning:
-            docs = scratch.keep(stage(spark, docs, sf_dir))
-        return materialize(last(spark, docs, sf_dir))

@@ -48,12 +48,13 @@ def shop(data_root) -> str:
 
 @pytest.fixture(scope="session")
 def awkward(tmp_path_factory) -> str:
-    return samples.write_tables(tmp_path_factory.mktemp("awkward"), samples.awkward_tables())
+    folder = samples.write_corpus(tmp_path_factory.mktemp("awkward"), [*samples.TEXTS, "é" * 50] * 2)
+    return samples.write_tables(folder, samples.awkward_tables())
 
 
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory) -> str:
-    return samples.write_tables(tmp_path_factory.mktemp("empty"), {})
+    return samples.write_tables(samples.write_corpus(tmp_path_factory.mktemp("empty"), []), {})
 
 
 @pytest.fixture

@@ -68,6 +68,19 @@ def write_tables(folder: Path, contents: dict[Table, list[dict]]) -> str:
     return str(folder)
 
 
+def write_corpus(folder: Path, texts: list[str | None]) -> Path:
+    """Write the texts as documents and as pages."""
+    documents = Table("documents", {"doc_id": "bigint", "text": "string"})
+    pages = Table("pages", {"page_id": "bigint", "url": "string", "html": "string"})
+    rows = [
+        {"doc_id": number, "text": text, "page_id": number, "url": f"https://shop.example/{number}", "html": text}
+        for number, text in enumerate(texts)
+    ]
+    for table in (documents, pages):
+        write_table(folder / f"{table.name}.parquet", table, rows)
+    return folder
+
+
 def sale(sale_id: int, amount: str | None = "1.00", **columns) -> dict:
     return {"sale_id": sale_id, "total_price": amount and Decimal(amount), **columns}
 
